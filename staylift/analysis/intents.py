@@ -37,14 +37,13 @@ def title_intents(roster: DataFrame, web_visits: DataFrame, intents: int = 3, se
     """
     texts = materialize(web_visits.where(F.col("title").isNotNull()).groupBy("title", "description").agg(F.count("*").alias("visits")))
     titles = texts.groupBy("title").agg(F.sum("visits").alias("visits"))
-    n_titles = titles.count()
-    words = materialize(_word_weights(texts, n_titles))
+    words = materialize(_word_weights(texts, titles.count()))
     reads = materialize(member_item_counts(web_visits, "title"))
 
     audiences = _audience_vectors(reads, _summed(words.withColumn("vector", _random_signs(F.col("word"), seed)), "title"))
     word_vectors = _summed(lookup_join(words, audiences, ["title"], "inner"), "word")
     pooled = _summed(lookup_join(words, word_vectors, ["word"], "inner"), "title")
-    assigned = materialize(_cluster(titles.join(pooled, "title", "left"), min(intents, n_titles), seed))
+    assigned = materialize(_cluster(titles.join(pooled, "title", "left"), intents, seed))
 
     group_visits = lookup_join(reads, assigned, ["title"]).groupBy("member_id", "intent").agg(F.sum("x").alias("x"))
     churn_link = churn_moments(group_visits, roster, "intent").select(
@@ -110,11 +109,12 @@ def _audience_vectors(reads: DataFrame, text_vectors: DataFrame) -> DataFrame:
 
 def _cluster(titles: DataFrame, intents: int, seed: int) -> DataFrame:
     """K-means on directions. Titles without any evidence sit at the origin and join the nearest centre."""
-    if intents < 2:
-        return titles.select("title", "visits", F.lit(0).alias("intent"))
     vector = array_to_vector(F.coalesce("vector", F.array_repeat(F.lit(0.0), DIMENSIONS)))
     raw = titles.select("title", "visits", vector.alias("raw"), F.log1p("visits").alias("weight"))
     points = materialize(Normalizer(inputCol="raw", outputCol="features").transform(raw).sortWithinPartitions("title"))
+    intents = min(intents, points.select(F.xxhash64("features")).distinct().count())
+    if intents < 2:
+        return points.select("title", "visits", F.lit(0).alias("intent"))
     model = KMeans(k=intents, seed=seed, weightCol="weight", predictionCol="intent").fit(points)
     return model.transform(points).select("title", "visits", "intent")
 

@@ -12,15 +12,16 @@ from staylift.operators.correlation import member_item_counts
 from staylift.operators.lookup import lookup_join
 from staylift.operators.ordering import with_rank
 from staylift.operators.reshape import union_all
+from staylift.sources.tables import Logs
 
 COUNT_VECTOR = "counts"
 
 
-def term_counts(web_visits: DataFrame, claims: DataFrame) -> DataFrame:
+def term_counts(logs: Logs) -> DataFrame:
     """Rows (``value``) per member and ``term``. A term's prefix keeps a title apart from an equal code."""
     return union_all(
         member_item_counts(log, item, "value").select("member_id", F.concat(F.lit(f"{item}:"), item).alias("term"), "value")
-        for log, item in ((web_visits, "title"), (claims, "icd_code"))
+        for log, item in ((logs.web_visits, "title"), (logs.claims, "icd_code"))
     )
 
 

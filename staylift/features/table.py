@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -107,6 +107,10 @@ class FittedFeatures:
     activity: DataFrame
     as_of: date
 
+    def over(self, logs: Logs) -> FittedFeatures:
+        """The same risk titles, for members whose activity is in other logs."""
+        return replace(self, activity=feature_activity(logs, self.risk_titles))
+
     def apply(self, roster: DataFrame) -> DataFrame:
         """The features of other members, in the training table's names and order."""
         return align_columns(features_from_activity(roster, self.activity, self.as_of), self.training)

@@ -39,6 +39,8 @@ def tree_grid(
 
 
 DEFAULT_GRID = tree_grid()
+# Routine retraining only decides between two depths, at a small fraction of the cost.
+ROUTINE_GRID = (TreeSettings(max_depth=2), TreeSettings(max_depth=3))
 
 
 def retention_instances(training: TrainingSet, arm: int | None, where: Column | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +125,23 @@ def _fit_propensity(training: TrainingSet) -> LogisticModel:
 def _fit_ridge(rows: DataFrame, total_weight: float) -> LogisticModel:
     """MLlib averages the loss, so the penalty is divided by the total weight to match a summed loss."""
     estimator = LogisticRegression(
-        featuresCol="_features", weightCol="weight", regParam=1 / total_weight, standardization=False, tol=1e-14, maxIter=500
+        featuresCol="_features", weightCol="weight", regParam=1 / total_weight, standardization=False, tol=1e-10, maxIter=500
     )
     fitted = estimator.fit(rows)
-    return LogisticModel(PREDICTORS, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    intercept, *slopes = _newton_step(rows, np.array([fitted.intercept, *fitted.coefficients])).tolist()
+    return LogisticModel(PREDICTORS, intercept, tuple(slopes))
+
+
+def _newton_step(rows: DataFrame, start: np.ndarray) -> np.ndarray:
+    """MLlib's line search stalls about seven digits from the optimum. One exact step from there gives the rest."""
+    x, size = [F.lit(1.0), *(F.col("values")[index] for index in range(len(start) - 1))], len(start)
+    fitted = 1 / (1 + F.exp(-sum(column * coefficient for column, coefficient in zip(x, start.tolist()))))
+    residual, curvature = F.col("weight") * (F.col("p") - F.col("label")), F.col("weight") * F.col("p") * (1 - F.col("p"))
+    gradient, hessian = (
+        rows.withColumn("values", vector_to_array(F.col("_features")))
+        .withColumn("p", fitted)
+        .agg(F.array(*(F.sum(residual * a) for a in x)), F.array(*(F.sum(curvature * a * b) for a in x for b in x)))
+        .first()
+    )
+    penalty = np.diag([0.0] + [1.0] * (size - 1))
+    return start - np.linalg.solve(np.reshape(hessian, (size, size)) + penalty, gradient + penalty @ start)

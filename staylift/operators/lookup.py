@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylift.session import materialize
@@ -15,12 +15,11 @@ SALTS = 16
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize a table, learning on the way whether it is small enough to broadcast."""
+    """Materialize a table, and tell whether it is small enough to broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = Observation()
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
-    stored = materialize(table.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
-    return stored, size.get["bytes"] <= limit
+    stored = materialize(table)
+    [size] = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0]
+    return stored, (size or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

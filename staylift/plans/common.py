@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylift.features.table import FEATURES, FittedFeatures, build_features, fit_features
 from staylift.features.titles import learn_risk_titles
 from staylift.functions.scores import uplift
-from staylift.sources.tables import read_logs, read_table
+from staylift.sources.tables import has_holdout_logs, read_holdout_logs, read_logs, read_table
 
 # The share of members to contact wherever a job does not choose one itself.
 DEFAULT_SHARE = 0.65
@@ -28,10 +28,16 @@ def fitted_features(spark: SparkSession, data_dir: str) -> FittedFeatures:
     return fit_features(read_table(spark, data_dir, "churn_labels"), read_logs(spark, data_dir))
 
 
+def for_holdout(spark: SparkSession, data_dir: str, fitted: FittedFeatures) -> FittedFeatures:
+    """Where both rosters share the logs, the stored summary serves the hold-out too."""
+    return fitted.over(read_holdout_logs(spark, data_dir)) if has_holdout_logs(spark, data_dir) else fitted
+
+
 def training_and_holdout_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both rosters' features, from one summary of the logs."""
+    """Both rosters' features, under the risk titles of the training members."""
     fitted = fitted_features(spark, data_dir)
-    return fitted.training, fitted.apply(read_table(spark, data_dir, "test_churn_labels"))
+    holdout = read_table(spark, data_dir, "test_churn_labels")
+    return fitted.training, for_holdout(spark, data_dir, fitted).apply(holdout)
 
 
 def days_before_sql(time: str, as_of: str = "DATE '2025-07-15'") -> str:

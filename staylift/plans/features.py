@@ -12,7 +12,7 @@ from staylift.functions.times import OBSERVATION_END
 from staylift.plans import common
 from staylift.plans.common import WATCHED_TITLES_SQL, days_before_sql, features_sql, title_correlation_sql
 from staylift.session import new_work_folder
-from staylift.sources.tables import read_logs, read_table, table_path, write_table
+from staylift.sources.tables import read_holdout_logs, read_logs, read_table, table_path, write_table
 
 BACKFILL_DATES = tuple(OBSERVATION_END - timedelta(weeks=weeks) for weeks in (3, 2, 1, 0))
 
@@ -116,7 +116,7 @@ FEATURES_APPLY_SQL = f"SELECT * EXCLUDE (churn, outreach), churn, outreach FROM
 def features_from_title_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features for members whose churn is unknown, with the watch list as the risk titles."""
     roster = read_table(spark, data_dir, "test_churn_labels").drop("churn")
-    return table.build_features(roster, read_logs(spark, data_dir), read_table(spark, data_dir, "watch_titles"))
+    return table.build_features(roster, read_holdout_logs(spark, data_dir), read_table(spark, data_dir, "watch_titles"))
 
 
 FEATURES_FROM_TITLE_LIST_SQL = f"SELECT * EXCLUDE (churn) FROM ({features_sql('test_churn_labels', WATCHED_TITLES_SQL)})"

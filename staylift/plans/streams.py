@@ -25,7 +25,7 @@ from staylift.plans.common import (
 from staylift.session import new_work_folder
 from staylift.sources.folders import SharedPath
 from staylift.sources.schemas import LOGS
-from staylift.sources.tables import Logs, read_logs, read_table, stream_table
+from staylift.sources.tables import Logs, read_holdout_logs, read_table, stream_table
 from staylift.streaming.campaign import CampaignLift, LatestScores
 from staylift.streaming.inactivity import InactivityAlerts
 from staylift.streaming.member_features import MemberFeatures, MemberScorer
@@ -118,5 +118,5 @@ def stream_score_members(spark: SparkSession, data_dir: str, output: str | None
         fitted = fitted_features(spark, data_dir)
         Policy(fit_t_learner(TrainingSet.of(fitted.training)), fitted.risk_titles, DEFAULT_SHARE).save(trained)
     job = MemberScorer(spark, output)
-    job.start(stream_table(spark, data_dir, "test_churn_labels"), trained, read_logs(spark, data_dir)).awaitTermination()
+    job.start(stream_table(spark, data_dir, "test_churn_labels"), trained, read_holdout_logs(spark, data_dir)).awaitTermination()
     return job.read().select("member_id", "total_sessions", "risk_ratio", *STAY_PROBABILITIES, "uplift_score")

@@ -12,16 +12,14 @@ from staylift.features.counts import COUNT_VECTOR, Vocabulary, term_counts
 from staylift.features.table import member_master, with_ratios
 from staylift.functions.scores import STAY_PROBABILITIES, score_columns
 from staylift.models import experiments, explain, logistic, policy, training_set, tuning
-from staylift.models.boosting import TreeSettings, fit_retention_model, tree_grid
+from staylift.models.boosting import ROUTINE_GRID, TreeSettings, fit_retention_model, tree_grid
 from staylift.models.policy import Policy
 from staylift.models.t_learner import fit_t_learner, out_of_fold_scores
 from staylift.models.training_set import DEFAULT_SEED, Roles, TrainingSet
-from staylift.plans.common import DEFAULT_SHARE, fitted_features, training_and_holdout_features, training_features
+from staylift.plans.common import DEFAULT_SHARE, fitted_features, for_holdout, training_and_holdout_features, training_features
 from staylift.session import materialize, new_work_folder
-from staylift.sources.tables import read_logs, read_table, table_path, write_table
+from staylift.sources.tables import has_holdout_logs, read_holdout_logs, read_logs, read_table, table_path, write_table
 
-# Routine retraining only decides between two depths; ``boosting.DEFAULT_GRID`` is the thorough search.
-ROUTINE_GRID = (TreeSettings(max_depth=2), TreeSettings(max_depth=3))
 SEARCH_GRID = tree_grid(max_depth=(2, 3), learning_rate=(0.05, 0.1), n_trees=(50,))
 LOSS_CURVE_SETTINGS = TreeSettings(learning_rate=0.1, max_depth=3, n_trees=150)
 # Elimination fits six models for every set that it tries, so each takes fewer, larger steps.
@@ -114,7 +112,7 @@ def score_with_saved_policy(spark: SparkSession, data_dir: str, output: str | No
     fitted = fitted_features(spark, data_dir)
     Policy(fit_t_learner(TrainingSet.of(fitted.training)), fitted.risk_titles, share).save(f"{output}/policy")
     roster = read_table(spark, data_dir, "test_churn_labels").select("member_id", "signup_date")
-    return policy.apply_saved_policy(f"{output}/policy", roster, read_logs(spark, data_dir), output)
+    return policy.apply_saved_policy(f"{output}/policy", roster, read_holdout_logs(spark, data_dir), output)
 
 
 def s_learner_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,17 +124,20 @@ def s_learner_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_count_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out's uplift from two models of raw per-title and per-diagnosis counts."""
     roster, holdout = read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "test_churn_labels")
-    counts = materialize(term_counts(read_table(spark, data_dir, "web_visits"), read_table(spark, data_dir, "claims")))
+    counts = materialize(term_counts(read_logs(spark, data_dir)))
     vocabulary = Vocabulary.learn(roster, counts)
     learner = fit_t_learner(TrainingSet.of(vocabulary.vectorize(roster, counts), Roles([COUNT_VECTOR])), SPARSE_SETTINGS)
+    if has_holdout_logs(spark, data_dir):
+        counts = term_counts(read_holdout_logs(spark, data_dir))
     return learner.score(vocabulary.vectorize(holdout, counts)).select("member_id", "active_features", *SCORES)
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether ratios or totals make the better uplift model; writes their lifts as ``lift_by_feature_set``."""
-    activity = fitted_features(spark, data_dir).activity
+    fitted = fitted_features(spark, data_dir)
     training, holdout = (
-        with_ratios(member_master(read_table(spark, data_dir, name), activity)) for name in ("churn_labels", "test_churn_labels")
+        with_ratios(member_master(read_table(spark, data_dir, roster), source.activity))
+        for roster, source in (("churn_labels", fitted), ("test_churn_labels", for_holdout(spark, data_dir, fitted)))
     )
     all_features = Roles(experiments.FEATURE_SETS["with_totals"])
     scores = experiments.compare_feature_sets(TrainingSet.of(training, all_features), materialize(holdout))

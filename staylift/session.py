@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 24
+CONCURRENCY_SETTING = "spark.staylift.concurrentJobs"
+DEFAULT_CONCURRENCY = 24
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -70,7 +71,7 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
 
     A model fit is a long chain of short jobs, so one fit alone leaves most of a cluster idle.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))) as pool:
         # Wrapping once per item gives each thread its own copy of the job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:

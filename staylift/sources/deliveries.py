@@ -6,7 +6,7 @@ header, in its own column order, and no field spans lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -15,9 +15,9 @@ from staylift.functions.fields import null_if_missing, parse_flag, parse_member_
 from staylift.functions.times import parse_utc, utc_date
 from staylift.operators.lookup import lookup_join
 from staylift.session import materialize, new_work_folder
-from staylift.sources.folders import SharedPath
 from staylift.sources.schemas import DELIVERED_TABLES, HOLDOUT_PREFIX, columns_of, header_name, time_column
 from staylift.sources.tables import write_tables
+from staylift.sources.text import number_lines, scan_lines
 
 QUARANTINE = "quarantine"
 TYPED_TABLES = tuple(prefix + table for prefix in ("", HOLDOUT_PREFIX) for table in DELIVERED_TABLES)
@@ -40,31 +40,7 @@ _FIELDS = (*_CHECKED_FIELDS, *_TEXT_FIELDS)
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of all delivered files under ``folder``, in a batch or as a stream."""
     names = "{" + ",".join(TYPED_TABLES) + "}.csv"
-    return reader.text(folder, recursiveFileLookup=True, pathGlobFilter=names).select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
-    """Turn ``scan_files`` rows into ``file_name`` (within ``folder``), ``line_no`` and ``line_text``.
-
-    A large file is read by many tasks. Each numbers its own block, and only the blocks' line
-    counts are shuffled to find where a block starts.
-    """
-    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("file_uri", "block_start").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-    through_block = F.sum("lines").over(Window.partitionBy("file_uri").orderBy("block_start"))
-    root = str(SharedPath(scanned.sparkSession, folder))
-    shifts = blocks.select(
-        "file_uri",
-        "block_start",
-        _name_within(F.col("file_uri"), root).alias("file_name"),
-        (through_block - F.col("last")).alias("shift"),
-    )
-    numbered = lookup_join(lines, shifts, ["file_uri", "block_start"])
-    return numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
+    return scan_lines(reader, folder, recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def bind_fields(lines: DataFrame) -> DataFrame:
@@ -166,14 +142,6 @@ def load_deliveries(spark: SparkSession, folder: str, output: str, strict: bool
     return accepted_lines(parsed)
 
 
-def _name_within(file_uri: Column, root: str) -> Column:
-    def without_host(path: Column) -> Column:
-        return F.regexp_replace(path, r"\A[^/]*(//[^/]*)?", "")
-
-    path = without_host(F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B"))))
-    return F.substr(path, F.length(without_host(F.lit(root.rstrip("/")))) + 2)
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per file: its table, its number of columns and the position of each known field."""
     base_name = F.substring_index("file_name", "/", -1)

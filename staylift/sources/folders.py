@@ -89,3 +89,9 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     yield str(staged)
     supersede(target)
     staged.move_to(target)
+
+
+def publish_copy(spark: SparkSession, source: str, path: str) -> None:
+    """Publish a copy of a small folder, such as a saved policy."""
+    with publishing(spark, path) as staged:
+        SharedPath(spark, source).copy_to(SharedPath(spark, staged))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylift.session import in_parallel
 from staylift.sources.folders import SharedPath, publishing
-from staylift.sources.schemas import LOGS, columns_of, schema_of
+from staylift.sources.schemas import HOLDOUT_PREFIX, LOGS, columns_of, schema_of
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
@@ -36,6 +36,16 @@ def read_logs(spark: SparkSession, folder: str) -> Logs:
     return Logs(*(read_table(spark, folder, log) for log in LOGS))
 
 
+def has_holdout_logs(spark: SparkSession, folder: str) -> bool:
+    """Whether the hold-out members have logs of their own, rather than sharing the training members'."""
+    return any(SharedPath(spark, table_path(folder, HOLDOUT_PREFIX + log)).exists() for log in LOGS)
+
+
+def read_holdout_logs(spark: SparkSession, folder: str) -> Logs:
+    prefix = HOLDOUT_PREFIX if has_holdout_logs(spark, folder) else ""
+    return Logs(*(read_table(spark, folder, prefix + log) for log in LOGS))
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """Follow an input table as files are added to it. A backlog is taken in batches of bounded size."""
     reader = spark.readStream.schema(schema_of(table)).options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staylift.session import in_parallel
-from staylift.sources.deliveries import destinations, file_ledger, number_lines, parse_lines, scan_files, stage_lines
+from staylift.sources.deliveries import destinations, file_ledger, parse_lines, scan_files, stage_lines
 from staylift.sources.folders import SharedPath, staging_path
 from staylift.sources.stored import StoredTable
 from staylift.sources.tables import MAX_BYTES_PER_BATCH, append_batch, table_path
+from staylift.sources.text import number_lines
 from staylift.streaming.runner import start_merging
 
 LEDGER_SCHEMA = "file_name string, accepted_lines bigint, rejected_lines bigint, empty_lines bigint"

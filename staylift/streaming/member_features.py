@@ -12,7 +12,7 @@ from staylift.features.table import FEATURE_INPUTS, FEATURE_SCHEMA, feature_acti
 from staylift.functions.times import OBSERVATION_END
 from staylift.models.policy import Policy
 from staylift.session import local_table
-from staylift.sources.folders import SharedPath, publishing
+from staylift.sources.folders import SharedPath, publish_copy
 from staylift.sources.stored import StoredTable
 from staylift.sources.tables import Logs, table_path, write_table
 from staylift.streaming.runner import first_sightings, start_merging, stream_writer
@@ -68,8 +68,7 @@ class MemberScorer:
     ) -> StreamingQuery:
         pinned, summary = f"{self._folder}/policy", table_path(self._folder, "activity")
         if not SharedPath(self._spark, pinned).exists():
-            with publishing(self._spark, pinned) as staged:
-                SharedPath(self._spark, policy_folder).copy_to(SharedPath(self._spark, staged))
+            publish_copy(self._spark, policy_folder, pinned)
         policy = Policy.load(self._spark, pinned)
         if not SharedPath(self._spark, summary).exists():
             write_table(feature_activity(logs, policy.risk_titles), summary)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylift.analysis.effects import PRIORITY_DIAGNOSES, diagnosis_cohorts
+from staylift.functions.fields import ascii_lower
 from staylift.functions.times import as_instant, utc_date
 from staylift.operators.reshape import union_all, with_all_keys
 from staylift.sources.tables import Logs
 
-# The health topics of the plan's content, and the words that mark a page as being on one.
+# The health topics of the plan's content, and the lower-case words that mark a page as being on one.
 HEALTH_TOPICS = {
     "nutrition": ("nutrition", "diet"),
     "exercise": ("exercise", "cardio"),
@@ -50,13 +52,9 @@ def cohort_topic_engagement(
     topics: Mapping[str, Sequence[str]] = HEALTH_TOPICS,
 ) -> DataFrame:
     """For each diagnosis cohort and topic: the cohort's size, its readers of the topic and their visits."""
-
-    def is_on(keywords: Sequence[str]) -> Column:
-        # Java's (?i) folds ASCII letters only, whereas lower() would also fold the Kelvin sign and the like.
-        pattern = "(?i)" + "|".join(map(re.escape, keywords))
-        return F.col("title").rlike(pattern) | F.col("description").rlike(pattern)
-
-    readers = web_visits.groupBy("member_id").agg(F.array(*(F.count_if(is_on(words)) for words in topics.values())).alias("visits"))
+    text = ascii_lower(F.concat_ws("\n", "title", "description"))
+    on_topic = [reduce(or_, (F.col("text").contains(word) for word in keywords)) for keywords in topics.values()]
+    readers = web_visits.withColumn("text", text).groupBy("member_id").agg(F.array(*map(F.count_if, on_topic)).alias("visits"))
     totals = [
         F.struct(F.count_if(F.col("visits")[place] > 0).alias("engaged_members"), F.sum(F.col("visits")[place]).alias("visits"))
         for place in range(len(topics))

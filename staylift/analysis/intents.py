@@ -38,7 +38,8 @@ def title_intents(roster: DataFrame, web_visits: DataFrame, intents: int = 3, se
     texts = materialize(web_visits.where(F.col("title").isNotNull()).groupBy("title", "description").agg(F.count("*").alias("visits")))
     titles = texts.groupBy("title").agg(F.sum("visits").alias("visits"))
     words = materialize(_word_weights(texts, titles.count()))
-    reads = materialize(member_item_counts(web_visits, "title"))
+    # Kept together by member, so that a member's vectors are summed before they are shuffled.
+    reads = materialize(member_item_counts(web_visits, "title").repartition("member_id"))
 
     audiences = _audience_vectors(reads, _summed(words.withColumn("vector", _random_signs(F.col("word"), seed)), "title"))
     word_vectors = _summed(lookup_join(words, audiences, ["title"], "inner"), "word")

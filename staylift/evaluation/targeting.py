@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylift.functions.arms import ARM_COUNTS, MIN_ARM_SIZE, arm_counts, both_arms, lift, lift_std_error, members_saved, rates_and_lift
 from staylift.functions.scores import list_size, score_columns
-from staylift.operators.correlation import wide_integer
-from staylift.operators.ordering import running_totals, with_rank
+from staylift.operators.ordering import with_rank
 from staylift.operators.reshape import with_all_keys
 
 # Campaign sizes to choose from and list sizes to report lift at, in percent of all members.
@@ -126,15 +125,17 @@ def curve_zones(curve: DataFrame) -> DataFrame:
     return curve.where(F.col("saved").isNotNull()).withColumns(zones).drop("members", "chosen_percent", "is_chosen")
 
 
-def qini_curve(scored: DataFrame) -> DataFrame:
-    """Cumulative outcomes and gains at every distinct uplift. Tied members enter together."""
-    ties = scored.groupBy(F.col("uplift_score").alias("min_uplift")).agg(*arm_counts())
-    running = running_totals(ties, [F.col("min_uplift").desc()], ARM_COUNTS)
-    counts = running.select("min_uplift", *(F.col(f"running_{name}").alias(name) for name in ARM_COUNTS))
-    n_treated, n_control, treated_churners, control_churners = map(F.col, ARM_COUNTS)
-    gain = (wide_integer(control_churners) * n_treated - wide_integer(treated_churners) * n_control).cast("double")
-    saved = F.try_divide(gain * both_arms(), n_treated.cast("double") * n_control)
-    return counts.withColumns({"qini": F.try_divide(gain, n_control), "saved": saved})
+def profit_curve(curve: DataFrame, member_value: float, contact_costs: Sequence[float]) -> DataFrame:
+    """What each size of a ``campaign_curve`` earns, if a saved member is worth ``member_value``.
+
+    There is one curve per cost of a contact. ``is_best`` marks its greatest profit, the smallest
+    size in a tie, and no row where every size loses money.
+    """
+    profit = F.col("saved") * member_value - F.col("n") * F.col("contact_cost")
+    place = F.row_number().over(Window.partitionBy("contact_cost").orderBy(profit.desc(), "percent"))
+    costs = F.explode(F.lit([float(cost) for cost in contact_costs])).alias("contact_cost")
+    points = curve.where(F.col("saved").isNotNull()).select(costs, "percent", "n", "saved")
+    return points.withColumns({"profit": profit, "is_best": (place == 1) & (profit > 0)})
 
 
 def uplift_deciles(scored: DataFrame) -> DataFrame:

@@ -22,10 +22,10 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     return stored, (size or 0) <= limit
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows; otherwise its joins shuffle."""
-    table, is_small = _measured(table)
-    return F.broadcast(table) if is_small else table
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key occurs in ``keys``. While those measure small, ``rows`` is filtered where it lies."""
+    keys, is_small = _measured(keys.distinct())
+    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi").select(*rows.columns)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

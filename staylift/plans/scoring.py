@@ -88,6 +88,19 @@ FROM (SELECT 'roc_auc' AS metric, auc AS model FROM ({ROC_AUC_SQL}) WHERE scope
 LEFT JOIN baseline_metrics USING (metric)"""
 
 
+def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics that guessing reaches on the hold-out, in the form of the ``baseline_metrics`` table."""
+    return classification.random_baseline(read_table(spark, data_dir, "test_churn_labels"))
+
+
+RANDOM_BASELINE_SQL = f"""
+WITH past_campaign AS (
+    SELECT *, ('0x' || md5('42:' || member_id)[:8])::BIGINT / 2 ** 32 AS p_stay_control,
+           p_stay_control AS p_stay_treated
+    FROM test_churn_labels)
+SELECT metric, model AS metric_value FROM ({BASELINE_COMPARISON_SQL})"""
+
+
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each arm's churn probabilities are from real churn rates, in ten bins."""
     return classification.probability_calibration(scored_campaign(spark, data_dir))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylift.evaluation import approximate, bootstrap, feed, targeting
+from staylift.evaluation import approximate, bootstrap, feed, qini, targeting
 from staylift.evaluation.targeting import CURVE_PERCENTS, LIFT_PERCENTS
 from staylift.functions.times import year_cohort
 from staylift.plans.common import CURRENT_DELIVERIES_SQL, DEFAULT_SHARE, EFFECT_SQL, RANKED_SQL, SCORED_SQL, scored_campaign
@@ -89,6 +89,20 @@ UNION ALL SELECT 40, floor(count(*) * 0.4::DOUBLE)::BIGINT, 0, true FROM past_ca
 ORDER BY used_fallback LIMIT 1"""
 
 
+def campaign_profit_curve(
+    spark: SparkSession, data_dir: str, member_value: float = 100, contact_costs: Sequence[float] = (0, 1, 5, 10, 20)
+) -> DataFrame:
+    """How the best campaign size shrinks as a contact costs more, relative to the worth of a saved member."""
+    curve = targeting.campaign_curve(scored_campaign(spark, data_dir))
+    return targeting.profit_curve(curve, member_value, contact_costs)
+
+
+CAMPAIGN_PROFIT_CURVE_SQL = f"""
+SELECT contact_cost, percent, n, saved, 100 * saved - contact_cost * n AS profit,
+       profit > 0 AND row_number() OVER (PARTITION BY contact_cost ORDER BY profit DESC, percent) = 1 AS is_best
+FROM ({NET_SAVED_CURVE_SQL}), unnest([0, 1, 5, 10, 20]::DOUBLE[]) AS costs(contact_cost)"""
+
+
 def cutoff_by_signup_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a separate campaign size for each yearly signup cohort."""
     scored = scored_campaign(spark, data_dir).withColumn("cohort", year_cohort(F.col("signup_date")))
@@ -120,17 +134,40 @@ TOPK_LIFT_SQL = f"SELECT * EXCLUDE (std_error) FROM ({list_effects_sql(LIFT_PERC
 
 def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uplift curve at full resolution: cumulative outcomes and gains at every score threshold."""
-    return targeting.qini_curve(scored_campaign(spark, data_dir))
+    return qini.qini_curve(scored_campaign(spark, data_dir))
 
 
-QINI_CURVE_SQL = f"""
-SELECT *, (control_churners * n_treated - treated_churners * n_control) / nullif(n_control, 0) AS qini,
-       qini * (n_treated + n_control) / nullif(n_treated, 0) AS saved
-FROM (SELECT DISTINCT uplift_score AS min_uplift,
-             (sum(outreach) OVER above)::BIGINT AS n_treated, (sum(1 - outreach) OVER above)::BIGINT AS n_control,
-             (sum(outreach * churn) OVER above)::BIGINT AS treated_churners,
-             (sum((1 - outreach) * churn) OVER above)::BIGINT AS control_churners
-      FROM ({SCORED_SQL}) WINDOW above AS (ORDER BY uplift_score DESC))"""
+def _qini_curve_sql(score: str) -> str:
+    return f"""
+    SELECT *, (control_churners * n_treated - treated_churners * n_control) / nullif(n_control, 0) AS qini,
+           (control_churners / nullif(n_control, 0) - treated_churners / nullif(n_treated, 0))
+               * (n_treated + n_control) AS saved
+    FROM (SELECT DISTINCT {score} AS min_uplift,
+                 (sum(outreach) OVER above)::BIGINT AS n_treated, (sum(1 - outreach) OVER above)::BIGINT AS n_control,
+                 (sum(outreach * churn) OVER above)::BIGINT AS treated_churners,
+                 (sum((1 - outreach) * churn) OVER above)::BIGINT AS control_churners
+          FROM ({SCORED_SQL}) WINDOW above AS (ORDER BY {score} DESC))"""
+
+
+QINI_CURVE_SQL = _qini_curve_sql("uplift_score")
+
+
+def qini_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One figure each for ranking by uplift and by churn risk, that holds whatever the campaign size."""
+    rankings = F.create_map(F.lit("uplift"), "uplift_score", F.lit("risk"), -F.col("p_stay_control"))
+    scored = scored_campaign(spark, data_dir).select("outreach", "churn", F.explode(rankings).alias("ranking", "score"))
+    return qini.qini_coefficient(scored.withColumnRenamed("score", "uplift_score"), ["ranking"])
+
+
+QINI_COEFFICIENT_SQL = f"""
+SELECT ranking, max(n) AS members,
+       (sum(trapezium) / max(n) - arg_max(gain, n) / 2) / nullif(max(n_treated), 0) AS qini_coefficient
+FROM (SELECT *, (n - lag(n, 1, 0) OVER along) * (gain + lag(gain, 1, 0) OVER along) / 2 AS trapezium
+      FROM (SELECT *, n_treated + n_control AS n, coalesce(qini, 0) AS gain
+            FROM (SELECT 'uplift' AS ranking, * FROM ({QINI_CURVE_SQL})
+                  UNION ALL SELECT 'risk', * FROM ({_qini_curve_sql("-p_stay_control")})))
+      WINDOW along AS (PARTITION BY ranking ORDER BY n))
+GROUP BY ranking"""
 
 
 def uplift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from staylift.operators.lookup import lookup_join
 from staylift.session import materialize, new_work_folder
 from staylift.sources.schemas import DELIVERED_TABLES, HOLDOUT_PREFIX, columns_of, header_name, time_column
 from staylift.sources.tables import write_tables
-from staylift.sources.text import number_lines, scan_lines
+from staylift.sources.text import number_lines, scan_lines, without_carriage_return
 
 QUARANTINE = "quarantine"
 TYPED_TABLES = tuple(prefix + table for prefix in ("", HOLDOUT_PREFIX) for table in DELIVERED_TABLES)
@@ -40,7 +40,8 @@ _FIELDS = (*_CHECKED_FIELDS, *_TEXT_FIELDS)
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of all delivered files under ``folder``, in a batch or as a stream."""
     names = "{" + ",".join(TYPED_TABLES) + "}.csv"
-    return scan_lines(reader, folder, recursiveFileLookup=True, pathGlobFilter=names)
+    lines = scan_lines(reader, folder, recursiveFileLookup=True, pathGlobFilter=names)
+    return lines.withColumn("line_text", without_carriage_return(F.col("line_text")))
 
 
 def bind_fields(lines: DataFrame) -> DataFrame:
@@ -50,14 +51,15 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     null where the value is missing or the table has no such field.
     """
     split = lookup_join(lines, _headers(lines), ["file_name"]).withColumn("fields", split_fields(F.col("line_text")))
-    unquoted = split.select(
+    # One loop over the fields, as spelling all nine out makes the generated method too long for the JIT.
+    texts = F.transform(F.transform("positions", lambda position: unquote(F.get("fields", position))), lambda text: null_if_missing(text))
+    return split.withColumn("texts", texts).select(
         *lines.columns,
         "is_test",
         "table_name",
         (F.size("fields") == F.col("width")).alias("fits_header"),
-        *(unquote(F.get("fields", F.col(f"{field}_at"))).alias(f"{field}_text") for field in _FIELDS),
+        *(F.col("texts")[index].alias(f"{field}_text") for index, field in enumerate(_FIELDS)),
     )
-    return unquoted.withColumns({f"{field}_text": null_if_missing(F.col(f"{field}_text")) for field in _FIELDS})
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -153,10 +155,10 @@ def _headers(lines: DataFrame) -> DataFrame:
             F.transform(split_fields(F.col("line_text")), unquote).alias("names"),
         )
     )
-    expected = {field: _expected_name(field) for field in _FIELDS}
-    _check_headers(headers, F.array_compact(F.array(*expected.values())))
-    positions = {f"{field}_at": (F.array_position("names", name) - 1).cast("int") for field, name in expected.items()}
-    return headers.withColumns({"width": F.size("names"), **positions}).drop("names")
+    expected = F.array(*map(_expected_name, _FIELDS))
+    _check_headers(headers, F.array_compact(expected))
+    positions = F.transform(expected, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return headers.withColumns({"width": F.size("names"), "positions": positions}).drop("names")
 
 
 def _expected_name(field: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylift.operators.lookup import broadcast_if_small
+from staylift.operators.lookup import matching
 from staylift.operators.reshape import union_all
 from staylift.session import local_table
 from staylift.sources.folders import SharedPath
@@ -52,20 +52,19 @@ class StoredTable:
         """Whether a batch has been committed."""
         return any(commit.batch == str(batch) for commit in self._commits())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns occur in ``matching``.
-
-        ``matching`` may hold a part of the key. While it is small, stored rows are filtered
-        as they are scanned and never shuffled.
-        """
-        live = self._live_commits()
-        if not live:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match ``keys``, which may hold a part of the key."""
+        versions = [self._rows(commit) for commit in self._live_commits()]
+        if not versions:
             return local_table(self._spark, [], self._ddl)
-        versions = [self._rows(commit) for commit in live]
-        if matching is not None:
-            wanted = broadcast_if_small(matching.distinct())
-            versions = [rows.join(wanted, wanted.columns, "left_semi") for rows in versions]
-        return self._latest(versions).select(*self._schema.names)
+        if keys is not None:
+            return self._latest(matching(self._numbered(versions), keys))
+        base, *later = versions
+        if not later:
+            return base
+        # The oldest version is the large one, so it is only filtered.
+        changed = self._latest(self._numbered(later))
+        return changed.unionByName(base.join(changed.select(*self._key), self._key, "left_anti"))
 
     def written_by(self, batch: str | int) -> DataFrame:
         """The rows that a committed upsert wrote. A later step that starts from them can be replayed."""
@@ -95,18 +94,13 @@ class StoredTable:
     def _rows(self, commit: _Commit) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(str(self._root / commit.folder))
 
-    def _latest(self, versions: list[DataFrame]) -> DataFrame:
-        """The oldest version is the large one, so it is only filtered; the later ones are aggregated."""
-        base, *later = versions
-        if not later:
-            return base
-        changed = (
-            union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(later))
-            .groupBy(*self._key)
-            .agg(F.max_by(F.struct(*self._schema.names), "_version").alias("_row"))
-        )
-        kept = base.join(changed.select(*self._key), self._key, "left_anti")
-        return kept.unionByName(changed.select("_row.*"))
+    @staticmethod
+    def _numbered(versions: list[DataFrame]) -> DataFrame:
+        return union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
+
+    def _latest(self, numbered: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self._schema.names), "_version")
+        return numbered.groupBy(*self._key).agg(newest.alias("_row")).select("_row.*")
 
     def _commit(self, kind: str, batch: str | int, rows: DataFrame) -> None:
         name = f"{len(self._commits()):010d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(str(batch), safe='')}"

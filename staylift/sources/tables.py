@@ -8,7 +8,8 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylift.session import in_parallel
+from staylift.errors import InputError
+from staylift.session import in_parallel, local_table
 from staylift.sources.folders import SharedPath, publishing
 from staylift.sources.schemas import HOLDOUT_PREFIX, LOGS, columns_of, schema_of
 
@@ -48,6 +49,8 @@ def read_holdout_logs(spark: SparkSession, folder: str) -> Logs:
 
 def stream_table(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """Follow an input table as files are added to it. A backlog is taken in batches of bounded size."""
+    if not SharedPath(spark, table_path(folder, table)).exists():
+        raise InputError(f"{table_path(folder, table)} does not exist")
     reader = spark.readStream.schema(schema_of(table)).options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
     # The file source takes a plain path only for a folder; as a glob it matches a single file too.
     return reader.parquet(table_path(folder, f"{{{table}}}"))
@@ -74,3 +77,9 @@ def append_batch(rows: DataFrame, path: str, batch: str | int) -> None:
     if not SharedPath(rows.sparkSession, target).exists():
         with publishing(rows.sparkSession, target) as staged:
             rows.write.parquet(staged)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All that ``append_batch`` has added to a table, with each row's ``batch``."""
+    schema = f"{schema}, batch string"
+    return spark.read.schema(schema).parquet(path) if SharedPath(spark, path).exists() else local_table(spark, [], schema)

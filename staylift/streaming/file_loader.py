@@ -19,7 +19,8 @@ LEDGER_SCHEMA = "file_name string, accepted_lines bigint, rejected_lines bigint,
 class FileLoader:
     """Appends each new file to the typed tables and the quarantine in ``folder``, exactly once.
 
-    Files must appear whole, so they should be written elsewhere and moved in.
+    Files must appear whole, so they should be written elsewhere and moved in. A header that lacks
+    a column stops the stream before any file of its batch is loaded.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -46,9 +46,10 @@ class InactivityAlerts:
     def _standing(self, members: DataFrame | None = None) -> DataFrame:
         return self._alerts.read(members).where(~F.col("is_withdrawn")).drop("is_withdrawn")
 
-    def _merge(self, batch: int, changed_periods: DataFrame) -> None:
-        self._periods.upsert(batch, changed_periods)
-        members = changed_periods.select("member_id")
+    def _merge(self, batch: int, periods: DataFrame) -> None:
+        changed = materialize(periods)
+        self._periods.upsert(batch, changed)
+        members = changed.select("member_id")
         silences = self._silences(self._periods.read(members)).withColumn("holds", F.lit(True))
         reported = self._standing(members).select("member_id", "last_seen_at", F.struct("returned_at").alias("reported"))
         unchanged = F.col("holds") & F.isnotnull("reported") & F.col("returned_at").eqNullSafe(F.col("reported.returned_at"))

@@ -11,10 +11,11 @@ from staylift.features.activity import claim_facts, combine, diagnosis_facts, se
 from staylift.features.table import FEATURE_INPUTS, FEATURE_SCHEMA, feature_activity, features_from_activity
 from staylift.functions.times import OBSERVATION_END
 from staylift.models.policy import Policy
-from staylift.session import local_table
+from staylift.operators.lookup import matching
+from staylift.session import local_table, materialize
 from staylift.sources.folders import SharedPath, publish_copy
 from staylift.sources.stored import StoredTable
-from staylift.sources.tables import Logs, table_path, write_table
+from staylift.sources.tables import Logs, append_batch, read_batches, table_path, write_table
 from staylift.streaming.runner import first_sightings, start_merging, stream_writer
 
 SCORE_SCHEMA = f"member_id bigint, {FEATURE_SCHEMA}, p_stay_control double, p_stay_treated double, uplift_score double"
@@ -24,6 +25,7 @@ class MemberFeatures:
     """Every roster member's features, kept current from the three logs.
 
     Running totals live in the stream's state, and a batch rewrites only the members it touched.
+    Visits are flagged as they are counted, so another roster or title list needs a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,8 +45,10 @@ class MemberFeatures:
         no_activity = local_table(self._spark, [], activity.schema.toDDL())
         self._features.replace("roster", features_from_activity(roster, no_activity, as_of))
 
-        def update(batch: int, changed: DataFrame) -> None:
-            self._features.upsert(batch, features_from_activity(roster.join(changed, "member_id", "left_semi"), changed, as_of))
+        def update(batch: int, totals: DataFrame) -> None:
+            changed = materialize(totals)
+            members = matching(roster, changed.select("member_id"))
+            self._features.upsert(batch, features_from_activity(members, changed, as_of))
 
         return start_merging(activity, update, self._features, self._folder, interval)
 
@@ -62,6 +66,7 @@ class MemberScorer:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._scores = table_path(folder, "scores")
 
     def start(
         self, arrivals: DataFrame, policy_folder: str, logs: Logs, as_of: date = OBSERVATION_END, interval: str | None = None
@@ -72,10 +77,16 @@ class MemberScorer:
         policy = Policy.load(self._spark, pinned)
         if not SharedPath(self._spark, summary).exists():
             write_table(feature_activity(logs, policy.risk_titles), summary)
+        activity = self._spark.read.parquet(summary)
 
-        members = first_sightings(arrivals.select("member_id", "signup_date").dropna(subset="member_id"), key=["member_id"])
-        scores = policy.learner.score(features_from_activity(members, self._spark.read.parquet(summary), as_of))
-        return stream_writer(scores, f"{self._folder}/checkpoint", interval).start(table_path(self._folder, "scores"), "parquet")
+        def score(new_members: DataFrame, batch: int) -> None:
+            members = materialize(new_members)
+            features = features_from_activity(members, matching(activity, members.select("member_id")), as_of)
+            append_batch(policy.learner.score(features), self._scores, batch)
+
+        unseen = first_sightings(arrivals.select("member_id", "signup_date").dropna(subset="member_id"), ["member_id"])
+        return stream_writer(unseen, f"{self._folder}/checkpoint", interval).foreachBatch(score).start()
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(SCORE_SCHEMA).parquet(table_path(self._folder, "scores"))
+        """The features and scores of all members so far."""
+        return read_batches(self._spark, self._scores, SCORE_SCHEMA).drop("batch")

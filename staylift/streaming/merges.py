@@ -10,7 +10,7 @@ from staylift.functions.times import utc_date
 from staylift.session import materialize
 from staylift.sources.schemas import columns_of, schema_of
 from staylift.sources.stored import StoredTable
-from staylift.sources.tables import Logs, append_batch, table_path
+from staylift.sources.tables import Logs, append_batch, read_batches, table_path
 
 SUMMARY_SCHEMA = (
     "member_id bigint, total_sessions bigint, last_session_at timestamp, total_claims bigint, "
@@ -47,7 +47,8 @@ class StoredRoster:
         return present.select("member_id", "signup_date", "churn", "outreach", "change_id")
 
     def invalid_changes(self) -> DataFrame:
-        return self._spark.read.schema(f"{schema_of('roster_changes')}, reason string, batch string").parquet(self._invalid)
+        """The changes set aside, each with its ``reason`` and ``batch``."""
+        return read_batches(self._spark, self._invalid, f"{schema_of('roster_changes')}, reason string")
 
     def _apply(self, batch: str, rows: DataFrame) -> None:
         if self._members.has(batch):
@@ -81,16 +82,11 @@ class ActivitySummary:
     def merge(self, batch: str | int, logs: Logs) -> None:
         if self._summary.has(batch):
             return
-        codes = logs.claims.select("member_id", "icd_code").dropna().distinct()
-        self._codes.upsert(batch, codes.exceptAll(self._codes.read(codes)))
-        added = materialize(
-            combine(
-                session_facts(logs.app_usage),
-                claim_facts(logs.claims),
-                diagnosis_facts(self._codes.written_by(batch)),
-                visit_facts(logs.web_visits),
-            )
-        )
+        claims = materialize(combine(claim_facts(logs.claims), by=["icd_code"]))
+        codes = claims.select("member_id", "icd_code").dropna()
+        self._codes.upsert(batch, codes.join(self._codes.read(codes.select("member_id")), codes.columns, "left_anti"))
+        new_codes = diagnosis_facts(self._codes.written_by(batch))
+        added = materialize(combine(session_facts(logs.app_usage), claims, new_codes, visit_facts(logs.web_visits)))
         self._summary.upsert(batch, combine(added, self._summary.read(added.select("member_id"))))
 
     def read(self) -> DataFrame:

@@ -25,18 +25,14 @@ def start_merging(
     interval: str | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Pass every micro-batch to ``merge``, whose last act must be to commit it to ``result``."""
+    """Pass every micro-batch to ``merge``, which must read all its rows and end by committing to ``result``."""
 
     def handle(rows: DataFrame, batch: int) -> None:
         if result.has(batch):
             # The batch was stored just before a stop. It must still run, for the stream's state to advance.
             rows.write.format("noop").mode("append").save()
-            return
-        rows.persist()
-        try:
+        else:
             merge(batch, rows)
-        finally:
-            rows.unpersist()
 
     return stream_writer(stream, f"{folder}/checkpoint", interval).outputMode(output_mode).foreachBatch(handle).start()
 

@@ -58,6 +58,7 @@ DELIVERED_FILES = {
         "1,session,2025-03-09 02:30:00,unchecked",
         "007, padded ,2025-07-01T10:00:00.123456789Z,",
         "2,N/A,2025-07-01T00:15:00.5+23:59,",
+        "2,carriage\rreturn,2025-07-01,",
         "2,na,1969-12-31 23:59:59.999999,",
         "2,session,2025-07-01 24:00:00,",
         "2,session,2025-07-01 10:00:60,",

@@ -51,7 +51,7 @@ def test_every_delivered_line_is_loaded_or_set_aside(spark, odd_dir, tmp_path):
         (999999999999999999, date(2024, 1, 2), 1, 0),
         (None, None, None, None),
     ]
-    assert (tables["app_usage"].count(), tables["test_app_usage"].count()) == (0, 5)
+    assert (tables["app_usage"].count(), tables["test_app_usage"].count()) == (0, 6)
 
 
 def test_strict_loading_stops_before_writing(spark, tmp_path):

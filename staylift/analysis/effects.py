@@ -44,9 +44,13 @@ def diagnosis_cohorts(claims: DataFrame, codes: Sequence[str] = PRIORITY_DIAGNOS
     return diagnosed.select("member_id", F.col("icd_code").alias("cohort")).distinct()
 
 
-def clinical_cohort_effect(roster: DataFrame, claims: DataFrame, codes: Sequence[str] = PRIORITY_DIAGNOSES) -> DataFrame:
+def clinical_cohort_effect(
+    roster: DataFrame, claims: DataFrame, codes: Sequence[str] = PRIORITY_DIAGNOSES
+) -> DataFrame:
     """The effect in each diagnosis cohort, and among the members who are in 'none'."""
-    return effect_by(roster.join(diagnosis_cohorts(claims, codes), "member_id", "left").fillna({"cohort": "none"}), "cohort")
+    return effect_by(
+        roster.join(diagnosis_cohorts(claims, codes), "member_id", "left").fillna({"cohort": "none"}), "cohort"
+    )
 
 
 def matched_controls(roster: DataFrame, app_usage: DataFrame, claims: DataFrame) -> DataFrame:
@@ -60,10 +64,16 @@ def matched_controls(roster: DataFrame, app_usage: DataFrame, claims: DataFrame)
     members = materialize(fill_defaults(roster.join(activity, "member_id", "left")))
 
     candidate = F.when(F.col("outreach") == CONTROL, F.struct("member_id", "churn", "signup_date"))
-    days = members.where(F.col("signup_date").isNotNull()).groupBy(*profile, "signup_date").agg(F.min(candidate).alias("control"))
+    days = (
+        members.where(F.col("signup_date").isNotNull())
+        .groupBy(*profile, "signup_date")
+        .agg(F.min(candidate).alias("control"))
+    )
     neighbours = []
     for direction in (F.asc, F.desc):
-        passed = Window.partitionBy(*profile).orderBy(direction("signup_date")).rowsBetween(Window.unboundedPreceding, 0)
+        passed = (
+            Window.partitionBy(*profile).orderBy(direction("signup_date")).rowsBetween(Window.unboundedPreceding, 0)
+        )
         control = F.last("control", ignorenulls=True).over(passed)
         gap = F.abs(F.datediff("signup_date", control["signup_date"])).cast("bigint")
         neighbours.append(F.when(control.isNotNull(), F.struct(gap.alias("gap_days"), control.alias("control"))))

@@ -41,8 +41,8 @@ def engagement_trend(app_usage: DataFrame) -> DataFrame:
     )
     calendar = Window.partitionBy("member_id").orderBy("day")
     weeks = {"last_7_days": calendar.rangeBetween(-6, 0), "prior_7_days": calendar.rangeBetween(-13, -7)}
-    numbered = daily.withColumn("day", F.unix_date("activity_date"))
-    return numbered.withColumns({name: F.coalesce(F.sum("sessions").over(week), F.lit(0)) for name, week in weeks.items()}).drop("day")
+    sums = {name: F.coalesce(F.sum("sessions").over(week), F.lit(0)) for name, week in weeks.items()}
+    return daily.withColumn("day", F.unix_date("activity_date")).withColumns(sums).drop("day")
 
 
 def cohort_topic_engagement(
@@ -54,9 +54,16 @@ def cohort_topic_engagement(
     """For each diagnosis cohort and topic: the cohort's size, its readers of the topic and their visits."""
     text = ascii_lower(F.concat_ws("\n", "title", "description"))
     on_topic = [reduce(or_, (F.col("text").contains(word) for word in keywords)) for keywords in topics.values()]
-    readers = web_visits.withColumn("text", text).groupBy("member_id").agg(F.array(*map(F.count_if, on_topic)).alias("visits"))
+    readers = (
+        web_visits.withColumn("text", text)
+        .groupBy("member_id")
+        .agg(F.array(*map(F.count_if, on_topic)).alias("visits"))
+    )
     totals = [
-        F.struct(F.count_if(F.col("visits")[place] > 0).alias("engaged_members"), F.sum(F.col("visits")[place]).alias("visits"))
+        F.struct(
+            F.count_if(F.col("visits")[place] > 0).alias("engaged_members"),
+            F.sum(F.col("visits")[place]).alias("visits"),
+        )
         for place in range(len(topics))
     ]
     cohorts = (
@@ -72,7 +79,10 @@ def cohort_topic_engagement(
             "cohort",
             "topic",
             "cohort_members",
-            *(F.coalesce(F.get("totals", "place")[name], F.lit(0)).alias(name) for name in ("engaged_members", "visits")),
+            *(
+                F.coalesce(F.get("totals", "place")[name], F.lit(0)).alias(name)
+                for name in ("engaged_members", "visits")
+            ),
         )
     )
 
@@ -99,7 +109,10 @@ def reach_between(sketches: DataFrame, first_week: date | None = None, last_week
 def title_reach(sketches: DataFrame) -> DataFrame:
     """Each title's visits and estimated distinct readers per ``period``: every week, and 'all'."""
     weekly = sketches.select(
-        "title", F.col("week").cast("string").alias("period"), "visits", F.hll_sketch_estimate("sketch").alias("members")
+        "title",
+        F.col("week").cast("string").alias("period"),
+        "visits",
+        F.hll_sketch_estimate("sketch").alias("members"),
     )
     return weekly.unionByName(reach_between(sketches).withColumn("period", F.lit("all")))
 
@@ -113,13 +126,16 @@ def heavy_members(logs: Logs, share: float = 0.001) -> DataFrame:
     """
     tracked, listed = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
     rows = union_all(log.select(F.lit(name).alias("log_name"), "member_id") for name, log in logs._asdict().items())
-    sketches = (
+    accumulated = F.call_function("approx_top_k_accumulate", "member_id", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    busiest = F.call_function("approx_top_k_estimate", "sketch", listed)
+    return (
         rows.where(F.col("member_id").isNotNull())
         .withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .groupBy("log_name", "merge_group")
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "member_id", tracked).alias("sketch"))
+        .agg(F.count("*").alias("rows"), accumulated.alias("sketch"))
         .groupBy("log_name")
-        .agg(F.sum("rows").alias("log_rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
+        .agg(F.sum("rows").alias("log_rows"), merged.alias("sketch"))
+        .select("log_name", F.inline(busiest).alias("member_id", "estimated_rows"), "log_rows")
+        .where(F.col("estimated_rows") > 0.75 * share * F.col("log_rows"))
     )
-    busiest = F.inline(F.call_function("approx_top_k_estimate", "sketch", listed)).alias("member_id", "estimated_rows")
-    return sketches.select("log_name", busiest, "log_rows").where(F.col("estimated_rows") > 0.75 * share * F.col("log_rows"))

@@ -12,7 +12,7 @@ Every step sums vectors along the edges of a sparse table, so no pairs of pages
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from staylift.operators.correlation import ChurnTotals, churn_moments, member_item_counts
 from staylift.operators.lookup import lookup_join
-from staylift.session import materialize
+from staylift.session import in_parallel, materialize
 
 DIMENSIONS = 48
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 KEYWORDS = 6
+STARTS = 4
 
 
 def title_intents(roster: DataFrame, web_visits: DataFrame, intents: int = 3, seed: int = 42) -> DataFrame:
@@ -35,13 +36,16 @@ def title_intents(roster: DataFrame, web_visits: DataFrame, intents: int = 3, se
     ``intent_correlation`` relates the visits to the group to churn over the whole roster. Labels
     play no part in forming the groups.
     """
-    texts = materialize(web_visits.where(F.col("title").isNotNull()).groupBy("title", "description").agg(F.count("*").alias("visits")))
+    texts = materialize(
+        web_visits.where(F.col("title").isNotNull()).groupBy("title", "description").agg(F.count("*").alias("visits"))
+    )
     titles = texts.groupBy("title").agg(F.sum("visits").alias("visits"))
     words = materialize(_word_weights(texts, titles.count()))
     # Kept together by member, so that a member's vectors are summed before they are shuffled.
     reads = materialize(member_item_counts(web_visits, "title").repartition("member_id"))
 
-    audiences = _audience_vectors(reads, _summed(words.withColumn("vector", _random_signs(F.col("word"), seed)), "title"))
+    text_vectors = _summed(words.withColumn("vector", _random_signs(F.col("word"), seed)), "title")
+    audiences = _audience_vectors(reads, materialize(text_vectors.select("title", "vector")))
     word_vectors = _summed(lookup_join(words, audiences, ["title"], "inner"), "word")
     pooled = _summed(lookup_join(words, word_vectors, ["word"], "inner"), "title")
     assigned = materialize(_cluster(titles.join(pooled, "title", "left"), intents, seed))
@@ -62,7 +66,11 @@ def _word_weights(texts: DataFrame, n_titles: int) -> DataFrame:
     """TF-IDF weights of unit length per title. A description counts by how often it was shown."""
     text = F.lower(F.concat_ws(" ", "title", "description"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0))
-    uses = texts.select("title", F.explode(words).alias("word"), "visits").groupBy("title", "word").agg(F.sum("visits").alias("uses"))
+    uses = (
+        texts.select("title", F.explode(words).alias("word"), "visits")
+        .groupBy("title", "word")
+        .agg(F.sum("visits").alias("uses"))
+    )
     rarity = uses.groupBy("word").agg(F.log((n_titles + 1) / F.count("*")).alias("rarity"))
     weight = F.col("uses") * F.col("rarity")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("title")))
@@ -76,61 +84,68 @@ def _random_signs(word: Column, seed: int) -> Column:
 
 
 def _summed(edges: DataFrame, *keys: str) -> DataFrame:
-    """Per key, the weighted sum of the edges' vectors and the sum of the weights."""
+    """Per key: the weighted sum of the edges' vectors, the sum of their weights, and their number."""
     # Element-wise sums stay in generated hash aggregation, unlike an aggregate over whole vectors.
     elements = ", ".join(f"sum(weight * vector[{index}])" for index in range(DIMENSIONS))
-    return edges.groupBy(*keys).agg(F.expr(f"array({elements})").alias("vector"), F.sum("weight").alias("total_weight"))
+    return edges.groupBy(*keys).agg(
+        F.expr(f"array({elements})").alias("vector"),
+        F.sum("weight").alias("total_weight"),
+        F.count("*").alias("edges"),
+    )
 
 
-def _audience_vectors(reads: DataFrame, text_vectors: DataFrame) -> DataFrame:
+def _audience_vectors(reads: DataFrame, pages: DataFrame) -> DataFrame:
     """Per title, how the other pages of its readers differ from other pages in general.
 
-    Each reader has one vote, so a shared account that reads everything counts as one member.
+    Each reader votes with the mean of their other pages, so a shared account that reads
+    everything counts as one member. A page's own vector is taken back out of every sum it is in.
     """
-    pages = materialize(text_vectors.select("title", "vector"))
     readers = _summed(lookup_join(reads, pages, ["title"], "inner").withColumn("weight", F.lit(1.0)), "member_id")
-    voters = readers.where(F.col("total_weight") > 1).select("member_id", "vector", (1 / (F.col("total_weight") - 1)).alias("weight"))
-    votes = reads.join(voters, "member_id")
-    tallies = materialize(
-        _summed(votes, "title")
-        .toDF("title", "read_by_readers", "own_share")
-        .join(votes.groupBy("title").agg(F.count("*").alias("weight")), "title")
-        .join(pages, "title")
-    )
-    read_by_all, all_votes = _summed(tallies).first()
-    own_votes = F.col("weight")
-    expected_share = F.coalesce(F.try_divide(own_votes, F.lit(all_votes) - own_votes), F.lit(0.0))
+    other_pages = F.col("edges") - 1
+    voters = readers.where(other_pages > 0).select("member_id", "vector", (1 / other_pages).alias("weight"))
+    votes = _summed(reads.join(voters, "member_id"), "title").toDF("title", "voted", "own_share", "voters")
+    tallies = materialize(votes.join(pages, "title"))
+
+    overall = _summed(tallies.withColumn("weight", F.col("voters"))).first()
+    overall_vector = F.lit(overall.vector).cast("array<double>")
+    expected_share = F.coalesce(F.try_divide("voters", F.lit(overall.total_weight) - F.col("voters")), F.lit(0.0))
 
     def surplus(own: Column, index: Column) -> Column:
-        observed = F.col("read_by_readers")[index] - F.col("own_share") * own
-        return observed - expected_share * (F.lit(read_by_all).cast("array<double>")[index] - own_votes * own)
+        observed = F.col("voted")[index] - F.col("own_share") * own
+        expected = expected_share * (overall_vector[index] - F.col("voters") * own)
+        return observed - expected
 
     return tallies.select("title", F.transform("vector", surplus).alias("vector"))
 
 
 def _cluster(titles: DataFrame, intents: int, seed: int) -> DataFrame:
-    """K-means on directions. Titles without any evidence sit at the origin and join the nearest centre."""
+    """The best of a few k-means runs on directions. Titles without any evidence join the centre nearest to 0."""
     vector = array_to_vector(F.coalesce("vector", F.array_repeat(F.lit(0.0), DIMENSIONS)))
     raw = titles.select("title", "visits", vector.alias("raw"), F.log1p("visits").alias("weight"))
     points = materialize(Normalizer(inputCol="raw", outputCol="features").transform(raw).sortWithinPartitions("title"))
     intents = min(intents, points.select(F.xxhash64("features")).distinct().count())
     if intents < 2:
         return points.select("title", "visits", F.lit(0).alias("intent"))
-    model = KMeans(k=intents, seed=seed, weightCol="weight", predictionCol="intent").fit(points)
-    return model.transform(points).select("title", "visits", "intent")
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=intents, seed=seed + start, weightCol="weight", predictionCol="intent").fit(points)
+
+    best = min(in_parallel(titles.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("title", "visits", "intent")
 
 
 def _keywords(words: DataFrame) -> DataFrame:
-    """Per intent, the words whose weight is both large and concentrated in it."""
+    """Per intent, the words that are much read in it and hardly anywhere else."""
     mass = F.col("mass")
     telling = mass * (mass / F.sum(mass).over(Window.partitionBy("word"))) ** 4
     place = F.row_number().over(Window.partitionBy("intent").orderBy(F.desc("telling"), "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
         words.groupBy("intent", "word")
-        .agg(F.sum("weight").alias("mass"))
-        .withColumn("telling", F.round(telling, 9))
+        .agg(F.sum(F.col("weight") * F.col("visits")).alias("mass"))
+        .withColumn("telling", telling)
         .withColumn("place", place)
         .where(F.col("place") <= KEYWORDS)
         .groupBy("intent")
-        .agg(F.concat_ws(", ", F.sort_array(F.collect_list(F.struct("place", "word")))["word"]).alias("intent_keywords"))
+        .agg(F.concat_ws(", ", in_order).alias("intent_keywords"))
     )

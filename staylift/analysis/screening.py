@@ -29,7 +29,11 @@ def arm_balance(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
         value = F.when(F.col("outreach") == arm, F.col("value"))
         # Merging partial variances can leave a trace above 0 even where all values are equal.
         variance = F.var_samp(value) * (F.min(value) != F.max(value)).cast("int")
-        aggregates += [F.count(value).alias(f"n_{name}"), F.avg(value).alias(f"{name}_mean"), variance.alias(f"{name}_variance")]
+        aggregates += [
+            F.count(value).alias(f"n_{name}"),
+            F.avg(value).alias(f"{name}_mean"),
+            variance.alias(f"{name}_variance"),
+        ]
     moments = long_features(table, features, ["outreach"]).groupBy("feature").agg(*aggregates)
     spread = F.sqrt((F.col("treated_variance") + F.col("control_variance")) / 2)
     difference = F.try_divide(F.col("treated_mean") - F.col("control_mean"), spread).alias("std_difference")
@@ -53,7 +57,10 @@ def feature_drift(training: DataFrame, holdout: DataFrame, features: Sequence[st
         .groupBy("feature")
         .agg(
             *(F.sum(n).alias(n) for n in counts),
-            *(F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"{side}_mean") for side, n in zip(sides, counts)),
+            *(
+                F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"{side}_mean")
+                for side, n in zip(sides, counts)
+            ),
             F.max(F.abs(train_share - test_share)).alias("ks_distance"),
         )
     )
@@ -77,13 +84,19 @@ def feature_uplift_bins(table: DataFrame, features: Sequence[str] = FEATURES, bi
     return (
         running_totals(values, ["value"], ["known"], ["feature"])
         .groupBy("feature", number.cast("int").alias("bin"))
-        .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"), *(F.sum(n).alias(n) for n in ARM_COUNTS))
+        .agg(
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            *(F.sum(n).alias(n) for n in ARM_COUNTS),
+        )
         .select("feature", "bin", "min_value", "max_value", "n_treated", "n_control", lift().alias("lift"))
     )
 
 
 def approx_feature_quantiles(
-    table: DataFrame, features: Sequence[str] = FEATURES, percents: Sequence[int] = QUANTILE_PERCENTS, accuracy: int = 2000
+    table: DataFrame, features: Sequence[
+        str
+    ] = FEATURES, percents: Sequence[int] = QUANTILE_PERCENTS, accuracy: int = 2000
 ) -> DataFrame:
     """Per arm and feature, real values whose ranks are within 1/``accuracy`` of the given percentiles."""
     summaries = long_features(table, features, ["outreach"]).groupBy("outreach", "feature").agg(
@@ -91,7 +104,9 @@ def approx_feature_quantiles(
         F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("quantiles"),
     )
     placed = summaries.select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
-    return placed.select("outreach", "feature", "percent", "members", F.get("quantiles", "place").alias("quantile_value"))
+    return placed.select(
+        "outreach", "feature", "percent", "members", F.get("quantiles", "place").alias("quantile_value")
+    )
 
 
 def diagnosis_correlation(roster: DataFrame, claims: DataFrame) -> DataFrame:

@@ -19,9 +19,13 @@ def title_pair_correlation(roster: DataFrame, web_visits: DataFrame, tile_width:
     """
     members, value = roster.count(), F.col("value")
     counts = materialize(member_item_counts(web_visits, "title", "value").join(roster.select("member_id"), "member_id"))
-    sums = counts.groupBy("title").agg(F.sum(value).alias("visits"), F.sum(wide_integer(value) * value).alias("squares"))
+    sums = counts.groupBy("title").agg(
+        F.sum(value).alias("visits"), F.sum(wide_integer(value) * value).alias("squares")
+    )
     variance = scaled_covariance(members, F.col("visits"), F.col("visits"), F.col("squares"))
-    titles = with_rank(sums, ["title"]).select((F.col("rank") - 1).alias("index"), "title", "visits", variance.alias("variance"))
+    titles = with_rank(sums, ["title"]).select(
+        (F.col("rank") - 1).alias("index"), "title", "visits", variance.alias("variance")
+    )
 
     entries = lookup_join(counts, titles.select("title", "index"), ["title"], "inner")
     pairs = column_products(entries, "member_id", titles.count(), tile_width)

@@ -23,7 +23,9 @@ def validate_inputs(training: DataFrame, holdout: DataFrame, logs: Logs, as_of:
     rosters = {ROSTER: training, HOLDOUT_PREFIX + ROSTER: holdout}
     for name, table in {**rosters, **logs._asdict()}.items():
         check_schema(table, name)
-    listed = union_all(table.select(F.lit(name).alias("table_name"), "member_id", "signup_date") for name, table in rosters.items())
+    listed = union_all(
+        table.select(F.lit(name).alias("table_name"), "member_id", "signup_date") for name, table in rosters.items()
+    )
     on_training = F.col("table_name") == ROSTER
     members = materialize(
         listed.groupBy("member_id").agg(
@@ -87,7 +89,9 @@ def _distinct_rows(name: str, log: DataFrame, as_of: date) -> DataFrame:
 
 
 def _report(rows: DataFrame, tables: Sequence[str], total: Column, rules: Mapping[str, Column]) -> DataFrame:
-    counts = rows.groupBy("table_name").agg(total.alias("total_rows"), *(count.alias(rule) for rule, count in rules.items()))
+    counts = rows.groupBy("table_name").agg(
+        total.alias("total_rows"), *(count.alias(rule) for rule, count in rules.items())
+    )
     complete = with_all_keys(counts, "table_name", tables, ["total_rows", *rules])
     long = complete.unpivot(["table_name", "total_rows"], list(rules), "rule", "violations")
     return long.select("table_name", "rule", "violations", "total_rows")

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from staylift.errors import InputError, TrainingDataError
@@ -25,14 +26,20 @@ from staylift.streaming.file_loader import FileLoader
 
 GRIDS = {"full": DEFAULT_GRID, "routine": ROUTINE_GRID}
 
+# How Spark reports a missing table, and an unreadable value that is met inside a job.
+INPUT_FAULTS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Faults in the user's data are reported in one line, with exit status 1."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staylift").setLevel(logging.INFO)
     try:
         result = options.command(options)
-    except (InputError, TrainingDataError) as error:
+    except (InputError, TrainingDataError, PySparkException) as error:
+        if isinstance(error, PySparkException) and error.getCondition() not in INPUT_FAULTS:
+            raise
         print(f"staylift: {error}", file=sys.stderr)
         return 1
     if result is not None:

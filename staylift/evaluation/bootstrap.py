@@ -35,7 +35,9 @@ def lift_intervals(
         else:
             resampled = _lift(random.multinomial(n, cells / n, resamples))
             rows.append((percent, n, lift, *np.nanpercentile(resampled, [2.5, 97.5])))
-    return local_table(scored.sparkSession, rows, "percent int, n bigint, lift double, lift_low double, lift_high double")
+    return local_table(
+        scored.sparkSession, rows, "percent int, n bigint, lift double, lift_low double, lift_high double"
+    )
 
 
 def cutoff_stability(scored: DataFrame, resamples: int = RESAMPLES, seed: int = 42) -> DataFrame:
@@ -57,7 +59,9 @@ def _list_cells(scored: DataFrame, percents: Sequence[int]) -> tuple[list[int],
     """Per list: its percent, its length, and its treated churners and stayers and control churners and stayers."""
     stats = np.array(sorted(prefix_arm_stats(scored, percents).select("percent", "n", *ARM_COUNTS).collect()))
     percent, n, treated, control, treated_churners, control_churners = stats.T
-    cells = np.column_stack([treated_churners, treated - treated_churners, control_churners, control - control_churners])
+    cells = np.column_stack(
+        [treated_churners, treated - treated_churners, control_churners, control - control_churners]
+    )
     return percent.tolist(), n.tolist(), cells
 
 

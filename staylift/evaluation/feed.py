@@ -54,7 +54,8 @@ def challenger_comparison(scored: DataFrame, deliveries: DataFrame, share: float
         F.count("*").alias("members"), F.avg((predicted_churn() == F.col("churn")).cast("int")).alias("accuracy")
     )
     auc = exact_auc(stacked, own_arm_churn(), F.col("churn") == 1, ["scorer"])
-    listed = rank_by_uplift(stacked.withColumn("uplift_score", uplift()).drop(*STAY_PROBABILITIES), ["scorer"]).where(is_listed(share))
+    ranked = rank_by_uplift(stacked.withColumn("uplift_score", uplift()).drop(*STAY_PROBABILITIES), ["scorer"])
+    listed = ranked.where(is_listed(share))
     saved = listed.groupBy("scorer").agg(*arm_counts()).withColumn("saved", members_saved(min_arm_size=0))
     report = accuracy.join(auc, "scorer").join(saved, "scorer", "left")
     return with_all_keys(report, "scorer", scorers, ["members"]).select("scorer", "members", "auc", "accuracy", "saved")

@@ -7,10 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylift.functions.arms import ARM_COUNTS, MIN_ARM_SIZE, arm_counts, both_arms, lift, lift_std_error, members_saved, rates_and_lift
+from staylift.functions.arms import (
+    ARM_COUNTS,
+    MIN_ARM_SIZE,
+    arm_counts,
+    lift,
+    lift_std_error,
+    members_saved,
+    rates_and_lift,
+)
 from staylift.functions.scores import list_size, score_columns
 from staylift.operators.ordering import with_rank
 from staylift.operators.reshape import with_all_keys
+from staylift.sources.outreach_csv import write_outreach_list
 
 # Campaign sizes to choose from and list sizes to report lift at, in percent of all members.
 CURVE_PERCENTS = tuple(range(5, 101, 5))
@@ -22,7 +31,9 @@ FALLBACK_PERCENT = 40
 EXTREME_MEMBERS = 15
 
 
-def rank_by_uplift(scored: DataFrame, by: Sequence[str] = (), score: str = "uplift_score", name: str = "rank") -> DataFrame:
+def rank_by_uplift(
+    scored: DataFrame, by: Sequence[str] = (), score: str = "uplift_score", name: str = "rank"
+) -> DataFrame:
     """Add a unique ``rank``, best first and smaller ids first in a tie, and the number of ``members`` ranked."""
     return with_rank(scored, [F.col(score).desc(), "member_id"], by, name)
 
@@ -45,6 +56,11 @@ def outreach_list(scored: DataFrame, share: float) -> DataFrame:
     return listed.select("member_id", F.col("uplift_score").alias("prioritization_score"), "rank")
 
 
+def publish_outreach_list(scored: DataFrame, share: float, folder: str) -> DataFrame:
+    """Write the ``outreach_list`` into a folder as ``outreach_list.csv``, and return it as read back."""
+    return write_outreach_list(outreach_list(scored, share), f"{folder}/outreach_list.csv", is_sorted=True)
+
+
 def top_persuadables(scored: DataFrame, k: int = EXTREME_MEMBERS) -> DataFrame:
     """The ``k`` members whom outreach should help most."""
     return _extremes(scored, -F.col("uplift_score"), F.col("member_id"), k, rank=F.col("place") + 1)
@@ -53,13 +69,16 @@ def top_persuadables(scored: DataFrame, k: int = EXTREME_MEMBERS) -> DataFrame:
 def sleeping_dogs(scored: DataFrame, k: int = EXTREME_MEMBERS) -> DataFrame:
     """The ``k`` members at the bottom of the ranking, whom outreach is most likely to drive away."""
     rank = scored.agg(F.count("*")).scalar() - F.col("place")
+    # The complement reverses the order of the ids, and unlike a minus sign it cannot overflow.
     return _extremes(scored, F.col("uplift_score"), F.bitwise_not("member_id"), k, rank)
 
 
 def _extremes(scored: DataFrame, score: Column, tie_break: Column, k: int, rank: Column) -> DataFrame:
     """Each task keeps only its ``k`` smallest rows, so the table is never sorted."""
     shown = ["outreach", "prob_churn_if_ignored", "prob_churn_if_treated", "uplift_score", "actual_churn"]
-    rows = scored.withColumns(score_columns()).select(score.alias("score"), tie_break.alias("tie_break"), "member_id", *shown)
+    rows = scored.withColumns(score_columns()).select(
+        score.alias("score"), tie_break.alias("tie_break"), "member_id", *shown
+    )
     first = rows.orderBy("score", "tie_break").limit(k).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
     placed = first.select(F.posexplode("rows").alias("place", "row")).select("place", "row.*")
     return placed.select("member_id", rank.cast("bigint").alias("rank"), *shown).orderBy("rank")
@@ -74,12 +93,13 @@ def prefix_arm_stats(scored: DataFrame, percents: Sequence[int] = CURVE_PERCENTS
     """For each ``percent`` of the ranking: its length ``n`` and the ``ARM_COUNTS`` of those members.
 
     Members are counted once, in the band between two list sizes; a list is the sum of its bands.
-    Every percent gets a row, with the number of ``members`` ranked, even if nobody is.
+    From there on a group is one row per percent, with its number of ``members``, even if that is 0.
     """
     ranked = rank_by_uplift(scored.select(*by, "member_id", "uplift_score", "outreach", "churn"), by)
     bands = ranked.groupBy(*by, rank_band(percents).alias("band")).agg(F.count("*").alias("members"), *arm_counts())
     groups = bands.groupBy(*by).agg(
-        F.coalesce(F.sum("members"), F.lit(0)).alias("members"), F.collect_list(F.struct("band", *ARM_COUNTS)).alias("bands")
+        F.coalesce(F.sum("members"), F.lit(0)).alias("members"),
+        F.collect_list(F.struct("band", *ARM_COUNTS)).alias("bands"),
     )
 
     def listed(count: str) -> Column:
@@ -93,7 +113,9 @@ def prefix_arm_stats(scored: DataFrame, percents: Sequence[int] = CURVE_PERCENTS
 
 def topk_lift(scored: DataFrame, percents: Sequence[int] = LIFT_PERCENTS, by: Sequence[str] = ()) -> DataFrame:
     """The observed effect of outreach among the top-ranked members; null where an arm is empty."""
-    return prefix_arm_stats(scored, percents, by).select(*by, "percent", "n", "n_treated", "n_control", *rates_and_lift())
+    return prefix_arm_stats(scored, percents, by).select(
+        *by, "percent", "n", "n_treated", "n_control", *rates_and_lift()
+    )
 
 
 def campaign_curve(scored: DataFrame, by: Sequence[str] = (), min_arm_size: int = MIN_ARM_SIZE) -> DataFrame:
@@ -106,7 +128,9 @@ def campaign_curve(scored: DataFrame, by: Sequence[str] = (), min_arm_size: int
     merit = F.when(F.col("saved").isNotNull(), F.struct("saved", -F.col("percent")))
     curves = points.groupBy(*by).agg(
         F.coalesce(F.max_by("percent", merit), F.lit(FALLBACK_PERCENT)).alias("chosen_percent"),
-        F.sort_array(F.collect_list(F.struct("members", "percent", "n", "n_treated", "n_control", "saved"))).alias("points"),
+        F.sort_array(
+            F.collect_list(F.struct("members", "percent", "n", "n_treated", "n_control", "saved"))
+        ).alias("points"),
     )
     chosen = F.col("percent") == F.col("chosen_percent")
     return curves.select(*by, F.inline("points"), "chosen_percent").withColumn("is_chosen", chosen)
@@ -115,13 +139,19 @@ def campaign_curve(scored: DataFrame, by: Sequence[str] = (), min_arm_size: int
 def chosen_cutoff(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The chosen row of each group's ``campaign_curve``. A fallback is marked, and saves 0."""
     saved = F.coalesce("saved", F.lit(0.0)).alias("saved")
-    return curve.where("is_chosen").select(*by, "members", "percent", "n", saved, F.isnull("saved").alias("used_fallback"))
+    return curve.where("is_chosen").select(
+        *by, "members", "percent", "n", saved, F.isnull("saved").alias("used_fallback")
+    )
 
 
 def curve_zones(curve: DataFrame) -> DataFrame:
     """The points of a ``campaign_curve`` that have an estimate, on either side of its optimum."""
     percent, optimum = F.col("percent"), F.col("chosen_percent")
-    zones = {"is_optimum": percent == optimum, "in_value_zone": percent <= optimum, "in_diminishing_zone": percent >= optimum}
+    zones = {
+        "is_optimum": percent == optimum,
+        "in_value_zone": percent <= optimum,
+        "in_diminishing_zone": percent >= optimum,
+    }
     return curve.where(F.col("saved").isNotNull()).withColumns(zones).drop("members", "chosen_percent", "is_chosen")
 
 
@@ -145,7 +175,12 @@ def uplift_deciles(scored: DataFrame) -> DataFrame:
         *arm_counts(), F.avg("uplift_score").alias("predicted_uplift")
     )
     return with_all_keys(deciles, "decile", range(1, 11), ARM_COUNTS).select(
-        "decile", "n_treated", "n_control", "predicted_uplift", lift().alias("observed_lift"), lift_std_error().alias("std_error")
+        "decile",
+        "n_treated",
+        "n_control",
+        "predicted_uplift",
+        lift().alias("observed_lift"),
+        lift_std_error().alias("std_error"),
     )
 
 

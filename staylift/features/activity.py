@@ -87,13 +87,18 @@ def claims_by_code(claims: DataFrame) -> DataFrame:
 
 def summarize_logs(logs: Logs, risk_titles: DataFrame) -> DataFrame:
     """All ``MEASURES`` for every member who occurs in a log."""
-    return combine(session_facts(logs.app_usage), claims_by_code(logs.claims), visit_facts(logs.web_visits, risk_titles))
+    return combine(
+        session_facts(logs.app_usage), claims_by_code(logs.claims), visit_facts(logs.web_visits, risk_titles)
+    )
 
 
 def with_recencies(summary: DataFrame, as_of: Column | date = OBSERVATION_END) -> DataFrame:
     """Replace each latest time by the whole days since then."""
     return summary.select(
-        *(days_before(F.col(name), as_of).alias(RECENCIES[name]) if name in RECENCIES else name for name in summary.columns)
+        *(
+            days_before(F.col(name), as_of).alias(RECENCIES[name]) if name in RECENCIES else name
+            for name in summary.columns
+        )
     )
 
 
@@ -107,7 +112,9 @@ def claim_activity(claims: DataFrame, as_of: date = OBSERVATION_END) -> DataFram
     return with_recencies(combine(claims_by_code(claims)), as_of)
 
 
-def web_activity(web_visits: DataFrame, risk_titles: DataFrame | None = None, as_of: date = OBSERVATION_END) -> DataFrame:
+def web_activity(
+    web_visits: DataFrame, risk_titles: DataFrame | None = None, as_of: date = OBSERVATION_END
+) -> DataFrame:
     """Visits in all, to risk pages and to health pages, and days since the last one, per member."""
     return with_recencies(combine(visit_facts(web_visits, risk_titles)), as_of)
 

@@ -20,7 +20,9 @@ COUNT_VECTOR = "counts"
 def term_counts(logs: Logs) -> DataFrame:
     """Rows (``value``) per member and ``term``. A term's prefix keeps a title apart from an equal code."""
     return union_all(
-        member_item_counts(log, item, "value").select("member_id", F.concat(F.lit(f"{item}:"), item).alias("term"), "value")
+        member_item_counts(log, item, "value").select(
+            "member_id", F.concat(F.lit(f"{item}:"), item).alias("term"), "value"
+        )
         for log, item in ((logs.web_visits, "title"), (logs.claims, "icd_code"))
     )
 
@@ -34,6 +36,7 @@ class Vocabulary:
 
     @classmethod
     def learn(cls, roster: DataFrame, counts: DataFrame) -> Vocabulary:
+        """Number the roster's terms in sorted order."""
         seen = counts.join(roster, "member_id", "left_semi").select("term").distinct()
         terms = with_rank(seen, ["term"]).select("term", (F.col("rank") - 1).cast("int").alias("index"))
         return cls(terms, terms.count())

@@ -42,6 +42,7 @@ NEVER_SEEN_DAYS = 999
 
 
 def tenure_days(roster: DataFrame, as_of: Column | date = OBSERVATION_END) -> Column:
+    """Whole days since signup; negative for a later signup, null for an unknown one."""
     return days_before(as_instant(roster, "signup_date"), as_of).alias("tenure_days")
 
 
@@ -64,7 +65,10 @@ def member_master(roster: DataFrame, activity: DataFrame, as_of: date = OBSERVAT
 def per_day_rates() -> dict[str, Column]:
     """Claims and sessions per day of membership; null where that span is unknown or 0."""
     days = F.col("tenure_days") + 1
-    return {"claims_per_day": F.try_divide("total_claims", days), "sessions_per_day": F.try_divide("total_sessions", days)}
+    return {
+        "claims_per_day": F.try_divide("total_claims", days),
+        "sessions_per_day": F.try_divide("total_sessions", days),
+    }
 
 
 def with_ratios(master: DataFrame) -> DataFrame:

@@ -76,17 +76,19 @@ def out_of_fold_risk_ratio(roster: DataFrame, web_visits: DataFrame, folds: int
     minus the fold's own, so the log is read once whatever the number of folds.
     """
     members = roster.select("member_id", "churn", F.pmod("member_id", F.lit(folds)).cast("int").alias("fold"))
-    sizes = {fold: (n, churners) for fold, n, churners in members.groupBy("fold").agg(F.count("*"), F.sum("churn")).collect()}
+    sizes = members.groupBy("fold").agg(F.count("*").alias("members"), F.sum("churn").alias("churners")).collect()
 
-    def in_other_folds(position: int) -> Column:
-        rest = [sum(size[position] for other, size in sizes.items() if other != fold) for fold in range(folds)]
+    def in_other_folds(count: str) -> Column:
+        rest = [sum(size[count] for size in sizes if size.fold != fold) for fold in range(folds)]
         return F.lit(rest)[F.col("fold")]
 
     def without_own_fold(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("title")) - F.col(name)
 
     counts = materialize(title_crosstab(web_visits).join(members, "member_id"))
-    covariance = scaled_covariance(in_other_folds(0), without_own_fold("sum_x"), in_other_folds(1), without_own_fold("sum_xy"))
+    covariance = scaled_covariance(
+        in_other_folds("members"), without_own_fold("sum_x"), in_other_folds("churners"), without_own_fold("sum_xy")
+    )
     verdicts = (
         counts.groupBy("title", "fold")
         .agg(F.sum("visits").alias("sum_x"), F.sum(F.col("visits") * F.col("churn")).alias("sum_xy"))
@@ -95,7 +97,10 @@ def out_of_fold_risk_ratio(roster: DataFrame, web_visits: DataFrame, folds: int
     visits = (
         lookup_join(counts, verdicts, ["title", "fold"])
         .groupBy("member_id")
-        .agg(F.sum("visits").alias("total_web_visits"), F.sum(F.col("visits") * F.col("is_risk")).alias("total_risk_visits"))
+        .agg(
+            F.sum("visits").alias("total_web_visits"),
+            F.sum(F.col("visits") * F.col("is_risk")).alias("total_risk_visits"),
+        )
     )
     joined = members.drop("churn").join(visits, "member_id", "left")
     return joined.fillna(0, ["total_web_visits", "total_risk_visits"]).withColumn("risk_ratio", risk_ratio())

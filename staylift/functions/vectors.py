@@ -16,12 +16,21 @@ def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
 
     MLlib's trees have no branch for missing values, so null and NaN count as 0.
     """
-    if len(features) == 1 and isinstance(rows.schema[features[0]].dataType, VectorUDT):
+    if _is_vector(rows, features):
         return F.col(features[0])
     zero = F.lit(0.0)
     return array_to_vector(F.array(*(F.coalesce(F.nanvl(F.col(name).cast("double"), zero), zero) for name in features)))
 
 
+def feature_width(rows: DataFrame, features: Sequence[str]) -> int:
+    """The length of ``feature_vector`` in a table that has rows."""
+    return rows.select(*features).first()[0].size if _is_vector(rows, features) else len(features)
+
+
+def _is_vector(rows: DataFrame, features: Sequence[str]) -> bool:
+    return len(features) == 1 and isinstance(rows.schema[features[0]].dataType, VectorUDT)
+
+
 def sparse_vector(size: int, entries: Column) -> Column:
     """A sparse vector from an array of ``(index, value)`` structs.
 

@@ -10,15 +10,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylift.functions.vectors import feature_vector
+from staylift.functions.vectors import feature_vector, feature_width
 from staylift.models.training_set import TrainingSet
 from staylift.sources.schemas import require_columns
 
-ROWS_PER_FIT_TASK = 100_000
+# A task's work in one pass follows its rows times the features, as MLlib bins even sparse vectors densely.
+VALUES_PER_FIT_TASK = 700_000
+MIN_ROWS_PER_FIT_TASK = 2_500
 
 
 @dataclass(frozen=True)
 class Classifier:
+    """Scores any table that has the ``features`` columns."""
+
     features: tuple[str, ...]
     model: ProbabilisticClassificationModel
 
@@ -33,7 +37,9 @@ class Classifier:
         return scored.withColumn(output, vector_to_array(F.col("_probability"))[1]).drop("_features", "_probability")
 
 
-def instances(training: TrainingSet, arm: int | None, label: Column, weight: Column, where: Column | None = None) -> DataFrame:
+def instances(
+    training: TrainingSet, arm: int | None, label: Column, weight: Column, where: Column | None = None
+) -> DataFrame:
     """An arm's members, or those of them that meet ``where``, as ``_features``, ``label`` and ``weight``.
 
     A fit passes over its rows hundreds of times, so they are laid out once in even tasks. The
@@ -41,9 +47,14 @@ def instances(training: TrainingSet, arm: int | None, label: Column, weight: Col
     on any cluster.
     """
     rows = training.arm(arm) if where is None else training.arm(arm).where(where)
-    tasks = max(1, math.ceil(training.sizes.members(arm) / ROWS_PER_FIT_TASK))
+    rows_per_task = max(MIN_ROWS_PER_FIT_TASK, VALUES_PER_FIT_TASK // feature_width(rows, training.features))
+    tasks = math.ceil(training.sizes.members(arm) / rows_per_task)
     return (
         rows.repartition(tasks, "member_id")
         .sortWithinPartitions("member_id")
-        .select(feature_vector(rows, training.features).alias("_features"), label.cast("double").alias("label"), weight.alias("weight"))
+        .select(
+            feature_vector(rows, training.features).alias("_features"),
+            label.cast("double").alias("label"),
+            weight.alias("weight"),
+        )
     )

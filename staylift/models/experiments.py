@@ -3,38 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylift.evaluation.targeting import campaign_curve, chosen_cutoff, topk_lift
+from staylift.evaluation.targeting import topk_lift
 from staylift.features.table import FEATURES
 from staylift.functions.arms import ARM_NAMES
 from staylift.functions.scores import STAY_PROBABILITIES, own_arm_stay, uplift
 from staylift.models.boosting import TreeSettings, fit_retention_model
-from staylift.models.t_learner import fit_t_learner, out_of_fold_scores
+from staylift.models.t_learner import fit_t_learner
 from staylift.models.training_set import TrainingSet
 from staylift.operators.auc import exact_auc
 from staylift.operators.lookup import lookup_join
 from staylift.operators.reshape import union_all
-from staylift.session import in_parallel, local_table, materialize
+from staylift.session import in_parallel, materialize
 
 FEATURE_SETS = {
     "standard": FEATURES,
     "ratios": ("claims_per_day", "sessions_per_day", "risk_ratio"),
     "with_totals": (*FEATURES, "tenure_days", "total_web_visits"),
 }
-ELIMINATION_SCHEMA = (
-    "step int, dropped_feature string, features array<string>, percent int, saved double, gain double, "
-    "is_accepted boolean, is_final boolean"
-)
 
 
 def s_learner_scores(training: TrainingSet, members: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Fit a single model with outreach as a feature, and score ``members`` with it set to 0 and to 1."""
-    features = (*training.features, "_contacted")
-    contacted = TrainingSet(training.rows.withColumn("_contacted", F.col("outreach")), features, training.sizes, training.seed)
-    model = fit_retention_model(contacted, settings=settings)
+    with_arm = replace(training, rows=training.rows.withColumn("_contacted", F.col("outreach")))
+    model = fit_retention_model(with_arm.using([*training.features, "_contacted"]), settings=settings)
     for arm, name in ARM_NAMES.items():
         members = model.predict(members.withColumn("_contacted", F.lit(arm)), f"p_stay_{name}")
     return members.drop("_contacted").withColumn("uplift_score", uplift())
@@ -61,35 +57,3 @@ def lift_by_feature_set(scores: DataFrame, names: Sequence[str] = tuple(FEATURE_
     """The lift at each list size, with one column per feature set."""
     lifts = topk_lift(scores.withColumn("uplift_score", uplift()), by=["feature_set"])
     return lifts.groupBy("percent", "n").pivot("feature_set", list(names)).agg(F.max("lift"))
-
-
-def eliminate_features(training: TrainingSet, settings: TreeSettings = TreeSettings(), folds: int = 3) -> DataFrame:
-    """Repeatedly drop the feature whose removal most raises the out-of-fold number of members saved.
-
-    Returns every set that was tried. Step 0 is the full set; ``saved`` is the peak of the set's
-    curve, at ``percent``, and ``gain`` compares it with the set that the step started from. The
-    search ends when no removal gains, and ``is_final`` marks the set to keep. All sets share the
-    same folds, and the sets of one step are fitted side by side and ranked in one job.
-    """
-    training, spark = training.dealt(), training.rows.sparkSession
-
-    def peaks(candidates: Sequence[tuple[str, ...]]) -> list[tuple[int, float]]:
-        scored = in_parallel(spark, lambda features: out_of_fold_scores(training.using(features), settings, folds), candidates)
-        stacked = union_all(rows.withColumn("candidate", F.lit(index)) for index, rows in enumerate(scored))
-        cutoffs = chosen_cutoff(campaign_curve(stacked, by=["candidate"]), by=["candidate"])
-        return [(row.percent, row.saved) for row in sorted(cutoffs.collect())]
-
-    kept, saved_so_far, trials = training.features, None, []
-    for step in range(len(training.features)):
-        removals = list(kept) if step else [None]
-        candidates = [tuple(name for name in kept if name != removal) for removal in removals]
-        results = peaks(candidates)
-        winner = max(range(len(results)), key=lambda index: results[index][1])
-        improved = not step or results[winner][1] > saved_so_far
-        for index, (percent, saved) in enumerate(results):
-            gain = saved - saved_so_far if step else None
-            trials.append((step, removals[index], candidates[index], percent, saved, gain, improved and index == winner))
-        if not improved:
-            break
-        kept, saved_so_far = candidates[winner], results[winner][1]
-    return local_table(spark, [(*trial, trial[2] == kept) for trial in trials], ELIMINATION_SCHEMA)

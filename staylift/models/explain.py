@@ -15,7 +15,7 @@ from staylift.models.training_set import DEFAULT_SEED, TrainingSet
 from staylift.operators.auc import exact_auc
 from staylift.operators.ordering import running_totals, with_rank
 from staylift.operators.reshape import long_features, with_all_keys
-from staylift.session import in_parallel, materialize
+from staylift.session import materialize
 
 # Exact Shapley values score every subset of the features, so their number must stay small.
 MAX_EXPLAINED_FEATURES = 12
@@ -29,7 +29,12 @@ def permutation_importance(learner: TLearner, holdout: DataFrame, seed: int = DE
     """
     features = learner.features
     scored = learner.score(holdout).select(
-        "member_id", "outreach", "churn", *features, own_arm_stay().alias("base_stay"), F.col("uplift_score").alias("base_uplift")
+        "member_id",
+        "outreach",
+        "churn",
+        *features,
+        own_arm_stay().alias("base_stay"),
+        F.col("uplift_score").alias("base_uplift"),
     )
     circle = with_rank(scored, [F.xxhash64("member_id", F.lit(seed)), "member_id"])
     donors = circle.select((F.col("rank") % F.col("members") + 1).alias("rank"), F.struct(*features).alias("donor"))
@@ -37,15 +42,14 @@ def permutation_importance(learner: TLearner, holdout: DataFrame, seed: int = DE
     swaps = {name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in features}
     shift = F.abs(F.col("uplift_score") - F.col("base_uplift"))
     rescored = materialize(
-        learner.score(variants.withColumns(swaps)).select("feature", "churn", own_arm_stay().alias("stay"), shift.alias("shift"))
+        learner.score(variants.withColumns(swaps)).select(
+            "feature", "churn", own_arm_stay().alias("stay"), shift.alias("shift")
+        )
     )
 
-    base, shuffled = in_parallel(
-        holdout.sparkSession,
-        lambda task: exact_auc(task[0], F.col(task[1]), F.col("churn") == 0, task[2]),
-        [(circle, "base_stay", []), (rescored, "stay", ["feature"])],
-    )
-    base_auc = F.lit(base.first().auc).cast("double")
+    stayed = F.col("churn") == 0
+    base_auc = F.lit(exact_auc(circle, F.col("base_stay"), stayed).first().auc).cast("double")
+    shuffled = exact_auc(rescored, F.col("stay"), stayed, ["feature"])
     shifts = rescored.groupBy("feature").agg(F.count("*").alias("members"), F.avg("shift").alias("uplift_shift"))
     return with_all_keys(shifts.join(shuffled, "feature"), "feature", features, ["members"]).select(
         "feature",
@@ -62,7 +66,8 @@ def typical_member(training: TrainingSet) -> dict[str, float]:
     values = long_features(training.rows, training.features).where(F.col("value").isNotNull())
     counts = values.groupBy("feature", "value").agg(F.count("*").alias("n"))
     upper_half = running_totals(counts, ["value"], ["n"], ["feature"]).where(2 * F.col("running_n") >= F.col("total_n"))
-    return {**dict.fromkeys(training.features, 0.0), **dict(upper_half.groupBy("feature").agg(F.min("value")).collect())}
+    medians = dict(upper_half.groupBy("feature").agg(F.min("value")).collect())
+    return {name: medians.get(name, 0.0) for name in training.features}
 
 
 def uplift_contributions(learner: TLearner, members: DataFrame, typical: Mapping[str, float]) -> DataFrame:
@@ -78,7 +83,8 @@ def uplift_contributions(learner: TLearner, members: DataFrame, typical: Mapping
     subset = F.col("_subset")
 
     def value_in_subset(bit: int, name: str) -> Column:
-        return F.when(F.getbit(subset, F.lit(bit)) == 1, F.col(name).cast("double")).otherwise(typical[name]).alias(name)
+        is_in_subset = F.getbit(subset, F.lit(bit)) == 1
+        return F.when(is_in_subset, F.col(name).cast("double")).otherwise(typical[name]).alias(name)
 
     def contribution(bit: int, name: str) -> Column:
         return F.sum(F.lit(_shapley_weights(bit, len(features)))[subset] * F.col("uplift_score")).alias(name)
@@ -88,7 +94,9 @@ def uplift_contributions(learner: TLearner, members: DataFrame, typical: Mapping
     subsets = members.repartition(tasks, "member_id").withColumn(
         "_subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(features) - 1)))
     )
-    scored = learner.score(subsets.select("member_id", "_subset", *(value_in_subset(*each) for each in enumerate(features))))
+    scored = learner.score(
+        subsets.select("member_id", "_subset", *(value_in_subset(*each) for each in enumerate(features)))
+    )
     explained = scored.groupBy("member_id").agg(
         F.struct(*(contribution(*each) for each in enumerate(features))).alias("contributions"),
         F.max(F.when(subset == 0, F.col("uplift_score"))).alias("typical_uplift"),

@@ -67,11 +67,18 @@ class Recalibration:
         """Restore the functions from a stored ``steps`` table."""
         table = steps.orderBy("min_probability").toPandas()
         arms = {arm: table[table.outreach == arm] for arm in ARM_NAMES}
-        return cls({arm: StepFunction(rows.min_probability.to_numpy(), rows.calibrated.to_numpy()) for arm, rows in arms.items()})
+        return cls(
+            {
+                arm: StepFunction(rows.min_probability.to_numpy(), rows.calibrated.to_numpy())
+                for arm, rows in arms.items()
+            }
+        )
 
     def steps(self, spark: SparkSession) -> DataFrame:
         """Both functions as a table, for use on later scores."""
-        rows = [(arm, *step) for arm, function in self.functions.items() for step in zip(function.starts, function.values)]
+        rows = [
+            (arm, *step) for arm, function in self.functions.items() for step in zip(function.starts, function.values)
+        ]
         return local_table(spark, rows, STEP_SCHEMA)
 
     def apply(self, scored: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def doubly_robust_rates(features: DataFrame) -> DataFrame:
     arm, churn = F.col("arm"), F.col("churn")
     inside = F.col("outreach") == arm
     modelled = F.array("churn_if_control", "churn_if_treated")[arm]
-    weight = F.when(inside, F.try_divide(F.lit(1), F.array(1 - F.col("propensity"), F.col("propensity"))[arm])).otherwise(0)
+    chance_of_arm = F.array(1 - F.col("propensity"), F.col("propensity"))[arm]
+    weight = F.when(inside, F.try_divide(F.lit(1), chance_of_arm)).otherwise(0)
     return (
         scored.withColumn("arm", F.explode(F.lit(list(ARM_NAMES))))
         .groupBy("arm")
@@ -125,7 +126,12 @@ def _fit_propensity(training: TrainingSet) -> LogisticModel:
 def _fit_ridge(rows: DataFrame, total_weight: float) -> LogisticModel:
     """MLlib averages the loss, so the penalty is divided by the total weight to match a summed loss."""
     estimator = LogisticRegression(
-        featuresCol="_features", weightCol="weight", regParam=1 / total_weight, standardization=False, tol=1e-10, maxIter=500
+        featuresCol="_features",
+        weightCol="weight",
+        regParam=1 / total_weight,
+        standardization=False,
+        tol=1e-10,
+        maxIter=500,
     )
     fitted = estimator.fit(rows)
     intercept, *slopes = _newton_step(rows, np.array([fitted.intercept, *fitted.coefficients])).tolist()
@@ -136,7 +142,8 @@ def _newton_step(rows: DataFrame, start: np.ndarray) -> np.ndarray:
     """MLlib's line search stalls about seven digits from the optimum. One exact step from there gives the rest."""
     x, size = [F.lit(1.0), *(F.col("values")[index] for index in range(len(start) - 1))], len(start)
     fitted = 1 / (1 + F.exp(-sum(column * coefficient for column, coefficient in zip(x, start.tolist()))))
-    residual, curvature = F.col("weight") * (F.col("p") - F.col("label")), F.col("weight") * F.col("p") * (1 - F.col("p"))
+    residual = F.col("weight") * (F.col("p") - F.col("label"))
+    curvature = F.col("weight") * F.col("p") * (1 - F.col("p"))
     gradient, hessian = (
         rows.withColumn("values", vector_to_array(F.col("_features")))
         .withColumn("p", fitted)

@@ -48,7 +48,9 @@ class TLearner:
         return scored.withColumn("uplift_score", uplift())
 
 
-def fit_t_learner(training: TrainingSet, settings: ArmSettings = TreeSettings(), where: Column | None = None) -> TLearner:
+def fit_t_learner(
+    training: TrainingSet, settings: ArmSettings = TreeSettings(), where: Column | None = None
+) -> TLearner:
     """Fit both arms' trees side by side, with common settings or with each arm's own."""
     training.sizes.require_both_classes(*ARM_NAMES)
 
@@ -58,7 +60,9 @@ def fit_t_learner(training: TrainingSet, settings: ArmSettings = TreeSettings(),
     return TLearner(*in_parallel(training.rows.sparkSession, fit, ARM_NAMES))
 
 
-def out_of_fold_scores(training: TrainingSet, settings: ArmSettings = TreeSettings(), folds: int = OOF_FOLDS) -> DataFrame:
+def out_of_fold_scores(
+    training: TrainingSet, settings: ArmSettings = TreeSettings(), folds: int = OOF_FOLDS
+) -> DataFrame:
     """Score every training member with models fitted on the other folds.
 
     Class weights, settings and risk titles still come from all training members, so estimates
@@ -69,6 +73,8 @@ def out_of_fold_scores(training: TrainingSet, settings: ArmSettings = TreeSettin
     def score_fold(number: int) -> DataFrame:
         learner = fit_t_learner(training, settings, fold(folds) != number)
         scored = learner.score(training.rows.where(fold(folds) == number))
-        return scored.select("member_id", "outreach", "churn", F.lit(number).alias("fold"), *STAY_PROBABILITIES, "uplift_score")
+        return scored.select(
+            "member_id", "outreach", "churn", F.lit(number).alias("fold"), *STAY_PROBABILITIES, "uplift_score"
+        )
 
     return materialize(union_all(in_parallel(training.rows.sparkSession, score_fold, range(folds))))

@@ -39,6 +39,7 @@ class ClassSizes:
 
     @classmethod
     def of(cls, members: DataFrame) -> ClassSizes:
+        """Count the four classes; stops if a member is in none of them."""
         flags = [F.when(F.col(name).isin(0, 1), F.col(name)) for name in ("outreach", "churn")]
         counts = Counter({(arm, churn): n for arm, churn, n in members.groupBy(*flags).count().collect()})
         faulty = sum(n for cell, n in counts.items() if None in cell)
@@ -60,6 +61,7 @@ class ClassSizes:
         return F.when(F.col("churn") == 1, 1.0).otherwise(self.churners(arm) / max(self.stayers(arm), 1))
 
     def require_both_classes(self, *arms: int | None, at_least: int = 1) -> None:
+        """Stop unless each of ``arms`` has ``at_least`` so many churners and stayers."""
         for arm in arms:
             if min(self.churners(arm), self.stayers(arm)) < at_least:
                 who = "the training set" if arm is None else f"the {ARM_NAMES[arm]} arm"
@@ -83,7 +85,9 @@ def arm_class_weights(roster: DataFrame) -> DataFrame:
 def arm_training_sets(roster: DataFrame) -> DataFrame:
     """Each member's arm, target (``retained``) and the ``weight`` that balances the classes in that arm."""
     sizes = ClassSizes.of(roster)
-    weight = F.when(F.col("outreach") == TREATED, sizes.balancing_weight(TREATED)).otherwise(sizes.balancing_weight(CONTROL))
+    weight = F.when(F.col("outreach") == TREATED, sizes.balancing_weight(TREATED)).otherwise(
+        sizes.balancing_weight(CONTROL)
+    )
     return roster.select("member_id", "outreach", (1 - F.col("churn")).alias("retained"), weight.alias("weight"))
 
 
@@ -94,7 +98,7 @@ def deal(members: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     folds comes out balanced in all of them. The order depends only on the rows and the seed.
     """
     order = ["outreach", "churn", F.xxhash64("member_id", F.lit(seed)), "member_id"]
-    return with_rank(members, order, name="_turn").select(*members.columns, "_turn")
+    return with_rank(members, order, name="_turn", size="_turns").drop("_turns")
 
 
 def fold(folds: int) -> Column:
@@ -119,12 +123,15 @@ class TrainingSet:
 
     @classmethod
     def of(cls, table: DataFrame, roles: Roles = Roles(), seed: int = DEFAULT_SEED) -> TrainingSet:
+        """Check a table's columns and labels, give them their standard names, and store the rows."""
         labels = {"member_id": roles.key, "outreach": roles.treatment, "churn": roles.outcome}
         require_columns(table.columns, [*labels.values(), *roles.features], "the training table")
         clashes = set(roles.features) & {*labels, *labels.values()}
         if clashes:
             raise TrainingDataError(f"{', '.join(sorted(clashes))} cannot be used as a feature")
-        rows = materialize(table.select(*(F.col(source).alias(name) for name, source in labels.items()), *roles.features))
+        rows = materialize(
+            table.select(*(F.col(source).alias(name) for name, source in labels.items()), *roles.features)
+        )
         return cls(rows, tuple(roles.features), ClassSizes.of(rows), seed)
 
     def dealt(self) -> TrainingSet:

@@ -61,9 +61,11 @@ class ChurnTotals:
         return cls(*roster.agg(F.count("churn"), F.count_if(F.col("churn") == 1)).first())
 
     def covariance(self) -> Column:
+        """An exact multiple of an item's covariance with churn."""
         return scaled_covariance(self.members, F.col("sum_x"), self.churners, F.col("sum_xy"))
 
     def correlation(self) -> Column:
+        """An item's correlation with churn; null if either is constant."""
         count_variance = scaled_covariance(self.members, F.col("sum_x"), F.col("sum_x"), F.col("sum_xx"))
         churn_variance = F.lit(float(self.churners * (self.members - self.churners)))
         return pearson(self.covariance(), count_variance, churn_variance)

@@ -25,7 +25,9 @@ def column_products(entries: DataFrame, key: str, columns: int, tile_width: int
     ``entries`` holds one non-zero ``value`` per row ``key`` and column ``index``, from 0 to
     ``columns - 1``. Returns ``index_a < index_b``, ``shared`` and ``product``.
     """
-    cell = F.struct((F.col("index") % tile_width).cast("int").alias("slot"), F.col("value").cast("double").alias("value"))
+    cell = F.struct(
+        (F.col("index") % tile_width).cast("int").alias("slot"), F.col("value").cast("double").alias("value")
+    )
     # A strip is one row's part of one block, so its list never exceeds the tile width.
     strips = entries.groupBy(key, F.floor(F.col("index") / tile_width).alias("block")).agg(
         F.collect_list(cell).alias("cells")

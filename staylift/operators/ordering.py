@@ -13,20 +13,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylift.operators.lookup import lookup_join
 from staylift.session import materialize
 
 
 def with_rank(
-    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "rank"
+    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "rank", size: str = "members"
 ) -> DataFrame:
     """Number the rows of each ``by`` group from 1 along ``order``, which must have no ties.
 
-    Adds the rank as ``name`` and the size of the row's group as ``members``.
+    Adds the rank as ``name`` and the number of rows in the group as ``size``. Without groups, the
+    rows come in rank order, within and across partitions.
     """
     sliced = _slices(rows, [*by, *order])
     shifted = _with_offsets(sliced, by, {"rows": F.lit(1)})
     rank = F.col("_before_rows") + F.col("_position") - F.col("_first_position") + 1
-    return _without_bookkeeping(shifted.withColumns({name: rank, "members": F.col("_total_rows")}), ["rows"])
+    return _without_bookkeeping(shifted.withColumns({name: rank, size: F.col("_total_rows")}), ["rows"])
 
 
 def running_totals(
@@ -39,6 +41,8 @@ def running_totals(
     """
     sliced = _slices(rows, [*by, *order])
     shifted = _with_offsets(sliced, by, {count: F.col(count) for count in counts})
+    # Each slice keeps a task of its own; hashing the slice numbers would pile several onto one.
+    shifted = shifted.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
     block = Window.partitionBy("_slice", "_group") if by else Window.partitionBy("_slice")
     so_far = block.orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     columns = {}
@@ -96,7 +100,7 @@ def _join_group_offsets(sliced: DataFrame, sums: list[Column], names: list[str])
             *(F.sum(name).over(whole).alias(f"_total_{name}") for name in names),
         )
     )
-    return sliced.join(offsets, ["_slice", "_group"], "left")
+    return lookup_join(sliced, offsets, ["_slice", "_group"])
 
 
 def _without_bookkeeping(rows: DataFrame, names: Sequence[str]) -> DataFrame:

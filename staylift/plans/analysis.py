@@ -43,10 +43,11 @@ def _violations_sql(table: str, time: str, rules: dict[str, str]) -> str:
 
 
 def _log_violations_sql(log: str, time: str, good_text: str) -> str:
+    first_signup = "SELECT min(signup_date) FROM members WHERE member_id = t.member_id"
     rules = {
         "null_member": "member_id IS NULL",
         "unknown_member": "member_id IS NOT NULL AND member_id NOT IN (SELECT member_id FROM members)",
-        "before_signup": f"epoch_us({time}) < (SELECT epoch_us(min(signup_date)) FROM members WHERE member_id = t.member_id)",
+        "before_signup": f"epoch_us({time}) < epoch_us(({first_signup}))",
         "bad_text": f"({good_text}) IS NOT TRUE",
     }
     repeats = f"SELECT '{log}', 'repeated_row', count(*) - count(DISTINCT t), count(*) FROM {log} t"
@@ -96,7 +97,9 @@ WHERE member_id IS NOT NULL AND icd_code IN {PRIORITY_DIAGNOSES}"""
 
 def clinical_cohort_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and the effect of outreach in the three priority diagnosis cohorts."""
-    return effects.clinical_cohort_effect(read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "claims"))
+    return effects.clinical_cohort_effect(
+        read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "claims")
+    )
 
 
 CLINICAL_COHORT_EFFECT_SQL = f"""
@@ -182,7 +185,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnosis_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen diagnosis codes for a link with churn, as page titles are screened."""
-    return screening.diagnosis_correlation(read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "claims"))
+    return screening.diagnosis_correlation(
+        read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "claims")
+    )
 
 
 def _dense_counts_sql(log: str, item: str) -> str:
@@ -202,7 +207,9 @@ FROM ({_dense_counts_sql("claims", "icd_code")}) GROUP BY icd_code"""
 
 def title_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title by title correlation matrix: which pages are read by the same members."""
-    return title_pairs.title_pair_correlation(read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits"))
+    return title_pairs.title_pair_correlation(
+        read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits")
+    )
 
 
 TITLE_PAIR_CORRELATION_SQL = f"""
@@ -220,7 +227,9 @@ def title_intent_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_topic_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the priority diagnosis cohorts read the health topics meant for them."""
-    return engagement.cohort_topic_engagement(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "web_visits"))
+    return engagement.cohort_topic_engagement(
+        read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "web_visits")
+    )
 
 
 _KEYWORD_ROWS = ", ".join(str((topic, keyword)) for topic, keywords in HEALTH_TOPICS.items() for keyword in keywords)
@@ -256,7 +265,9 @@ FROM days d JOIN days e USING (member_id) GROUP BY ALL"""
 def approx_title_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """About how many members read each title, per week and overall; writes the weekly ``reach_sketches``."""
     sketches = engagement.weekly_reach_sketches(read_table(spark, data_dir, "web_visits"))
-    return engagement.title_reach(write_table(sketches, table_path(output or new_work_folder(spark, "reach"), "reach_sketches")))
+    return engagement.title_reach(
+        write_table(sketches, table_path(output or new_work_folder(spark, "reach"), "reach_sketches"))
+    )
 
 
 def approx_heavy_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_features(spark: SparkSession, data_dir: str) -> FittedFeatures:
+    """The risk titles of the training members, and the logs summarized under them."""
     return fit_features(read_table(spark, data_dir, "churn_labels"), read_logs(spark, data_dir))
 
 

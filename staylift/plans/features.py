@@ -64,7 +64,9 @@ WHERE member_id IS NOT NULL AND title IS NOT NULL GROUP BY ALL"""
 
 def labelled_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training member's label beside their visit counts for all titles, as one sparse row."""
-    return titles.labelled_title_counts(read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits"))
+    return titles.labelled_title_counts(
+        read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits")
+    )
 
 
 LABELLED_TITLE_COUNTS_SQL = f"""
@@ -76,7 +78,9 @@ FROM churn_labels LEFT JOIN ({TITLE_CROSSTAB_SQL}) USING (member_id) GROUP BY me
 
 def title_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each title's visits correlate with churn, and whether that makes it a risk or a health title."""
-    return titles.title_correlation(read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits"))
+    return titles.title_correlation(
+        read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits")
+    )
 
 
 TITLE_CORRELATION_SQL = f"""
@@ -119,7 +123,8 @@ def features_from_title_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.build_features(roster, read_holdout_logs(spark, data_dir), read_table(spark, data_dir, "watch_titles"))
 
 
-FEATURES_FROM_TITLE_LIST_SQL = f"SELECT * EXCLUDE (churn) FROM ({features_sql('test_churn_labels', WATCHED_TITLES_SQL)})"
+FEATURES_FROM_TITLE_LIST_SQL = f"""
+SELECT * EXCLUDE (churn) FROM ({features_sql('test_churn_labels', WATCHED_TITLES_SQL)})"""
 
 
 def feature_backfill(
@@ -128,11 +133,14 @@ def feature_backfill(
     """The features as they stood on past dates, from nothing that happened later; writes one folder per date."""
     roster, watched = read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "watch_titles")
     features = backfill.backfill_features(roster, read_logs(spark, data_dir), watched, dates)
-    return backfill.write_backfill(features, dates, table_path(output or new_work_folder(spark, "backfill"), "feature_history"))
+    return backfill.write_backfill(
+        features, dates, table_path(output or new_work_folder(spark, "backfill"), "feature_history")
+    )
 
 
 FEATURE_BACKFILL_SQL = f"""
-SELECT as_of, member_id, total_sessions, coalesce({days_before_sql("last_at", "as_of")}, 999) AS days_since_last_session,
+SELECT as_of, member_id, total_sessions,
+       coalesce({days_before_sql("last_at", "as_of")}, 999) AS days_since_last_session,
        total_claims, unique_diagnoses, total_claims / (as_of - signup_date + 1) AS claims_per_day,
        total_sessions / (as_of - signup_date + 1) AS sessions_per_day, risk_visits / (visits + 1) AS risk_ratio
 FROM unnest({[str(day) for day in BACKFILL_DATES]}::DATE[]) AS dates(as_of)
@@ -147,7 +155,9 @@ LATERAL (SELECT count(title) AS visits, count(*) FILTER (is_risk = 1) AS risk_vi
 
 def out_of_fold_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training member's risk ratio from titles learned without their own label."""
-    return titles.out_of_fold_risk_ratio(read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits"))
+    return titles.out_of_fold_risk_ratio(
+        read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits")
+    )
 
 
 def _one_fold_sql(fold: int) -> str:

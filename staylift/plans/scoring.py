@@ -22,13 +22,16 @@ def uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPLIFT_SCORES_SQL = f"""
 SELECT member_id, outreach, churn AS actual_churn, uplift_score, 1 - p_stay_control AS prob_churn_if_ignored,
-       1 - p_stay_treated AS prob_churn_if_treated, p_churn AS prob_churn_actual, (p_churn > 0.5)::INT AS predicted_churn
+       1 - p_stay_treated AS prob_churn_if_treated, p_churn AS prob_churn_actual,
+       (p_churn > 0.5)::INT AS predicted_churn
 FROM ({SCORED_SQL})"""
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every member and outcome with their current scores from the outside scorer's feed."""
-    return feed.attach_scores(read_table(spark, data_dir, "past_campaign"), read_table(spark, data_dir, "score_deliveries"))
+    return feed.attach_scores(
+        read_table(spark, data_dir, "past_campaign"), read_table(spark, data_dir, "score_deliveries")
+    )
 
 
 ATTACH_SCORES_SQL = f"""
@@ -73,7 +76,9 @@ UNION ALL SELECT 'weighted_avg', sum(COLUMNS('_score') * support) / greatest(sum
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores' ROC-AUC and classification metrics beside the supplied baseline's."""
-    return classification.baseline_comparison(scored_campaign(spark, data_dir), read_table(spark, data_dir, "baseline_metrics"))
+    return classification.baseline_comparison(
+        scored_campaign(spark, data_dir), read_table(spark, data_dir, "baseline_metrics")
+    )
 
 
 BASELINE_COMPARISON_SQL = f"""
@@ -131,7 +136,9 @@ FROM (SELECT threshold, hits::BIGINT AS true_positives, alarms::BIGINT AS false_
 
 def challenger_comparison(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHARE) -> DataFrame:
     """The feed's scorer against the present one on the same members, by ROC-AUC, accuracy and members saved."""
-    return feed.challenger_comparison(scored_campaign(spark, data_dir), read_table(spark, data_dir, "score_deliveries"), share)
+    return feed.challenger_comparison(
+        scored_campaign(spark, data_dir), read_table(spark, data_dir, "score_deliveries"), share
+    )
 
 
 CHALLENGER_COMPARISON_SQL = f"""
@@ -166,5 +173,7 @@ def isotonic_recalibration(spark: SparkSession, data_dir: str, output: str | Non
     """Turn both arms' scores into real stay probabilities; writes the ``calibration_steps`` for new scores."""
     scored = read_table(spark, data_dir, "past_campaign")
     recalibration = Recalibration.fit(scored)
-    write_table(recalibration.steps(spark), table_path(output or new_work_folder(spark, "calibration"), "calibration_steps"))
+    write_table(
+        recalibration.steps(spark), table_path(output or new_work_folder(spark, "calibration"), "calibration_steps")
+    )
     return recalibration.apply(scored).select("member_id", "calibrated_control", "calibrated_treated")

@@ -20,7 +20,7 @@ from staylift.plans.ingest import PARSED_LINES_SQL
 from staylift.plans.scoring import UPLIFT_SCORES_SQL
 from staylift.plans.targeting import NET_SAVED_CURVE_SQL, list_effects_sql
 from staylift.session import local_table, new_work_folder
-from staylift.sources import deliveries, outreach_csv
+from staylift.sources import deliveries
 from staylift.sources.tables import read_table
 
 
@@ -103,7 +103,9 @@ FROM ({CLAIM_ACTIVITY_SQL}) FULL JOIN ({WEB_ACTIVITY_SQL}) USING (member_id)"""
 
 def risk_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page titles that go with churn among the training members."""
-    return titles.learn_risk_titles(read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits"))
+    return titles.learn_risk_titles(
+        read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "web_visits")
+    )
 
 
 RISK_TITLES_SQL = common.RISK_TITLES_SQL
@@ -131,7 +133,11 @@ def per_day_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, claims = read_table(spark, data_dir, "app_usage"), read_table(spark, data_dir, "claims")
     summary = activity.combine(activity.session_facts(sessions), activity.claim_facts(claims))
     rates = table.per_day_rates()
-    return table.member_master(read_table(spark, data_dir, "churn_labels"), summary).withColumns(rates).select("member_id", *rates)
+    return (
+        table.member_master(read_table(spark, data_dir, "churn_labels"), summary)
+        .withColumns(rates)
+        .select("member_id", *rates)
+    )
 
 
 PER_DAY_RATES_SQL = f"SELECT member_id, claims_per_day, sessions_per_day FROM ({SELECT_FEATURES_SQL})"
@@ -195,7 +201,8 @@ PREFIX_ARM_STATS_SQL = f"SELECT * EXCLUDE (lift, std_error) FROM ({list_effects_
 
 def curve_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series for a chart of members saved: its line, its peak and its two shaded zones."""
-    return targeting.curve_zones(targeting.campaign_curve(common.scored_campaign(spark, data_dir))).drop("n", "n_treated", "n_control")
+    curve = targeting.campaign_curve(common.scored_campaign(spark, data_dir))
+    return targeting.curve_zones(curve).drop("n", "n_treated", "n_control")
 
 
 CURVE_ZONES_SQL = f"SELECT * EXCLUDE (n, n_treated, n_control) FROM ({NET_SAVED_CURVE_SQL})"
@@ -203,8 +210,8 @@ CURVE_ZONES_SQL = f"SELECT * EXCLUDE (n, n_treated, n_control) FROM ({NET_SAVED_
 
 def write_outreach_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the whole ranking as CSV files, for a team that makes its own cut, and return it as read back."""
-    everybody = targeting.outreach_list(common.scored_campaign(spark, data_dir), share=1.0)
-    return outreach_csv.write_outreach_list(everybody, f"{output or new_work_folder(spark, 'ranking')}/outreach_list.csv")
+    output = output or new_work_folder(spark, "ranking")
+    return targeting.publish_outreach_list(common.scored_campaign(spark, data_dir), 1.0, output)
 
 
 WRITE_OUTREACH_LIST_SQL = f"SELECT member_id, uplift_score AS prioritization_score, rank FROM ({common.RANKED_SQL})"

@@ -36,7 +36,8 @@ def stream_member_features(spark: SparkSession, data_dir: str, output: str | Non
     """Keep every training member's seven features current from the three live logs."""
     job = MemberFeatures(spark, output or new_work_folder(spark, "live-features"))
     streams = Logs(*(stream_table(spark, data_dir, log) for log in LOGS))
-    job.start(streams, read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "watch_titles")).awaitTermination()
+    roster, watched = read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "watch_titles")
+    job.start(streams, roster, watched).awaitTermination()
     return job.read()
 
 
@@ -46,7 +47,8 @@ STREAM_MEMBER_FEATURES_SQL = f"SELECT * EXCLUDE (outreach, churn) FROM ({feature
 def stream_daily_risk_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch, day by day, how much of the live web traffic goes to titles on the watch list."""
     job = DailyRiskTraffic(spark, output or new_work_folder(spark, "risk-traffic"))
-    job.start(stream_table(spark, data_dir, "web_visits"), read_table(spark, data_dir, "watch_titles")).awaitTermination()
+    watched = read_table(spark, data_dir, "watch_titles")
+    job.start(stream_table(spark, data_dir, "web_visits"), watched).awaitTermination()
     return job.read()
 
 
@@ -61,7 +63,8 @@ WHERE event_time IS NOT NULL GROUP BY visit_date"""
 def stream_title_correlation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the titles' correlations with churn, and so the risk titles, current as visits arrive."""
     job = TitleCorrelations(spark, output or new_work_folder(spark, "live-titles"))
-    job.start(stream_table(spark, data_dir, "web_visits"), read_table(spark, data_dir, "churn_labels")).awaitTermination()
+    roster = read_table(spark, data_dir, "churn_labels")
+    job.start(stream_table(spark, data_dir, "web_visits"), roster).awaitTermination()
     return job.read()
 
 
@@ -76,7 +79,8 @@ def stream_latest_scores(spark: SparkSession, data_dir: str, output: str | None
     return job.read()
 
 
-STREAM_LATEST_SCORES_SQL = f"SELECT member_id, delivery_id, scored_at, uplift_score, deliveries FROM ({CURRENT_DELIVERIES_SQL})"
+STREAM_LATEST_SCORES_SQL = f"""
+SELECT member_id, delivery_id, scored_at, uplift_score, deliveries FROM ({CURRENT_DELIVERIES_SQL})"""
 
 
 def stream_campaign_lift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -118,5 +122,6 @@ def stream_score_members(spark: SparkSession, data_dir: str, output: str | None
         fitted = fitted_features(spark, data_dir)
         Policy(fit_t_learner(TrainingSet.of(fitted.training)), fitted.risk_titles, DEFAULT_SHARE).save(trained)
     job = MemberScorer(spark, output)
-    job.start(stream_table(spark, data_dir, "test_churn_labels"), trained, read_holdout_logs(spark, data_dir)).awaitTermination()
+    arrivals = stream_table(spark, data_dir, "test_churn_labels")
+    job.start(arrivals, trained, read_holdout_logs(spark, data_dir)).awaitTermination()
     return job.read().select("member_id", "total_sessions", "risk_ratio", *STAY_PROBABILITIES, "uplift_score")

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from staylift.evaluation import approximate, bootstrap, feed, qini, targeting
 from staylift.evaluation.targeting import CURVE_PERCENTS, LIFT_PERCENTS
 from staylift.functions.times import year_cohort
-from staylift.plans.common import CURRENT_DELIVERIES_SQL, DEFAULT_SHARE, EFFECT_SQL, RANKED_SQL, SCORED_SQL, scored_campaign
+from staylift.plans.common import (
+    CURRENT_DELIVERIES_SQL,
+    DEFAULT_SHARE,
+    EFFECT_SQL,
+    RANKED_SQL,
+    SCORED_SQL,
+    scored_campaign,
+)
 from staylift.session import local_table, new_work_folder
-from staylift.sources.outreach_csv import write_outreach_list
 from staylift.sources.tables import read_table, table_path, write_table
 
 
@@ -27,7 +33,8 @@ def list_effects_sql(percents: Sequence[int]) -> str:
 
 def global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every scored member a unique rank by uplift."""
-    return targeting.rank_by_uplift(scored_campaign(spark, data_dir).select("member_id", "uplift_score")).drop("members")
+    scores = scored_campaign(spark, data_dir).select("member_id", "uplift_score")
+    return targeting.rank_by_uplift(scores).drop("members")
 
 
 GLOBAL_RANK_SQL = f"SELECT member_id, uplift_score, rank FROM ({RANKED_SQL})"
@@ -54,10 +61,12 @@ def sleeping_dogs(spark: SparkSession, data_dir: str) -> DataFrame:
 SLEEPING_DOGS_SQL = f"{_EXTREMES_SQL} WHERE rank > members - 15"
 
 
-def outreach_list(spark: SparkSession, data_dir: str, output: str | None = None, share: float = DEFAULT_SHARE) -> DataFrame:
+def outreach_list(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = DEFAULT_SHARE
+) -> DataFrame:
     """Publish the ranked list of members to contact as CSV files, and return it as read back."""
-    listed = targeting.outreach_list(scored_campaign(spark, data_dir), share)
-    return write_outreach_list(listed, f"{output or new_work_folder(spark, 'list')}/outreach_list.csv")
+    output = output or new_work_folder(spark, "list")
+    return targeting.publish_outreach_list(scored_campaign(spark, data_dir), share, output)
 
 
 OUTREACH_LIST_SQL = f"""
@@ -206,7 +215,9 @@ GROUP BY policy"""
 
 def outreach_list_changes(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHARE) -> DataFrame:
     """Whom to add to the list and whom to drop, now that the feed has delivered new scores."""
-    return feed.outreach_list_changes(scored_campaign(spark, data_dir), read_table(spark, data_dir, "score_deliveries"), share)
+    return feed.outreach_list_changes(
+        scored_campaign(spark, data_dir), read_table(spark, data_dir, "score_deliveries"), share
+    )
 
 
 OUTREACH_LIST_CHANGES_SQL = f"""
@@ -217,7 +228,9 @@ FROM (SELECT member_id, members * 0.65::DOUBLE AS n, rank AS old_rank,
 WHERE (old_rank <= n) <> (new_rank <= n)"""
 
 
-def approx_outreach_list(spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.4) -> DataFrame:
+def approx_outreach_list(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.4
+) -> DataFrame:
     """About the top ``share`` of members, picked without a sort; writes the ``threshold`` for later members."""
     scored = scored_campaign(spark, data_dir)
     [threshold] = approximate.score_thresholds(scored, [share])

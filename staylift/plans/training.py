@@ -11,12 +11,18 @@ from staylift.evaluation.targeting import decide_contacts
 from staylift.features.counts import COUNT_VECTOR, Vocabulary, term_counts
 from staylift.features.table import member_master, with_ratios
 from staylift.functions.scores import STAY_PROBABILITIES, score_columns
-from staylift.models import experiments, explain, logistic, policy, training_set, tuning
+from staylift.models import elimination, experiments, explain, logistic, policy, training_set, tuning
 from staylift.models.boosting import ROUTINE_GRID, TreeSettings, fit_retention_model, tree_grid
 from staylift.models.policy import Policy
 from staylift.models.t_learner import fit_t_learner, out_of_fold_scores
 from staylift.models.training_set import DEFAULT_SEED, Roles, TrainingSet
-from staylift.plans.common import DEFAULT_SHARE, fitted_features, for_holdout, training_and_holdout_features, training_features
+from staylift.plans.common import (
+    DEFAULT_SHARE,
+    fitted_features,
+    for_holdout,
+    training_and_holdout_features,
+    training_features,
+)
 from staylift.session import materialize, new_work_folder
 from staylift.sources.tables import has_holdout_logs, read_holdout_logs, read_logs, read_table, table_path, write_table
 
@@ -49,7 +55,9 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one class-balanced retention model on all training members, and score the hold-out's plain risk."""
     training, holdout = training_and_holdout_features(spark, data_dir)
-    return fit_retention_model(TrainingSet.of(training)).predict(holdout, "p_stay").select("member_id", "churn", "p_stay")
+    return (
+        fit_retention_model(TrainingSet.of(training)).predict(holdout, "p_stay").select("member_id", "churn", "p_stay")
+    )
 
 
 def tune_arms(
@@ -106,7 +114,9 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
-def score_with_saved_policy(spark: SparkSession, data_dir: str, output: str | None = None, share: float = DEFAULT_SHARE) -> DataFrame:
+def score_with_saved_policy(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = DEFAULT_SHARE
+) -> DataFrame:
     """Fit and save a ``policy``, then load it afresh and decide whom to contact among unlabelled members."""
     output = output or new_work_folder(spark, "scoring")
     fitted = fitted_features(spark, data_dir)
@@ -118,7 +128,9 @@ def score_with_saved_policy(spark: SparkSession, data_dir: str, output: str | No
 def s_learner_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out's uplift from a single model with outreach as a feature, to compare with two models."""
     training, holdout = training_and_holdout_features(spark, data_dir)
-    return experiments.s_learner_scores(TrainingSet.of(training), holdout).select("member_id", "outreach", "churn", *SCORES)
+    return experiments.s_learner_scores(TrainingSet.of(training), holdout).select(
+        "member_id", "outreach", "churn", *SCORES
+    )
 
 
 def sparse_count_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +138,9 @@ def sparse_count_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     roster, holdout = read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "test_churn_labels")
     counts = materialize(term_counts(read_logs(spark, data_dir)))
     vocabulary = Vocabulary.learn(roster, counts)
-    learner = fit_t_learner(TrainingSet.of(vocabulary.vectorize(roster, counts), Roles([COUNT_VECTOR])), SPARSE_SETTINGS)
+    learner = fit_t_learner(
+        TrainingSet.of(vocabulary.vectorize(roster, counts), Roles([COUNT_VECTOR])), SPARSE_SETTINGS
+    )
     if has_holdout_logs(spark, data_dir):
         counts = term_counts(read_holdout_logs(spark, data_dir))
     return learner.score(vocabulary.vectorize(holdout, counts)).select("member_id", "active_features", *SCORES)
@@ -148,7 +162,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, output: str | Non
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the features by dropping, one at a time, those without which more members are saved."""
-    return experiments.eliminate_features(TrainingSet.of(training_features(spark, data_dir)), ELIMINATION_SETTINGS)
+    return elimination.eliminate_features(TrainingSet.of(training_features(spark, data_dir)), ELIMINATION_SETTINGS)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +176,8 @@ def uplift_explanations(spark: SparkSession, data_dir: str, share: float = DEFAU
     table, holdout = training_and_holdout_features(spark, data_dir)
     training = TrainingSet.of(table)
     learner = fit_t_learner(training)
-    listed = decide_contacts(learner.score(holdout).select("member_id", "uplift_score", *learner.features), share).where("contact")
+    scored = learner.score(holdout).select("member_id", "uplift_score", *learner.features)
+    listed = decide_contacts(scored, share).where("contact")
     return explain.top_reasons(learner, listed.drop("contact"), explain.typical_member(training))
 
 
@@ -175,7 +190,9 @@ def logistic_t_learner(spark: SparkSession, data_dir: str, output: str | None =
     """The hold-out's uplift from two reproducible logistic models; writes their ``coefficients``."""
     training, holdout = training_and_holdout_features(spark, data_dir)
     learner = logistic.fit_logistic_t_learner(training)
-    write_table(logistic.coefficients(spark, learner), table_path(output or new_work_folder(spark, "logistic"), "coefficients"))
+    write_table(
+        logistic.coefficients(spark, learner), table_path(output or new_work_folder(spark, "logistic"), "coefficients")
+    )
     return learner.score(logistic.with_predictors(holdout)).select("member_id", *SCORES)
 
 

@@ -80,6 +80,11 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
             pool.shutdown(cancel_futures=True)
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run unlike steps side by side and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few report rows into a DataFrame without starting Python workers."""
     declared = StructType.fromDDL(schema)

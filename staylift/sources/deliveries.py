@@ -52,7 +52,10 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     """
     split = lookup_join(lines, _headers(lines), ["file_name"]).withColumn("fields", split_fields(F.col("line_text")))
     # One loop over the fields, as spelling all nine out makes the generated method too long for the JIT.
-    texts = F.transform(F.transform("positions", lambda position: unquote(F.get("fields", position))), lambda text: null_if_missing(text))
+    texts = F.transform(
+        F.transform("positions", lambda position: unquote(F.get("fields", position))),
+        lambda text: null_if_missing(text),
+    )
     return split.withColumn("texts", texts).select(
         *lines.columns,
         "is_test",
@@ -125,7 +128,9 @@ def destinations(parsed: DataFrame) -> dict[str, DataFrame]:
             & (F.col("is_test") == table.startswith(HOLDOUT_PREFIX))
         )
         day = utc_date(F.col("event_time"))
-        tables[table] = own.select(*(day.alias(name) if kind == "date" else name for name, kind in columns_of(table).items()))
+        tables[table] = own.select(
+            *(day.alias(name) if kind == "date" else name for name, kind in columns_of(table).items())
+        )
     return tables
 
 
@@ -173,7 +178,11 @@ def _expected_name(field: str) -> Column:
 
 def _check_headers(headers: DataFrame, expected_names: Column) -> None:
     checked = headers.select("file_name", "table_name", F.array_except(expected_names, "names").alias("missing"))
-    fault = checked.where((F.size("missing") > 0) | ~F.col("table_name").isin(*DELIVERED_TABLES)).orderBy("file_name").first()
+    fault = (
+        checked.where((F.size("missing") > 0) | ~F.col("table_name").isin(*DELIVERED_TABLES))
+        .orderBy("file_name")
+        .first()
+    )
     if fault and fault.missing:
         raise InputError(f"the header of {fault.file_name} lacks the column(s) {', '.join(fault.missing)}")
     if fault:

@@ -42,6 +42,7 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in statuses)
 
     def touch(self) -> None:
+        """Create an empty file; fails if one is there."""
         self._files.create(self._path, False).close()
 
     def write_json(self, value: object) -> None:
@@ -53,6 +54,7 @@ class SharedPath:
             return json.loads(stream.readAllBytes())
 
     def move_to(self, target: SharedPath) -> None:
+        """Rename to a path that does not exist yet."""
         self._files.mkdirs(target.parent._path)
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
@@ -63,6 +65,7 @@ class SharedPath:
             raise OSError(f"could not copy {self} to {target}")
 
     def delete(self) -> None:
+        """Remove with all contents. Only for paths that the caller has made itself in this run."""
         self._files.delete(self._path, True)
 
 

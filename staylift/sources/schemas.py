@@ -36,7 +36,12 @@ _COLUMNS = {
         **_ROSTER_VALUES,
     },
     "past_campaign": {"member_id": "bigint", **_ROSTER_VALUES, **_STAY_PROBABILITIES},
-    "score_deliveries": {"delivery_id": "bigint", "member_id": "bigint", "scored_at": "timestamp", **_STAY_PROBABILITIES},
+    "score_deliveries": {
+        "delivery_id": "bigint",
+        "member_id": "bigint",
+        "scored_at": "timestamp",
+        **_STAY_PROBABILITIES,
+    },
     "watch_titles": {"title": "string"},
     "baseline_metrics": {"metric": "string", "metric_value": "double"},
 }

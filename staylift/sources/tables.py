@@ -34,6 +34,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_logs(spark: SparkSession, folder: str) -> Logs:
+    """The logs of the training members."""
     return Logs(*(read_table(spark, folder, log) for log in LOGS))
 
 
@@ -43,6 +44,7 @@ def has_holdout_logs(spark: SparkSession, folder: str) -> bool:
 
 
 def read_holdout_logs(spark: SparkSession, folder: str) -> Logs:
+    """The hold-out members' own logs if there are any, else the shared ones."""
     prefix = HOLDOUT_PREFIX if has_holdout_logs(spark, folder) else ""
     return Logs(*(read_table(spark, folder, prefix + log) for log in LOGS))
 
@@ -51,7 +53,9 @@ def stream_table(spark: SparkSession, folder: str, table: str, max_batch_bytes:
     """Follow an input table as files are added to it. A backlog is taken in batches of bounded size."""
     if not SharedPath(spark, table_path(folder, table)).exists():
         raise InputError(f"{table_path(folder, table)} does not exist")
-    reader = spark.readStream.schema(schema_of(table)).options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema_of(table)).options(
+        maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True
+    )
     # The file source takes a plain path only for a folder; as a glob it matches a single file too.
     return reader.parquet(table_path(folder, f"{{{table}}}"))
 
@@ -82,4 +86,6 @@ def append_batch(rows: DataFrame, path: str, batch: str | int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All that ``append_batch`` has added to a table, with each row's ``batch``."""
     schema = f"{schema}, batch string"
-    return spark.read.schema(schema).parquet(path) if SharedPath(spark, path).exists() else local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path) if SharedPath(spark, path).exists() else local_table(
+        spark, [], schema
+    )

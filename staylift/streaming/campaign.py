@@ -43,6 +43,7 @@ class LatestScores:
         ]
 
     def read(self) -> DataFrame:
+        """One row per member with a usable delivery."""
         return self._scores.read()
 
     def unusable(self) -> DataFrame:
@@ -59,6 +60,7 @@ class CampaignLift:
         self._report = StoredTable(spark, f"{folder}/report", LIFT_SCHEMA, ["band"])
 
     def start(self, outcomes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of scored members with outcomes, replacing the report after each batch."""
         bands = outcomes.groupBy(F.floor(BANDS_PER_UNIT * uplift()).cast("int").alias("own_band")).agg(*arm_counts())
 
         def publish(batch: int, counts: DataFrame) -> None:
@@ -67,6 +69,7 @@ class CampaignLift:
         return start_merging(bands, publish, self._report, self._folder, interval, "complete")
 
     def read(self) -> DataFrame:
+        """The latest report. Lift and members saved are null where an arm is too small."""
         return self._report.read()
 
 

@@ -28,12 +28,18 @@ class FileLoader:
         self._folder = folder
         self._ledger = StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, ["file_name"])
 
-    def start(self, landing: str, interval: str | None = None, max_batch_bytes: int = MAX_BYTES_PER_BATCH) -> StreamingQuery:
+    def start(
+        self, landing: str, interval: str | None = None, max_batch_bytes: int = MAX_BYTES_PER_BATCH
+    ) -> StreamingQuery:
+        """Follow the files under ``landing``."""
+
         def load(batch: int, scanned: DataFrame) -> None:
             staged = staging_path(SharedPath(self._spark, self._folder))
             parsed = stage_lines(parse_lines(number_lines(scanned, landing)), str(staged))
             tables = destinations(parsed)
-            in_parallel(self._spark, lambda name: append_batch(tables[name], table_path(self._folder, name), batch), tables)
+            in_parallel(
+                self._spark, lambda name: append_batch(tables[name], table_path(self._folder, name), batch), tables
+            )
             self._ledger.upsert(batch, file_ledger(parsed))
             staged.delete()
 

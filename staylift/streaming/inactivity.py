@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylift.functions.times import MICROS_PER_DAY, OBSERVATION_END, floor_divide, midnight
+from staylift.session import materialize
 from staylift.sources.stored import StoredTable
 from staylift.streaming.runner import start_merging
 
@@ -33,6 +34,7 @@ class InactivityAlerts:
         self._alerts = StoredTable(spark, f"{folder}/alerts", ALERT_SCHEMA, ["member_id", "last_seen_at"])
 
     def start(self, app_usage: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of app events of any type."""
         periods = (
             app_usage.where(F.col("member_id").isNotNull() & (F.col("event_time") <= self._end))
             .groupBy("member_id", floor_divide(F.unix_micros("event_time"), self._limit).alias("period"))
@@ -41,6 +43,7 @@ class InactivityAlerts:
         return start_merging(periods, self._merge, self._alerts, self._folder, interval)
 
     def read(self) -> DataFrame:
+        """The alerts that stand, open or closed."""
         return self._standing()
 
     def _standing(self, members: DataFrame | None = None) -> DataFrame:
@@ -51,12 +54,18 @@ class InactivityAlerts:
         self._periods.upsert(batch, changed)
         members = changed.select("member_id")
         silences = self._silences(self._periods.read(members)).withColumn("holds", F.lit(True))
-        reported = self._standing(members).select("member_id", "last_seen_at", F.struct("returned_at").alias("reported"))
-        unchanged = F.col("holds") & F.isnotnull("reported") & F.col("returned_at").eqNullSafe(F.col("reported.returned_at"))
+        reported = self._standing(members).select(
+            "member_id", "last_seen_at", F.struct("returned_at").alias("reported")
+        )
+        unchanged = F.col("holds") & F.isnotnull("reported") & F.col("returned_at").eqNullSafe(
+            F.col("reported.returned_at")
+        )
         changes = silences.join(reported, ["member_id", "last_seen_at"], "full").where(~unchanged.eqNullSafe(True))
         self._alerts.upsert(batch, changes.withColumn("is_withdrawn", F.isnull("holds")))
 
     def _silences(self, periods: DataFrame) -> DataFrame:
         returned = F.lead("first_at").over(Window.partitionBy("member_id").orderBy("period"))
         gaps = periods.select("member_id", F.col("last_at").alias("last_seen_at"), returned.alias("returned_at"))
-        return gaps.where(F.unix_micros(F.coalesce("returned_at", self._end)) - F.unix_micros("last_seen_at") > self._limit)
+        return gaps.where(
+            F.unix_micros(F.coalesce("returned_at", self._end)) - F.unix_micros("last_seen_at") > self._limit
+        )

@@ -34,8 +34,14 @@ class MemberFeatures:
         self._features = StoredTable(spark, f"{folder}/features", f"member_id bigint, {FEATURE_SCHEMA}", ["member_id"])
 
     def start(
-        self, streams: Logs, roster: DataFrame, risk_titles: DataFrame, as_of: date = OBSERVATION_END, interval: str | None = None
+        self,
+        streams: Logs,
+        roster: DataFrame,
+        risk_titles: DataFrame,
+        as_of: date = OBSERVATION_END,
+        interval: str | None = None,
     ) -> StreamingQuery:
+        """Follow the logs. Members start out with the features of no activity."""
         activity = combine(
             session_facts(streams.app_usage),
             claim_facts(streams.claims),
@@ -53,6 +59,7 @@ class MemberFeatures:
         return start_merging(activity, update, self._features, self._folder, interval)
 
     def read(self) -> DataFrame:
+        """The current feature table."""
         return self._features.read()
 
 
@@ -69,8 +76,14 @@ class MemberScorer:
         self._scores = table_path(folder, "scores")
 
     def start(
-        self, arrivals: DataFrame, policy_folder: str, logs: Logs, as_of: date = OBSERVATION_END, interval: str | None = None
+        self,
+        arrivals: DataFrame,
+        policy_folder: str,
+        logs: Logs,
+        as_of: date = OBSERVATION_END,
+        interval: str | None = None,
     ) -> StreamingQuery:
+        """Follow a stream of ``member_id`` and ``signup_date``."""
         pinned, summary = f"{self._folder}/policy", table_path(self._folder, "activity")
         if not SharedPath(self._spark, pinned).exists():
             publish_copy(self._spark, policy_folder, pinned)

@@ -76,10 +76,13 @@ class ActivitySummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._codes = StoredTable(spark, f"{folder}/diagnoses", "member_id bigint, icd_code string", ["member_id", "icd_code"])
+        self._codes = StoredTable(
+            spark, f"{folder}/diagnoses", "member_id bigint, icd_code string", ["member_id", "icd_code"]
+        )
         self._summary = StoredTable(spark, f"{folder}/summary", SUMMARY_SCHEMA, ["member_id"])
 
     def merge(self, batch: str | int, logs: Logs) -> None:
+        """Add one batch of the three logs, rewriting only the members in it."""
         if self._summary.has(batch):
             return
         claims = materialize(combine(claim_facts(logs.claims), by=["icd_code"]))
@@ -90,5 +93,6 @@ class ActivitySummary:
         self._summary.upsert(batch, combine(added, self._summary.read(added.select("member_id"))))
 
     def read(self) -> DataFrame:
+        """One row per member who has occurred in any log."""
         dated = self._summary.read().withColumn("last_claim_at", utc_date(F.col("last_claim_at")))
         return dated.withColumnRenamed("last_claim_at", "last_claim_on")

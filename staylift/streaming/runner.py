@@ -46,6 +46,7 @@ def first_sightings(stream: DataFrame, key: list[str] | None = None) -> DataFram
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).cast(batch.schema).to_batches()
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)

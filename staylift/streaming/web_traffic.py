@@ -17,7 +17,8 @@ from staylift.streaming.runner import first_sightings, start_merging
 TRAFFIC_SCHEMA = "visit_date date, visits bigint, risk_visits bigint, members bigint, risk_members bigint"
 READER_SCHEMA = "member_id bigint, title string, churn int, visits bigint, earlier_visits bigint"
 TITLE_SCHEMA = (
-    "title string, visitors bigint, sum_x bigint, sum_xx decimal(38,0), sum_xy bigint, correlation double, is_risk boolean"
+    "title string, visitors bigint, sum_x bigint, sum_xx decimal(38,0), sum_xy bigint, "
+    "correlation double, is_risk boolean"
 )
 
 
@@ -29,6 +30,7 @@ class DailyRiskTraffic:
         self._days = StoredTable(spark, f"{folder}/days", TRAFFIC_SCHEMA, ["visit_date"])
 
     def start(self, web_visits: DataFrame, risk_titles: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of visits. A late visit updates the row of its own day."""
         flagged = flag_visits(web_visits.where(F.col("event_time").isNotNull()), risk_titles)
         dated = flagged.withColumn("visit_date", utc_date(F.col("event_time")))
         visits = dated.select("visit_date", F.lit(1).alias("visits"), F.col("is_risk").alias("risk_visits"))
@@ -38,11 +40,17 @@ class DailyRiskTraffic:
         days = (
             union_all([visits, members.drop("member_id").withColumn("members", 1 - F.col("risk_members"))])
             .groupBy("visit_date")
-            .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("visits", "risk_visits", "members", "risk_members")))
+            .agg(
+                *(
+                    F.coalesce(F.sum(name), F.lit(0)).alias(name)
+                    for name in ("visits", "risk_visits", "members", "risk_members")
+                )
+            )
         )
         return start_merging(days, self._days.upsert, self._days, self._folder, interval)
 
     def read(self) -> DataFrame:
+        """One row per day with a visit."""
         return self._days.read()
 
 
@@ -59,19 +67,26 @@ class TitleCorrelations:
         self._titles = StoredTable(spark, f"{folder}/titles", TITLE_SCHEMA, ["title"])
 
     def start(self, web_visits: DataFrame, roster: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of visits."""
         totals = ChurnTotals.of(roster)
 
         def merge(batch: int, visits: DataFrame) -> None:
             self._readers.upsert(batch, self._raised_counts(visits, roster))
             sums = self._raised_sums(self._readers.written_by(batch))
-            self._titles.replace(batch, sums.withColumns({"correlation": totals.correlation(), "is_risk": totals.covariance() > 0}))
+            self._titles.replace(
+                batch, sums.withColumns({"correlation": totals.correlation(), "is_risk": totals.covariance() > 0})
+            )
 
-        return start_merging(web_visits.select("member_id", "title"), merge, self._titles, self._folder, interval, "append")
+        return start_merging(
+            web_visits.select("member_id", "title"), merge, self._titles, self._folder, interval, "append"
+        )
 
     def read(self) -> DataFrame:
+        """One row per title that a member of the roster has visited."""
         return self._titles.read().select("title", "visitors", "correlation", "is_risk")
 
     def risk_titles(self) -> DataFrame:
+        """The current risk titles, ready for building features."""
         return self.read().where("is_risk").select("title")
 
     def _raised_counts(self, visits: DataFrame, roster: DataFrame) -> DataFrame:

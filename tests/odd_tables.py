@@ -94,7 +94,9 @@ def odd_tables(seed: int = 5) -> dict[str, list[tuple]]:
         return dice.choice([None, utc("1969-12-31 23:00"), edge, edge, edge, *[ordinary] * 12])
 
     def day() -> date | None:
-        return dice.choice([None, END.date() + timedelta(dice.randrange(3)), *[END.date() - timedelta(7 * dice.randrange(60))] * 8])
+        return dice.choice(
+            [None, END.date() + timedelta(dice.randrange(3)), *[END.date() - timedelta(7 * dice.randrange(60))] * 8]
+        )
 
     def flag() -> int:
         return int(dice.random() < 0.4)
@@ -121,13 +123,20 @@ def odd_tables(seed: int = 5) -> dict[str, list[tuple]]:
     return {
         "churn_labels": [(number, day(), flag(), flag()) for number in range(-20, 70)],
         "test_churn_labels": [(number, day(), flag(), flag()) for number in range(60, 110)],
-        "app_usage": with_copies([(member(), dice.choice([None, "", "SESSION", *["session"] * 5]), instant()) for _ in range(400)]),
+        "app_usage": with_copies(
+            [(member(), dice.choice([None, "", "SESSION", *["session"] * 5]), instant()) for _ in range(400)]
+        ),
         "web_visits": with_copies(
-            [(member(), "http://pages.example", dice.choice(TITLES), dice.choice(DESCRIPTIONS), instant()) for _ in range(900)]
+            [
+                (member(), "http://pages.example", dice.choice(TITLES), dice.choice(DESCRIPTIONS), instant())
+                for _ in range(900)
+            ]
             + [(None, None, "read by nobody known", None, END), (115, None, "read by an outsider", None, END)]
         ),
         "claims": with_copies([(member(), dice.choice(CODES), day()) for _ in range(300)]),
-        "export_lines": [(name, number, text) for name, lines in DELIVERED_FILES.items() for number, text in enumerate(lines, 1)],
+        "export_lines": [
+            (name, number, text) for name, lines in DELIVERED_FILES.items() for number, text in enumerate(lines, 1)
+        ],
         "roster_changes": with_copies([change(number) for number in range(200)]),
         "past_campaign": [campaign_member(number) for number in dice.sample(range(-50, 400), 450)],
         "score_deliveries": with_copies(

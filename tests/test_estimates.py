@@ -53,18 +53,25 @@ def test_the_quick_curve_is_exact_for_its_thresholds(spark, data_dir):
 
 
 def test_sketched_auc_per_cohort(spark, data_dir):
-    cohorts = f"SELECT *, unnest(['all', coalesce(year(signup_date)::VARCHAR, 'unknown')]) AS cohort FROM ({SCORED_SQL})"
+    year = "coalesce(year(signup_date)::VARCHAR, 'unknown')"
+    cohorts = f"SELECT *, unnest(['all', {year}]) AS cohort FROM ({SCORED_SQL})"
     exact = rows_of(run_sql(data_dir, auc_sql(cohorts, "p_churn", "cohort")))
-    assert rows_of(scoring.approx_roc_auc(spark, data_dir)) == [(*row, pytest.approx(auc, abs=0.002)) for *row, auc in exact]
+    assert rows_of(scoring.approx_roc_auc(spark, data_dir)) == [
+        (*row, pytest.approx(auc, abs=0.002)) for *row, auc in exact
+    ]
 
 
 def test_auc_sketches_stay_small_and_resolve_bunched_scores(spark):
     churn = (F.rand(1) < 0.3).cast("int")
-    members = spark.range(600_000).select(churn.alias("churn"), F.lit(0).alias("outreach"), F.lit(0.0).alias("p_stay_treated"))
+    members = spark.range(600_000).select(
+        churn.alias("churn"), F.lit(0).alias("outreach"), F.lit(0.0).alias("p_stay_treated")
+    )
     scored = members.withColumn("p_stay_control", 0.5 + 1e-7 * (F.rand(2) - 0.3 * F.col("churn")))
     sketches = score_sketches(scored, "outreach")
     assert len(sketches.first().stayer_sketch) < 250_000
-    assert auc_from_sketches(sketches, "outreach").first().auc == pytest.approx(roc_auc(scored).where("scope = 'all'").first().auc, abs=0.002)
+    assert auc_from_sketches(sketches, "outreach").first().auc == pytest.approx(
+        roc_auc(scored).where("scope = 'all'").first().auc, abs=0.002
+    )
     assert auc_from_sketches(score_sketches(scored.where("churn = 1"), "outreach"), "outreach").first()[2:] == (0, None)
 
 
@@ -74,7 +81,9 @@ def test_title_reach(spark, data_dir, tmp_path):
     WHERE member_id IS NOT NULL AND title IS NOT NULL AND event_time IS NOT NULL"""
 
     def check(estimates, statement: str) -> None:
-        found, exact = (pd.DataFrame(rows_of(rows), columns=estimates.columns) for rows in (estimates, run_sql(data_dir, statement)))
+        found, exact = (
+            pd.DataFrame(rows_of(rows), columns=estimates.columns) for rows in (estimates, run_sql(data_dir, statement))
+        )
         pd.testing.assert_frame_equal(found.drop(columns="members"), exact.drop(columns="members"))
         assert ((found.members - exact.members).abs() <= np.maximum(0.05 * exact.members, 2)).all()
 
@@ -84,7 +93,9 @@ def test_title_reach(spark, data_dir, tmp_path):
         f"SELECT title, coalesce(week, 'all'), {counts} FROM ({visits}) GROUP BY title, ROLLUP (week)",
     )
     check(
-        reach_between(spark.read.parquet(str(tmp_path / "reach_sketches.parquet")), date(2025, 6, 2), date(2025, 6, 16)),
+        reach_between(
+            spark.read.parquet(str(tmp_path / "reach_sketches.parquet")), date(2025, 6, 2), date(2025, 6, 16)
+        ),
         f"SELECT title, {counts} FROM ({visits}) WHERE week BETWEEN '2025-06-02' AND '2025-06-16' GROUP BY title",
     )
 
@@ -100,7 +111,9 @@ def test_feature_quantiles(spark, data_dir):
 
 def check_heavy_members(found: pd.DataFrame, ids: pd.Series) -> None:
     exact = ids.value_counts()
-    assert set(exact.index[exact > 0.001 * len(ids)]) <= set(found.member_id) <= set(exact.index[exact >= 0.0005 * len(ids)])
+    assert set(exact.index[exact > 0.001 * len(ids)]) <= set(found.member_id) <= set(
+        exact.index[exact >= 0.0005 * len(ids)]
+    )
     assert (found.log_rows == len(ids)).all()
     assert (np.abs(found.estimated_rows.to_numpy() - exact[found.member_id].to_numpy()) <= 0.0005 * len(ids)).all()
 
@@ -123,7 +136,9 @@ def test_heavy_members_among_far_more_accounts_than_the_sketch_holds(spark):
 def test_lift_intervals_are_close_to_normal_ones(spark, sample_dir):
     members, found = ranking(sample_dir), rows_of(targeting.bootstrap_lift_intervals(spark, sample_dir))
     assert found == rows_of(targeting.bootstrap_lift_intervals(spark, sample_dir))
-    assert [row[:2] for row in found] == [(percent, int(len(members) * (percent / 100))) for percent in range(10, 101, 10)]
+    assert [row[:2] for row in found] == [
+        (percent, int(len(members) * (percent / 100))) for percent in range(10, 101, 10)
+    ]
     for _, n, lift, low, high in found:
         arms = members[:n].groupby("outreach").churn
         error = np.sqrt((arms.var(ddof=0) / arms.size()).sum())
@@ -137,7 +152,9 @@ def test_resampling_cells_equals_resampling_members(spark, sample_dir):
 
     def rate(arm: int) -> np.ndarray:
         inside = weights * (members.outreach == arm).to_numpy()
-        return (inside * members.churn.to_numpy()).cumsum(axis=1)[:, found.n - 1] / inside.cumsum(axis=1)[:, found.n - 1]
+        return (
+            inside * members.churn.to_numpy()
+        ).cumsum(axis=1)[:, found.n - 1] / inside.cumsum(axis=1)[:, found.n - 1]
 
     winners = ((rate(0) - rate(1)) * found.n.to_numpy()).argmax(axis=1)
     assert found.win_share.sum() == pytest.approx(1)

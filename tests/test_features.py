@@ -36,7 +36,9 @@ LOG_ROWS = {
         (3, "session", utc("2025-07-15 01:00")),
         (99, "session", utc("2025-07-02")),
     ],
-    "web_visits": [(member, None, title, None, utc("2025-07-10")) for member, titles in VISITS.items() for title in titles],
+    "web_visits": [
+        (member, None, title, None, utc("2025-07-10")) for member, titles in VISITS.items() for title in titles
+    ],
     "claims": [(1, "E11.9", DAY), (1, "E11.9", DAY), (1, "I10", DAY), (2, None, DAY), (99, "Z71.3", DAY)],
 }
 
@@ -85,13 +87,21 @@ def test_an_empty_title_list_is_not_a_request_to_learn_one(spark, roster, logs):
 
 def test_alignment_follows_any_training_table_and_is_idempotent(spark):
     training = spark.sql("SELECT 1 AS member_id, 0 AS churn, 2.5D AS b, 3L AS a")
-    aligned = align_columns(spark.sql("SELECT 1 AS outreach, 'x' AS extra, BIGINT(NULL) AS a, 7 AS member_id"), training)
+    aligned = align_columns(
+        spark.sql("SELECT 1 AS outreach, 'x' AS extra, BIGINT(NULL) AS a, 7 AS member_id"), training
+    )
     assert aligned.dtypes == [("member_id", "int"), ("b", "double"), ("a", "bigint"), ("outreach", "int")]
     assert rows_of(aligned) == rows_of(align_columns(aligned, training)) == [(7, 0.0, None, 1)]
 
 
 def test_holdout_members_use_their_own_logs_where_they_have_them(spark, tmp_path):
-    tables = {"churn_labels": ROSTER, **LOG_ROWS, "test_churn_labels": ROSTER[:1], "test_app_usage": [], "test_claims": []}
+    tables = {
+        "churn_labels": ROSTER,
+        **LOG_ROWS,
+        "test_churn_labels": ROSTER[:1],
+        "test_app_usage": [],
+        "test_claims": [],
+    }
     for name, rows in {**tables, "test_web_visits": [(1, None, "games", None, None)] * 3}.items():
         write_rows(tmp_path, name, rows)
     assert rows_of(jobs.features_apply(spark, str(tmp_path)).select(*FEATURES)) == [(0, 999, 0, 0, 0, 0, 0.75)]
@@ -110,7 +120,9 @@ def test_features_never_read_the_long_text_columns(spark, small_dir):
 def test_a_backfill_replaces_only_its_own_dates(spark, roster, logs, tmp_path):
     def run(members, dates):
         features = backfill_features(members, logs, table_of(spark, "watch_titles", [("games",)]), dates)
-        return rows_of(write_backfill(features, dates, str(tmp_path / "history")).select("as_of", "member_id", "total_sessions"))
+        return rows_of(
+            write_backfill(features, dates, str(tmp_path / "history")).select("as_of", "member_id", "total_sessions")
+        )
 
     later = date(2025, 7, 11)
     first_day = [(DAY, 1, 2), (DAY, 2, 0), (DAY, 4, 0)]
@@ -130,7 +142,15 @@ def test_a_folds_own_labels_do_not_reach_its_risk_ratios(spark, odd_dir):
 def test_count_vectors_cover_exactly_the_training_members_terms(spark, roster, logs):
     counts = term_counts(logs)
     vocabulary = Vocabulary.learn(roster, counts)
-    assert rows_of(vocabulary.terms) == [("icd_code:E11.9", 0), ("icd_code:I10", 1), ("title:games", 2), ("title:sleep", 3)]
+    assert rows_of(vocabulary.terms) == [
+        ("icd_code:E11.9", 0),
+        ("icd_code:I10", 1),
+        ("title:games", 2),
+        ("title:sleep", 3),
+    ]
     members = spark.sql("SELECT explode(array(1L, 2L, 4L, 99L)) AS member_id")
-    found = {row.member_id: (row.active_features, list(row.counts.toArray())) for row in vocabulary.vectorize(members, counts).collect()}
+    found = {
+        row.member_id: (row.active_features, list(row.counts.toArray()))
+        for row in vocabulary.vectorize(members, counts).collect()
+    }
     assert found == {1: (4, [2, 1, 2, 1]), 2: (1, [0, 0, 0, 2]), 4: (0, [0] * 4), 99: (0, [0] * 4)}

@@ -47,7 +47,15 @@ def test_any_iso_time_is_read_as_its_instant(spark, times):
 
 def test_unreal_times_are_not_read(spark):
     # Deliberately malformed times, made up for the test.
-    texts = ["2025-02-30", "2025-13-01", "2025-07-01 24:00:00", "2025-07-01\n", " 2025-07-01", "2025-07-01 10:00:00+24:00", "now"]
+    texts = [
+        "2025-02-30",
+        "2025-13-01",
+        "2025-07-01 24:00:00",
+        "2025-07-01\n",
+        " 2025-07-01",
+        "2025-07-01 10:00:00+24:00",
+        "now",
+    ]
     assert evaluate(spark, texts, "string", parse_utc) == [None] * len(texts)
 
 
@@ -59,10 +67,15 @@ def test_unreal_times_are_not_read(spark):
 def test_splitting_undoes_csv_writing(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
-    assert evaluate(spark, text.getvalue().splitlines(), "string", lambda line: F.transform(split_fields(line), unquote)) == records
+    assert evaluate(
+        spark, text.getvalue().splitlines(), "string", lambda line: F.transform(split_fields(line), unquote)
+    ) == records
 
 
 def test_vectors_hold_zero_for_missing_values(spark):
-    rows = spark.sql("SELECT 2 AS a, DOUBLE(NULL) AS b, DOUBLE('NaN') AS c, array((3 AS index, 9 AS value), (1 AS index, 4 AS value)) AS e")
+    rows = spark.sql(
+        "SELECT 2 AS a, DOUBLE(NULL) AS b, DOUBLE('NaN') AS c, "
+        "array((3 AS index, 9 AS value), (1 AS index, 4 AS value)) AS e"
+    )
     found = rows.select(feature_vector(rows, ["a", "b", "c"]), sparse_vector(5, F.col("e"))).first()
     assert tuple(found) == (DenseVector([2, 0, 0]), SparseVector(5, {1: 4, 3: 9}))

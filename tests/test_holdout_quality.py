@@ -15,7 +15,9 @@ from tests.support import in_rank_order, lift_gap, observed_lift, own_arm_auc, p
 
 def with_labels(scores, data_dir: str) -> pd.DataFrame:
     """Scores beside the hold-out's labels; every member must have exactly one row."""
-    roster, found = pd.read_parquet(f"{data_dir}/test_churn_labels.parquet"), scores.drop("churn", "outreach").toPandas()
+    roster, found = pd.read_parquet(
+        f"{data_dir}/test_churn_labels.parquet"
+    ), scores.drop("churn", "outreach").toPandas()
     assert sorted(found.member_id) == sorted(roster.member_id)
     assert found.filter(like="p_stay").stack().between(0, 1).all() and found.notna().all(axis=None)
     return roster.merge(found, on="member_id")
@@ -41,7 +43,9 @@ def test_all_holdout_reports_describe_the_returned_scores(spark, large_dir, tmp_
         return pd.read_parquet(tmp_path / f"{name}.parquet")
 
     assert report("baseline_comparison").set_index("metric").model["roc_auc"] == pytest.approx(auc)
-    assert report("classification_report").set_index("label").f1_score["accuracy"] == (scored.predicted_churn == scored.churn).mean()
+    assert report("classification_report").set_index("label").f1_score["accuracy"] == (
+        scored.predicted_churn == scored.churn
+    ).mean()
     assert list(report("top_persuadables").member_id) == list(ranked.member_id[:15])
     assert list(report("sleeping_dogs").member_id) == list(ranked.member_id[-15:])
     assert list(report("topk_lift").lift) == pytest.approx([observed_lift(ranked[:n]) for n in report("topk_lift").n])
@@ -79,7 +83,8 @@ def test_a_saved_policy_contacts_the_top_share(spark, sample_dir):
 def test_raw_counts_carry_a_signal(spark, large_dir):
     scored = with_labels(training.sparse_count_uplift(spark, large_dir), large_dir)
     known_terms = """
-    WITH terms AS (SELECT member_id, 't' || title AS term FROM web_visits UNION SELECT member_id, 'c' || icd_code FROM claims)
+    WITH terms AS (SELECT member_id, 't' || title AS term FROM web_visits
+                   UNION SELECT member_id, 'c' || icd_code FROM claims)
     SELECT member_id FROM terms WHERE term IN (SELECT term FROM terms JOIN churn_labels USING (member_id))"""
     active = run_sql(large_dir, known_terms).to_pandas().member_id.value_counts()
     assert list(scored.active_features) == list(active.reindex(scored.member_id, fill_value=0))
@@ -90,7 +95,9 @@ def test_feature_sets_are_compared_on_their_own_scores(spark, sample_dir, tmp_pa
     scores = training.feature_set_comparison(spark, sample_dir, str(tmp_path)).toPandas()
     lifts = pd.read_parquet(tmp_path / "lift_by_feature_set.parquet")
     assert len(lifts) == 14 and set(scores.feature_set) == {"standard", "ratios", "with_totals"}
-    for name, scored in scores.assign(uplift_score=scores.p_stay_treated - scores.p_stay_control).groupby("feature_set"):
+    for name, scored in scores.assign(
+        uplift_score=scores.p_stay_treated - scores.p_stay_control
+    ).groupby("feature_set"):
         assert np.allclose(scored.set_auc, own_arm_auc(scored)) and own_arm_auc(scored) >= 0.65
         assert list(lifts[name]) == pytest.approx([observed_lift(in_rank_order(scored)[:n]) for n in lifts.n])
 
@@ -98,11 +105,17 @@ def test_feature_sets_are_compared_on_their_own_scores(spark, sample_dir, tmp_pa
 def test_the_risk_ratio_matters_to_the_models(spark, sample_dir):
     report = training.permutation_importance(spark, sample_dir).toPandas().set_index("feature")
     assert sorted(report.index) == sorted(FEATURES) and report.auc_drop["risk_ratio"] >= 0.02
-    gains = steps.fit_t_learner(spark, sample_dir).toPandas().pivot(index="feature", columns="outreach", values="importance")
+    gains = (
+        steps.fit_t_learner(spark, sample_dir)
+        .toPandas()
+        .pivot(index="feature", columns="outreach", values="importance")
+    )
     assert np.allclose(gains.sum(), 1) and (gains.loc["risk_ratio"] > 0.1).all()
 
 
 def test_every_listed_member_gets_three_reasons(spark, small_dir):
     reasons = training.uplift_explanations(spark, small_dir).toPandas()
     listed = training.score_with_saved_policy(spark, small_dir).where("contact").toPandas()
-    assert reasons.groupby(["member_id", "rank"]).feature.nunique().to_dict() == dict.fromkeys(zip(listed.member_id, listed["rank"]), 3)
+    assert reasons.groupby(["member_id", "rank"]).feature.nunique().to_dict() == dict.fromkeys(
+        zip(listed.member_id, listed["rank"]), 3
+    )

@@ -29,9 +29,13 @@ def test_pages_group_by_their_readers_rather_than_their_style(spark):
     visits += [(None, None, "Openings", "All about chess.", None), (1, None, None, None, None)]
     visits += [(999, None, title, None, None) for title in truth if title != "Openings"] * 40
 
-    found = title_intents(table_of(spark, "churn_labels", roster), table_of(spark, "web_visits", visits), intents=2).toPandas()
+    found = title_intents(
+        table_of(spark, "churn_labels", roster), table_of(spark, "web_visits", visits), intents=2
+    ).toPandas()
     assert sorted(found.title) == sorted(truth)
-    groups = found.assign(kind=found.title.map(truth)).drop(columns=["title", "visits"]).drop_duplicates().set_index("kind")
+    groups = (
+        found.assign(kind=found.title.map(truth)).drop(columns=["title", "visits"]).drop_duplicates().set_index("kind")
+    )
     assert sorted(groups.intent) == [0, 1]
     assert groups.intent_correlation["leisure"] > 0.2 > -0.2 > groups.intent_correlation["health"]
     for kind, subjects in SUBJECTS.items():
@@ -39,7 +43,9 @@ def test_pages_group_by_their_readers_rather_than_their_style(spark):
 
 
 def test_intents_agree_with_the_hosts_that_they_never_saw(spark, sample_dir):
-    hosts = run_sql(sample_dir, "SELECT title, mode(split_part(url, '/', 3)) AS host FROM web_visits GROUP BY title").to_pandas()
+    hosts = run_sql(
+        sample_dir, "SELECT title, mode(split_part(url, '/', 3)) AS host FROM web_visits GROUP BY title"
+    ).to_pandas()
     found = title_intent_clusters(spark, sample_dir).toPandas().merge(hosts, on="title")
     assert pd.crosstab(found.intent, found.host).max(axis=1).sum() >= 0.95 * len(found)
 

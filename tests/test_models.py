@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staylift.errors import InputError, TrainingDataError
 from staylift.models.boosting import DEFAULT_GRID, TreeSettings, first_trees, fit_retention_model, tree_grid
-from staylift.models.experiments import eliminate_features
+from staylift.models.elimination import eliminate_features
 from staylift.models.explain import permutation_importance, top_reasons, typical_member, uplift_contributions
 from staylift.models.policy import Policy, train_policy
 from staylift.models.t_learner import fit_t_learner, out_of_fold_scores
@@ -34,7 +34,9 @@ def members(spark):
         need, contacted = dice.random(), int(dice.random() < 0.45)
         risk = [[0.1, 0.35], [0.6, 0.15]][need > 0.5][contacted]
         rows.append((number, contacted, int(dice.random() < risk), need, dice.random() if number % 10 else None, 1))
-    return local_table(spark, rows, "member_id bigint, outreach int, churn int, need double, noise double, constant int")
+    return local_table(
+        spark, rows, "member_id bigint, outreach int, churn int, need double, noise double, constant int"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +73,9 @@ def test_a_fit_does_not_depend_on_how_rows_are_divided(members, learner, scatter
 
 def test_the_first_trees_are_the_shorter_model(spark, members, training):
     cut = first_trees(spark, fit_retention_model(training, 0, replace(FEW_TREES, n_trees=6)), 3)
-    assert rows_of(cut.predict(members, "p")) == rows_of(fit_retention_model(training, 0, FEW_TREES).predict(members, "p"))
+    assert rows_of(cut.predict(members, "p")) == rows_of(
+        fit_retention_model(training, 0, FEW_TREES).predict(members, "p")
+    )
 
 
 def test_a_folds_scores_come_from_the_other_folds(training):
@@ -79,7 +83,9 @@ def test_a_folds_scores_come_from_the_other_folds(training):
     assert scores.count() == scores.select("member_id").distinct().count() == 2400
     others = replace(training, rows=training.rows.where(fold(5) != 2))
     expected = fit_t_learner(others, FEW_TREES).score(training.rows.where(fold(5) == 2))
-    assert rows_of(scores.where("fold = 2").select("member_id", "uplift_score")) == rows_of(expected.select("member_id", "uplift_score"))
+    assert rows_of(scores.where("fold = 2").select("member_id", "uplift_score")) == rows_of(
+        expected.select("member_id", "uplift_score")
+    )
 
 
 def test_the_search_reports_the_auc_of_a_separate_fit(training):
@@ -94,7 +100,9 @@ def test_the_search_reports_the_auc_of_a_separate_fit(training):
 
 def test_the_most_cautious_candidate_wins_a_tie(training):
     assert len(DEFAULT_GRID) == 27
-    tied = [candidate for candidate in reversed(DEFAULT_GRID) if (candidate.learning_rate, candidate.max_depth) != (0.01, 2)]
+    tied = [
+        candidate for candidate in reversed(DEFAULT_GRID) if (candidate.learning_rate, candidate.max_depth) != (0.01, 2)
+    ]
     assert GridSearch(training, {0: dict.fromkeys(tied, [0.7])}).best == {0: TreeSettings(0.01, 3, 50)}
 
 
@@ -110,8 +118,12 @@ def test_the_loss_curve_is_the_weighted_log_loss(training):
 
 
 def test_a_policy_is_trained_under_any_column_names_and_survives_saving(spark, members, tmp_path):
-    renamed = members.withColumnsRenamed({"member_id": "person", "outreach": "called", "churn": "left", "noise": "weight"})
-    run = train_policy(renamed, Roles(("weight", "need"), "person", "called", "left"), [FEW_TREES, replace(FEW_TREES, max_depth=1)])
+    renamed = members.withColumnsRenamed(
+        {"member_id": "person", "outreach": "called", "churn": "left", "noise": "weight"}
+    )
+    run = train_policy(
+        renamed, Roles(("weight", "need"), "person", "called", "left"), [FEW_TREES, replace(FEW_TREES, max_depth=1)]
+    )
     assert 0.45 <= run.share <= 0.55
 
     policy = run.policy(table_of(spark, "watch_titles", [("games",)]))
@@ -160,11 +172,18 @@ def test_contributions_are_mean_gains_over_all_feature_orders(spark, members, tr
 
     member = table.iloc[11]
     paths = [
-        (path, step, order[step - 1], *(member[name] if name in order[:step] else typical[name] for name in ROLES.features))
+        (
+            path,
+            step,
+            order[step - 1],
+            *(member[name] if name in order[:step] else typical[name] for name in ROLES.features),
+        )
         for path, order in enumerate(itertools.permutations(ROLES.features))
         for step in range(4)
     ]
-    walked = learner.score(local_table(spark, paths, "path int, step int, added string, need double, noise double, constant double")).toPandas()
+    walked = learner.score(
+        local_table(spark, paths, "path int, step int, added string, need double, noise double, constant double")
+    ).toPandas()
     gains = walked.groupby("path").uplift_score.diff().groupby(walked.added).mean()
 
     explained = uplift_contributions(learner, learner.score(members), typical).toPandas().set_index("member_id")
@@ -172,7 +191,11 @@ def test_contributions_are_mean_gains_over_all_feature_orders(spark, members, tr
     assert contributions.loc[11].to_dict() == pytest.approx(gains.to_dict())
     assert np.allclose(contributions.sum(axis=1), explained.uplift_score - explained.typical_uplift)
 
-    reasons = top_reasons(learner, members, typical, reasons=2).toPandas().pivot(index="member_id", columns="reason_rank", values="contribution")
+    reasons = (
+        top_reasons(learner, members, typical, reasons=2)
+        .toPandas()
+        .pivot(index="member_id", columns="reason_rank", values="contribution")
+    )
     assert np.allclose(reasons, -np.sort(-contributions.sort_index())[:, :2])
 
 

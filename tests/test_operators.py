@@ -21,8 +21,13 @@ from tests.support import assert_same_rows, pairwise_auc, physical_plan, rows_of
 def tied(spark):
     """Heavily tied scores, in one dominant group, a null group and a group of one."""
     dice = random.Random(1)
-    rows = [(n, dice.choice(["hot"] * 6 + ["cold", None]), dice.choice([0.5] * 4 + [dice.random()]), dice.randrange(2)) for n in range(600)]
-    return local_table(spark, [*rows, (600, "single", 0.1, 1)], "id int, team string, score double, hit int").repartition(7)
+    rows = [
+        (n, dice.choice(["hot"] * 6 + ["cold", None]), dice.choice([0.5] * 4 + [dice.random()]), dice.randrange(2))
+        for n in range(600)
+    ]
+    return local_table(
+        spark, [*rows, (600, "single", 0.1, 1)], "id int, team string, score double, hit int"
+    ).repartition(7)
 
 
 def largest_task_share(rows) -> float:
@@ -81,7 +86,9 @@ def test_column_products_equal_the_dense_product(spark, scattered, tile_width):
     entries = [(int(row), int(column), int(matrix[row, column])) for row, column in zip(*matrix.nonzero())]
     found = column_products(local_table(spark, entries, "row int, index bigint, value bigint"), "row", 11, tile_width)
     products = {(a, b): matrix[:, a] * matrix[:, b] for a, b in itertools.combinations(range(11), 2)}
-    assert_same_rows(found, [(*pair, np.count_nonzero(cells), cells.sum()) for pair, cells in products.items() if cells.any()])
+    assert_same_rows(
+        found, [(*pair, np.count_nonzero(cells), cells.sum()) for pair, cells in products.items() if cells.any()]
+    )
 
 
 def test_a_covariance_keeps_its_sign_beyond_double_precision(spark):

@@ -35,7 +35,9 @@ def folder(tmp_path: Path) -> Path:
 
 
 def run(spark, folder: Path) -> list[tuple]:
-    return rows_of(run_outreach(spark, str(folder / "train"), str(folder / "test"), str(folder / "out"), settings=SETTINGS))
+    return rows_of(
+        run_outreach(spark, str(folder / "train"), str(folder / "test"), str(folder / "out"), settings=SETTINGS)
+    )
 
 
 def stop(*_, **__) -> None:
@@ -56,8 +58,15 @@ def test_a_stopped_run_resumes_and_lists_what_the_tables_give(spark, odd_dir, fo
     policy = Policy.load(spark, str(folder / "tables/policy"))
     decisions = policy.decide(read_table(spark, odd_dir, "test_churn_labels"), read_logs(spark, odd_dir))
     assert listed and listed == rows_of(decisions.where("contact").select("member_id", "uplift_score", "rank"))
-    assert rows_of(spark.read.parquet(str(folder / "out/campaign_curve.parquet")).select(*curve.columns)) == rows_of(curve)
-    for report, rows in {"baseline_comparison": 14, "topk_lift": 14, "top_persuadables": 15, "sleeping_dogs": 15}.items():
+    assert rows_of(
+        spark.read.parquet(str(folder / "out/campaign_curve.parquet")).select(*curve.columns)
+    ) == rows_of(curve)
+    for report, rows in {
+        "baseline_comparison": 14,
+        "topk_lift": 14,
+        "top_persuadables": 15,
+        "sleeping_dogs": 15,
+    }.items():
         assert len(pd.read_parquet(folder / f"out/{report}.parquet")) == rows
 
 
@@ -91,9 +100,12 @@ def test_the_command_line(spark, odd_dir, tmp_path, capsys):
 
     assert main(["job", "score_with_saved_policy", odd_dir, output]) == 0
     assert main(["score", f"{output}/policy", odd_dir, f"{output}/later"]) == 0
-    first, later = (spark.read.parquet(f"{output}/{name}.parquet") for name in ("score_with_saved_policy", "later/decisions"))
+    first, later = (
+        spark.read.parquet(f"{output}/{name}.parquet") for name in ("score_with_saved_policy", "later/decisions")
+    )
     assert rows_of(first) == rows_of(later)
 
+    assert main(["job", "qini_curve", output, output]) == 1
     write_files(tmp_path / "in", DELIVERED_FILES)
     assert main(["load", "--strict", str(tmp_path / "in"), output]) == 1
     assert main(["run", str(tmp_path / "in"), str(tmp_path / "in"), output]) == 1

@@ -50,7 +50,9 @@ def test_propensities(spark, data_dir):
     expected = probabilities(members, solve_ridge(members, members.outreach))
     found = training.propensity_scores(spark, data_dir).toPandas().sort_values("member_id")
     np.testing.assert_allclose(found.propensity, expected, rtol=TOLERANCE)
-    np.testing.assert_allclose(found.weight, 1 / np.where(members.outreach == 1, expected, 1 - expected), rtol=TOLERANCE)
+    np.testing.assert_allclose(
+        found.weight, 1 / np.where(members.outreach == 1, expected, 1 - expected), rtol=TOLERANCE
+    )
     assert found.propensity.sum() == pytest.approx(members.outreach.sum(), rel=TOLERANCE)
 
 
@@ -59,7 +61,9 @@ def test_the_logistic_pair_of_models(spark, data_dir, tmp_path):
     found = training.logistic_t_learner(spark, data_dir, str(tmp_path)).toPandas().sort_values("member_id")
     delivered = pd.read_parquet(tmp_path / "coefficients.parquet").set_index(["outreach", "term"]).coefficient
     for (number, arm), column in zip(members.groupby("outreach"), ("p_stay_control", "p_stay_treated")):
-        coefficients = solve_ridge(arm, 1 - arm.churn, np.where(arm.churn == 1, 1, arm.churn.sum() / (1 - arm.churn).sum()))
+        coefficients = solve_ridge(
+            arm, 1 - arm.churn, np.where(arm.churn == 1, 1, arm.churn.sum() / (1 - arm.churn).sum())
+        )
         np.testing.assert_allclose(found[column], probabilities(holdout, coefficients), rtol=TOLERANCE)
         np.testing.assert_allclose(delivered[number][["intercept", *logistic.PREDICTORS]], coefficients, atol=TOLERANCE)
 
@@ -67,15 +71,26 @@ def test_the_logistic_pair_of_models(spark, data_dir, tmp_path):
 def test_doubly_robust_rates(spark, data_dir):
     members = members_of(data_dir)
     contacted = probabilities(members, solve_ridge(members, members.outreach))
-    for (number, arm), found in zip(members.groupby("outreach"), rows_of(training.doubly_robust_effect(spark, data_dir)), strict=True):
+    for (number, arm), found in zip(
+        members.groupby("outreach"), rows_of(training.doubly_robust_effect(spark, data_dir)), strict=True
+    ):
         modelled = probabilities(members, solve_ridge(arm, arm.churn))
         weight = (members.outreach == number) / (contacted if number else 1 - contacted)
         robust = np.mean(modelled + weight * (members.churn - modelled))
-        expected = (number, len(arm), arm.churn.mean(), np.average(members.churn, weights=weight), modelled.mean(), robust)
+        expected = (
+            number,
+            len(arm),
+            arm.churn.mean(),
+            np.average(members.churn, weights=weight),
+            modelled.mean(),
+            robust,
+        )
         assert found == pytest.approx(expected, rel=TOLERANCE)
 
 
-@pytest.mark.parametrize("fit", [logistic.propensity_scores, logistic.fit_logistic_t_learner, logistic.doubly_robust_rates])
+@pytest.mark.parametrize(
+    "fit", [logistic.propensity_scores, logistic.fit_logistic_t_learner, logistic.doubly_robust_rates]
+)
 def test_an_empty_arm_stops_the_logistic_fits(spark, odd_dir, fit):
     with pytest.raises(TrainingDataError, match="treated arm"):
         fit(training_features(spark, odd_dir).where("outreach = 0"))

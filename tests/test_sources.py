@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staylift.analysis.validation import validate_inputs
 from staylift.errors import InputError
 from staylift.plans.ingest import quarantine_bad_lines
+from staylift.plans.targeting import outreach_list
 from staylift.session import local_table
 from staylift.sources.csv_tables import CsvFormat, read_csv_table
 from staylift.sources.deliveries import TYPED_TABLES, accepted_lines, load_deliveries, parse_lines, scan_files
@@ -45,7 +46,9 @@ def test_every_delivered_line_is_loaded_or_set_aside(spark, odd_dir, tmp_path):
     tables = {name: spark.read.parquet(f"{output}/{name}.parquet") for name in (*TYPED_TABLES, "quarantine")}
     for name in TYPED_TABLES:
         check_schema(tables[name], name)
-    assert sum(table.count() for table in tables.values()) == sum(bool(line) for lines in DELIVERED_FILES.values() for line in lines[1:])
+    assert sum(table.count() for table in tables.values()) == sum(
+        bool(line) for lines in DELIVERED_FILES.values() for line in lines[1:]
+    )
     assert rows_of(tables["churn_labels"]) == [
         (1, date(2024, 2, 29), 0, 1),
         (999999999999999999, date(2024, 1, 2), 1, 0),
@@ -55,7 +58,9 @@ def test_every_delivered_line_is_loaded_or_set_aside(spark, odd_dir, tmp_path):
 
 
 def test_strict_loading_stops_before_writing(spark, tmp_path):
-    write_files(tmp_path / "in", {"claims.csv": ["member_id,icd_code,diagnosis_date", "1,I10,2025-01-01", "1,I10,soon"]})
+    write_files(
+        tmp_path / "in", {"claims.csv": ["member_id,icd_code,diagnosis_date", "1,I10,2025-01-01", "1,I10,soon"]}
+    )
     with pytest.raises(InputError, match="claims.csv, line 3: bad_time"):
         load_deliveries(spark, str(tmp_path / "in"), str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
@@ -82,14 +87,18 @@ def test_csv_text_loads_unchanged(spark, odd_dir, scattered, tmp_path, split_abo
     loaded = read_csv_table(spark, str(tmp_path / "web_visits.csv"), "web_visits", CsvFormat((), split_above_bytes))
     original = read_table(spark, odd_dir, "web_visits")
     assert_same_rows(loaded, original.union(local_table(spark, extra, original.schema.toDDL())))
-    assert (loaded.select(F.spark_partition_id()).distinct().count() > 1) == (split_above_bytes == 1 or line_end == "\r\n")
+    assert (loaded.select(F.spark_partition_id()).distinct().count() > 1) == (
+        split_above_bytes == 1 or line_end == "\r\n"
+    )
 
 
 @in_one_task_or_many
 def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path, split_above_bytes):
-    lines = ["note,diagnosis_date,icd_code,member_id", "x,2025-07-01T01:00:00+02:00,NA,-3", "", 'x,null,"",']
+    lines = ["note,diagnosis_date,icd_code,member_id", "x,2025-07-01T01:00:00+02:00,NA,-3.0", "", 'x,null,"",']
     write_files(tmp_path, {"claims.csv": lines})
-    loaded = read_csv_table(spark, str(tmp_path / "claims.csv"), "claims", CsvFormat(split_above_bytes=split_above_bytes))
+    loaded = read_csv_table(
+        spark, str(tmp_path / "claims.csv"), "claims", CsvFormat(split_above_bytes=split_above_bytes)
+    )
     assert rows_of(loaded) == [(-3, None, utc("2025-06-30 23:00")), (None, None, None)]
 
 
@@ -101,7 +110,10 @@ def test_an_unreadable_csv_value_is_named(spark, tmp_path):
 
 @in_one_task_or_many
 def test_csv_parts_must_agree_on_their_header(spark, tmp_path, split_above_bytes):
-    parts = {"a": ["member_id,icd_code,diagnosis_date", '1,"1\n2",'], "b": ["icd_code,member_id,diagnosis_date", "3,4,"]}
+    parts = {
+        "a": ["member_id,icd_code,diagnosis_date", '1,"1\n2",'],
+        "b": ["icd_code,member_id,diagnosis_date", "3,4,"],
+    }
     write_files(tmp_path, parts)
     with pytest.raises(Exception, match="header"):
         read_csv_table(spark, str(tmp_path), "claims", CsvFormat(split_above_bytes=split_above_bytes)).collect()
@@ -117,7 +129,9 @@ def test_validation_checks_names_and_types_first(spark, odd_dir):
 
 def ranked_list(spark, size):
     ranks = spark.range(1, size + 1).repartition(4)
-    return ranks.select((-F.col("id")).alias("member_id"), (1 / F.col("id")).alias("prioritization_score"), F.col("id").alias("rank"))
+    return ranks.select(
+        (-F.col("id")).alias("member_id"), (1 / F.col("id")).alias("prioritization_score"), F.col("id").alias("rank")
+    )
 
 
 def list_files(path: Path) -> list[list[list[str]]]:
@@ -133,6 +147,13 @@ def test_the_list_follows_rank_within_and_across_files(spark, scattered, tmp_pat
     assert rows_of(read_back) == rows_of(ranked_list(spark, 300))
 
 
+def test_a_fresh_ranking_is_published_in_order_without_a_second_sort(spark, odd_dir, scattered, tmp_path):
+    outreach_list(spark, odd_dir, str(tmp_path))
+    files = list_files(tmp_path / "outreach_list.csv")
+    assert len(files) > 1
+    assert [int(row[2]) for rows in files for row in rows[1:]] == list(range(1, int(450 * 0.65) + 1))
+
+
 def test_a_list_is_replaced_whole_or_not_at_all(spark, tmp_path):
     path = str(tmp_path / "list")
     write_outreach_list(ranked_list(spark, 5), path)

@@ -71,7 +71,9 @@ def test_a_stream_is_right_after_every_arrival_and_every_stop(spark, tmp_path, j
 
 def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, tmp_path):
     job = TitleCorrelations(spark, str(tmp_path))
-    query = job.start(stream_table(spark, odd_dir, "web_visits", max_batch_bytes=1), read_table(spark, odd_dir, "churn_labels"))
+    query = job.start(
+        stream_table(spark, odd_dir, "web_visits", max_batch_bytes=1), read_table(spark, odd_dir, "churn_labels")
+    )
     query.awaitTermination()
     assert len(query.recentProgress) == 3
     assert_matches_sql(job.risk_titles(), odd_dir, RISK_TITLES_SQL)
@@ -94,12 +96,18 @@ def test_unusable_deliveries_are_set_aside_once(spark, tmp_path):
     rows = [(1, 5, time, 0.0, 1.0), (2, None, time, 0.5, 0.5), (3, 5, None, 0.5, 0.5), (4, 5, time, float("nan"), 0.5)]
     write_rows(tmp_path, "score_deliveries", rows)
     for _ in range(2):
-        assert rows_of(streams.stream_latest_scores(spark, str(tmp_path), str(tmp_path / "out"))) == [(5, 1, time, 1.0, 1)]
+        assert rows_of(
+            streams.stream_latest_scores(spark, str(tmp_path), str(tmp_path / "out"))
+        ) == [(5, 1, time, 1.0, 1)]
     set_aside = LatestScores(spark, str(tmp_path / "out")).unusable()
-    assert rows_of(set_aside.select("delivery_id", "reason")) == [(2, "null_member"), (3, "null_time"), (4, "bad_probability")]
+    assert rows_of(set_aside.select("delivery_id", "reason")) == [
+        (2, "null_member"),
+        (3, "null_time"),
+        (4, "bad_probability"),
+    ]
 
 
-def test_files_are_loaded_exactly_once(spark, odd_dir, tmp_path):
+def test_files_are_loaded_exactly_once_into_tables_that_other_jobs_read(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
 
     def load() -> None:
@@ -118,6 +126,11 @@ def test_files_are_loaded_exactly_once(spark, odd_dir, tmp_path):
     for name, expected in destinations(parsed).items():
         assert_same_rows(spark.read.parquet(f"{output}/{name}.parquet").drop("batch"), expected)
 
+    write_rows(output, "watch_titles", [("page 1",)])
+    traffic = streams.stream_daily_risk_traffic(spark, output)
+    assert rows_of(traffic) == [(date(2025, 7, 1), 2, 0, 1, 0), (date(2025, 7, 2), 300, 1, 300, 1)]
+    assert read_table(spark, output, "web_visits").count() == 303
+
 
 def test_arriving_members_are_scored_once_and_as_in_a_batch(spark, tmp_path):
     data, output, tables = str(tmp_path / "data"), str(tmp_path / "out"), odd_tables()

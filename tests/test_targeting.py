@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylift.evaluation.classification import baseline_comparison, classification_report
-from staylift.evaluation.targeting import campaign_curve, chosen_cutoff, curve_zones, outreach_list, sleeping_dogs, top_persuadables
+from staylift.evaluation.targeting import (
+    campaign_curve,
+    chosen_cutoff,
+    curve_zones,
+    outreach_list,
+    sleeping_dogs,
+    top_persuadables,
+)
 from staylift.functions.scores import uplift
 from staylift.session import local_table
 from tests.support import assert_same_rows, physical_plan, rows_of, table_of
@@ -14,7 +21,9 @@ from tests.support import assert_same_rows, physical_plan, rows_of, table_of
 
 def campaign(spark, size=200):
     """Outreach saves half of the churners among the first 100 members, and costs as many among the rest."""
-    rows = [(n, None, int(n % 4 == (0 if n <= 100 else 1)), n % 2, 0.5, 0.5 + (100 - n) / 1000) for n in range(1, size + 1)]
+    rows = [
+        (n, None, int(n % 4 == (0 if n <= 100 else 1)), n % 2, 0.5, 0.5 + (100 - n) / 1000) for n in range(1, size + 1)
+    ]
     return table_of(spark, "past_campaign", rows).withColumn("uplift_score", uplift())
 
 

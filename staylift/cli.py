@@ -43,7 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"staylift: {error}", file=sys.stderr)
         return 1
     if result is not None:
-        result.show(truncate=40)
+        preview = result.orderBy("rank") if "rank" in result.columns else result
+        preview.show(truncate=40)
     return 0
 
 

@@ -10,7 +10,7 @@ from staylift.functions.arms import arm_counts, members_saved
 from staylift.functions.scores import STAY_PROBABILITIES, own_arm_churn, predicted_churn, uplift
 from staylift.operators.auc import exact_auc
 from staylift.operators.reshape import with_all_keys
-from staylift.session import materialize
+from staylift.session import materialize, together
 
 
 def unusable_reason() -> Column:
@@ -53,8 +53,12 @@ def challenger_comparison(scored: DataFrame, deliveries: DataFrame, share: float
     accuracy = stacked.groupBy("scorer").agg(
         F.count("*").alias("members"), F.avg((predicted_churn() == F.col("churn")).cast("int")).alias("accuracy")
     )
-    auc = exact_auc(stacked, own_arm_churn(), F.col("churn") == 1, ["scorer"])
-    ranked = rank_by_uplift(stacked.withColumn("uplift_score", uplift()).drop(*STAY_PROBABILITIES), ["scorer"])
+    uplifts = stacked.withColumn("uplift_score", uplift()).drop(*STAY_PROBABILITIES)
+    auc, ranked = together(
+        scored.sparkSession,
+        lambda: exact_auc(stacked, own_arm_churn(), F.col("churn") == 1, ["scorer"]),
+        lambda: rank_by_uplift(uplifts, ["scorer"]),
+    )
     listed = ranked.where(is_listed(share))
     saved = listed.groupBy("scorer").agg(*arm_counts()).withColumn("saved", members_saved(min_arm_size=0))
     report = accuracy.join(auc, "scorer").join(saved, "scorer", "left")

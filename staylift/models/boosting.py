@@ -53,6 +53,11 @@ def fit_retention_model(
 ) -> Classifier:
     """Fit trees under log loss on one arm, or on both if ``arm`` is None."""
     training.sizes.require_both_classes(arm)
+    return fit_trees(training, retention_instances(training, arm, where), settings)
+
+
+def fit_trees(training: TrainingSet, rows: DataFrame, settings: TreeSettings) -> Classifier:
+    """Fit trees on ``retention_instances`` of a training set, which several fits may share."""
     estimator = GBTClassifier(
         featuresCol="_features",
         weightCol="weight",
@@ -62,7 +67,7 @@ def fit_retention_model(
         minWeightFractionPerNode=settings.min_leaf_share,
         seed=training.seed,
     )
-    return Classifier(training.features, estimator.fit(retention_instances(training, arm, where)))
+    return Classifier(training.features, estimator.fit(rows))
 
 
 def first_trees(spark: SparkSession, fitted: Classifier, n_trees: int) -> Classifier:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylift.functions.vectors import feature_vector, feature_width
 from staylift.models.training_set import TrainingSet
+from staylift.session import materialize
 from staylift.sources.schemas import require_columns
 
 # A task's work in one pass follows its rows times the features, as MLlib bins even sparse vectors densely.
@@ -42,14 +43,14 @@ def instances(
 ) -> DataFrame:
     """An arm's members, or those of them that meet ``where``, as ``_features``, ``label`` and ``weight``.
 
-    A fit passes over its rows hundreds of times, so they are laid out once in even tasks. The
-    layout depends only on the rows, which makes MLlib's seeded choice of split points repeatable
-    on any cluster.
+    A fit passes over its rows hundreds of times, so they are stored in even tasks, with no query
+    plan left to ship with each pass. The layout depends only on the rows, which makes MLlib's
+    seeded choice of split points repeatable on any cluster.
     """
     rows = training.arm(arm) if where is None else training.arm(arm).where(where)
     rows_per_task = max(MIN_ROWS_PER_FIT_TASK, VALUES_PER_FIT_TASK // feature_width(rows, training.features))
     tasks = math.ceil(training.sizes.members(arm) / rows_per_task)
-    return (
+    return materialize(
         rows.repartition(tasks, "member_id")
         .sortWithinPartitions("member_id")
         .select(

@@ -30,8 +30,8 @@ SEARCH_GRID = tree_grid(max_depth=(2, 3), learning_rate=(0.05, 0.1), n_trees=(50
 LOSS_CURVE_SETTINGS = TreeSettings(learning_rate=0.1, max_depth=3, n_trees=150)
 # Elimination fits six models for every set that it tries, so each takes fewer, larger steps.
 ELIMINATION_SETTINGS = TreeSettings(learning_rate=0.3, n_trees=8)
-# One count says little, so a model needs many trees to draw on enough of them.
-SPARSE_SETTINGS = TreeSettings(learning_rate=0.2, n_trees=40)
+# One count says little, so more trees are needed. A least leaf size would shut the rare counts out.
+SPARSE_SETTINGS = TreeSettings(learning_rate=0.2, n_trees=40, min_leaf_share=0.0)
 
 SCORES = (*STAY_PROBABILITIES, "uplift_score")
 

@@ -23,6 +23,8 @@ DEFAULT_CONCURRENCY = 24
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Every stage allocates one such block, and a model fit runs thousands of stages.
+    "spark.broadcast.blockSize": "512k",
     # Checkpoints go away with the DataFrames that use them, which matters in long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No stream drops late rows, so state grows with the membership and must live on disk.

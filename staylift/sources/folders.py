@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
@@ -38,8 +38,14 @@ class SharedPath:
 
     def child_names(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        statuses = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(status.getPath().getName() for status in statuses)
+        return sorted(status.getPath().getName() for status in self._children())
+
+    def child_count(self) -> int:
+        """Far cheaper than ``child_names``, which asks the JVM for each name."""
+        return len(self._children())
+
+    def _children(self) -> Sequence:
+        return self._files.listStatus(self._path) if self.exists() else []
 
     def touch(self) -> None:
         """Create an empty file; fails if one is there."""

@@ -46,6 +46,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
         self._compact_after = compact_after
+        self._known_commits: list[_Commit] = []
         self._own_snapshots: list[SharedPath] = []
 
     def has(self, batch: str | int) -> bool:
@@ -84,7 +85,11 @@ class StoredTable:
             self._commit(SNAPSHOT, batch, rows)
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in (self._root / "_commits").child_names()]
+        """Markers are only ever added, so an unchanged number of them means an unchanged list."""
+        markers = self._root / "_commits"
+        if markers.child_count() != len(self._known_commits):
+            self._known_commits = [_Commit.parse(name) for name in markers.child_names()]
+        return self._known_commits
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -106,6 +111,7 @@ class StoredTable:
         name = f"{len(self._commits()):010d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(str(batch), safe='')}"
         rows.to(self._schema).write.parquet(str(self._root / name))
         (self._root / f"_commits/{name}").touch()
+        self._known_commits.append(_Commit.parse(name))
         if kind == SNAPSHOT:
             self._own_snapshots.append(self._root / name)
             # Only snapshots that this writer made are cleared; the last but one stays for reads in flight.

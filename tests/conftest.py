@@ -19,6 +19,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -126,11 +126,10 @@ def campaign_curve(scored: DataFrame, by: Sequence[str] = (), min_arm_size: int
     """
     points = prefix_arm_stats(scored, CURVE_PERCENTS, by).withColumn("saved", members_saved(min_arm_size))
     merit = F.when(F.col("saved").isNotNull(), F.struct("saved", -F.col("percent")))
+    point = F.struct("members", "percent", "n", "n_treated", "n_control", "saved")
     curves = points.groupBy(*by).agg(
         F.coalesce(F.max_by("percent", merit), F.lit(FALLBACK_PERCENT)).alias("chosen_percent"),
-        F.sort_array(
-            F.collect_list(F.struct("members", "percent", "n", "n_treated", "n_control", "saved"))
-        ).alias("points"),
+        F.sort_array(F.collect_list(point)).alias("points"),
     )
     chosen = F.col("percent") == F.col("chosen_percent")
     return curves.select(*by, F.inline("points"), "chosen_percent").withColumn("is_chosen", chosen)

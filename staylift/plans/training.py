@@ -55,9 +55,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one class-balanced retention model on all training members, and score the hold-out's plain risk."""
     training, holdout = training_and_holdout_features(spark, data_dir)
-    return (
-        fit_retention_model(TrainingSet.of(training)).predict(holdout, "p_stay").select("member_id", "churn", "p_stay")
-    )
+    model = fit_retention_model(TrainingSet.of(training))
+    return model.predict(holdout, "p_stay").select("member_id", "churn", "p_stay")
 
 
 def tune_arms(
@@ -128,9 +127,8 @@ def score_with_saved_policy(
 def s_learner_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out's uplift from a single model with outreach as a feature, to compare with two models."""
     training, holdout = training_and_holdout_features(spark, data_dir)
-    return experiments.s_learner_scores(TrainingSet.of(training), holdout).select(
-        "member_id", "outreach", "churn", *SCORES
-    )
+    scored = experiments.s_learner_scores(TrainingSet.of(training), holdout)
+    return scored.select("member_id", "outreach", "churn", *SCORES)
 
 
 def sparse_count_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +136,8 @@ def sparse_count_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     roster, holdout = read_table(spark, data_dir, "churn_labels"), read_table(spark, data_dir, "test_churn_labels")
     counts = materialize(term_counts(read_logs(spark, data_dir)))
     vocabulary = Vocabulary.learn(roster, counts)
-    learner = fit_t_learner(
-        TrainingSet.of(vocabulary.vectorize(roster, counts), Roles([COUNT_VECTOR])), SPARSE_SETTINGS
-    )
+    training = TrainingSet.of(vocabulary.vectorize(roster, counts), Roles([COUNT_VECTOR]))
+    learner = fit_t_learner(training, SPARSE_SETTINGS)
     if has_holdout_logs(spark, data_dir):
         counts = term_counts(read_holdout_logs(spark, data_dir))
     return learner.score(vocabulary.vectorize(holdout, counts)).select("member_id", "active_features", *SCORES)
@@ -190,9 +187,8 @@ def logistic_t_learner(spark: SparkSession, data_dir: str, output: str | None =
     """The hold-out's uplift from two reproducible logistic models; writes their ``coefficients``."""
     training, holdout = training_and_holdout_features(spark, data_dir)
     learner = logistic.fit_logistic_t_learner(training)
-    write_table(
-        logistic.coefficients(spark, learner), table_path(output or new_work_folder(spark, "logistic"), "coefficients")
-    )
+    path = table_path(output or new_work_folder(spark, "logistic"), "coefficients")
+    write_table(logistic.coefficients(spark, learner), path)
     return learner.score(logistic.with_predictors(holdout)).select("member_id", *SCORES)
 
 

@@ -52,10 +52,8 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     """
     split = lookup_join(lines, _headers(lines), ["file_name"]).withColumn("fields", split_fields(F.col("line_text")))
     # One loop over the fields, as spelling all nine out makes the generated method too long for the JIT.
-    texts = F.transform(
-        F.transform("positions", lambda position: unquote(F.get("fields", position))),
-        lambda text: null_if_missing(text),
-    )
+    unquoted = F.transform("positions", lambda position: unquote(F.get("fields", position)))
+    texts = F.transform(unquoted, lambda text: null_if_missing(text))
     return split.withColumn("texts", texts).select(
         *lines.columns,
         "is_test",
@@ -120,7 +118,10 @@ def stage_lines(parsed: DataFrame, path: str) -> DataFrame:
 
 
 def destinations(parsed: DataFrame) -> dict[str, DataFrame]:
-    """Divide parsed lines into the typed tables, training and hold-out apart, and the quarantine."""
+    """Divide parsed lines into the typed tables, training and hold-out apart, and the quarantine.
+
+    A column that is declared as a date takes the UTC day of its instant.
+    """
     accepted, tables = accepted_lines(parsed), {QUARANTINE: rejected_lines(parsed)}
     for table in TYPED_TABLES:
         own = accepted.where(

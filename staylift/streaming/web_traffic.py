@@ -36,17 +36,11 @@ class DailyRiskTraffic:
         visits = dated.select("visit_date", F.lit(1).alias("visits"), F.col("is_risk").alias("risk_visits"))
         # A risk visit is sighted twice: as a visit of any kind (0) and as a risk visit (1).
         kinds = F.explode(F.sequence(F.lit(0), "is_risk")).alias("risk_members")
-        members = first_sightings(dated.where(F.col("member_id").isNotNull()).select("visit_date", "member_id", kinds))
-        days = (
-            union_all([visits, members.drop("member_id").withColumn("members", 1 - F.col("risk_members"))])
-            .groupBy("visit_date")
-            .agg(
-                *(
-                    F.coalesce(F.sum(name), F.lit(0)).alias(name)
-                    for name in ("visits", "risk_visits", "members", "risk_members")
-                )
-            )
-        )
+        sightings = dated.where(F.col("member_id").isNotNull()).select("visit_date", "member_id", kinds)
+        members = first_sightings(sightings).withColumn("members", 1 - F.col("risk_members"))
+        counts = ("visits", "risk_visits", "members", "risk_members")
+        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+        days = union_all([visits, members.drop("member_id")]).groupBy("visit_date").agg(*totals)
         return start_merging(days, self._days.upsert, self._days, self._folder, interval)
 
     def read(self) -> DataFrame:
@@ -73,13 +67,11 @@ class TitleCorrelations:
         def merge(batch: int, visits: DataFrame) -> None:
             self._readers.upsert(batch, self._raised_counts(visits, roster))
             sums = self._raised_sums(self._readers.written_by(batch))
-            self._titles.replace(
-                batch, sums.withColumns({"correlation": totals.correlation(), "is_risk": totals.covariance() > 0})
-            )
+            verdicts = {"correlation": totals.correlation(), "is_risk": totals.covariance() > 0}
+            self._titles.replace(batch, sums.withColumns(verdicts))
 
-        return start_merging(
-            web_visits.select("member_id", "title"), merge, self._titles, self._folder, interval, "append"
-        )
+        needed = web_visits.select("member_id", "title")
+        return start_merging(needed, merge, self._titles, self._folder, interval, "append")
 
     def read(self) -> DataFrame:
         """One row per title that a member of the roster has visited."""

@@ -152,9 +152,8 @@ def test_resampling_cells_equals_resampling_members(spark, sample_dir):
 
     def rate(arm: int) -> np.ndarray:
         inside = weights * (members.outreach == arm).to_numpy()
-        return (
-            inside * members.churn.to_numpy()
-        ).cumsum(axis=1)[:, found.n - 1] / inside.cumsum(axis=1)[:, found.n - 1]
+        churners = inside * members.churn.to_numpy()
+        return churners.cumsum(axis=1)[:, found.n - 1] / inside.cumsum(axis=1)[:, found.n - 1]
 
     winners = ((rate(0) - rate(1)) * found.n.to_numpy()).argmax(axis=1)
     assert found.win_share.sum() == pytest.approx(1)

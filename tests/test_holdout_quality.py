@@ -95,9 +95,8 @@ def test_feature_sets_are_compared_on_their_own_scores(spark, sample_dir, tmp_pa
     scores = training.feature_set_comparison(spark, sample_dir, str(tmp_path)).toPandas()
     lifts = pd.read_parquet(tmp_path / "lift_by_feature_set.parquet")
     assert len(lifts) == 14 and set(scores.feature_set) == {"standard", "ratios", "with_totals"}
-    for name, scored in scores.assign(
-        uplift_score=scores.p_stay_treated - scores.p_stay_control
-    ).groupby("feature_set"):
+    scores["uplift_score"] = scores.p_stay_treated - scores.p_stay_control
+    for name, scored in scores.groupby("feature_set"):
         assert np.allclose(scored.set_auc, own_arm_auc(scored)) and own_arm_auc(scored) >= 0.65
         assert list(lifts[name]) == pytest.approx([observed_lift(in_rank_order(scored)[:n]) for n in lifts.n])
 

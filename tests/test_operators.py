@@ -25,9 +25,8 @@ def tied(spark):
         (n, dice.choice(["hot"] * 6 + ["cold", None]), dice.choice([0.5] * 4 + [dice.random()]), dice.randrange(2))
         for n in range(600)
     ]
-    return local_table(
-        spark, [*rows, (600, "single", 0.1, 1)], "id int, team string, score double, hit int"
-    ).repartition(7)
+    rows.append((600, "single", 0.1, 1))
+    return local_table(spark, rows, "id int, team string, score double, hit int").repartition(7)
 
 
 def largest_task_share(rows) -> float:

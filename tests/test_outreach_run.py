@@ -58,9 +58,8 @@ def test_a_stopped_run_resumes_and_lists_what_the_tables_give(spark, odd_dir, fo
     policy = Policy.load(spark, str(folder / "tables/policy"))
     decisions = policy.decide(read_table(spark, odd_dir, "test_churn_labels"), read_logs(spark, odd_dir))
     assert listed and listed == rows_of(decisions.where("contact").select("member_id", "uplift_score", "rank"))
-    assert rows_of(
-        spark.read.parquet(str(folder / "out/campaign_curve.parquet")).select(*curve.columns)
-    ) == rows_of(curve)
+    published_curve = spark.read.parquet(str(folder / "out/campaign_curve.parquet"))
+    assert rows_of(published_curve.select(*curve.columns)) == rows_of(curve)
     for report, rows in {
         "baseline_comparison": 14,
         "topk_lift": 14,

@@ -119,6 +119,13 @@ def test_csv_parts_must_agree_on_their_header(spark, tmp_path, split_above_bytes
         read_csv_table(spark, str(tmp_path), "claims", CsvFormat(split_above_bytes=split_above_bytes)).collect()
 
 
+@pytest.mark.parametrize("codes", [['5" nail', "I10", '6" nail'], ['"never closed', "I10"]], ids=["inside", "open"])
+def test_a_stray_quote_cannot_swallow_a_large_file(spark, tmp_path, codes):
+    write_files(tmp_path, {"claims.csv": ["member_id,diagnosis_date,icd_code", *(f"1,,{code}" for code in codes)]})
+    with pytest.raises(PySparkException, match=f"stray quote in .*claims.csv: 1,,{codes[0]}"):
+        read_csv_table(spark, str(tmp_path / "claims.csv"), "claims", CsvFormat(split_above_bytes=1)).collect()
+
+
 def test_validation_checks_names_and_types_first(spark, odd_dir):
     roster, logs = read_table(spark, odd_dir, "churn_labels"), read_logs(spark, odd_dir)
     with pytest.raises(InputError, match="test_churn_labels lacks .* outreach"):

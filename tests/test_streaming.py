@@ -96,9 +96,8 @@ def test_unusable_deliveries_are_set_aside_once(spark, tmp_path):
     rows = [(1, 5, time, 0.0, 1.0), (2, None, time, 0.5, 0.5), (3, 5, None, 0.5, 0.5), (4, 5, time, float("nan"), 0.5)]
     write_rows(tmp_path, "score_deliveries", rows)
     for _ in range(2):
-        assert rows_of(
-            streams.stream_latest_scores(spark, str(tmp_path), str(tmp_path / "out"))
-        ) == [(5, 1, time, 1.0, 1)]
+        scores = streams.stream_latest_scores(spark, str(tmp_path), str(tmp_path / "out"))
+        assert rows_of(scores) == [(5, 1, time, 1.0, 1)]
     set_aside = LatestScores(spark, str(tmp_path / "out")).unusable()
     assert rows_of(set_aside.select("delivery_id", "reason")) == [
         (2, "null_member"),

@@ -16,7 +16,7 @@ from staylift.errors import InputError, TrainingDataError
 from staylift.functions.times import OBSERVATION_END
 from staylift.models.boosting import DEFAULT_GRID, ROUTINE_GRID
 from staylift.models.policy import apply_saved_policy
-from staylift.outreach import RunSettings, run_outreach
+from staylift.outreach import RunSettings, list_members, run_outreach
 from staylift.plans.catalog import jobs
 from staylift.session import build_session
 from staylift.sources.csv_tables import CsvFormat, read_csv_table
@@ -52,13 +52,18 @@ def _run(options: argparse.Namespace) -> DataFrame:
     """Train on one folder of CSV files, then evaluate and rank the members of another."""
     spark = build_session()
     baseline = read_csv_table(spark, options.baseline, "baseline_metrics") if options.baseline else None
-    csv = CsvFormat(missing_words=()) if options.literal_text else CsvFormat()
-    settings = RunSettings(GRIDS[options.grid], options.seed, options.as_of, csv)
+    settings = RunSettings(GRIDS[options.grid], options.seed, options.as_of, options.csv)
     return run_outreach(spark, options.training, options.holdout, options.output, baseline, settings)
 
 
+def _list(options: argparse.Namespace) -> DataFrame:
+    """Rank the members in a folder of CSV files with a saved policy. The roster needs no labels."""
+    settings = RunSettings(as_of=options.as_of, csv=options.csv)
+    return list_members(build_session(), options.policy, options.members, options.output, settings)
+
+
 def _score(options: argparse.Namespace) -> DataFrame:
-    """Decide whom to contact with a saved policy. The roster needs no labels."""
+    """Score every member in a folder of Parquet tables with a saved policy. The roster needs no labels."""
     spark = build_session()
     roster = spark.read.parquet(table_path(options.tables, options.roster))
     logs = read_holdout_logs(spark, options.tables)
@@ -101,16 +106,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run, score, load, follow, job, _ = map(add, (_run, _score, _load, _follow, _job, _jobs))
+    run, listing, score, load, follow, job, _ = map(add, (_run, _list, _score, _load, _follow, _job, _jobs))
 
     run.add_argument("training", help="folder with churn_labels.csv, app_usage.csv, web_visits.csv and claims.csv")
     run.add_argument("holdout", help="folder with the same files, each name starting with test_")
     run.add_argument("--baseline", help="CSV file of metric and metric_value to compare the models with")
     run.add_argument("--grid", choices=GRIDS, default="full", help="search 27 tree settings, or only two")
     run.add_argument("--seed", type=int, default=RunSettings.seed)
-    run.add_argument("--literal-text", action="store_true", help="do not read NA, null and the like as missing")
 
-    score.add_argument("policy", help="folder of a saved policy")
+    for subparser in (listing, score):
+        subparser.add_argument("policy", help="folder of a saved policy")
+    listing.add_argument("members", help="folder with the four CSV files, each name starting with test_")
     score.add_argument("--roster", default="test_churn_labels", help="table of member_id and signup_date")
 
     load.add_argument("delivery", help="folder under which the CSV files lie")
@@ -123,8 +129,17 @@ def _parser() -> argparse.ArgumentParser:
 
     for subparser in (score, job):
         subparser.add_argument("tables", help="folder of Parquet input tables")
-    for subparser in (run, score):
+    for subparser in (run, listing):
+        subparser.add_argument(
+            "--literal-text",
+            dest="csv",
+            action="store_const",
+            const=CsvFormat(missing_words=()),
+            default=CsvFormat(),
+            help="do not read NA, null and the like as missing",
+        )
+    for subparser in (run, listing, score):
         subparser.add_argument("--as-of", type=date.fromisoformat, default=OBSERVATION_END, help="end of observation")
-    for subparser in (run, score, load, follow, job):
+    for subparser in (run, listing, score, load, follow, job):
         subparser.add_argument("output", help="folder to write to")
     return parser

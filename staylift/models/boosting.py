@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, ProbabilisticClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,20 @@ class TreeSettings:
     n_trees: int = 20
     min_leaf_share: float = 0.02
 
+    def estimator(self, seed: int) -> GBTClassifier:
+        """Boosted trees under log loss."""
+        return GBTClassifier(
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            maxIter=self.n_trees,
+            minWeightFractionPerNode=self.min_leaf_share,
+            seed=seed,
+        )
+
+
+# Any MLlib classifier that takes weights and gives probabilities can stand in for the boosted trees.
+ModelChoice = TreeSettings | ProbabilisticClassifier
+
 
 def tree_grid(
     max_depth: Sequence[int] = (2, 3, 4),
@@ -49,24 +63,17 @@ def retention_instances(training: TrainingSet, arm: int | None, where: Column |
 
 
 def fit_retention_model(
-    training: TrainingSet, arm: int | None = None, settings: TreeSettings = TreeSettings(), where: Column | None = None
+    training: TrainingSet, arm: int | None = None, settings: ModelChoice = TreeSettings(), where: Column | None = None
 ) -> Classifier:
-    """Fit trees under log loss on one arm, or on both if ``arm`` is None."""
+    """Fit a model of staying on one arm, or on both if ``arm`` is None."""
     training.sizes.require_both_classes(arm)
-    return fit_trees(training, retention_instances(training, arm, where), settings)
-
-
-def fit_trees(training: TrainingSet, rows: DataFrame, settings: TreeSettings) -> Classifier:
-    """Fit trees on ``retention_instances`` of a training set, which several fits may share."""
-    estimator = GBTClassifier(
-        featuresCol="_features",
-        weightCol="weight",
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        maxIter=settings.n_trees,
-        minWeightFractionPerNode=settings.min_leaf_share,
-        seed=training.seed,
-    )
+    return fit_instances(training, retention_instances(training, arm, where), settings)
+
+
+def fit_instances(training: TrainingSet, rows: DataFrame, settings: ModelChoice) -> Classifier:
+    """Fit on ``retention_instances`` of a training set, which several fits may share."""
+    estimator = settings.estimator(training.seed) if isinstance(settings, TreeSettings) else settings.copy()
+    estimator.setParams(featuresCol="_features", labelCol="label", weightCol="weight")
     return Classifier(training.features, estimator.fit(rows))
 
 

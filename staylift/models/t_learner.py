@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from staylift.functions.arms import ARM_NAMES
 from staylift.functions.scores import STAY_PROBABILITIES, uplift
-from staylift.models.boosting import TreeSettings, fit_retention_model
+from staylift.models.boosting import ModelChoice, TreeSettings, fit_retention_model
 from staylift.models.training_set import OOF_FOLDS, TrainingSet, fold
 from staylift.operators.reshape import union_all
 from staylift.session import in_parallel, materialize
 
-ArmSettings = TreeSettings | Mapping[int, TreeSettings]
+ArmSettings = ModelChoice | Mapping[int, ModelChoice]
 
 
 class StayModel(Protocol):
@@ -51,7 +51,7 @@ class TLearner:
 def fit_t_learner(
     training: TrainingSet, settings: ArmSettings = TreeSettings(), where: Column | None = None
 ) -> TLearner:
-    """Fit both arms' trees side by side, with common settings or with each arm's own."""
+    """Fit both arms' models side by side, with common settings or with each arm's own."""
     training.sizes.require_both_classes(*ARM_NAMES)
 
     def fit(arm: int) -> StayModel:

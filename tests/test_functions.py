@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staylift.errors import InputError
 from staylift.functions.fields import split_fields, unquote
-from staylift.functions.times import as_instant, days_before, parse_utc
+from staylift.functions.times import as_instant, days_before, parse_utc, parse_utc_loosely
 from staylift.functions.vectors import feature_vector, sparse_vector
 from staylift.session import local_table
 from tests.support import utc
@@ -45,6 +45,21 @@ def test_any_iso_time_is_read_as_its_instant(spark, times):
     assert evaluate(spark, [time.isoformat() for time in times], "string", parse_utc) == times
 
 
+def test_loose_spellings_of_one_instant(spark):
+    texts = [
+        "2025-7-1",
+        " 2025-07-01 ",
+        "2025-07-01 00:00",
+        "2025-07-01T02:00+02",
+        "2025-06-30 18:30:00-0530",
+        "2025-07-01 00:00:00 UTC",
+    ]
+    assert evaluate(spark, texts, "string", parse_utc_loosely) == [utc("2025-07-01")] * len(texts)
+    assert evaluate(
+        spark, ["2025", "10:00:00", "2025-02-30 10:00", "2025-07-01 10"], "string", parse_utc_loosely
+    ) == [None] * 4
+
+
 def test_unreal_times_are_not_read(spark):
     # Deliberately malformed times, made up for the test.
     texts = [

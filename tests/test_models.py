@@ -8,13 +8,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from staylift.errors import InputError, TrainingDataError
 from staylift.models.boosting import DEFAULT_GRID, TreeSettings, first_trees, fit_retention_model, tree_grid
 from staylift.models.elimination import eliminate_features
 from staylift.models.explain import permutation_importance, top_reasons, typical_member, uplift_contributions
-from staylift.models.policy import Policy, train_policy
+from staylift.models.policy import Policy, load_learner, save_learner, train_policy
 from staylift.models.t_learner import fit_t_learner, out_of_fold_scores
 from staylift.models.training_set import Roles, TrainingSet, fold, stratified_folds
 from staylift.models.tuning import GridSearch, tree_count_curve, tune_arms
@@ -66,6 +67,15 @@ def test_the_planted_effect_is_recovered(members, learner):
     assert lift_gap(scored) > 0.55
 
 
+def test_other_classifiers_can_stand_in_for_the_boosted_trees(spark, members, training, tmp_path):
+    choices = {0: RandomForestClassifier(numTrees=5, maxDepth=3, seed=1), 1: LogisticRegression(regParam=0.01)}
+    assert lift_gap(out_of_fold_scores(training, choices).toPandas()) > 0.55
+    mixed = fit_t_learner(training, choices)
+    assert mixed.control.model.getNumTrees == 5
+    save_learner(spark, mixed, str(tmp_path / "models"))
+    assert rows_of(load_learner(spark, str(tmp_path / "models")).score(members)) == rows_of(mixed.score(members))
+
+
 def test_a_fit_does_not_depend_on_how_rows_are_divided(members, learner, scattered):
     again = fit_t_learner(TrainingSet.of(members.repartition(7), ROLES), replace(FEW_TREES, max_depth=3))
     assert rows_of(again.score(members)) == rows_of(learner.score(members))

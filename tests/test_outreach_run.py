@@ -15,6 +15,7 @@ from staylift.models.policy import Policy
 from staylift.outreach import RunSettings, run_outreach
 from staylift.plans import training
 from staylift.sources.csv_tables import CsvFormat
+from staylift.sources.outreach_csv import read_outreach_list
 from staylift.sources.schemas import LOGS
 from staylift.sources.tables import read_logs, read_table
 from tests.odd_tables import DELIVERED_FILES, odd_tables
@@ -81,6 +82,11 @@ def test_changed_files_are_read_again_and_holdout_labels_change_no_row(spark, fo
         assert run(spark, folder) == listed
     assert accuracy() != first_accuracy
 
+    unlabelled = [f"{signup or ''},{member}" for member, signup, *_ in flipped]
+    write_files(folder, {"test/test_churn_labels.csv": ["signup_date,member_id", *unlabelled]})
+    assert main(["list", "--literal-text", *(str(folder / name) for name in ("out/policy", "test", "later"))]) == 0
+    assert rows_of(read_outreach_list(spark, str(folder / "later/outreach_list.csv"))) == listed
+
 
 def test_faulty_inputs_stop_the_run_clearly(spark, folder):
     loyal = [(member, signup, churn * (1 - arm), arm) for member, signup, churn, arm in odd_tables()["churn_labels"]]

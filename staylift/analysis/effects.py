@@ -48,9 +48,8 @@ def clinical_cohort_effect(
     roster: DataFrame, claims: DataFrame, codes: Sequence[str] = PRIORITY_DIAGNOSES
 ) -> DataFrame:
     """The effect in each diagnosis cohort, and among the members who are in 'none'."""
-    return effect_by(
-        roster.join(diagnosis_cohorts(claims, codes), "member_id", "left").fillna({"cohort": "none"}), "cohort"
-    )
+    members = roster.join(diagnosis_cohorts(claims, codes), "member_id", "left")
+    return effect_by(members.fillna({"cohort": "none"}), "cohort")
 
 
 def matched_controls(roster: DataFrame, app_usage: DataFrame, claims: DataFrame) -> DataFrame:
@@ -71,10 +70,8 @@ def matched_controls(roster: DataFrame, app_usage: DataFrame, claims: DataFrame)
     )
     neighbours = []
     for direction in (F.asc, F.desc):
-        passed = (
-            Window.partitionBy(*profile).orderBy(direction("signup_date")).rowsBetween(Window.unboundedPreceding, 0)
-        )
-        control = F.last("control", ignorenulls=True).over(passed)
+        calendar = Window.partitionBy(*profile).orderBy(direction("signup_date"))
+        control = F.last("control", ignorenulls=True).over(calendar.rowsBetween(Window.unboundedPreceding, 0))
         gap = F.abs(F.datediff("signup_date", control["signup_date"])).cast("bigint")
         neighbours.append(F.when(control.isNotNull(), F.struct(gap.alias("gap_days"), control.alias("control"))))
     nearest = days.select(*profile, "signup_date", F.least(*neighbours).alias("match"))

@@ -94,9 +94,10 @@ def feature_uplift_bins(table: DataFrame, features: Sequence[str] = FEATURES, bi
 
 
 def approx_feature_quantiles(
-    table: DataFrame, features: Sequence[
-        str
-    ] = FEATURES, percents: Sequence[int] = QUANTILE_PERCENTS, accuracy: int = 2000
+    table: DataFrame,
+    features: Sequence[str] = FEATURES,
+    percents: Sequence[int] = QUANTILE_PERCENTS,
+    accuracy: int = 2000,
 ) -> DataFrame:
     """Per arm and feature, real values whose ranks are within 1/``accuracy`` of the given percentiles."""
     summaries = long_features(table, features, ["outreach"]).groupBy("outreach", "feature").agg(

@@ -66,13 +66,11 @@ class Recalibration:
     def from_steps(cls, steps: DataFrame) -> Recalibration:
         """Restore the functions from a stored ``steps`` table."""
         table = steps.orderBy("min_probability").toPandas()
-        arms = {arm: table[table.outreach == arm] for arm in ARM_NAMES}
-        return cls(
-            {
-                arm: StepFunction(rows.min_probability.to_numpy(), rows.calibrated.to_numpy())
-                for arm, rows in arms.items()
-            }
-        )
+        functions = {}
+        for arm in ARM_NAMES:
+            rows = table[table.outreach == arm]
+            functions[arm] = StepFunction(rows.min_probability.to_numpy(), rows.calibrated.to_numpy())
+        return cls(functions)
 
     def steps(self, spark: SparkSession) -> DataFrame:
         """Both functions as a table, for use on later scores."""

@@ -25,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Every stage allocates one such block, and a model fit runs thousands of stages.
     "spark.broadcast.blockSize": "512k",
+    # A run or a micro-batch compiles more than the default 100 classes, and adds no jars to look them up in.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Checkpoints go away with the DataFrames that use them, which matters in long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No stream drops late rows, so state grows with the membership and must live on disk.

@@ -86,6 +86,6 @@ def append_batch(rows: DataFrame, path: str, batch: str | int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All that ``append_batch`` has added to a table, with each row's ``batch``."""
     schema = f"{schema}, batch string"
-    return spark.read.schema(schema).parquet(path) if SharedPath(spark, path).exists() else local_table(
-        spark, [], schema
-    )
+    if not SharedPath(spark, path).exists():
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -78,3 +78,14 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     for table in odd_tables():
         write_rows(folder, table, [])
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def uniform_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Members who all have one arm, one outcome, one score and no signup date."""
+    folder, tables = tmp_path_factory.mktemp("uniform"), odd_tables(seed=11)
+    tables["churn_labels"] = [(member, None, 1, 1) for member, *_ in tables["churn_labels"]]
+    tables["past_campaign"] = [(member, None, 0, 0, 0.5, 0.5) for member, *_ in tables["past_campaign"]]
+    for table, rows in tables.items():
+        write_rows(folder, table, rows)
+    return str(folder)

@@ -23,6 +23,11 @@ def test_on_odd_rows_in_many_tasks(spark, odd_dir, scattered, job):
         assert slow_operator not in physical_plan(result)
 
 
+@each_job
+def test_on_members_who_are_all_alike(spark, uniform_dir, job):
+    assert_matches_sql(job(spark, uniform_dir), uniform_dir, sql_of(job))
+
+
 @each_job
 def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), empty_dir, sql_of(job))

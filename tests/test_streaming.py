@@ -76,6 +76,7 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, tmp_path):
     )
     query.awaitTermination()
     assert len(query.recentProgress) == 3
+    assert_matches_sql(job.read(), odd_dir, streams.STREAM_TITLE_CORRELATION_SQL)
     assert_matches_sql(job.risk_titles(), odd_dir, RISK_TITLES_SQL)
 
 

@@ -51,9 +51,13 @@ class SharedPath:
         """Create an empty file; fails if one is there."""
         self._files.create(self._path, False).close()
 
-    def write_json(self, value: object) -> None:
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fails if one is there."""
         with closing(self._files.create(self._path, False)) as stream:
-            stream.write(json.dumps(value, indent=2).encode())
+            stream.write(content)
+
+    def write_json(self, value: object) -> None:
+        self.write_bytes(json.dumps(value, indent=2).encode())
 
     def read_json(self) -> dict:
         with closing(self._files.open(self._path)) as stream:

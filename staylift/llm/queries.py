@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylift.llm.chat import format_conversations
 from staylift.llm.exact_dedup import exact_duplicates
+from staylift.llm.line_dedup import dedup_lines
+from staylift.llm.near_dedup import near_duplicates
 from staylift.llm.packing import cut_documents, pack_pieces
+from staylift.llm.pieces.codec import encode_documents
+from staylift.llm.scoring.ppm import ppm_scores
+from staylift.llm.scoring.unigram import unigram_scores
 from staylift.llm.search import quantize, top_inner_products
 from staylift.llm.support.documents import whole_text
+from staylift.llm.toxicity.classifier import fit_toxicity
 from staylift.llm.warc.archive import read_archive, resolve_revisits, write_archive
 from staylift.session import new_work_folder
 from staylift.sources.tables import table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 1
+FOLDS = 5
+TOXICITY_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -29,6 +40,16 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a document is in one of five folds, by the CRC-32 of its id as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity labels that may be learned from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~in_fold(TOXICITY_TEST_FOLD))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_documents(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
@@ -40,6 +61,18 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at an edit similarity in words of 0.8 or more."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of the ``held_out`` fifth are never read."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = fit_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+    return scores.select("doc_id", in_fold(TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation that is no snapshot of a longer one, as ChatML with the spans to train on."""
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
@@ -63,6 +96,12 @@ WINDOW best_first AS (PARTITION BY content ORDER BY code_points DESC, doc_id)
 """
 
 
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives the text back."""
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "round_trip")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest integer inner products among all embeddings, for every id that is divisible by 20."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -86,6 +125,47 @@ QUALIFY rank <= 20
 """
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier one."""
+    return dedup_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by PPM and by word counts, both learned without the ``held_out`` fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    scores = unigram_scores(docs, ~held_out).join(ppm_scores(docs, ~held_out).dropDuplicates(["key"]), "key")
+    return scores.withColumn("doc_id", F.col("key.doc_id")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        (-F.col("score") * math.log2(10) / F.col("n_symbols")).alias("bits_per_symbol"),
+    )
+
+
+UNIGRAM_BASELINE_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, held_out,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+    FROM documents JOIN folds USING (doc_id)
+), tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(lowered, '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM texts
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.5)::DOUBLE / (n + 0.5 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages in ``output``, then describe each record as it is read back from the bundles."""
     folder = output or new_work_folder(spark, "warc")

@@ -44,6 +44,11 @@ def keep_items(lists: pa.ListArray, keep: np.ndarray) -> pa.ListArray:
     return as_lists(offsets_of(keep)[list_offsets(lists)], lists.flatten().filter(keep))
 
 
+def concatenate_runs(offsets: np.ndarray, lists: pa.ListArray) -> pa.ListArray:
+    """Join each run of consecutive lists into one."""
+    return as_lists(list_offsets(lists)[offsets], lists.flatten())
+
+
 def places_in_runs(ordered: np.ndarray) -> np.ndarray:
     """Number each run of equal neighbours from 0."""
     positions = np.arange(len(ordered))

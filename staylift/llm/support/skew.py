@@ -15,27 +15,35 @@ SAMPLE_RATE = 0.02
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: str, spread: str, how: str = "inner", sizes: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    spread: str,
+    how: str = "inner",
+    sizes: str | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a value of ``on`` may be hot, to a ``table`` with one row per value.
 
     The rows of a hot key are dealt among many tasks by their ``spread`` column, and only that key's
     row of ``table`` is repeated. Hot keys are read from the column ``sizes`` of ``table``, or else
-    estimated from a sample. Either shapes the plan and never the result. Only the ``MAX_HOT_KEYS``
-    hottest are broadcast: any other key holds less than one in that many rows.
+    estimated from a sample of ``rows``, or of ``keys_like`` where that is cheaper to read. This shapes
+    the plan and never the result. Only the ``MAX_HOT_KEYS`` hottest are broadcast: any other key holds
+    less than one in that many rows.
     """
     spark, key = rows.sparkSession, F.xxhash64(on).alias("_key")
     if sizes:
         counts = table.select(key, F.col(sizes).alias("size"))
     else:
-        counts = rows.select(key).sample(SAMPLE_RATE, 0).groupBy("_key").agg((F.count("*") / SAMPLE_RATE).alias("size"))
+        sample = (rows if keys_like is None else keys_like).select(key).sample(SAMPLE_RATE, seed=0)
+        counts = sample.groupBy("_key").agg((F.count("*") / SAMPLE_RATE).alias("size"))
     hot = counts.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(table, on, how)
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = {key: min(partitions, math.ceil(size / ROWS_PER_SALT)) for key, size in hot}
-    shares = F.broadcast(local_table(spark, shares.items(), "_key bigint, _salts int"))
+    wanted = {hashed: min(partitions, math.ceil(size / ROWS_PER_SALT)) for hashed, size in hot}
+    shares = F.broadcast(local_table(spark, wanted.items(), "_key bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
     dealt, repeated = (
         side.withColumn("_key", key).join(shares, "_key", "left").withColumn("_salt", salt).drop("_key", "_salts")

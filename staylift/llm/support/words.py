@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staylift.llm.support.arrays import as_binary, as_lists, flat_bytes, keep_items, list_offsets
+from staylift.llm.support.arrays import as_binary, concatenate_runs, flat_bytes, keep_items, list_offsets
 
 CACHE_BYTES = 48 * 1024 * 1024
 
@@ -43,8 +43,7 @@ class WordCache:
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         coded = texts.flatten().dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return as_lists(list_offsets(ids)[list_offsets(texts)], ids.flatten())
+        return concatenate_runs(list_offsets(texts), self._ids_of(coded.dictionary).take(coded.indices))
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         # Probing the few new words with the many known ones saves hashing the whole cache into a table.

@@ -15,7 +15,8 @@ import numpy as np
 PRIOR_RATES = np.array([0.002, 0.2])
 PRIOR_TOXIC_SHARE = 0.1
 PRIOR_TEXTS = 2.0
-ITERATIONS = 30
+MAX_ITERATIONS = 300
+TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,16 @@ class LabelModel:
     parents: np.ndarray
     rates: np.ndarray
 
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The log-probability of each row of boolean votes together with the clean and with the toxic class."""
+        rates = np.where(_parent_votes(votes, self.parents), self.rates[:, 1, None], self.rates[:, 0, None])
+        shares = [[1 - self.toxic_share], [self.toxic_share]]
+        return np.log(np.where(votes, rates, 1 - rates)).sum(axis=2) + np.log(shares)
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is toxic, for each row of boolean votes."""
-        rates = np.where(_parent_votes(votes, self.parents), self.rates[:, 1, None], self.rates[:, 0, None])
-        clean, toxic = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(toxic - clean + np.log(self.toxic_share / (1 - self.toxic_share)))
+        clean, toxic = self.log_joint(votes)
+        return sigmoid(toxic - clean)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -44,22 +50,44 @@ def fit_label_model(votes: np.ndarray, labelled: np.ndarray, unlabelled: np.ndar
     """Fit from distinct vote patterns, their clean and toxic counts (two rows) and their unlabelled counts.
 
     Labels are optional. Where there are some, the unlabelled texts together weigh no more than they do,
-    so that a huge corpus cannot pull the classes away from their meaning.
+    so that a huge corpus cannot pull the classes away from their meaning. Without labels of both classes,
+    two voters that copy each other could pass for the truth. So the fit then starts once with none, one,
+    two and more of the strongest correlations taken as dependencies, and the best outcome by the BIC wins.
     """
     if 0 < labelled.sum() < unlabelled.sum():
         unlabelled = unlabelled * (labelled.sum() / unlabelled.sum())
-    model = _estimate(votes, labelled)
-    for _ in range(ITERATIONS):
+    dependency_cost = np.log(labelled.sum() + unlabelled.sum() + np.e)
+
+    def expected_counts(model: LabelModel) -> np.ndarray:
         toxic = model.posterior(votes)
-        model = _estimate(votes, labelled + unlabelled * np.stack([1 - toxic, toxic]))
-    return model
+        return labelled + unlabelled * np.stack([1 - toxic, toxic])
+
+    def converged(model: LabelModel, parents: np.ndarray) -> LabelModel:
+        for _ in range(MAX_ITERATIONS):
+            earlier, model = model, _estimate(votes, expected_counts(model), parents)
+            if np.abs(model.rates - earlier.rates).max() < TOLERANCE:
+                break
+        return model
+
+    def fitted_from(parents: np.ndarray) -> LabelModel:
+        model = converged(_estimate(votes, labelled, parents), parents)
+        return converged(model, _dependency_tree(votes, expected_counts(model), dependency_cost)[0])
+
+    def merit(model: LabelModel) -> float:
+        joint = model.log_joint(votes)
+        likelihood = (labelled * joint).sum() + unlabelled @ np.logaddexp(*joint)
+        return likelihood - dependency_cost * np.count_nonzero(model.parents >= 0)
+
+    if labelled.any(axis=1).all():
+        return fitted_from(_dependency_tree(votes, labelled, dependency_cost)[0])
+    parents, gains = _dependency_tree(votes, unlabelled[None], dependency_cost)
+    return max((fitted_from(np.where(gains > weakest, parents, -1)) for weakest in np.unique(gains)), key=merit)
 
 
-def _estimate(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """The best model for given counts per class and pattern. Rates that few texts back lean on broader ones."""
+def _estimate(votes: np.ndarray, weights: np.ndarray, parents: np.ndarray) -> LabelModel:
+    """The best rates for given counts per class and pattern. Rates that few texts back lean on broader ones."""
     texts = weights.sum(axis=1)
     overall = (weights @ votes + PRIOR_TEXTS * PRIOR_RATES[:, None]) / (texts[:, None] + PRIOR_TEXTS)
-    parents = _dependency_tree(votes, weights)
     cases = (_parent_votes(votes, parents) == vote for vote in (False, True))
     rates = [(weights @ (votes & case) + PRIOR_TEXTS * overall) / (weights @ case + PRIOR_TEXTS) for case in cases]
     share = (texts[1] + PRIOR_TEXTS * PRIOR_TOXIC_SHARE) / (texts.sum() + PRIOR_TEXTS)
@@ -70,9 +98,9 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] & (parents >= 0)
 
 
-def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The maximum spanning forest of the dependencies that pay for their two parameters by the BIC."""
-    gain = sum(_mutual_information(votes, counts) for counts in weights) - np.log(weights.sum() + np.e)
+def _dependency_tree(votes: np.ndarray, weights: np.ndarray, cost: float) -> tuple[np.ndarray, np.ndarray]:
+    """The maximum spanning forest of the dependencies that gain more than they ``cost``, and each voter's gain."""
+    gain = sum(_mutual_information(votes, counts) for counts in weights) - cost
     voters = votes.shape[1]
     parents, best, waiting = np.full(voters, -1), np.zeros(voters), np.ones(voters, bool)
     for _ in range(voters):
@@ -80,7 +108,7 @@ def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         waiting[joined] = False
         closer = waiting & (gain[joined] > best)
         parents[closer], best[closer] = joined, gain[joined, closer]
-    return parents
+    return parents, best
 
 
 def _mutual_information(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -54,3 +54,9 @@ def places_in_runs(ordered: np.ndarray) -> np.ndarray:
     positions = np.arange(len(ordered))
     starts = np.where(ordered != np.roll(ordered, 1), positions, 0)
     return positions - np.maximum.accumulate(starts)
+
+
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers below 2^31, in order."""
+    packed = np.sort(first << 32 | second)
+    return np.divmod(packed[np.diff(packed, prepend=-1) > 0], 1 << 32)

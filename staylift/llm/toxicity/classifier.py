@@ -24,7 +24,7 @@ from staylift.llm.toxicity.voters import LEXICONS, PATTERNS, Voters
 LABELS_PER_CLASS = 20_000
 MAX_VOTERS = 20
 THRESHOLD = 0.5
-WEIGHT_PENALTY = 0.02
+WEIGHT_PENALTY = 0.3
 
 _EXAMPLES_PER_TASK = 100_000
 
@@ -82,9 +82,9 @@ def fit_toxicity(
     Labels other than 0 and 1, and labels without an id, are ignored; of conflicting labels, toxic wins. With no
     labels the given voters alone decide, and with no documents every text gets the prior share as its score.
     """
-    room = MAX_VOTERS - len(lexicons) - len(patterns)
+    room = MAX_VOTERS - len(lexicons) - len(patterns) - 1
     if room < 1:
-        raise ValueError(f"give fewer than {MAX_VOTERS} voters, so that the table of vote patterns stays small")
+        raise ValueError(f"give fewer than {MAX_VOTERS - 1} voters, so that the table of vote patterns stays small")
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         sampled = store(_sample_labels(labels, labels_per_class, store))
         texts = id_and_text(docs).join(F.broadcast(sampled), "doc_id", "left")

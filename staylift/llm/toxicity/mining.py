@@ -9,15 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylift.llm.support.arrays import as_lists, list_offsets, offsets_of, owners
+from staylift.llm.support.arrays import as_lists, distinct_pairs, list_offsets, offsets_of, owners
 from staylift.llm.support.tasks import map_slices
 from staylift.llm.toxicity.voters import term_occurrences
 
 MAX_CANDIDATES = 20_000
 MAX_MINED_TERMS = 2000
-MIN_LIKELIHOOD_RATIO = 50
-MIN_SUPPORT = 3
-CREDIT_ONCE_EXPLAINED = 0.25
+MIN_LIKELIHOOD_RATIO = 20
+MIN_SUPPORT = 2
+MIN_GAIN = 2.5
+CREDIT_ONCE_EXPLAINED = 0.85
 
 
 class MinedTerms(NamedTuple):
@@ -47,7 +48,8 @@ def mine_terms(sample: DataFrame) -> MinedTerms:
         return MinedTerms([], [])
 
     def list_terms(batch: pa.RecordBatch) -> dict:
-        document, term, _ = term_occurrences(batch["text"], terms)
+        matches = term_occurrences(batch["text"], terms)
+        document, term = distinct_pairs(matches.document, matches.term)
         return {"terms": as_lists(offsets_of(np.bincount(document, minlength=len(batch))), term.astype(np.int16))}
 
     found = map_slices(sample.where("toxic"), list_terms, "terms array<smallint>").toArrow()["terms"].combine_chunks()
@@ -56,7 +58,8 @@ def mine_terms(sample: DataFrame) -> MinedTerms:
 
 
 def _count_terms(batch: pa.RecordBatch) -> dict:
-    document, term, terms = term_occurrences(batch["text"])
+    matches = term_occurrences(batch["text"])
+    (document, term), terms = distinct_pairs(matches.document, matches.term), matches.terms
     is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[document]
     return {
         "term": terms,
@@ -66,19 +69,20 @@ def _count_terms(batch: pa.RecordBatch) -> dict:
 
 
 def _cover(terms_of_toxic_texts: pa.ListArray, clean_texts: np.ndarray) -> list[int]:
-    """Greedily pick the terms that explain the most toxic texts.
+    """Greedily pick the terms that explain the most toxic texts, weighted by their precision.
 
-    A text gives less credit each time it is explained, so harmless words that merely stand beside an
+    A text gives less credit each time it is explained, so most harmless words that merely stand beside an
     insult in a much-copied text are passed over.
     """
     text, term = owners(list_offsets(terms_of_toxic_texts)), terms_of_toxic_texts.flatten().to_numpy()
-    credit, cost, chosen = np.ones(len(terms_of_toxic_texts)), clean_texts.astype(float), []
+    toxic_texts = np.bincount(term, minlength=len(clean_texts))
+    credit, precision, chosen = np.ones(len(terms_of_toxic_texts)), toxic_texts / (toxic_texts + clean_texts), []
     while len(chosen) < MAX_MINED_TERMS:
-        gain = np.bincount(term, credit[text], minlength=len(cost)) - cost
+        gain = np.bincount(term, credit[text], minlength=len(precision)) * precision
         best = int(gain.argmax())
-        if gain[best] < MIN_SUPPORT:
+        if gain[best] < MIN_GAIN:
             break
         chosen.append(best)
         credit[text[term == best]] *= CREDIT_ONCE_EXPLAINED
-        cost[best] = np.inf
+        precision[best] = 0
     return chosen

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staylift.llm.support.arrays import as_lists, list_offsets, offsets_of, owners
+from staylift.llm.support.arrays import as_lists, distinct_pairs, list_offsets, offsets_of, owners
 from staylift.llm.support.words import plain_words
 
 STEM_LENGTHS = range(3, 8)
@@ -37,29 +38,42 @@ PATTERNS = {
 class Voters:
     """Reads texts as sparse binary features: first one per voter, then one per term.
 
+    Besides the given lexicons and patterns, one voter fires when listed words occur more than once.
     ``more_terms`` are features that belong to no lexicon, which lets a classifier see beyond the voters.
     """
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], more_terms: Iterable[str]):
         terms = sorted({*chain.from_iterable(lexicons.values()), *more_terms})
-        self.names = [*lexicons, *patterns]
+        self.names = [*lexicons, "repeated_abuse", *patterns]
         self.feature_names = [*self.names, *terms]
         self._patterns = list(patterns.values())
         self._terms = pa.array(terms, pa.string())
         self._lexicons = [np.isin(terms, list(lexicon)) for lexicon in lexicons.values()]
+        self._in_any_lexicon = np.isin(terms, list(chain.from_iterable(lexicons.values())))
 
     def features(self, texts: pa.Array) -> pa.ListArray:
         """The ascending numbers of each text's features."""
-        document, term, _ = term_occurrences(texts, self._terms)
+        document, position, term, _ = term_occurrences(texts, self._terms)
         firing = [document[is_listed[term]] for is_listed in self._lexicons]
+        abusive, _ = distinct_pairs(document[self._in_any_lexicon[term]], position[self._in_any_lexicon[term]])
+        firing.append(np.flatnonzero(np.bincount(abusive) > 1))
         firing += [np.flatnonzero(pc.match_substring_regex(texts, pattern)) for pattern in self._patterns]
         voter = owners(offsets_of([len(documents) for documents in firing]))
-        document, feature = _distinct_pairs(np.concatenate([*firing, document]), np.append(voter, term + len(firing)))
+        document, feature = distinct_pairs(np.concatenate([*firing, document]), np.append(voter, term + len(firing)))
         return as_lists(offsets_of(np.bincount(document, minlength=len(texts))), feature.astype(np.int32))
 
 
-def term_occurrences(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Which text holds which of ``terms``, as distinct pairs of numbers, and the terms. By default, all that occur."""
+class Occurrences(NamedTuple):
+    """One entry per match: the numbers of the text, of the word among all words, and of the term within ``terms``."""
+
+    document: np.ndarray
+    position: np.ndarray
+    term: np.ndarray
+    terms: pa.Array
+
+
+def term_occurrences(texts: pa.Array, terms: pa.Array | None = None) -> Occurrences:
+    """Where the given ``terms`` occur; by default, every word and every stem."""
     words = plain_words(texts)
     coded = words.flatten().dictionary_encode()
     forms = pa.concat_arrays([coded.dictionary, *(_stems(coded.dictionary, length) for length in STEM_LENGTHS)])
@@ -67,17 +81,12 @@ def term_occurrences(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np
     terms_of_word = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
 
     word = coded.indices.to_numpy()
-    matters = (terms_of_word >= 0).any(axis=1)[word]
-    document, word = _distinct_pairs(owners(list_offsets(words))[matters], word[matters])
-    pair, form = np.nonzero(terms_of_word[word] >= 0)
-    return *_distinct_pairs(document[pair], terms_of_word[word[pair], form]), terms
+    matching = np.flatnonzero((terms_of_word >= 0).any(axis=1)[word])
+    found = terms_of_word[word[matching]]
+    position = np.repeat(matching, (found >= 0).sum(axis=1))
+    return Occurrences(owners(list_offsets(words))[position], position, found[found >= 0], terms)
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
     return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(first << 32 | second)
-    return np.divmod(packed[np.diff(packed, prepend=-1) > 0], 1 << 32)

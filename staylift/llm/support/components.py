@@ -5,12 +5,17 @@ A *forest* is a table of ``id`` and ``root``. An id without a row is its own roo
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylift.llm.support.scratch import Store
 from staylift.llm.support.skew import salted_join
 
+# The passes are many and their tables are far smaller than the corpus, so they are sized by their own rows.
+LINKS_PER_TASK = 500_000
+
 
 def with_root(rows: DataFrame, forest: DataFrame) -> DataFrame:
     """Add the ``root`` of each row's ``id``, of which no value may be hot."""
@@ -19,9 +24,10 @@ def with_root(rows: DataFrame, forest: DataFrame) -> DataFrame:
 
 def compress(parents: DataFrame, store: Store) -> DataFrame:
     """Point every id of acyclic ``(id, root)`` pointers at its true root. Each pass halves all paths."""
+    tasks = max(1, math.ceil(parents.count() / LINKS_PER_TASK))
     while True:
         above = parents.select(F.col("id").alias("root"), F.col("root").alias("higher"))
-        jumped = store(salted_join(parents, above, "root", spread="id", how="left"))
+        jumped = store(salted_join(parents, above, "root", spread="id", how="left").coalesce(tasks))
         parents = jumped.select("id", F.coalesce("higher", "root").alias("root"))
         if jumped.where(F.col("higher").isNotNull()).isEmpty():
             return parents
@@ -43,8 +49,9 @@ def unite(forest: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     grows with the logarithm of a component's size.
     """
     ends = ("left_root", "right_root")
-    while not (links := store(links.select(*ends).distinct())).isEmpty():
+    links = store(links.select(*ends).distinct())
+    while remaining := links.count():
         hooks = links.groupBy(F.greatest(*ends).alias("id")).agg(F.min(F.least(*ends)).alias("root"))
         forest = compress(forest.unionByName(hooks), store)
-        links = still_apart(links, forest)
+        links = store(still_apart(links, forest).distinct().coalesce(math.ceil(remaining / LINKS_PER_TASK)))
     return forest

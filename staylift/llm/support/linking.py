@@ -54,10 +54,12 @@ def link_similar(items: DataFrame, similarity: Similarity, store: Store, agreeme
     With an ``agreement`` above 1, two texts that share only buckets of more than ``CROWD`` members are
     sure to be compared only if they share that many. This keeps common passages from pairing strangers.
     """
-    followers = _verified(_leaders(items, store), items, similarity)
+    tried = _leaders(items, store)
+    followers = _verified(tried.select("left", "right"), items, similarity)
     forest = compress(store(followers.select(F.col("left").alias("id"), F.col("right").alias("root"))), store)
 
-    suspects = store(_suspects(_unsettled(items, forest, agreement, store), items, similarity, store))
+    suspects = _suspects(_unsettled(items, tried, forest, agreement, store), items, similarity, store)
+    suspects = store(suspects.join(tried, ["left", "right"], "left_anti"))
     likeliest = suspects.groupBy("left_root", "right_root").agg(F.min_by(F.struct("left", "right"), "gap").alias("pair"))
     likeliest = store(likeliest.select("left_root", "right_root", "pair.*"))
     if likeliest.isEmpty():
@@ -68,13 +70,21 @@ def link_similar(items: DataFrame, similarity: Similarity, store: Store, agreeme
 
 
 def _leaders(items: DataFrame, store: Store) -> DataFrame:
-    """Pair each text (``left``) with the more central text (``right``) that leads the most of its buckets."""
+    """Pair each text (``left``) with the more central text (``right``) that leads the most of its buckets.
+
+    ``settled`` lists the buckets that hold no other member than those two.
+    """
     centrality = F.aggregate("buckets.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
     members = items.select("id", centrality.alias("centrality"), "buckets").select("id", "centrality", F.inline("buckets"))
     leader = F.max(F.struct("centrality", "id"))["id"]
     leaders = store(members.groupBy("bucket").agg(leader.alias("right"), F.count("*").alias("size")))
     led = salted_join(members.select(F.col("id").alias("left"), "bucket"), leaders, "bucket", "left", sizes="size")
-    return store(led.where(F.col("left") != F.col("right")).groupBy("left").agg(F.mode("right", True).alias("right")))
+    chosen = led.where(F.col("left") != F.col("right")).groupBy("left").agg(
+        F.mode("right", deterministic=True).alias("right"),
+        F.collect_list(F.when(F.col("size") == 2, F.struct("bucket", "right"))).alias("twos"),
+    )
+    settled = F.filter("twos", lambda two: two["right"] == F.col("right"))["bucket"]
+    return store(chosen.select("left", "right", settled.alias("settled")))
 
 
 def _verified(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -85,12 +95,14 @@ def _verified(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> Dat
     return similarity.verify(salted_join(with_left, texts("right"), "right", spread="left", keys_like=pairs))
 
 
-def _unsettled(items: DataFrame, forest: DataFrame, agreement: int, store: Store) -> DataFrame:
+def _unsettled(items: DataFrame, tried: DataFrame, forest: DataFrame, agreement: int, store: Store) -> DataFrame:
     """The members of the buckets that hold more than one component, the largest of which is ``main``."""
     # Prefix filtering: the rarest of `agreement` shared buckets is never among a text's last `agreement - 1`.
     needed = F.filter("buckets", lambda bucket, i: (bucket["size"] <= CROWD) | (i <= F.size("buckets") - agreement))
-    members = with_root(items.select("id", needed["bucket"].alias("buckets")), forest)
-    members = members.select("id", "root", F.explode("buckets").alias("bucket"))
+    texts = with_root(items.select("id", needed["bucket"].alias("buckets")), forest)
+    texts = texts.join(tried.select(F.col("left").alias("id"), "settled"), "id", "left")
+    undecided = F.coalesce(F.array_except("buckets", "settled"), "buckets")
+    members = texts.select("id", "root", F.explode(undecided).alias("bucket"))
     mixed = (
         members.groupBy("bucket", "root")
         .count()

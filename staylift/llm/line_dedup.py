@@ -8,8 +8,11 @@ components. Of each component, only the first line in the corpus stays.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,29 +70,27 @@ class LineSimilarity:
         def is_similar(both: Column) -> Column:
             return F.size(F.array_intersect(both[0], both[1])) / F.size(F.array_union(both[0], both[1])) >= self.threshold
 
-        return pairs.where(using_once(F.transform(F.array("left_text", "right_text"), self._shingles), is_similar))
+        # The shingles themselves are compared, typed as strings because set operations on binary are quadratic.
+        sets = (self._shingles(side, lambda shingle: shingle.cast("string")) for side in ("left_text", "right_text"))
+        return pairs.where(using_once(F.array(*sets), is_similar))
 
     def bitmaps(self, items: DataFrame) -> DataFrame:
-        shingles = items.select("id", F.explode_outer(F.array_distinct(self._shingles(F.col("text")))).alias("shingle"))
-        words = shingles.groupBy("id", F.pmod(F.xxhash64("shingle"), F.lit(BITMAP_WORDS)).alias("word")).agg(
-            F.expr("bit_xor(shiftleft(1L, hash(shingle) & 63))").alias("bits"), F.count("*").alias("elements")
+        hashes = items.select("id", F.explode_outer(F.array_distinct(self._shingles("text", F.xxhash64))).alias("hash"))
+        words = hashes.groupBy("id", F.pmod(F.shiftright("hash", 6), F.lit(BITMAP_WORDS)).alias("word")).agg(
+            F.expr("bit_xor(shiftleft(1L, int(hash & 63)))").alias("bits"), F.count("*").alias("elements")
         )
-        sparse = words.groupBy("id").agg(
-            F.sum("elements").alias("elements"), F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("set")
-        )
-        bitmap = F.transform(F.sequence(F.lit(0), F.lit(BITMAP_WORDS - 1)), lambda i: F.nvl(F.col("set")[i], F.lit(0)))
-        return sparse.select("id", "elements", bitmap.alias("bitmap"))
+        bitmap = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(BITMAP_WORDS)))
+        return words.groupBy("id").agg(F.sum("elements").alias("elements"), bitmap.alias("bitmap"))
 
     def tolerance(self, left_elements: Column, right_elements: Column) -> Column:
         return F.ceil((left_elements + right_elements) * (1 - self.threshold) / (1 + self.threshold))
 
-    def _shingles(self, text: Column) -> Column:
-        """The shingles themselves. They are typed as strings because set operations on binary are quadratic."""
+    def _shingles(self, text: str, form: Callable[[Column], Column]) -> Column:
         width = self.shingle_length * _CHARACTER_BYTES
 
         def cut(wide: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - width + 1, F.lit(1)), F.lit(_CHARACTER_BYTES))
-            return F.transform(starts, lambda start: F.substring(wide, start, width).cast("string"))
+            return F.transform(starts, lambda start: form(F.substring(wide, start, width)))
 
         return using_once(F.encode(text, _ENCODING), cut)
 
@@ -110,8 +111,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 def without_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``docs`` with the texts of ``dedup_lines`` and all other columns, less the documents that this empties."""
-    has_content = F.btrim("text", F.lit(WHITE_SPACE)) != ""
-    kept = _cleaned(docs, similarity).where((F.size("removed_lines") == 0) | has_content)
+    # Filters stop at a generator. Pushed further, this one would put each text together several times.
+    cleaned = _cleaned(docs, similarity).withColumn("text", F.explode(F.array("text")))
+    kept = cleaned.where((F.size("removed_lines") == 0) | (_trimmed(F.col("text")) != ""))
     return kept.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
@@ -149,6 +151,12 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """The ``place``, trimmed ``text`` and 128-bit ``digest`` of every line that is not blank."""
     split = docs.select(document_key(), "text").select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = split.select(F.struct("key", "number").alias("place"), F.btrim("line", F.lit(WHITE_SPACE)).alias("text"))
+    lines = split.select(F.struct("key", "number").alias("place"), _trimmed(F.col("line")).alias("text"))
     digest = F.struct(F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"))
     return lines.where(F.col("text") != "").withColumn("digest", digest)
+
+
+def _trimmed(text: Column) -> Column:
+    """Spark's trimming walks the whole text, so it is left out where neither end is white space."""
+    is_padded = reduce(or_, (text.startswith(blank) | text.endswith(blank) for blank in WHITE_SPACE))
+    return F.when(is_padded, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import math
+import os
+import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -15,7 +17,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from staylift.session import local_table
 from staylift.sources.schemas import columns_of, header_name, schema_of
@@ -39,13 +43,19 @@ def table_of(spark: SparkSession, table: str, rows: Sequence[tuple]) -> DataFram
     return local_table(spark, rows, schema_of(table))
 
 
-def write_rows(folder: Path | str, table: str, rows: Sequence[tuple]) -> None:
+def write_rows(folder: Path | str, table: str, rows: Sequence[tuple]) -> Path:
     """Add one file of rows to an input table."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns_of(table).items()])
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), parts / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), file := parts / f"{uuid.uuid4().hex}.parquet")
+    return file
+
+
+def date_back(file: Path, years: int) -> None:
+    """Give a file the date that it would have if it had been written long ago and only now moved in."""
+    os.utime(file, (time.time() - years * 365 * 86400,) * 2)
 
 
 def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> None:
@@ -116,6 +126,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plan of every table that is stored, counted or fetched meanwhile, and not just of the last."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def record(rows: DataFrame, *arguments: object, **options: object) -> object:
+            plans.append(physical_plan(rows))
+            return action(rows, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow", "toPandas"):
+            patch.setattr(ClassicDataFrame, name, recording(getattr(ClassicDataFrame, name)))
+        patch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
+        yield plans
+
+
 def pairwise_auc(scores: Sequence[float], is_positive: Sequence[bool]) -> float:
     """ROC-AUC by its definition, from all positive-negative pairs."""
     scores, is_positive = np.asarray(scores), np.asarray(is_positive, dtype=bool)

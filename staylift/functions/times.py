@@ -74,6 +74,11 @@ def parse_utc_loosely(text: Column) -> Column:
     return F.coalesce(parse_utc(text), F.when(is_complete, F.coalesce(*readings)))
 
 
+def parse_utc_as(text: Column, pattern: str) -> Column:
+    """Read text in a Spark date or time pattern without a zone as a UTC instant; null if it does not fit."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+
+
 def year_cohort(day: Column) -> Column:
     """A date's year as text, or 'unknown'."""
     return F.coalesce(F.year(day).cast("string"), F.lit("unknown"))

@@ -1,12 +1,16 @@
 """Loading delivered CSV files line by line, so that every line is either loaded or accounted for.
 
-A delivery is a tree of files named ``<table>.csv`` or ``test_<table>.csv``. Each file has its own
-header, in its own column order, and no field spans lines.
+A delivery is a tree of files named ``<table>.csv`` or ``test_<table>.csv``, which may be compressed
+(``.gz``, ``.bz2``) or be folders of part files. Each file has its own header, in its own column order,
+and no field spans lines. Any other file that looks like data stops the load and is named. Notes, and
+files whose own name starts with ``_`` or ``.``, are no data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -15,9 +19,10 @@ from staylift.functions.fields import null_if_missing, parse_flag, parse_member_
 from staylift.functions.times import parse_utc, utc_date
 from staylift.operators.lookup import lookup_join
 from staylift.session import materialize, new_work_folder
+from staylift.sources.folders import SharedPath, escape_glob
 from staylift.sources.schemas import DELIVERED_TABLES, HOLDOUT_PREFIX, columns_of, header_name, time_column
 from staylift.sources.tables import write_tables
-from staylift.sources.text import number_lines, scan_lines, without_carriage_return
+from staylift.sources.text import first_lines, locate_lines, number_lines, scan_lines, without_carriage_return
 
 QUARANTINE = "quarantine"
 TYPED_TABLES = tuple(prefix + table for prefix in ("", HOLDOUT_PREFIX) for table in DELIVERED_TABLES)
@@ -36,21 +41,38 @@ _CHECKED_FIELDS = {
 _TEXT_FIELDS = ("event_type", "url", "title", "description", "icd_code")
 _FIELDS = (*_CHECKED_FIELDS, *_TEXT_FIELDS)
 
+_TABLE_NAMES = "|".join(DELIVERED_TABLES)
+_LOADABLE_FILE = rf"(?:\A|/)({HOLDOUT_PREFIX})?({_TABLE_NAMES})\.csv(?:\.gz|\.bz2|/[^/]+)?\z"
+_DATA_FILE = rf"(?i)(\A|/)({HOLDOUT_PREFIX})?({_TABLE_NAMES})[^/]*\z|\.csv\b"
+_HIDDEN_LEVELS = 8
+
+
+def scan_files(spark: SparkSession, folder: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """The raw lines of all files under ``folder``, in a batch or through a ``stream`` reader.
 
-def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The raw lines of all delivered files under ``folder``, in a batch or as a stream."""
-    names = "{" + ",".join(TYPED_TABLES) + "}.csv"
-    lines = scan_lines(reader, folder, recursiveFileLookup=True, pathGlobFilter=names)
+    Spark passes over a folder such as ``_late`` unless it is named, so a glob names those at every level.
+    """
+    root = SharedPath(spark, folder)
+    if not root.exists():
+        raise InputError(f"{folder} does not exist")
+    if too_deep := root.first_match("*/" * (_HIDDEN_LEVELS + 1) + "*"):
+        raise InputError(f"{too_deep} lies more than {_HIDDEN_LEVELS} folders deep")
+    # Expanding the braces takes one layer of escapes off.
+    name = escape_glob(escape_glob(root.name))
+    levels = ",".join([name, *(f"{name}/{'*/' * level}[_.]*" for level in range(_HIDDEN_LEVELS))])
+    path = f"{escape_glob(str(root.parent))}/{{{levels}}}"
+    lines = scan_lines(stream or spark.read, path, recursiveFileLookup=True)
     return lines.withColumn("line_text", without_carriage_return(F.col("line_text")))
 
 
-def bind_fields(lines: DataFrame) -> DataFrame:
-    """Split numbered lines and name their fields by each file's header.
+def bind_fields(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Split lines and name their fields by each file's line in ``headers``, or else by its line 1.
 
     Adds ``is_test``, ``table_name``, ``fits_header`` and a ``<field>_text`` for every known field,
     null where the value is missing or the table has no such field.
     """
-    split = lookup_join(lines, _headers(lines), ["file_name"]).withColumn("fields", split_fields(F.col("line_text")))
+    layouts = _layouts(lines.where(F.col("line_no") == 1) if headers is None else headers)
+    split = lookup_join(lines, layouts, ["file_name"]).withColumn("fields", split_fields(F.col("line_text")))
     # One loop over the fields, as spelling all nine out makes the generated method too long for the JIT.
     unquoted = F.transform("positions", lambda position: unquote(F.get("fields", position)))
     texts = F.transform(unquoted, lambda text: null_if_missing(text))
@@ -63,16 +85,17 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give every numbered line its typed fields and its ``outcome``.
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Give every line its typed fields and its ``outcome``.
 
-    A table's signup date, timestamp or diagnosis date is called ``event_time`` here.
+    A table's signup date, timestamp or diagnosis date is called ``event_time`` here. Lines that have no
+    ``line_no`` yet need their files' ``headers``; until they are numbered, a header counts as rejected.
     """
-    typed = bind_fields(lines).withColumns(
+    typed = bind_fields(lines, headers).withColumns(
         {field: parse(F.col(f"{field}_text")) for field, (parse, _) in _CHECKED_FIELDS.items()}
     )
     outcome = (
-        F.when(F.col("line_no") == 1, HEADER)
+        F.when(F.col("line_no") == 1 if headers is None else F.lit(False), HEADER)
         .when(F.col("line_text") == "", EMPTY)
         .when(~F.col("fits_header"), "field_count")
     )
@@ -110,29 +133,39 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     )
 
 
-def stage_lines(parsed: DataFrame, path: str) -> DataFrame:
-    """Store parsed lines by table, so that each destination reads its own part and nothing is parsed twice."""
-    slim = parsed.withColumn("line_text", F.when(F.col("outcome") != ACCEPTED, F.col("line_text")))
-    slim.write.partitionBy("is_test", "table_name").parquet(path)
-    return parsed.sparkSession.read.schema(slim.schema).parquet(path)
+class StagedLines(NamedTuple):
+    """Parsed lines as they are ``stored``, and ``numbered``, which takes a small join."""
 
+    stored: DataFrame
+    numbered: DataFrame
 
-def destinations(parsed: DataFrame) -> dict[str, DataFrame]:
-    """Divide parsed lines into the typed tables, training and hold-out apart, and the quarantine.
+    def destinations(self) -> dict[str, DataFrame]:
+        """The typed tables, training and hold-out apart, and the quarantine.
 
-    A column that is declared as a date takes the UTC day of its instant.
-    """
-    accepted, tables = accepted_lines(parsed), {QUARANTINE: rejected_lines(parsed)}
-    for table in TYPED_TABLES:
-        own = accepted.where(
-            (F.col("table_name") == table.removeprefix(HOLDOUT_PREFIX))
-            & (F.col("is_test") == table.startswith(HOLDOUT_PREFIX))
-        )
-        day = utc_date(F.col("event_time"))
-        tables[table] = own.select(
-            *(day.alias(name) if kind == "date" else name for name, kind in columns_of(table).items())
-        )
-    return tables
+        A column that is declared as a date takes the UTC day of its instant.
+        """
+        tables, day = {QUARANTINE: rejected_lines(self.numbered)}, utc_date(F.col("event_time"))
+        for table in TYPED_TABLES:
+            own = self.stored.where(
+                (F.col("outcome") == ACCEPTED)
+                & (F.col("table_name") == table.removeprefix(HOLDOUT_PREFIX))
+                & (F.col("is_test") == table.startswith(HOLDOUT_PREFIX))
+            )
+            tables[table] = own.select(
+                *(day.alias(name) if kind == "date" else name for name, kind in columns_of(table).items())
+            )
+        return tables
+
+
+def stage_lines(scanned: DataFrame, folder: str, path: str) -> StagedLines:
+    """Parse the data files' lines as they are read, and store them by table. No raw text is stored or shuffled."""
+    lines = locate_lines(scanned, folder).where(F.col("file_name").rlike(_DATA_FILE))
+    parsed = parse_lines(lines, first_lines(lines))
+    slim = parsed.withColumn("line_text", F.when(F.col("outcome") != ACCEPTED, F.col("line_text")))
+    slim.write.partitionBy("is_test", "table_name").parquet(path)
+    stored = scanned.sparkSession.read.schema(slim.schema).parquet(path)
+    outcome = F.when(F.col("line_no") == 1, HEADER).otherwise(F.col("outcome"))
+    return StagedLines(stored, number_lines(stored).withColumn("outcome", outcome))
 
 
 def load_deliveries(spark: SparkSession, folder: str, output: str, strict: bool = False) -> DataFrame:
@@ -141,30 +174,31 @@ def load_deliveries(spark: SparkSession, folder: str, output: str, strict: bool
     With ``strict``, a rejected line stops the load before any table is replaced. Returns the
     accepted lines.
     """
-    lines = number_lines(scan_files(spark.read, folder), folder)
-    parsed = stage_lines(parse_lines(lines), new_work_folder(spark, "parsed-lines"))
-    fault = rejected_lines(parsed).first() if strict else None
+    staged = stage_lines(scan_files(spark, folder), folder, new_work_folder(spark, "parsed-lines"))
+    fault = rejected_lines(staged.numbered).first() if strict else None
     if fault:
         raise InputError(f"{fault.file_name}, line {fault.line_no}: {fault.reason}")
-    write_tables(destinations(parsed), output)
-    return accepted_lines(parsed)
+    write_tables(staged.destinations(), output)
+    return accepted_lines(staged.numbered)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _layouts(header_lines: DataFrame) -> DataFrame:
     """One row per file: its table, its number of columns and the position of each known field."""
-    base_name = F.substring_index("file_name", "/", -1)
-    headers = materialize(
-        lines.where(F.col("line_no") == 1).select(
-            "file_name",
-            base_name.startswith(HOLDOUT_PREFIX).alias("is_test"),
-            F.regexp_replace(base_name, rf"\A{HOLDOUT_PREFIX}|\.csv\z", "").alias("table_name"),
-            F.transform(split_fields(F.col("line_text")), unquote).alias("names"),
-        )
+    headers = header_lines.select(
+        "file_name",
+        (F.regexp_extract("file_name", _LOADABLE_FILE, 1) != "").alias("is_test"),
+        F.regexp_extract("file_name", _LOADABLE_FILE, 2).alias("table_name"),
+        F.transform(split_fields(F.col("line_text")), unquote).alias("names"),
     )
     expected = F.array(*map(_expected_name, _FIELDS))
-    _check_headers(headers, F.array_compact(expected))
-    positions = F.transform(expected, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return headers.withColumns({"width": F.size("names"), "positions": positions}).drop("names")
+    layout = {
+        "width": F.size("names"),
+        "positions": F.transform(expected, lambda name: (F.array_position("names", name) - 1).cast("int")),
+        "missing": F.array_except(F.array_compact(expected), "names"),
+    }
+    layouts = materialize(headers.withColumns(layout).drop("names"))
+    _check_layouts(layouts)
+    return layouts
 
 
 def _expected_name(field: str) -> Column:
@@ -177,14 +211,9 @@ def _expected_name(field: str) -> Column:
     return name
 
 
-def _check_headers(headers: DataFrame, expected_names: Column) -> None:
-    checked = headers.select("file_name", "table_name", F.array_except(expected_names, "names").alias("missing"))
-    fault = (
-        checked.where((F.size("missing") > 0) | ~F.col("table_name").isin(*DELIVERED_TABLES))
-        .orderBy("file_name")
-        .first()
-    )
+def _check_layouts(layouts: DataFrame) -> None:
+    fault = layouts.where((F.size("missing") > 0) | (F.col("table_name") == "")).orderBy("file_name").first()
     if fault and fault.missing:
         raise InputError(f"the header of {fault.file_name} lacks the column(s) {', '.join(fault.missing)}")
     if fault:
-        raise InputError(f"{fault.file_name} is named after none of the tables {', '.join(DELIVERED_TABLES)}")
+        raise InputError(f"{fault.file_name} is no CSV file of any of the tables {', '.join(DELIVERED_TABLES)}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -44,6 +45,11 @@ class SharedPath:
         """Far cheaper than ``child_names``, which asks the JVM for each name."""
         return len(self._children())
 
+    def first_match(self, pattern: str) -> str | None:
+        """Any one path under this folder that a Hadoop glob matches."""
+        matches = self._files.globStatus(SharedPath(self._spark, f"{escape_glob(str(self))}/{pattern}")._path)
+        return matches[0].getPath().toString() if matches else None
+
     def _children(self) -> Sequence:
         return self._files.listStatus(self._path) if self.exists() else []
 
@@ -79,6 +85,11 @@ class SharedPath:
         self._files.delete(self._path, True)
 
 
+def escape_glob(path: str) -> str:
+    """A Hadoop glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 def staging_path(folder: SharedPath) -> SharedPath:
     """A new path in ``folder`` that readers of the folder ignore."""
     return folder / f"_staging/{uuid.uuid4().hex}"

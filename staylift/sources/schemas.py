@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylift.errors import InputError
 
@@ -44,6 +45,7 @@ _COLUMNS = {
     },
     "watch_titles": {"title": "string"},
     "baseline_metrics": {"metric": "string", "metric_value": "double"},
+    "campaign_costs": {"scenario": "string", "contact_cost": "double", "member_value": "double"},
 }
 
 
@@ -75,6 +77,14 @@ def require_columns(present: Iterable[str], needed: Iterable[str], what: str) ->
         raise InputError(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
+def require_one_row_per_member(members: DataFrame, what: str) -> None:
+    """Stop at a null or repeated ``member_id``, which would be ranked without a tie-break and listed twice."""
+    faults = members.groupBy("member_id").count().where(F.isnull("member_id") | (F.col("count") > 1))
+    if fault := faults.first():
+        member, rows = fault
+        raise InputError(f"{what} has {rows} row(s) with the member_id {'null' if member is None else member}")
+
+
 def check_schema(rows: DataFrame, table: str) -> None:
     """Stop unless ``rows`` has every declared column of ``table`` with its declared type."""
     declared, found = columns_of(table), dict(rows.dtypes)

@@ -2,26 +2,32 @@
 
 Each batch writes only its changed rows, to a folder of its own, and then a marker in ``_commits``.
 Readers see marked folders only, so a stop leaves the previous table readable and a replay is
-recognised by its marker. From time to time the changes are folded into a new snapshot, so reads
-never cover more than a few folders. A table has one writer at a time.
+recognised by its marker. A table has one writer at a time.
+
+Every folder is partitioned by a hash bucket of the first key column, and sorted by key within it. A
+batch reads only the buckets of its own keys, and folds only those into a new snapshot once their
+changes pile up. So its cost follows the batch and not the table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staylift.errors import InputError
 from staylift.operators.lookup import matching
 from staylift.operators.reshape import union_all
 from staylift.session import local_table
-from staylift.sources.folders import SharedPath
+from staylift.sources.folders import SharedPath, publishing
 
+BUCKETS_SETTING = "spark.staylift.storedBuckets"
+DEFAULT_BUCKETS = 16
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
 
@@ -35,55 +41,81 @@ class _Commit(NamedTuple):
         _, kind, _, batch = folder.split("-", 3)
         return cls(folder, kind, unquote(batch))
 
+    @property
+    def replaces_all(self) -> bool:
+        """A batch's snapshot is the whole table; one that compaction wrote covers only its own buckets."""
+        return self.kind == SNAPSHOT and self.batch != ""
 
-class StoredTable:
-    """One row per ``key``, stored under ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_after: int = 16):
+class StoredTable:
+    """One row per ``key``, stored under ``folder``.
+
+    The number of ``buckets`` is fixed by the first write. It defaults to ``spark.staylift.storedBuckets``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        compact_after: int = 16,
+        buckets: int | None = None,
+    ):
         self._spark = spark
         self._root = SharedPath(spark, folder)
         self._ddl = schema
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
         self._compact_after = compact_after
+        self._wanted_buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         self._known_commits: list[_Commit] = []
-        self._own_snapshots: list[SharedPath] = []
+        self._known_buckets: dict[_Commit, set[int]] = {}
+        self._own_parts: set[tuple[_Commit, int]] = set()
+        self._retired_parts: set[tuple[_Commit, int]] = set()
 
     def has(self, batch: str | int) -> bool:
         """Whether a batch has been committed."""
         return any(commit.batch == str(batch) for commit in self._commits())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``keys``, which may hold a part of the key."""
-        versions = [self._rows(commit) for commit in self._live_commits()]
-        if not versions:
-            return local_table(self._spark, [], self._ddl)
-        if keys is not None:
-            return self._latest(matching(self._numbered(versions), keys))
-        base, *later = versions
-        if not later:
-            return base
-        # The oldest version is the large one, so it is only filtered.
-        changed = self._latest(self._numbered(later))
-        return changed.unionByName(base.join(changed.select(*self._key), self._key, "left_anti"))
+        """The current rows, or only those that match ``keys``, which hold the key or its first columns."""
+        if keys is None:
+            return self._current(self._live())
+        touched = [row[0] for row in keys.select(self._bucket()).distinct().collect()] if self._commits() else []
+        live = self._live(touched)
+        return self._latest(matching(self._numbered(live), keys)) if live else self._current(live)
 
     def written_by(self, batch: str | int) -> DataFrame:
-        """The rows that a committed upsert wrote. A later step that starts from them can be replayed."""
-        return self._rows(next(commit for commit in self._commits() if commit.batch == str(batch)))
+        """The rows that the latest upsert wrote. A later step that starts from them can be replayed."""
+        commit = next(commit for commit in self._commits() if commit.batch == str(batch))
+        return self._rows(commit, self._buckets_in(commit))
 
     def upsert(self, batch: str | int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once, unless the batch is in already."""
         if self.has(batch):
             return
-        if len(self._live_commits()) > self._compact_after:
-            self._commit(SNAPSHOT, "", self.read())
         self._commit(CHANGES, batch, rows)
+        touched = self._buckets_in(self._commits()[-1])
+        versions = self._live(touched).values()
+        piled_up = [bucket for bucket in touched if sum(bucket in held for held in versions) > self._compact_after]
+        if piled_up:
+            self._commit(SNAPSHOT, "", self._current(self._live(piled_up)))
 
     def replace(self, batch: str | int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless the batch is in already."""
         if not self.has(batch):
             self._commit(SNAPSHOT, batch, rows)
 
+    def superseded(self) -> list[str]:
+        """The folders that nothing needs any more, for a retention job to remove.
+
+        A writer clears those that it made itself, one snapshot late so that reads in flight can finish.
+        """
+        live, settled = self._live(), self._commits()[:-2]
+        parts = (self._part(commit, bucket) for commit in settled for bucket in self._buckets_in(commit) - live.get(commit, set()))
+        return [str(part) for part in parts if part.exists()]
+
     def _commits(self) -> list[_Commit]:
         """Markers are only ever added, so an unchanged number of them means an unchanged list."""
         markers = self._root / "_commits"
@@ -91,29 +123,83 @@ class StoredTable:
             self._known_commits = [_Commit.parse(name) for name in markers.child_names()]
         return self._known_commits
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
-        return commits[start:]
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(str(self._root / commit.folder))
+    def _bucket_count(self) -> int:
+        layout = self._root / "_layout.json"
+        if layout.exists():
+            return layout.read_json()["buckets"]
+        if self._commits():
+            raise InputError(f"{self._root} was written without buckets; build it again in a new folder")
+        return self._wanted_buckets
+
+    def _bucket(self) -> Column:
+        first = self._schema[self._key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(self._bucket_count()))
+
+    def _buckets_in(self, commit: _Commit) -> set[int]:
+        if commit not in self._known_buckets:
+            names = (self._root / commit.folder).child_names()
+            self._known_buckets[commit] = {int(name.partition("=")[2]) for name in names if name.startswith("bucket=")}
+        return self._known_buckets[commit]
+
+    def _live(self, buckets: Iterable[int] | None = None) -> dict[_Commit, set[int]]:
+        """Oldest first, the commits that the given buckets, or all, still need, and for which of them."""
+        pending, live = set(range(self._bucket_count()) if buckets is None else buckets), {}
+        for commit in reversed(self._commits()):
+            if held := pending & self._buckets_in(commit):
+                live[commit] = held
+            if commit.kind == SNAPSHOT:
+                pending -= held
+            if commit.replaces_all or not pending:
+                break
+        return dict(reversed(live.items()))
+
+    def _part(self, commit: _Commit, bucket: int) -> SharedPath:
+        return self._root / f"{commit.folder}/bucket={bucket}"
+
+    def _rows(self, commit: _Commit, buckets: set[int]) -> DataFrame:
+        folder = str(self._root / commit.folder)
+        return self._spark.read.schema(self._schema).parquet(*(f"{folder}/bucket={bucket}" for bucket in buckets))
+
+    def _current(self, live: dict[_Commit, set[int]]) -> DataFrame:
+        """A bucket's oldest version is the large one, so it is only filtered."""
+        if not live:
+            return local_table(self._spark, [], self._ddl)
+        oldest, later, seen = {}, {}, set()
+        for commit, buckets in live.items():
+            oldest[commit], later[commit], seen = buckets - seen, buckets & seen, seen | buckets
+        base = self._numbered(oldest).drop("_version")
+        if not any(later.values()):
+            return base
+        changed = self._latest(self._numbered(later))
+        return changed.unionByName(base.join(changed.select(*self._key), self._key, "left_anti"))
 
-    @staticmethod
-    def _numbered(versions: list[DataFrame]) -> DataFrame:
-        return union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
+    def _numbered(self, versions: dict[_Commit, set[int]]) -> DataFrame:
+        return union_all(
+            self._rows(commit, buckets).withColumn("_version", F.lit(number))
+            for number, (commit, buckets) in enumerate(versions.items())
+            if buckets
+        )
 
     def _latest(self, numbered: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._schema.names), "_version")
         return numbered.groupBy(*self._key).agg(newest.alias("_row")).select("_row.*")
 
     def _commit(self, kind: str, batch: str | int, rows: DataFrame) -> None:
+        if not (layout := self._root / "_layout.json").exists():
+            with publishing(self._spark, str(layout)) as staged:
+                SharedPath(self._spark, staged).write_json({"buckets": self._bucket_count()})
         name = f"{len(self._commits()):010d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(str(batch), safe='')}"
-        rows.to(self._schema).write.parquet(str(self._root / name))
+        bucketed = rows.to(self._schema).withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        bucketed.sortWithinPartitions("bucket", *self._key).write.partitionBy("bucket").parquet(str(self._root / name))
         (self._root / f"_commits/{name}").touch()
-        self._known_commits.append(_Commit.parse(name))
+        self._known_commits.append(commit := _Commit.parse(name))
+        self._own_parts |= {(commit, bucket) for bucket in self._buckets_in(commit)}
         if kind == SNAPSHOT:
-            self._own_snapshots.append(self._root / name)
-            # Only snapshots that this writer made are cleared; the last but one stays for reads in flight.
-            if len(self._own_snapshots) > 2:
-                self._own_snapshots.pop(0).delete()
+            self._clear_own_parts()
+
+    def _clear_own_parts(self) -> None:
+        for part in self._retired_parts:
+            self._part(*part).delete()
+        live = self._live()
+        self._retired_parts = {(commit, bucket) for commit, bucket in self._own_parts if bucket not in live.get(commit, ())}
+        self._own_parts -= self._retired_parts

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from staylift.errors import InputError
 from staylift.session import in_parallel, local_table
@@ -14,6 +15,8 @@ from staylift.sources.folders import SharedPath, publishing
 from staylift.sources.schemas import HOLDOUT_PREFIX, LOGS, columns_of, schema_of
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
+# By default Spark never reads a file that is dated a week before the newest one, and a moved file keeps its date.
+ANY_FILE_AGE = "3650000d"
 
 
 class Logs(NamedTuple):
@@ -49,13 +52,16 @@ def read_holdout_logs(spark: SparkSession, folder: str) -> Logs:
     return Logs(*(read_table(spark, folder, prefix + log) for log in LOGS))
 
 
+def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every new file, whatever its date, and a backlog in batches of bounded size."""
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=ANY_FILE_AGE)
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """Follow an input table as files are added to it. A backlog is taken in batches of bounded size."""
+    """Follow an input table as files are added to it."""
     if not SharedPath(spark, table_path(folder, table)).exists():
         raise InputError(f"{table_path(folder, table)} does not exist")
-    reader = spark.readStream.schema(schema_of(table)).options(
-        maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True
-    )
+    reader = file_stream(spark, max_batch_bytes).schema(schema_of(table)).option("recursiveFileLookup", True)
     # The file source takes a plain path only for a folder; as a glob it matches a single file too.
     return reader.parquet(table_path(folder, f"{{{table}}}"))
 

@@ -57,7 +57,7 @@ class CampaignLift:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._report = StoredTable(spark, f"{folder}/report", LIFT_SCHEMA, ["band"])
+        self._report = StoredTable(spark, f"{folder}/report", LIFT_SCHEMA, ["band"], buckets=1)
 
     def start(self, outcomes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of scored members with outcomes, replacing the report after each batch."""

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staylift.session import in_parallel
-from staylift.sources.deliveries import destinations, file_ledger, parse_lines, scan_files, stage_lines
+from staylift.sources.deliveries import file_ledger, scan_files, stage_lines
 from staylift.sources.folders import SharedPath, staging_path
 from staylift.sources.stored import StoredTable
-from staylift.sources.tables import MAX_BYTES_PER_BATCH, append_batch, table_path
-from staylift.sources.text import number_lines
+from staylift.sources.tables import MAX_BYTES_PER_BATCH, append_batch, file_stream, table_path
 from staylift.streaming.runner import start_merging
 
 LEDGER_SCHEMA = "file_name string, accepted_lines bigint, rejected_lines bigint, empty_lines bigint"
@@ -19,14 +18,15 @@ LEDGER_SCHEMA = "file_name string, accepted_lines bigint, rejected_lines bigint,
 class FileLoader:
     """Appends each new file to the typed tables and the quarantine in ``folder``, exactly once.
 
-    Files must appear whole, so they should be written elsewhere and moved in. A header that lacks
-    a column stops the stream before any file of its batch is loaded.
+    Files must appear whole, so they should be written elsewhere and moved in; their dates do not matter.
+    A header that lacks a column, or a data file of no known table, stops the stream before any
+    file of its batch is loaded.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._ledger = StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, ["file_name"])
+        self._ledger = StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, ["file_name"], buckets=1)
 
     def start(
         self, landing: str, interval: str | None = None, max_batch_bytes: int = MAX_BYTES_PER_BATCH
@@ -35,15 +35,15 @@ class FileLoader:
 
         def load(batch: int, scanned: DataFrame) -> None:
             staged = staging_path(SharedPath(self._spark, self._folder))
-            parsed = stage_lines(parse_lines(number_lines(scanned, landing)), str(staged))
-            tables = destinations(parsed)
+            lines = stage_lines(scanned, landing, str(staged))
+            tables = lines.destinations()
             in_parallel(
                 self._spark, lambda name: append_batch(tables[name], table_path(self._folder, name), batch), tables
             )
-            self._ledger.upsert(batch, file_ledger(parsed))
+            self._ledger.upsert(batch, file_ledger(lines.numbered))
             staged.delete()
 
-        files = scan_files(self._spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), landing)
+        files = scan_files(self._spark, landing, file_stream(self._spark, max_batch_bytes))
         return start_merging(files, load, self._ledger, self._folder, interval, "append")
 
     def read(self) -> DataFrame:

@@ -32,8 +32,7 @@ class StoredRoster:
 
     def seed(self, roster: DataFrame) -> None:
         """Store the first roster. Its rows have no change time, so any valid change overrides them."""
-        unchanged = {"change_id": F.lit(None), "changed_at": F.lit(None), "is_removal": F.lit(False)}
-        self._apply("first roster", roster.withColumns(unchanged))
+        self._apply("first roster", _as_changes(roster))
 
     def merge(self, batch: str | int, changes: DataFrame) -> None:
         """Apply a batch's valid changes, and set the others aside with a reason."""
@@ -43,8 +42,7 @@ class StoredRoster:
 
     def read(self) -> DataFrame:
         """The current members, with the ``change_id`` that decided each, if any."""
-        present = self._members.read().where(~F.col("is_removal"))
-        return present.select("member_id", "signup_date", "churn", "outreach", "change_id")
+        return _present(self._members.read())
 
     def invalid_changes(self) -> DataFrame:
         """The changes set aside, each with its ``reason`` and ``batch``."""
@@ -53,10 +51,28 @@ class StoredRoster:
     def _apply(self, batch: str, rows: DataFrame) -> None:
         if self._members.has(batch):
             return
-        columns = columns_of("roster_changes")
-        rivals = self._members.read(rows.select("member_id")).unionByName(rows.select(*columns))
-        winner = F.max_by(F.struct(*columns), F.struct("changed_at", "change_id"))
-        self._members.upsert(batch, rivals.groupBy("member_id").agg(winner.alias("row")).select("row.*"))
+        self._members.upsert(batch, _deciding(self._members.read(rows.select("member_id")), rows))
+
+
+def corrected_roster(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """What a ``StoredRoster`` would hold after all of ``changes``, in one pass and without storing anything."""
+    return _present(_deciding(_as_changes(roster), changes.where(_invalid_reason().isNull())))
+
+
+def _as_changes(roster: DataFrame) -> DataFrame:
+    return roster.withColumns({"change_id": F.lit(None), "changed_at": F.lit(None), "is_removal": F.lit(False)})
+
+
+def _deciding(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each member's last change, by time and then by id."""
+    columns = columns_of("roster_changes")
+    winner = F.max_by(F.struct(*columns), F.struct("changed_at", "change_id"))
+    rivals = earlier.select(*columns).unionByName(later.select(*columns))
+    return rivals.groupBy("member_id").agg(winner.alias("row")).select("row.*")
+
+
+def _present(deciding: DataFrame) -> DataFrame:
+    return deciding.where(~F.col("is_removal")).select("member_id", "signup_date", "churn", "outreach", "change_id")
 
 
 def _invalid_reason() -> Column:

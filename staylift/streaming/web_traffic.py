@@ -27,7 +27,7 @@ class DailyRiskTraffic:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._days = StoredTable(spark, f"{folder}/days", TRAFFIC_SCHEMA, ["visit_date"])
+        self._days = StoredTable(spark, f"{folder}/days", TRAFFIC_SCHEMA, ["visit_date"], buckets=1)
 
     def start(self, web_visits: DataFrame, risk_titles: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of visits. A late visit updates the row of its own day."""
@@ -58,7 +58,7 @@ class TitleCorrelations:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._readers = StoredTable(spark, f"{folder}/readers", READER_SCHEMA, ["member_id", "title"])
-        self._titles = StoredTable(spark, f"{folder}/titles", TITLE_SCHEMA, ["title"])
+        self._titles = StoredTable(spark, f"{folder}/titles", TITLE_SCHEMA, ["title"], buckets=1)
 
     def start(self, web_visits: DataFrame, roster: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of visits."""

@@ -76,7 +76,7 @@ DELIVERED_FILES = {
         *(f"2025-07-02,page {number},{number},,NULL" for number in range(300)),
         "",
     ],
-    "drop_2/claims.csv": ["member_id,icd_code,diagnosis_date", "1,I10,1500-03-01", "1,I10,0000-01-01"],
+    "_late/.resent/claims.csv": ["member_id,icd_code,diagnosis_date", "1,I10,1500-03-01", "1,I10,0000-01-01"],
     "drop_2/test_claims.csv": ["diagnosis_date,icd_code,member_id"],
 }
 
@@ -144,4 +144,6 @@ def odd_tables(seed: int = 5) -> dict[str, list[tuple]]:
         ),
         "watch_titles": [("Sleep",), ("Sleep",), (None,), ("",), ("café games",), ("never visited",)],
         "baseline_metrics": [("roc_auc", 0.49), ("churn_f1", None), ("accuracy", 0.5), ("unused", 1.0)],
+        "campaign_costs": [("free", 0.0, 9.0), ("call", 1.0, 90.0), ("Call", 1.0, 90.0), ("dear", 99.0, 9.0)]
+        + [("unpriced", None, 9.0), ("refund", -1.0, 9.0), ("broken", 1.0, math.nan)],
     }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -14,26 +15,48 @@ from staylift.analysis.validation import validate_inputs
 from staylift.errors import InputError
 from staylift.plans.ingest import quarantine_bad_lines
 from staylift.plans.targeting import outreach_list
-from staylift.session import local_table
+from staylift.session import local_table, materialize
 from staylift.sources.csv_tables import CsvFormat, read_csv_table
 from staylift.sources.deliveries import TYPED_TABLES, accepted_lines, load_deliveries, parse_lines, scan_files
+from staylift.sources.folders import SharedPath
 from staylift.sources.outreach_csv import read_outreach_list, write_outreach_list
 from staylift.sources.schemas import check_schema
 from staylift.sources.stored import StoredTable
 from staylift.sources.tables import read_logs, read_table
-from staylift.sources.text import number_lines
+from staylift.sources.text import locate_lines, number_lines
 from tests.odd_tables import DELIVERED_FILES, odd_tables
-from tests.support import assert_same_rows, rows_of, utc, write_csv, write_files
+from tests.support import assert_same_rows, physical_plan, recorded_plans, rows_of, utc, write_csv, write_files
 
-in_one_task_or_many = pytest.mark.parametrize("split_above_bytes", [10**9, 1], ids=["whole", "blocks"])
+either_line_end = pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, odd_dir, scattered, tmp_path):
-    write_files(tmp_path / "a 100%", {**DELIVERED_FILES, "drop_2/notes.csv": ["no table"]})
-    folder = str(tmp_path / "a 100%")
-    scanned = scan_files(spark.read, folder)
-    assert scanned.select("block_start").distinct().count() > 3
-    assert_same_rows(number_lines(scanned, folder), read_table(spark, odd_dir, "export_lines"))
+    write_files(tmp_path / "a [100%], b", DELIVERED_FILES)
+    folder = str(tmp_path / "a [100%], b")
+    located = materialize(locate_lines(scan_files(spark, folder), folder))
+    assert located.select("block_start").distinct().count() > 3
+    expected = read_table(spark, odd_dir, "export_lines")
+    assert_same_rows(number_lines(located).select(*expected.columns), expected)
+
+
+def test_part_folders_and_compressed_and_hidden_files_load_without_a_raw_copy(spark, tmp_path):
+    names = ["claims.csv/part-00000.csv", "claims.csv/part-00001.csv", "_late/claims.csv", "a/claims.csv.gz"]
+    files = {name: ["member_id,icd_code,diagnosis_date", f"{member},I10,"] for member, name in enumerate(names)}
+    write_files(tmp_path / "in", {**files, "claims.csv/_SUCCESS": ["{}"], "README.txt": ["a note"]})
+    packed = tmp_path / "in" / names[-1]
+    packed.write_bytes(gzip.compress(packed.read_bytes()))
+    with recorded_plans() as plans:
+        accepted = load_deliveries(spark, str(tmp_path / "in"), str(tmp_path / "out"), strict=True)
+    assert rows_of(accepted.select("member_id", "file_name")) == list(enumerate(names))
+    assert not [step for step in "\n".join(plans).splitlines() if "ExistingRDD" in step and "line_text" in step]
+
+
+@pytest.mark.parametrize("name", ["claims.csv.zip", "a/claims_2.tsv", "notes.csv", "a/" * 9 + "_b/claims.csv"])
+def test_a_file_that_cannot_be_loaded_is_named_before_any_table_is_replaced(spark, tmp_path, name):
+    write_files(tmp_path / "in", dict.fromkeys([name, "claims.csv"], ["member_id,icd_code,diagnosis_date"]))
+    with pytest.raises(InputError, match=name[:20]):
+        load_deliveries(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
 
 
 def test_every_delivered_line_is_loaded_or_set_aside(spark, odd_dir, tmp_path):
@@ -79,51 +102,68 @@ def test_quarantining_again_adds_no_copies(spark, odd_dir, tmp_path):
     assert first and first == rows_of(quarantine_bad_lines(spark, odd_dir, str(tmp_path)))
 
 
-@in_one_task_or_many
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_csv_text_loads_unchanged(spark, odd_dir, scattered, tmp_path, split_above_bytes, line_end):
+@either_line_end
+def test_csv_text_loads_unchanged_and_without_a_shuffle(spark, odd_dir, scattered, tmp_path, line_end):
     extra = [(1, 'two\n\n"broken"\nfields', "first\nand second", "line\n" * 3000, None)]
-    write_csv(tmp_path / "web_visits.csv", "web_visits", odd_tables()["web_visits"] + extra, line_end)
-    loaded = read_csv_table(spark, str(tmp_path / "web_visits.csv"), "web_visits", CsvFormat((), split_above_bytes))
+    rows, path = odd_tables()["web_visits"] + extra, tmp_path / "web_visits.csv"
+    for part in range(2):
+        write_csv(path / f"part-{part}", "web_visits", rows[part::2], line_end)
+    loaded = read_csv_table(spark, str(path), "web_visits", CsvFormat(missing_words=()))
     original = read_table(spark, odd_dir, "web_visits")
     assert_same_rows(loaded, original.union(local_table(spark, extra, original.schema.toDDL())))
-    assert (loaded.select(F.spark_partition_id()).distinct().count() > 1) == (
-        split_above_bytes == 1 or line_end == "\r\n"
-    )
+    assert loaded.rdd.getNumPartitions() == 2 and "Exchange" not in physical_plan(loaded)
+
 
+@either_line_end
+@pytest.mark.parametrize("repeats", [1, 3000], ids=["small", "many blocks"])
+def test_one_csv_grammar_holds_at_every_size(spark, scattered, tmp_path, line_end, repeats):
+    records = ['1,,Best 55" TVs,07/01/2025', "", '2,"a,""b","lone\rreturn",03/09/2025 02:30:00', '3,," two\r\nlines\\",']
+    lines = ["", "member_id,note,event_type,timestamp", *records * repeats]
+    (tmp_path / "log.csv").write_bytes(line_end.join(lines).encode())
+    month_first = CsvFormat(time_formats=("MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss"))
+    expected = [(1, 'Best 55" TVs', utc("2025-07-01")), (2, "lone\rreturn", utc("2025-03-09 02:30"))]
+    expected.append((3, " two\r\nlines\\", None))
+    assert rows_of(read_csv_table(spark, str(tmp_path / "log.csv"), "app_usage", month_first)) == sorted(expected * repeats)
 
-@in_one_task_or_many
-def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path, split_above_bytes):
-    lines = ["note,diagnosis_date,icd_code,member_id", "x,2025-07-01T01:00:00+02:00,NA,-3.0", "", 'x,null,"",']
+
+def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path):
+    lines = ['\ufeff"note",diagnosis_date,icd_code,member_id', "x,2025-07-01T01:00:00+02:00,NA,-3.0", "", 'x,null,"",']
     write_files(tmp_path, {"claims.csv": lines})
-    loaded = read_csv_table(
-        spark, str(tmp_path / "claims.csv"), "claims", CsvFormat(split_above_bytes=split_above_bytes)
-    )
+    loaded = read_csv_table(spark, str(tmp_path / "claims.csv"), "claims")
     assert rows_of(loaded) == [(-3, None, utc("2025-06-30 23:00")), (None, None, None)]
 
 
+@pytest.mark.parametrize("record", ["1,I10", "1,I10,,"])
+def test_a_csv_record_must_fit_its_header(spark, tmp_path, record):
+    write_files(tmp_path, {"claims.csv": ["member_id,icd_code,diagnosis_date", record]})
+    with pytest.raises(PySparkException, match=f"does not fit the header in .*claims.csv: {record}"):
+        read_csv_table(spark, str(tmp_path / "claims.csv"), "claims").select("member_id").collect()
+
+
 def test_an_unreadable_csv_value_is_named(spark, tmp_path):
     write_files(tmp_path, {"claims.csv": ["member_id,icd_code,diagnosis_date", "1,I10,soon"]})
     with pytest.raises(PySparkException, match="unreadable diagnosis_date in .*claims.csv: soon"):
         read_csv_table(spark, str(tmp_path / "claims.csv"), "claims").collect()
 
 
-@in_one_task_or_many
-def test_csv_parts_must_agree_on_their_header(spark, tmp_path, split_above_bytes):
+def test_csv_parts_must_agree_on_their_header(spark, tmp_path):
     parts = {
         "a": ["member_id,icd_code,diagnosis_date", '1,"1\n2",'],
         "b": ["icd_code,member_id,diagnosis_date", "3,4,"],
     }
     write_files(tmp_path, parts)
     with pytest.raises(Exception, match="header"):
-        read_csv_table(spark, str(tmp_path), "claims", CsvFormat(split_above_bytes=split_above_bytes)).collect()
+        read_csv_table(spark, str(tmp_path), "claims").collect()
 
 
-@pytest.mark.parametrize("codes", [['5" nail', "I10", '6" nail'], ['"never closed', "I10"]], ids=["inside", "open"])
-def test_a_stray_quote_cannot_swallow_a_large_file(spark, tmp_path, codes):
-    write_files(tmp_path, {"claims.csv": ["member_id,diagnosis_date,icd_code", *(f"1,,{code}" for code in codes)]})
-    with pytest.raises(PySparkException, match=f"stray quote in .*claims.csv: 1,,{codes[0]}"):
-        read_csv_table(spark, str(tmp_path / "claims.csv"), "claims", CsvFormat(split_above_bytes=1)).collect()
+def test_a_stray_quote_cannot_swallow_a_file(spark, tmp_path):
+    def codes_read(*codes: str) -> list[str]:
+        write_files(tmp_path, {"claims.csv": ["member_id,diagnosis_date,icd_code", *(f"1,,{code}" for code in codes)]})
+        return [claim.icd_code for claim in read_csv_table(spark, str(tmp_path / "claims.csv"), "claims").collect()]
+
+    assert codes_read('5" nail', "I10", '6" nail') == ['5" nail', "I10", '6" nail']
+    with pytest.raises(InputError, match='unclosed quote in .*claims.csv: 1,,"never closed'):
+        codes_read('"never closed', "I10")
 
 
 def test_validation_checks_names_and_types_first(spark, odd_dir):
@@ -175,7 +215,7 @@ class TestStoredTable:
     SCHEMA = "key int, value string"
 
     def table(self, spark, folder: Path) -> StoredTable:
-        return StoredTable(spark, str(folder), self.SCHEMA, ["key"], compact_after=2)
+        return StoredTable(spark, str(folder), self.SCHEMA, ["key"], compact_after=2, buckets=4)
 
     def test_upserts_survive_compaction_and_replays(self, spark, tmp_path):
         table, expected = self.table(spark, tmp_path), {}
@@ -184,13 +224,28 @@ class TestStoredTable:
             rows = [(0, f"batch {batch}"), (batch // 2 + 1, f"batch {batch}")]
             table.upsert(f"2025-07/{batch} *", local_table(spark, rows, self.SCHEMA))
             expected.update(rows)
-        assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+        assert all(len(list(tmp_path.glob(f"*-snapshot-*/bucket={bucket}"))) <= 2 for bucket in range(4))
 
         reopened = self.table(spark, tmp_path)
         reopened.upsert("2025-07/0 *", local_table(spark, [(0, "replayed")], self.SCHEMA))
         assert dict(rows_of(reopened.read())) == expected
         assert rows_of(reopened.read(spark.sql("SELECT explode(array(1, 1, 77)) AS key"))) == [(1, "batch 1")]
 
+    def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(self, spark, tmp_path):
+        self.table(spark, tmp_path).replace("all", spark.range(40).selectExpr("id AS key", "'old' AS value"))
+        for batch in range(4):
+            self.table(spark, tmp_path).upsert(batch, local_table(spark, [(7, f"new {batch}")], self.SCHEMA))
+        [first], table = tmp_path.glob("*-all"), self.table(spark, tmp_path)
+        [touched] = {part.name for part in tmp_path.glob("*/bucket=*") if part.parent != first}
+        assert len(list(tmp_path.glob("*-snapshot-*"))) == 3
+
+        assert f"file:{first / touched}" in table.superseded()
+        for folder in table.superseded():
+            SharedPath(spark, folder).delete()
+        assert dict(rows_of(self.table(spark, tmp_path).read())) == dict.fromkeys(range(40), "old") | {7: "new 3"}
+        found = table.read(spark.sql("SELECT 7L AS key"))
+        assert rows_of(found) == [(7, "new 3")] and all(f"/{touched}/" in file for file in found.inputFiles())
+
     def test_a_failed_write_leaves_the_table_readable_and_can_be_repeated(self, spark, tmp_path):
         table, rows = self.table(spark, tmp_path), spark.range(1).toDF("key")
         table.replace("first", rows.withColumn("value", F.lit("old")))

@@ -14,16 +14,25 @@ from staylift.models.policy import Policy
 from staylift.plans import streams
 from staylift.plans.catalog import sql_of
 from staylift.plans.steps import CLAIM_COUNTS_SQL, RISK_TITLES_SQL
-from staylift.sources.deliveries import destinations, file_ledger, parse_lines
+from staylift.sources.deliveries import StagedLines, file_ledger, parse_lines
 from staylift.sources.folders import SharedPath
 from staylift.sources.schemas import LOGS
 from staylift.sources.tables import Logs, read_logs, read_table, stream_table
 from staylift.streaming.campaign import LatestScores
 from staylift.streaming.file_loader import FileLoader
-from staylift.streaming.merges import ActivitySummary, StoredRoster
+from staylift.streaming.merges import ActivitySummary, StoredRoster, corrected_roster
 from staylift.streaming.web_traffic import TitleCorrelations
 from tests.odd_tables import DELIVERED_FILES, odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_of, utc, write_files, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    date_back,
+    rows_of,
+    table_of,
+    utc,
+    write_files,
+    write_rows,
+)
 
 # Each job, the tables that it follows, and the stored table that it commits last.
 STREAMS = [
@@ -55,13 +64,13 @@ def stopping_at_commit(table: str, after: bool) -> Iterator[None]:
 
 
 @pytest.mark.parametrize("job, followed, result_table", STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_a_stream_is_right_after_every_arrival_and_every_stop(spark, tmp_path, job, followed, result_table):
+def test_a_stream_is_right_after_every_stop_and_every_ever_older_arrival(spark, tmp_path, job, followed, result_table):
     data, output, tables = str(tmp_path / "data"), str(tmp_path / "out"), odd_tables()
     for name in tables.keys() - set(followed):
         write_rows(data, name, tables[name])
     for part in range(3):
         for name in followed:
-            write_rows(data, name, tables[name][part::3])
+            date_back(write_rows(data, name, tables[name][part::3]), years=part)
         if part:
             with stopping_at_commit(result_table, after=part == 1):
                 job(spark, data, output)
@@ -117,13 +126,15 @@ def test_files_are_loaded_exactly_once_into_tables_that_other_jobs_read(spark, o
     write_files(landing, dict(files[:2]))
     load()
     write_files(landing, dict(files[2:]))
+    for name, _ in files[2:]:
+        date_back(landing / name, years=1)
     with stopping_at_commit("ledger", after=False):
         load()
     load()
 
     parsed = parse_lines(read_table(spark, odd_dir, "export_lines"))
     assert_same_rows(FileLoader(spark, output).read(), file_ledger(parsed))
-    for name, expected in destinations(parsed).items():
+    for name, expected in StagedLines(parsed, parsed).destinations().items():
         assert_same_rows(spark.read.parquet(f"{output}/{name}.parquet").drop("batch"), expected)
 
     write_rows(output, "watch_titles", [("page 1",)])
@@ -140,7 +151,7 @@ def test_arriving_members_are_scored_once_and_as_in_a_batch(spark, tmp_path):
     assert streams.stream_score_members(spark, data, output).count() == 30
     policy = Policy.load(spark, f"{output}/trained_policy")
 
-    write_rows(data, "test_churn_labels", arrivals[20:])
+    date_back(write_rows(data, "test_churn_labels", arrivals[20:]), years=1)
     write_rows(data, "churn_labels", [(number, None, 1, number % 2) for number in range(500, 600)])
     scores = streams.stream_score_members(spark, data, output)
     in_one_batch = policy.score(table_of(spark, "test_churn_labels", arrivals), read_logs(spark, data))
@@ -164,6 +175,8 @@ def test_roster_changes_merge_in_any_order(spark, tmp_path, order):
     for batch in order:
         StoredRoster(spark, str(tmp_path)).merge(batch, table_of(spark, "roster_changes", changes[batch::3]))
     assert rows_of(roster.read()) == sorted(filter(None, expected.values()))
+    in_one_pass = corrected_roster(*(table_of(spark, name, tables[name]) for name in ("churn_labels", "roster_changes")))
+    assert_same_rows(in_one_pass, roster.read())
     assert roster.invalid_changes().where(F.isnotnull("reason")).count() == len(changes) - len(valid)
 
 

@@ -74,20 +74,28 @@ def _distinct_rows(name: str, log: DataFrame, as_of: date) -> DataFrame:
         "claims": F.col("icd_code").rlike(ICD_CODE_PATTERN),
     }[name]
     time = as_instant(log, time_column(name))
+    texts = [column for column, kind in columns_of(name).items() if kind == "string"]
+    content = texts[0] if len(texts) == 1 else _digest(texts)
     return (
-        log.groupBy(*columns_of(name))
+        log.groupBy("member_id", time.alias("time"), (~good_text.eqNullSafe(True)).alias("bad_text"), content)
         .agg(F.count("*").alias("copies"))
         .select(
             F.lit(name).alias("table_name"),
             "member_id",
-            utc_date(time).alias("day"),
-            (time > midnight(as_of)).alias("after_end"),
-            (~good_text.eqNullSafe(True)).alias("bad_text"),
+            utc_date(F.col("time")).alias("day"),
+            (F.col("time") > midnight(as_of)).alias("after_end"),
+            "bad_text",
             "copies",
         )
     )
 
 
+def _digest(texts: Sequence[str]) -> Column:
+    """A SHA-256 that crosses the network in place of long texts. Their lengths keep them, and null and empty, apart."""
+    lengths = (F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts)
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256)).alias("content")
+
+
 def _report(rows: DataFrame, tables: Sequence[str], total: Column, rules: Mapping[str, Column]) -> DataFrame:
     counts = rows.groupBy("table_name").agg(
         total.alias("total_rows"), *(count.alias(rule) for rule, count in rules.items())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -154,17 +155,20 @@ def curve_zones(curve: DataFrame) -> DataFrame:
     return curve.where(F.col("saved").isNotNull()).withColumns(zones).drop("members", "chosen_percent", "is_chosen")
 
 
-def profit_curve(curve: DataFrame, member_value: float, contact_costs: Sequence[float]) -> DataFrame:
-    """What each size of a ``campaign_curve`` earns, if a saved member is worth ``member_value``.
+def profit_curve(curve: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """What each size of a ``campaign_curve`` earns in each ``scenario`` of ``contact_cost`` and ``member_value``.
 
-    There is one curve per cost of a contact. ``is_best`` marks its greatest profit, the smallest
-    size in a tie, and no row where every size loses money.
+    ``is_best`` marks a scenario's greatest profit, the smallest size in a tie, and no row where every size
+    loses money. A scenario with a missing, negative or endless amount has no curve.
     """
-    profit = F.col("saved") * member_value - F.col("n") * F.col("contact_cost")
-    place = F.row_number().over(Window.partitionBy("contact_cost").orderBy(profit.desc(), "percent"))
-    costs = F.explode(F.lit([float(cost) for cost in contact_costs])).alias("contact_cost")
-    points = curve.where(F.col("saved").isNotNull()).select(costs, "percent", "n", "saved")
-    return points.withColumns({"profit": profit, "is_best": (place == 1) & (profit > 0)})
+    point = F.struct("percent", "n", "saved")
+    points = curve.where(F.col("saved").isNotNull()).agg(F.collect_list(point)).scalar()
+    is_priced = F.forall(F.array("contact_cost", "member_value"), lambda amount: (amount >= 0) & (amount < math.inf))
+    priced = scenarios.where(is_priced).withColumn("points", points)
+    sizes = priced.select("scenario", "contact_cost", "member_value", F.inline("points"))
+    profit = F.col("saved") * F.col("member_value") - F.col("n") * F.col("contact_cost")
+    place = F.row_number().over(Window.partitionBy("scenario").orderBy(profit.desc(), "percent"))
+    return sizes.withColumns({"profit": profit, "is_best": (place == 1) & (profit > 0)})
 
 
 def uplift_deciles(scored: DataFrame) -> DataFrame:

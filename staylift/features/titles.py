@@ -38,12 +38,11 @@ def title_correlation(roster: DataFrame, web_visits: DataFrame) -> DataFrame:
     correlation is undefined, as for a title that no member of the roster visited.
     """
     totals = ChurnTotals.of(roster)
-    moments = churn_moments(member_item_counts(web_visits, "title"), roster, "title")
-    titles = web_visits.select("title").where(F.col("title").isNotNull()).distinct()
+    counts = web_visits.where(F.col("title").isNotNull()).groupBy("member_id", "title").agg(F.count("*").alias("x"))
     kind = F.when(totals.covariance() > 0, "risk").otherwise("health")
-    return titles.join(moments, "title", "left").select(
+    return churn_moments(counts, roster, "title", every_item=True).select(
         "title",
-        F.coalesce("members", F.lit(0)).alias("visitors"),
+        F.col("members").alias("visitors"),
         F.coalesce("sum_x", F.lit(0)).alias("visits"),
         totals.correlation().alias("correlation"),
         F.when(totals.correlation().isNotNull(), kind).alias("kind"),

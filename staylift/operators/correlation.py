@@ -33,14 +33,15 @@ def member_item_counts(log: DataFrame, item: str, count: str = "x") -> DataFrame
     return present.groupBy("member_id", item).agg(F.count("*").alias(count))
 
 
-def churn_moments(counts: DataFrame, roster: DataFrame, item: str) -> DataFrame:
-    """Per item that a member of the roster has, the sums that relate the count ``x`` to churn."""
-    x = F.col("x")
+def churn_moments(counts: DataFrame, roster: DataFrame, item: str, every_item: bool = False) -> DataFrame:
+    """Per item that a member of the roster has, or for ``every_item``, the sums that relate the count ``x`` to churn."""
+    members = roster.select("member_id", "churn", F.lit(1).alias("on_roster"))
+    x = F.col("x") * F.col("on_roster")
     return (
-        counts.join(roster.select("member_id", "churn"), "member_id")
+        counts.join(members, "member_id", "left" if every_item else "inner")
         .groupBy(item)
         .agg(
-            F.count("*").alias("members"),
+            F.count("on_roster").alias("members"),
             F.sum("churn").alias("churners"),
             F.sum(x).alias("sum_x"),
             F.sum(wide_integer(x) * x).alias("sum_xx"),

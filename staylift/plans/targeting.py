@@ -98,18 +98,17 @@ UNION ALL SELECT 40, floor(count(*) * 0.4::DOUBLE)::BIGINT, 0, true FROM past_ca
 ORDER BY used_fallback LIMIT 1"""
 
 
-def campaign_profit_curve(
-    spark: SparkSession, data_dir: str, member_value: float = 100, contact_costs: Sequence[float] = (0, 1, 5, 10, 20)
-) -> DataFrame:
-    """How the best campaign size shrinks as a contact costs more, relative to the worth of a saved member."""
+def campaign_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most profitable campaign size in each price scenario of ``campaign_costs``."""
     curve = targeting.campaign_curve(scored_campaign(spark, data_dir))
-    return targeting.profit_curve(curve, member_value, contact_costs)
+    return targeting.profit_curve(curve, read_table(spark, data_dir, "campaign_costs"))
 
 
 CAMPAIGN_PROFIT_CURVE_SQL = f"""
-SELECT contact_cost, percent, n, saved, 100 * saved - contact_cost * n AS profit,
-       profit > 0 AND row_number() OVER (PARTITION BY contact_cost ORDER BY profit DESC, percent) = 1 AS is_best
-FROM ({NET_SAVED_CURVE_SQL}), unnest([0, 1, 5, 10, 20]::DOUBLE[]) AS costs(contact_cost)"""
+SELECT scenario, contact_cost, member_value, percent, n, saved, member_value * saved - contact_cost * n AS profit,
+       profit > 0 AND row_number() OVER (PARTITION BY scenario ORDER BY profit DESC, percent) = 1 AS is_best
+FROM ({NET_SAVED_CURVE_SQL}), campaign_costs
+WHERE contact_cost >= 0 AND member_value >= 0 AND isfinite(contact_cost + member_value)"""
 
 
 def cutoff_by_signup_year(spark: SparkSession, data_dir: str) -> DataFrame:

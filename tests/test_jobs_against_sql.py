@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from staylift.plans.catalog import jobs, sql_of
-from tests.support import assert_matches_sql, physical_plan
+from staylift.session import materialize
+from tests.support import assert_matches_sql, recorded_plans
+
+SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|BroadcastExchange")
 
 each_job = pytest.mark.parametrize("job", [job for job in jobs().values() if sql_of(job)], ids=lambda job: job.__name__)
 
@@ -17,10 +22,15 @@ def test_on_sample_tables(spark, sample_dir, job):
 
 @each_job
 def test_on_odd_rows_in_many_tasks(spark, odd_dir, scattered, job):
-    result = job(spark, odd_dir)
-    assert_matches_sql(result, odd_dir, sql_of(job))
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "BroadcastExchange"):
-        assert slow_operator not in physical_plan(result)
+    with recorded_plans() as plans:
+        assert_matches_sql(job(spark, odd_dir), odd_dir, sql_of(job))
+    assert not SLOW_OPERATORS.findall("".join(plans))
+
+
+def test_a_slow_operator_cannot_hide_before_a_checkpoint(spark, scattered):
+    with recorded_plans() as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert SLOW_OPERATORS.findall("".join(plans)) == ["CartesianProduct"]
 
 
 @each_job

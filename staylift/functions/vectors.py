@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
-    """The model input for the named columns: numbers, or one column that is a vector already.
-
-    MLlib's trees have no branch for missing values, so null and NaN count as 0.
-    """
+def feature_vector(rows: DataFrame, features: Sequence[str], unknown: float = 0.0) -> Column:
+    """The model input for the named columns: numbers, or one column that is a vector already."""
     if _is_vector(rows, features):
         return F.col(features[0])
-    zero = F.lit(0.0)
-    return array_to_vector(F.array(*(F.coalesce(F.nanvl(F.col(name).cast("double"), zero), zero) for name in features)))
+    return array_to_vector(F.array(*(known_or(name, unknown) for name in features)))
+
+
+def known_or(feature: str, unknown: float) -> Column:
+    """A feature as a double. MLlib takes no missing values, so ``unknown`` stands in for null and NaN."""
+    return F.coalesce(F.nanvl(F.col(feature).cast("double"), F.lit(unknown)), F.lit(unknown))
 
 
 def feature_width(rows: DataFrame, features: Sequence[str]) -> int:

@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, Pro
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylift.models.classifier import Classifier, instances
+from staylift.models.classifier import BELOW_ALL_VALUES, Classifier, instances, unknown_value
 from staylift.models.training_set import TrainingSet
 
 
@@ -53,13 +53,15 @@ def tree_grid(
 
 
 DEFAULT_GRID = tree_grid()
-# Routine retraining only decides between two depths, at a small fraction of the cost.
+# For a caller who wants a quick answer: it only decides between two depths, at a small fraction of the cost.
 ROUTINE_GRID = (TreeSettings(max_depth=2), TreeSettings(max_depth=3))
 
 
-def retention_instances(training: TrainingSet, arm: int | None, where: Column | None = None) -> DataFrame:
+def retention_instances(
+    training: TrainingSet, arm: int | None, where: Column | None = None, unknown: float = BELOW_ALL_VALUES
+) -> DataFrame:
     """Instances labelled 1 for staying. The weights are those of the whole arm, whatever ``where`` keeps."""
-    return instances(training, arm, 1 - F.col("churn"), training.sizes.balancing_weight(arm), where)
+    return instances(training, arm, 1 - F.col("churn"), training.sizes.balancing_weight(arm), where, unknown)
 
 
 def fit_retention_model(
@@ -67,7 +69,8 @@ def fit_retention_model(
 ) -> Classifier:
     """Fit a model of staying on one arm, or on both if ``arm`` is None."""
     training.sizes.require_both_classes(arm)
-    return fit_instances(training, retention_instances(training, arm, where), settings)
+    unknown = BELOW_ALL_VALUES if isinstance(settings, TreeSettings) else unknown_value(settings)
+    return fit_instances(training, retention_instances(training, arm, where, unknown), settings)
 
 
 def fit_instances(training: TrainingSet, rows: DataFrame, settings: ModelChoice) -> Classifier:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Params
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,23 @@ from staylift.models.training_set import TrainingSet
 from staylift.session import materialize
 from staylift.sources.schemas import require_columns
 
-# A task's work in one pass follows its rows times the features, as MLlib bins even sparse vectors densely.
-VALUES_PER_FIT_TASK = 700_000
-MIN_ROWS_PER_FIT_TASK = 2_500
+# MLlib bins even sparse vectors densely, so a task's memory and work follow its rows times the features.
+BYTES_PER_FIT_TASK = 16_800_000
+BYTES_PER_ROW, BYTES_PER_VALUE = 140, 4
+
+BELOW_ALL_VALUES = -1e30
+
+
+def unknown_value(learner: Params) -> float:
+    """What an estimator or a model is given for a missing value.
+
+    Trees get a value below all others, so that one split tells it from 0. That would ruin any other model.
+    """
+    return BELOW_ALL_VALUES if learner.hasParam("maxDepth") else 0.0
+
+
+def rows_per_fit_task(width: int) -> int:
+    return max(1, BYTES_PER_FIT_TASK // (BYTES_PER_ROW + BYTES_PER_VALUE * width))
 
 
 @dataclass(frozen=True)
@@ -34,12 +49,18 @@ class Classifier:
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability of the positive class as ``output``. Nothing is shuffled, and streams work too."""
         require_columns(rows.columns, self.features, "the table to score")
-        scored = self.model.transform(rows.withColumn("_features", feature_vector(rows, self.features)))
+        features = feature_vector(rows, self.features, unknown_value(self.model))
+        scored = self.model.transform(rows.withColumn("_features", features))
         return scored.withColumn(output, vector_to_array(F.col("_probability"))[1]).drop("_features", "_probability")
 
 
 def instances(
-    training: TrainingSet, arm: int | None, label: Column, weight: Column, where: Column | None = None
+    training: TrainingSet,
+    arm: int | None,
+    label: Column,
+    weight: Column,
+    where: Column | None = None,
+    unknown: float = 0.0,
 ) -> DataFrame:
     """An arm's members, or those of them that meet ``where``, as ``_features``, ``label`` and ``weight``.
 
@@ -48,13 +69,12 @@ def instances(
     seeded choice of split points repeatable on any cluster.
     """
     rows = training.arm(arm) if where is None else training.arm(arm).where(where)
-    rows_per_task = max(MIN_ROWS_PER_FIT_TASK, VALUES_PER_FIT_TASK // feature_width(rows, training.features))
-    tasks = math.ceil(training.sizes.members(arm) / rows_per_task)
+    tasks = math.ceil(training.sizes.members(arm) / rows_per_fit_task(feature_width(rows, training.features)))
     return materialize(
         rows.repartition(tasks, "member_id")
         .sortWithinPartitions("member_id")
         .select(
-            feature_vector(rows, training.features).alias("_features"),
+            feature_vector(rows, training.features, unknown).alias("_features"),
             label.cast("double").alias("label"),
             weight.alias("weight"),
         )

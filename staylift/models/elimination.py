@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staylift.evaluation.targeting import campaign_curve, chosen_cutoff
 from staylift.models.boosting import TreeSettings
 from staylift.models.t_learner import out_of_fold_scores
-from staylift.models.training_set import TrainingSet
+from staylift.models.training_set import OOF_FOLDS, TrainingSet
 from staylift.operators.reshape import union_all
 from staylift.session import in_parallel, local_table
 
@@ -28,7 +28,9 @@ class _Trial(NamedTuple):
     saved: float
 
 
-def eliminate_features(training: TrainingSet, settings: TreeSettings = TreeSettings(), folds: int = 3) -> DataFrame:
+def eliminate_features(
+    training: TrainingSet, settings: TreeSettings = TreeSettings(), folds: int = OOF_FOLDS
+) -> DataFrame:
     """Repeatedly drop the feature whose removal most raises the out-of-fold number of members saved.
 
     Returns every set that was tried. Step 0 is the full set; ``saved`` is the peak of the set's

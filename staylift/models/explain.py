@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
 from math import comb
 
@@ -10,15 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylift.functions.scores import own_arm_stay
+from staylift.functions.vectors import known_or
+from staylift.models.classifier import BELOW_ALL_VALUES
 from staylift.models.t_learner import TLearner
 from staylift.models.training_set import DEFAULT_SEED, TrainingSet
 from staylift.operators.auc import exact_auc
+from staylift.operators.lookup import lookup_join
 from staylift.operators.ordering import running_totals, with_rank
 from staylift.operators.reshape import long_features, with_all_keys
 from staylift.session import materialize
 
-# Exact Shapley values score every subset of the features, so their number must stay small.
-MAX_EXPLAINED_FEATURES = 12
+# Exact Shapley values score every subset of the features in use. Of more features, some orders are walked instead.
+MAX_EXACT_FEATURES = 10
+SAMPLED_ORDERS = 64
 
 
 def permutation_importance(learner: TLearner, holdout: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -71,37 +77,41 @@ def typical_member(training: TrainingSet) -> dict[str, float]:
 
 
 def uplift_contributions(learner: TLearner, members: DataFrame, typical: Mapping[str, float]) -> DataFrame:
-    """Add each member's exact Shapley values of the uplift, as the struct ``contributions``.
+    """Add each member's Shapley values of the uplift, as the struct ``contributions``.
 
-    A feature left out of a subset takes its ``typical`` value, so a member's contributions add up
-    to their uplift minus ``typical_uplift``. The subsets are generated, scored and summed within
-    the member's task; only one row per member is shuffled.
+    A feature left out of a subset takes its ``typical`` value, so a member's contributions always add up
+    to their uplift minus ``typical_uplift``. They are exact while the models use at most
+    ``MAX_EXACT_FEATURES`` features, and beyond that the mean over a fixed sample of feature orders.
+
+    Members who lie between the same split points of the trees share a pattern, which is explained once.
+    A feature that no tree uses contributes 0 and costs nothing.
     """
-    features = learner.features
-    if len(features) > MAX_EXPLAINED_FEATURES:
-        raise ValueError(f"exact explanations take at most {MAX_EXPLAINED_FEATURES} features, not {len(features)}")
-    subset = F.col("_subset")
+    seen = _as_the_models_see(learner)
+    patterned = materialize(members.withColumn("_pattern", F.struct(*(seen[name].alias(name) for name in seen))))
+    is_inside, weights = _subsets(len(seen))
 
-    def value_in_subset(bit: int, name: str) -> Column:
-        is_in_subset = F.getbit(subset, F.lit(bit)) == 1
-        return F.when(is_in_subset, F.col(name).cast("double")).otherwise(typical[name]).alias(name)
+    def of_subset(values: np.ndarray) -> Column:
+        return F.from_json(F.lit(json.dumps(values.astype(float).tolist())), "array<double>")[F.col("_subset")]
 
-    def contribution(bit: int, name: str) -> Column:
-        return F.sum(F.lit(_shapley_weights(bit, len(features)))[subset] * F.col("uplift_score")).alias(name)
+    inputs = {name: F.lit(typical[name]) for name in learner.features}
+    shares = {name: F.lit(0.0) for name in learner.features}
+    for name, inside, weight in zip(seen, is_inside.T, weights.T):
+        inputs[name] = F.when(of_subset(inside) == 1, F.col("_pattern")[name]).otherwise(typical[name])
+        shares[name] = F.sum(of_subset(weight) * F.col("uplift_score"))
 
     # Scoring is heavy for the bytes involved, so the task count is fixed rather than left to follow their size.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    subsets = members.repartition(tasks, "member_id").withColumn(
-        "_subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(features) - 1)))
-    )
-    scored = learner.score(
-        subsets.select("member_id", "_subset", *(value_in_subset(*each) for each in enumerate(features)))
-    )
-    explained = scored.groupBy("member_id").agg(
-        F.struct(*(contribution(*each) for each in enumerate(features))).alias("contributions"),
-        F.max(F.when(subset == 0, F.col("uplift_score"))).alias("typical_uplift"),
+    patterns = patterned.select("_pattern").distinct().repartition(tasks, "_pattern")
+    subsets = patterns.withColumn("_subset", F.explode(F.sequence(F.lit(0), F.lit(len(weights) - 1))))
+    explained = (
+        learner.score(subsets.withColumns(inputs))
+        .groupBy("_pattern")
+        .agg(
+            F.struct(*(share.alias(name) for name, share in shares.items())).alias("contributions"),
+            F.max(F.when(F.col("_subset") == 0, F.col("uplift_score"))).alias("typical_uplift"),
+        )
     )
-    return members.join(explained, "member_id")
+    return lookup_join(patterned, explained, ["_pattern"]).drop("_pattern")
 
 
 def top_reasons(learner: TLearner, members: DataFrame, typical: Mapping[str, float], reasons: int = 3) -> DataFrame:
@@ -129,10 +139,29 @@ def top_reasons(learner: TLearner, members: DataFrame, typical: Mapping[str, flo
     )
 
 
-def _shapley_weights(bit: int, n_features: int) -> np.ndarray:
-    """The weight of each subset's score in one feature's Shapley value: positive if the subset holds it."""
-    weights = np.empty(2**n_features)
-    for subset in range(len(weights)):
-        inside = subset >> bit & 1
-        weights[subset] = (1 if inside else -1) / (n_features * comb(n_features - 1, subset.bit_count() - inside))
-    return weights
+def _as_the_models_see(learner: TLearner) -> dict[str, Column]:
+    """The features in use. For trees, each value is moved up to the next split point, which changes no score."""
+    trees = [getattr(getattr(arm, "model", None), "toDebugString", None) for arm in (learner.control, learner.treated)]
+    if None in trees:
+        return {name: F.col(name).cast("double") for name in learner.features}
+    splits: dict[str, set[float]] = {}
+    for index, point in sorted(re.findall(r"feature (\d+) <= ([^)]+)", "".join(trees))):
+        splits.setdefault(learner.features[int(index)], {np.inf}).add(float(point))
+
+    def rounded_up(name: str) -> Column:
+        return F.array_min(F.filter(F.lit(sorted(splits[name])), lambda point: known_or(name, BELOW_ALL_VALUES) <= point))
+
+    return {name: rounded_up(name) for name in splits} or {learner.features[0]: F.lit(0.0)}
+
+
+def _subsets(features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Subsets by features, the empty one first: whether the subset holds the feature, and its score's weight there."""
+    if features <= MAX_EXACT_FEATURES:
+        inside = np.arange(2**features)[:, None] >> np.arange(features) & 1
+        orders = np.array([features * comb(features - 1, others) for others in range(features)])
+        return inside, (2 * inside - 1) / orders[inside.sum(axis=1, keepdims=True) - inside]
+    # Walking each order backwards too makes the shares exact wherever features interact only in pairs.
+    places = np.random.default_rng(DEFAULT_SEED).random((SAMPLED_ORDERS // 2, 1, features)).argsort()
+    lead = np.arange(features + 1)[:, None] - np.concatenate([places, features - 1 - places])
+    weights = ((lead == 1).astype(float) - (lead == 0)) / SAMPLED_ORDERS
+    return (lead > 0).reshape(-1, features), weights.reshape(-1, features)

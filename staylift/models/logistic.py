@@ -50,7 +50,8 @@ def fit_logistic_t_learner(features: DataFrame) -> TLearner:
     training.sizes.require_both_classes(*ARM_NAMES)
 
     def fit(arm: int) -> LogisticModel:
-        return _fit_ridge(retention_instances(training, arm), total_weight=2 * training.sizes.churners(arm))
+        rows = retention_instances(training, arm, unknown=0.0)
+        return _fit_ridge(rows, total_weight=2 * training.sizes.churners(arm))
 
     return TLearner(*in_parallel(features.sparkSession, fit, ARM_NAMES))
 

@@ -14,7 +14,7 @@ from staylift.features.table import FEATURES
 from staylift.functions.arms import ARM_NAMES, CONTROL, TREATED
 from staylift.operators.ordering import with_rank
 from staylift.session import materialize
-from staylift.sources.schemas import require_columns
+from staylift.sources.schemas import require_columns, require_one_row_per_member
 
 DEFAULT_SEED = 42
 OOF_FOLDS = 5
@@ -123,7 +123,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, table: DataFrame, roles: Roles = Roles(), seed: int = DEFAULT_SEED) -> TrainingSet:
-        """Check a table's columns and labels, give them their standard names, and store the rows."""
+        """Check a table's columns, key and labels, give them their standard names, and store the rows."""
         labels = {"member_id": roles.key, "outreach": roles.treatment, "churn": roles.outcome}
         require_columns(table.columns, [*labels.values(), *roles.features], "the training table")
         clashes = set(roles.features) & {*labels, *labels.values()}
@@ -132,6 +132,7 @@ class TrainingSet:
         rows = materialize(
             table.select(*(F.col(source).alias(name) for name, source in labels.items()), *roles.features)
         )
+        require_one_row_per_member(rows, "the training table")
         return cls(rows, tuple(roles.features), ClassSizes.of(rows), seed)
 
     def dealt(self) -> TrainingSet:

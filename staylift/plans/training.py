@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staylift.evaluation.feed import with_current_delivery
 from staylift.evaluation.holdout import write_holdout_reports
-from staylift.evaluation.targeting import decide_contacts
+from staylift.evaluation.targeting import EXTREME_MEMBERS, decide_contacts
 from staylift.features.counts import COUNT_VECTOR, Vocabulary, term_counts
-from staylift.features.table import member_master, with_ratios
+from staylift.features.table import fit_features, member_master, with_ratios
 from staylift.functions.scores import STAY_PROBABILITIES, score_columns
+from staylift.functions.times import as_instant, days_before
 from staylift.models import elimination, experiments, explain, logistic, policy, training_set, tuning
-from staylift.models.boosting import ROUTINE_GRID, TreeSettings, fit_retention_model, tree_grid
+from staylift.models.boosting import DEFAULT_GRID, TreeSettings, fit_retention_model, tree_grid
 from staylift.models.policy import Policy
+from staylift.models.shelf import PolicyShelf
 from staylift.models.t_learner import fit_t_learner, out_of_fold_scores
 from staylift.models.training_set import DEFAULT_SEED, Roles, TrainingSet
 from staylift.plans.common import (
@@ -25,11 +29,11 @@ from staylift.plans.common import (
 )
 from staylift.session import materialize, new_work_folder
 from staylift.sources.tables import has_holdout_logs, read_holdout_logs, read_logs, read_table, table_path, write_table
+from staylift.streaming.merges import corrected_roster
 
 SEARCH_GRID = tree_grid(max_depth=(2, 3), learning_rate=(0.05, 0.1), n_trees=(50,))
 LOSS_CURVE_SETTINGS = TreeSettings(learning_rate=0.1, max_depth=3, n_trees=150)
-# Elimination fits six models for every set that it tries, so each takes fewer, larger steps.
-ELIMINATION_SETTINGS = TreeSettings(learning_rate=0.3, n_trees=8)
+BLEND_GRID = tree_grid(max_depth=(2, 4), learning_rate=(0.2,), n_trees=(30,))
 # One count says little, so more trees are needed. A least leaf size would shut the rare counts out.
 SPARSE_SETTINGS = TreeSettings(learning_rate=0.2, n_trees=40, min_leaf_share=0.0)
 
@@ -60,10 +64,14 @@ def weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_arms(
-    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[TreeSettings] = SEARCH_GRID
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    grid: Sequence[TreeSettings] = SEARCH_GRID,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Search a grid for each arm by cross-validated ROC-AUC; saves the winners, refitted, as ``models``."""
-    search = tuning.tune_arms(TrainingSet.of(training_features(spark, data_dir)), grid)
+    search = tuning.tune_arms(TrainingSet.of(training_features(spark, data_dir), seed=seed), grid)
     folder = f"{output or new_work_folder(spark, 'tuning')}/models"
     policy.save_learner(spark, fit_t_learner(search.training, search.best), folder)
     varies_leaves = len({candidate.min_leaf_share for candidate in grid}) > 1
@@ -84,7 +92,7 @@ def train_policy(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    grid: Sequence[TreeSettings] = ROUTINE_GRID,
+    grid: Sequence[TreeSettings] = DEFAULT_GRID,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune, choose the share to contact and refit; saves the ``policy`` and returns the out-of-fold curve."""
@@ -94,13 +102,65 @@ def train_policy(
     return run.curve.select("percent", "n", "n_treated", "n_control", "saved", "is_chosen")
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def blended_scorer_policy(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    grid: Sequence[TreeSettings] = BLEND_GRID,
+    seed: int = 7,
+    top_k: int = 25,
+) -> DataFrame:
+    """Blend two outside scorers into one contact policy; saves its ``models``, its curve and both extremes.
+
+    The features are both scorers' probabilities and the member's tenure. Where one is absent it stays
+    unknown, and is not taken for 0. Returns every member's out-of-fold scores, rank and decision.
+    """
+    members = with_current_delivery(*(read_table(spark, data_dir, name) for name in ("past_campaign", "score_deliveries")))
+    features = {f"first_{name}": F.col(name) for name in STAY_PROBABILITIES}
+    features |= {f"second_{name}": F.col("current")[name] for name in STAY_PROBABILITIES}
+    features["tenure_days"] = days_before(as_instant(members, "signup_date"))
+    table = members.withColumns(features).select("member_id", "outreach", "churn", "current.delivery_id", *features)
+    table = materialize(table)
+
+    run = policy.train_policy(table, Roles(list(features)), grid, seed)
+    run.save(output or new_work_folder(spark, "blend"), top_k)
+    known = table.select("member_id", "delivery_id", "tenure_days")
+    return decide_contacts(run.out_of_fold_scores.join(known, "member_id"), run.share).select(
+        "member_id", "outreach", "churn", "delivery_id", "tenure_days", "fold", *STAY_PROBABILITIES, "rank", "contact"
+    )
+
+
+def refresh_policy(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = DEFAULT_SHARE
+) -> DataFrame:
+    """Retrain after roster corrections, and put the new policy live only if it saves more hold-out members.
+
+    ``output`` keeps the numbered ``policies``. If none is live yet, one is first trained on the uncorrected
+    roster. Returns both rivals' hold-out scores, each with its members saved and whether it is now live.
+    """
+    shelf = PolicyShelf(spark, f"{output or new_work_folder(spark, 'refresh')}/policies")
+    roster, logs = read_table(spark, data_dir, "churn_labels"), read_logs(spark, data_dir)
+
+    def train(members: DataFrame) -> int:
+        fitted = fit_features(members, logs)
+        training = TrainingSet.of(fitted.training)
+        return shelf.add(Policy(fit_t_learner(training), fitted.risk_titles, share), training.sizes.members())
+
+    if shelf.live_version() is None:
+        shelf.put_live(train(roster))
+    challenger = train(materialize(corrected_roster(roster, read_table(spark, data_dir, "roster_changes"))))
+    return shelf.contest(challenger, read_table(spark, data_dir, "test_churn_labels"), read_holdout_logs(spark, data_dir))
+
+
+def evaluate_holdout(
+    spark: SparkSession, data_dir: str, output: str | None = None, top_k: int = EXTREME_MEMBERS
+) -> DataFrame:
     """Score every hold-out member with both models; writes the scores and all quality and lift reports."""
     output = output or new_work_folder(spark, "evaluation")
     training, holdout = training_and_holdout_features(spark, data_dir)
     scored = fit_t_learner(TrainingSet.of(training)).score(holdout)
     stored = write_table(scored, table_path(output, "holdout_scores"))
-    write_holdout_reports(stored, read_table(spark, data_dir, "baseline_metrics"), output)
+    write_holdout_reports(stored, read_table(spark, data_dir, "baseline_metrics"), output, top_k)
     return stored.withColumns(score_columns()).select(
         "member_id",
         "outreach",
@@ -157,9 +217,9 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, output: str | Non
     return scores
 
 
-def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def backward_feature_elimination(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Curate the features by dropping, one at a time, those without which more members are saved."""
-    return elimination.eliminate_features(TrainingSet.of(training_features(spark, data_dir)), ELIMINATION_SETTINGS)
+    return elimination.eliminate_features(TrainingSet.of(training_features(spark, data_dir), seed=seed))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

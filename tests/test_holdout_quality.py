@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from staylift.features.table import FEATURES
-from staylift.models.boosting import tree_grid
+from staylift.models import elimination
+from staylift.models.boosting import ROUTINE_GRID, TreeSettings, tree_grid
 from staylift.models.policy import Policy, load_learner
+from staylift.models.shelf import PolicyShelf
+from staylift.outreach import RunSettings
 from staylift.plans import steps, streams, training
+from staylift.plans.common import CURRENT_DELIVERIES_SQL
 from tests.support import in_rank_order, lift_gap, observed_lift, own_arm_auc, pairwise_auc, run_sql
 
 
@@ -57,7 +64,7 @@ def test_out_of_fold_uplift_finds_the_responsive_members(spark, large_dir):
 
 
 def test_the_chosen_share_saves_more_than_contacting_everybody(spark, large_dir, tmp_path):
-    curve = training.train_policy(spark, large_dir, str(tmp_path)).toPandas().set_index("percent")
+    curve = training.train_policy(spark, large_dir, str(tmp_path), ROUTINE_GRID).toPandas().set_index("percent")
     roster = pd.read_parquet(f"{large_dir}/churn_labels.parquet")
     [chosen] = curve.index[curve.is_chosen]
     assert curve.saved[100] == pytest.approx(observed_lift(roster) * len(roster))
@@ -118,3 +125,52 @@ def test_every_listed_member_gets_three_reasons(spark, small_dir):
     assert reasons.groupby(["member_id", "rank"]).feature.nunique().to_dict() == dict.fromkeys(
         zip(listed.member_id, listed["rank"]), 3
     )
+
+
+def test_training_searches_all_27_candidates_unless_told_otherwise():
+    full = tree_grid(max_depth=(2, 3, 4), learning_rate=(0.01, 0.05, 0.1), n_trees=(50, 100, 150))
+    assert inspect.signature(training.train_policy).parameters["grid"].default == RunSettings().grid == full
+
+
+def test_the_elimination_job_curates_for_the_standard_model(spark, sample_dir, monkeypatch):
+    """A stand-in scorer ranks by the risk ratio, but backwards for as long as it is given the claim total."""
+    asked = set()
+
+    def scorer(members, settings, folds):
+        asked.add((settings, folds))
+        sign = -1 if "total_claims" in members.features else 1
+        return members.rows.withColumn("uplift_score", sign * F.col("risk_ratio"))
+
+    monkeypatch.setattr(elimination, "out_of_fold_scores", scorer)
+    [final] = training.backward_feature_elimination(spark, sample_dir).where("is_final").collect()
+    assert asked == {(TreeSettings(), 5)}
+    assert final.features == [name for name in FEATURES if name != "total_claims"] and final.gain > 0
+
+
+def test_blending_two_scorers_beats_the_first_alone(spark, large_dir, tmp_path):
+    ranked = training.blended_scorer_policy(spark, large_dir, str(tmp_path)).toPandas()
+    ranked = in_rank_order(ranked.assign(uplift_score=ranked.p_stay_treated - ranked.p_stay_control))
+    campaign = pd.read_parquet(f"{large_dir}/past_campaign.parquet")
+    assert own_arm_auc(ranked) >= own_arm_auc(campaign) + 0.01
+    assert list(ranked["rank"]) == list(range(1, len(campaign) + 1))
+    current = run_sql(large_dir, CURRENT_DELIVERIES_SQL).to_pandas().merge(campaign[["member_id"]])
+    assert set(ranked.delivery_id.dropna()) == set(current.delivery_id)
+
+    sizes = [int(len(ranked) * (percent / 100)) for percent in range(5, 101, 5)]
+    assert list(ranked.index[ranked.contact]) == list(range(max(sizes, key=lambda n: observed_lift(ranked[:n]) * n)))
+    assert list(pd.read_parquet(tmp_path / "top_persuadables.parquet").member_id) == list(ranked.member_id[:25])
+    assert list(pd.read_parquet(tmp_path / "sleeping_dogs.parquet").member_id) == list(ranked.member_id[-25:])
+    assert load_learner(spark, str(tmp_path / "models")).treated.model.getNumTrees == 30
+
+
+def test_a_refreshed_policy_goes_live_only_if_it_saves_more(spark, sample_dir, tmp_path):
+    versions = dict(list(training.refresh_policy(spark, sample_dir, str(tmp_path)).toPandas().groupby("version")))
+    for scored in versions.values():
+        listed = in_rank_order(scored.assign(uplift_score=scored.p_stay_treated - scored.p_stay_control))
+        listed = listed[: int(len(scored) * 0.65)]
+        assert np.allclose(scored.saved, observed_lift(listed) * len(listed)) and own_arm_auc(scored) >= 0.65
+    winner = 2 if versions[2].saved.max() > versions[1].saved.max() else 1
+    assert [number for number, scored in versions.items() if scored.is_live.any()] == [winner]
+    assert PolicyShelf(spark, str(tmp_path / "policies")).live_version() == winner
+    sizes = [set(scored.trained_on) for scored in versions.values()]
+    assert sizes[0] == {len(pd.read_parquet(f"{sample_dir}/churn_labels.parquet"))} != sizes[1]

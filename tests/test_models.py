@@ -12,7 +12,9 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from staylift.errors import InputError, TrainingDataError
+from staylift.models import explain
 from staylift.models.boosting import DEFAULT_GRID, TreeSettings, first_trees, fit_retention_model, tree_grid
+from staylift.models.classifier import BYTES_PER_FIT_TASK, rows_per_fit_task
 from staylift.models.elimination import eliminate_features
 from staylift.models.explain import permutation_importance, top_reasons, typical_member, uplift_contributions
 from staylift.models.policy import Policy, load_learner, save_learner, train_policy
@@ -217,6 +219,52 @@ def test_elimination_keeps_the_feature_that_drives_the_effect(training):
     assert (accepted.saved.diff().dropna() > 0).all() and accepted.saved.iloc[-1] == trials.saved.max()
     assert sorted(trials.dropped_feature[trials.step == 1]) == sorted(ROLES.features)
 
-    ranked = in_rank_order(out_of_fold_scores(training, FEW_TREES, folds=3).toPandas())
+    ranked = in_rank_order(out_of_fold_scores(training, FEW_TREES, folds=5).toPandas())
     sizes = [int(2400 * (percent / 100)) for percent in range(5, 101, 5)]
     assert trials.saved[0] == pytest.approx(max(observed_lift(ranked[:n]) * n for n in sizes))
+
+
+def test_elimination_drops_a_feature_that_crowds_out_the_useful_one(spark):
+    """A single split goes to the strong predictor of churn, and so never sees whom outreach helps."""
+    table = spark.range(1600).selectExpr("id AS member_id", "id % 2 AS outreach", "id div 2 % 2 AS frail", "id div 4 % 2 AS need")
+    table = table.withColumn("churn", F.expr("int(member_id div 8 % 10 < 1 + 6 * frail + if(need = outreach, 0, 2))"))
+    trials = eliminate_features(TrainingSet.of(table, Roles(["frail", "need"])), TreeSettings(max_depth=1, n_trees=1))
+    [final] = trials.where("is_final").collect()
+    assert (final.dropped_feature, final.features, final.percent) == ("frail", ["need"], 50)
+    assert final.saved == pytest.approx(0.2 * 800)
+
+
+def test_trees_tell_an_unknown_value_from_zero(spark):
+    table = spark.range(300).selectExpr("id AS member_id", "id % 2 AS outreach", "nullif(id % 3, 2) AS rate")
+    table = table.withColumn("churn", F.isnull("rate").cast("int"))
+    scored = fit_t_learner(TrainingSet.of(table, Roles(["rate"])), FEW_TREES).score(table).toPandas()
+    for arm in ("p_stay_control", "p_stay_treated"):
+        assert list(scored[arm] < 0.5) == list(scored.rate.isna())
+
+
+@pytest.mark.parametrize("third, complaint", [("4", "2 row.* member_id 4"), ("NULL", "member_id null")])
+def test_training_refuses_a_repeated_or_missing_member(members, third, complaint):
+    with pytest.raises(InputError, match=complaint):
+        TrainingSet.of(members.withColumn("member_id", F.expr(f"if(member_id = 3, {third}, member_id)")), ROLES)
+
+
+def test_many_features_are_explained_by_sampled_orders_and_still_add_up(spark, members, training, learner, monkeypatch):
+    def contributions(model, rows, typical) -> pd.DataFrame:
+        explained = uplift_contributions(model, model.score(rows), typical).toPandas().set_index("member_id")
+        shares = pd.DataFrame(explained.contributions.tolist(), explained.index).sort_index()
+        assert np.allclose(shares.sum(axis=1) - explained.uplift_score + explained.typical_uplift, 0)
+        return shares
+
+    names = [f"x{number}" for number in range(16)]
+    wide = members.withColumns({name: F.sin(F.col("need") * number) for number, name in enumerate(names)})
+    linear = fit_t_learner(TrainingSet.of(wide, Roles(names)), LogisticRegression(maxIter=3))
+    assert contributions(linear, wide.where("member_id < 5"), dict.fromkeys(names, 0.0)).shape == (5, 16)
+
+    typical = typical_member(training)
+    exact = contributions(learner, members, typical)
+    monkeypatch.setattr(explain, "MAX_EXACT_FEATURES", 0)
+    assert np.allclose(contributions(learner, members, typical), exact)
+
+
+def test_a_fitting_task_does_not_grow_with_the_vocabulary():
+    assert all(4 * width * rows_per_fit_task(width) <= BYTES_PER_FIT_TASK for width in (7, 1000, 100_000, 4_000_000))

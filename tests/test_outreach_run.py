@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -11,7 +12,9 @@ from staylift import outreach
 from staylift.cli import main
 from staylift.errors import InputError, TrainingDataError
 from staylift.models.boosting import tree_grid
-from staylift.models.policy import Policy
+from staylift.models.policy import Policy, load_learner
+from staylift.models.shelf import PolicyShelf
+from staylift.models.t_learner import TLearner
 from staylift.outreach import RunSettings, run_outreach
 from staylift.plans import training
 from staylift.sources.csv_tables import CsvFormat
@@ -93,6 +96,9 @@ def test_faulty_inputs_stop_the_run_clearly(spark, folder):
     write_csv(folder / "train/churn_labels.csv", "churn_labels", loyal)
     with pytest.raises(TrainingDataError, match="treated arm has 0 churner"):
         run(spark, folder)
+    write_csv(folder / "test/test_churn_labels.csv", "churn_labels", [loyal[0]] * 2)
+    with pytest.raises(InputError, match="test_churn_labels.csv has 2 row.* member_id -20"):
+        run(spark, folder)
     write_files(folder, {"test/test_app_usage.csv": ["member_id,timestamp"]})
     with pytest.raises(InputError, match="test_app_usage.csv lacks .* event_type"):
         run(spark, folder)
@@ -115,3 +121,34 @@ def test_the_command_line(spark, odd_dir, tmp_path, capsys):
     assert main(["load", "--strict", str(tmp_path / "in"), output]) == 1
     assert main(["run", str(tmp_path / "in"), str(tmp_path / "in"), output]) == 1
     assert "churn_labels.csv does not exist" in capsys.readouterr().err
+
+
+def test_the_command_line_passes_on_the_callers_settings(spark, odd_dir, folder):
+    grid = '{"max_depth": [1], "learning_rate": [0.5], "n_trees": [2]}'
+    assert main(["job", "blended_scorer_policy", "--grid", grid, "--seed", "3", "--top-k", "4", odd_dir, str(folder)]) == 0
+    model = load_learner(spark, str(folder / "models")).control.model
+    assert (model.getNumTrees, model.getMaxDepth(), model.getSeed()) == (2, 1, 3)
+    assert len(pd.read_parquet(folder / "sleeping_dogs.parquet")) == 4
+    assert main(["job", "roc_auc", "--top-k", "4", odd_dir, str(folder)]) == 1
+
+    write_files(folder, {"train/claims.csv": ["member_id,icd_code,diagnosis_date", "1,I10,02.07.2025"]})
+    assert main(["convert", "--time-format", "dd.MM.yyyy", str(folder / "train"), str(folder / "typed")]) == 0
+    assert str(read_table(spark, str(folder / "typed"), "claims").first().diagnosis_date) == "2025-07-02"
+
+
+def test_one_whole_version_is_live_wherever_a_refresh_stops(spark, sample_dir, tmp_path):
+    training.score_with_saved_policy(spark, sample_dir, str(tmp_path))
+    good, shelf = Policy.load(spark, str(tmp_path / "policy")), PolicyShelf(spark, str(tmp_path / "policies"))
+    shelf.put_live(shelf.add(replace(good, learner=TLearner(good.learner.treated, good.learner.control)), 1))
+    better, holdout = shelf.add(good, 1), (read_table(spark, sample_dir, "test_churn_labels"), read_logs(spark, sample_dir))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
+        patch.setattr(PolicyShelf, "put_live", stop)
+        shelf.contest(better, *holdout)
+    assert shelf.live_version() == 1
+    for challenger in (better, shelf.add(good, 1)):
+        assert rows_of(shelf.contest(challenger, *holdout).where("is_live").select("version").distinct()) == [(2,)]
+
+    assert main(["score", str(tmp_path / "policies"), sample_dir, str(tmp_path / "later")]) == 0
+    first, later = (spark.read.parquet(str(tmp_path / f"{name}.parquet")) for name in ("decisions", "later/decisions"))
+    assert rows_of(first) == rows_of(later)

@@ -54,7 +54,8 @@ class LineSimilarity:
             .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * step))))
         )
         shingles = range(_SHINGLES_PER_ROW)
-        hashes = (f"hash(xxhash64(substring(wide, least(first + {i * step}, last), {width}))) AS h{i}" for i in shingles)
+        starts = (f"least(first + {i * step}, last)" for i in shingles)
+        hashes = (f"hash(xxhash64(substring(wide, {start}, {width}))) AS h{i}" for i, start in enumerate(starts))
         # Flipping bits of a well-mixed hash reorders the shingles at the cost of one instruction.
         masks = random.Random(0).sample(range(1 - 2**31, 2**31), self.bands * self.rows)
         minima = (f"min(least({', '.join(f'h{i} ^ {mask}' for i in shingles)}))" for mask in masks)
@@ -68,7 +69,8 @@ class LineSimilarity:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         def is_similar(both: Column) -> Column:
-            return F.size(F.array_intersect(both[0], both[1])) / F.size(F.array_union(both[0], both[1])) >= self.threshold
+            left, right = both[0], both[1]
+            return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right)) >= self.threshold
 
         # The shingles themselves are compared, typed as strings because set operations on binary are quadratic.
         sets = (self._shingles(side, lambda shingle: shingle.cast("string")) for side in ("left_text", "right_text"))
@@ -135,9 +137,8 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         distinct = store(similarity.signatures(lines).withColumn("id", F.monotonically_increasing_id()))
         doubtful = distinct.drop("keys").join(shared_buckets(distinct, store), "id", "left")
         doubtful = store(doubtful.where((F.col("copies") > 1) | F.col("buckets").isNotNull()))
-        occurrences = store(
-            salted_join(lines, doubtful.drop("buckets"), "digest", "place", sizes="copies").select("id", "place", "text")
-        )
+        occurrences = salted_join(lines, doubtful.drop("buckets"), "digest", spread="place", sizes="copies")
+        occurrences = store(occurrences.select("id", "place", "text"))
         texts = occurrences.select("id", "text").distinct()
         items = store(doubtful.where(F.col("buckets").isNotNull()).select("id", "buckets").join(texts, "id"))
         forest = link_similar(items, similarity, store)
@@ -150,7 +151,8 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The ``place``, trimmed ``text`` and 128-bit ``digest`` of every line that is not blank."""
-    split = docs.select(document_key(), "text").select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    keyed = docs.select(document_key(), "text")
+    split = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = split.select(F.struct("key", "number").alias("place"), _trimmed(F.col("line")).alias("text"))
     digest = F.struct(F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"))
     return lines.where(F.col("text") != "").withColumn("digest", digest)

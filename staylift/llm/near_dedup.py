@@ -57,8 +57,8 @@ class EditSimilarity:
         kmers[by_value] += places_in_runs(kmers[by_value]).astype(np.uint64)
         labelled = _scramble(kmers)
         parts = min(self.sketches, math.ceil(self.sketches * len(labelled) / _RANKS_AT_ONCE))
-        lowest = np.concatenate([self._lowest(np.outer(some, labelled)) for some in np.array_split(permutations, parts)])
-        return labelled[np.sort(lowest, axis=1)] @ order_weights + permutations
+        lowest = [self._lowest(np.outer(some, labelled)) for some in np.array_split(permutations, parts)]
+        return labelled[np.sort(np.concatenate(lowest), axis=1)] @ order_weights + permutations
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         texts = ("left_text", "right_text")

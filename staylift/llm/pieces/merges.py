@@ -73,7 +73,7 @@ class MergeRules:
             crosses = (across < left_rank) & (across <= right_rank)
             apart[pair[crosses]] = False
             goes_on, goes_left = ~crosses & (np.minimum(left_rank, right_rank) < np.inf), left_rank <= right_rank
-            pair, left_step, right_step = pair[goes_on], (left_step + goes_left)[goes_on], (right_step + ~goes_left)[goes_on]
+            pair, left_step, right_step = np.stack([pair, left_step + goes_left, right_step + ~goes_left])[:, goes_on]
         return apart
 
     def _rank_of_merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

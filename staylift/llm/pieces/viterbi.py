@@ -55,7 +55,8 @@ class Segmenter:
         characters, starts, lengths = data.view(np.uint32), offsets[:-1] // 4, np.diff(offsets) // 4
         order = np.argsort(lengths, kind="stable")
         equally_long = np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1)
-        paths = [self._best_paths(characters[starts[some, None] + np.arange(lengths[some[0]])]) for some in equally_long]
+        matrices = (characters[starts[some, None] + np.arange(lengths[some[0]])] for some in equally_long)
+        paths = [self._best_paths(matrix) for matrix in matrices]
         return self._spell_unknown(pa.concat_arrays(paths).take(np.argsort(order)))
 
     def _best_paths(self, words: np.ndarray) -> pa.ListArray:
@@ -79,7 +80,8 @@ class Segmenter:
             end = end - step_back[rows, end]
             rows, end = rows[end >= 0], end[end >= 0]
         ids = last_piece[:, reach:][on_path]
-        return as_lists(offsets_of(on_path.sum(axis=1)), np.where(ids == unknown, ~words[on_path].astype(np.int32), ids))
+        ids = np.where(ids == unknown, ~words[on_path].astype(np.int32), ids)
+        return as_lists(offsets_of(on_path.sum(axis=1)), ids)
 
     def _lattice(self, words: np.ndarray, reach: int) -> Iterator[np.ndarray]:
         """For each character in turn, the ids of the pieces that end there in each word, longest first."""

@@ -98,7 +98,8 @@ WINDOW best_first AS (PARTITION BY content ORDER BY code_points DESC, doc_id)
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back."""
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_documents(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir))
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "round_trip")
 
 
@@ -146,6 +147,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB has no CRC-32, so this statement takes `held_out` from a table `folds`.
 UNIGRAM_BASELINE_SQL = r"""
 WITH texts AS (
     SELECT doc_id, held_out,

@@ -32,7 +32,9 @@ ALPHABET = 256
 BOUNDARY = 0xFF
 
 
-def ppm_scores(docs: DataFrame, train: Column, order: int = ORDER, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
+def ppm_scores(
+    docs: DataFrame, train: Column, order: int = ORDER, broadcast_tokens: int = BROADCAST_TOKENS
+) -> DataFrame:
     """Score all of ``docs`` with a model of those where ``train`` holds.
 
     Returns per input row its ``key`` (which holds ``doc_id``), ``n_symbols`` and ``score``: the log10 probability
@@ -103,12 +105,10 @@ def _trie(grams: DataFrame, order: int, store: Store) -> DataFrame:
     ``excluded`` is what those same symbols count in the parent node, which an escape takes away from it.
     A node has at most 256 symbols and 256 children, so no key here is hot.
     """
-    edges = _along_path(grams.where(F.col("trained") > 0), order).groupBy("depth", "node", _symbol().alias("symbol"))
-    nodes = store(
-        edges.agg(F.sum("trained").alias("count"))
-        .groupBy("depth", "node")
-        .agg(F.map_from_entries(F.collect_list(F.struct("symbol", "count"))).alias("counts"), F.sum("count").alias("total"))
-    )
+    paths = _along_path(grams.where(F.col("trained") > 0), order)
+    edges = paths.groupBy("depth", "node", _symbol().alias("symbol")).agg(F.sum("trained").alias("count"))
+    counts = F.map_from_entries(F.collect_list(F.struct("symbol", "count")))
+    nodes = store(edges.groupBy("depth", "node").agg(counts.alias("counts"), F.sum("count").alias("total")))
     parents = nodes.where(F.col("depth") < order).select(F.col("node").alias("parent"), F.col("counts").alias("above"))
     excluded = F.aggregate(F.map_keys("counts"), F.lit(0).cast("bigint"), lambda sum_, s: sum_ + F.col("above")[s])
     linked = nodes.withColumn("parent", F.when(F.col("depth") > 0, _node("node", "depth - 1")))

@@ -68,11 +68,9 @@ def sum_over_tokens(
         sums = {name: np.add.reduceat(np.append(known[name], 0.0)[slots], offsets[:-1]) for name in values}
         return {"key": batch["key"], "n_tokens": np.diff(offsets), "rare": keep_items(cut, slots == len(known)), **sums}
 
-    columns = [f"key {KEY_TYPE}, n_tokens bigint, rare array<{tokens.sql_type}>", *(f"{name} double" for name in values)]
-    begun = store(
-        map_slices(docs.select(document_key(), whole_text().alias("text")), sum_frequent, ", ".join(columns))
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    texts, sums = docs.select(document_key(), whole_text().alias("text")), (f"{name} double" for name in values)
+    schema = f"key {KEY_TYPE}, n_tokens bigint, rare array<{tokens.sql_type}>, {', '.join(sums)}"
+    begun = store(map_slices(texts, sum_frequent, schema).withColumn("row", F.monotonically_increasing_id()))
     frequent.unpersist()
     rare = begun.select("row", F.explode("rare").alias("token")).join(table.where(~is_frequent), "token")
     rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in values))

@@ -60,8 +60,8 @@ def link_similar(items: DataFrame, similarity: Similarity, store: Store, agreeme
 
     suspects = _suspects(_unsettled(items, tried, forest, agreement, store), items, similarity, store)
     suspects = store(suspects.join(tried, ["left", "right"], "left_anti"))
-    likeliest = suspects.groupBy("left_root", "right_root").agg(F.min_by(F.struct("left", "right"), "gap").alias("pair"))
-    likeliest = store(likeliest.select("left_root", "right_root", "pair.*"))
+    roots, closest = ("left_root", "right_root"), F.min_by(F.struct("left", "right"), "gap")
+    likeliest = store(suspects.groupBy(*roots).agg(closest.alias("pair")).select(*roots, "pair.*"))
     if likeliest.isEmpty():
         return forest
     forest = unite(forest, _verified(likeliest, items, similarity), store)
@@ -75,7 +75,7 @@ def _leaders(items: DataFrame, store: Store) -> DataFrame:
     ``settled`` lists the buckets that hold no other member than those two.
     """
     centrality = F.aggregate("buckets.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
-    members = items.select("id", centrality.alias("centrality"), "buckets").select("id", "centrality", F.inline("buckets"))
+    members = items.withColumn("centrality", centrality).select("id", "centrality", F.inline("buckets"))
     leader = F.max(F.struct("centrality", "id"))["id"]
     leaders = store(members.groupBy("bucket").agg(leader.alias("right"), F.count("*").alias("size")))
     led = salted_join(members.select(F.col("id").alias("left"), "bucket"), leaders, "bucket", "left", sizes="size")

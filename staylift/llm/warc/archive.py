@@ -72,9 +72,11 @@ def write_archive(
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     rows = rows.withColumn("content", F.sha2("payload", 256))
     rows = rows.withColumn("record", F.md5(F.concat_ws(" ", "content", F.isnull("page_id"), "page_id", "url")))
+    # A small payload matches only itself, which also keeps a flood of empty pages from sharing one join key.
+    content = F.when(F.length("payload") >= min_revisit_bytes, F.col("content")).otherwise(F.col("record"))
+    rows = rows.withColumn("content", content)
     shared = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
+        rows.groupBy("content")
         .agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "record"))["record"].alias("response"))
         .where(F.col("copies") > 1)
     )

@@ -79,7 +79,8 @@ def test_user_defined_pieces_are_refused(tmp_path):
 
 def test_odd_rows_make_the_round_trip(spark, crowded, library):
     long = " ".join(made_up_words(random.Random(13), 500) * 800)
-    rows = [*enumerate([None, "", "  \t\r\n\x00", "<s> 𝔘 梦", "a▁b", "ab" * 3000, long]), (None, "x"), (9, "y"), (9, "y")]
+    rows = [*enumerate([None, "", "  \t\r\n\x00", "<s> 𝔘 梦", "a▁b", "ab" * 3000, long])]
+    rows += [(None, "x"), (9, "y"), (9, "y")]
     encoded = encode_documents(documents(spark, rows), tokenizer_path(PIECE_MODEL))
     assert rows_of(encoded) == in_order([(doc, library.encode(text or ""), text != "a▁b") for doc, text in rows])
 

@@ -27,7 +27,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     clean = [" ".join(made_up_words(dice, 40)) for _ in range(40)]
     toxic = [(doc, " ".join([*made_up_words(dice, 20), "zyxq"])) for doc in range(40, 50)]
     rewrapped = "\n".join(clean[2].split(" ", 20))
-    planted = [(50, clean[0]), (51, f"my own line\n{clean[1]}."), (52, rewrapped), (53, " ".join(made_up_words(dice, 9000)))]
+    planted = [(50, clean[0]), (51, f"my own line\n{clean[1]}."), (52, rewrapped)]
+    planted.append((53, " ".join(made_up_words(dice, 9000))))
     odd = [(60, None), (61, ""), (62, "said twice"), (62, "said twice"), (None, "has no id")]
     labels = [(doc, int(doc >= 40)) for doc in range(10, 48)]
     detoxed, relined, deduplicated, packed = run(spark, tmp_path, [*enumerate(clean), *toxic, *planted, *odd], labels)

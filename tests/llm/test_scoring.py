@@ -71,7 +71,8 @@ def test_a_saved_trie_scores_other_documents(spark, tmp_path):
     training, rows = ["the cat sat on the mat", "the mat sat"], [(1, "the cat sat"), (2, "tas tac eht")]
     train_ppm(documents(spark, list(enumerate(training))), order=6).write.parquet(str(tmp_path / "trie"))
     found = score_with_trie(documents(spark, rows), spark.read.parquet(str(tmp_path / "trie")))
-    assert_same_rows(found.select("key.doc_id", "score"), [(doc, PlainPpm(training, 6).score(text)) for doc, text in rows])
+    model = PlainPpm(training, 6)
+    assert_same_rows(found.select("key.doc_id", "score"), [(doc, model.score(text)) for doc, text in rows])
 
 
 def test_word_counts_by_hand_when_nothing_is_broadcast(spark):

@@ -40,7 +40,8 @@ def test_pruning_loses_no_hit_among_ties_and_copies(spark, scale):
 
 
 def test_odd_rows_in_many_blocks(spark):
-    rows = [(1, [2, 1]), (2, [3]), (2, [3]), (2, [1, 9]), (3, []), (4, None), (5, [1, None]), (None, [9]), (6, [-1, 0, 5])]
+    rows = [(1, [2, 1]), (2, [3]), (2, [3]), (2, [1, 9]), (3, [])]
+    rows += [(4, None), (5, [1, None]), (None, [9]), (6, [-1, 0, 5])]
     vectors = vectors_of(spark, rows)
     found = top_inner_products(vectors.where("vec_id IN (1, 3, 4, 5)"), vectors, 9, False, components_per_block=6)
     assert rows_of(found) == [

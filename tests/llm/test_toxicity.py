@@ -54,7 +54,8 @@ def test_unknown_slang_is_learned_and_odd_rows_are_scored(spark, crowded):
         rows.append((number, " ".join(made_up_words(dice, 20) + slang)))
     long = " ".join(made_up_words(dice, 8) * 20_000)
     odd = [(200, None), (201, ""), (202, long), (203, f"{long} Zyxqul!"), (204, "zyxqa"), (204, "zyxqa"), (None, "hi")]
-    labels = [(number, int(number % 8 == 0)) for number in range(120)] + [(0, 0), (0, 1), (None, 1), (121, None), (122, 7)]
+    labels = [(number, int(number % 8 == 0)) for number in range(120)]
+    labels += [(0, 0), (0, 1), (None, 1), (121, None), (122, 7)]
     docs = documents(spark, rows + odd)
     scores = rows_of(fit_toxicity(docs, labels_of(spark, labels), labels_per_class=60).score(docs))
 

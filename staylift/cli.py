@@ -83,7 +83,8 @@ def _convert(options: argparse.Namespace) -> DataFrame:
     """Load a folder of four loosely written CSV files into typed tables, stopping at the first fault."""
     spark = build_session()
     tables = load_csv_folder(spark, options.exports, options.output, _csv_format(options))
-    return local_table(spark, [(name, rows.count()) for name, rows in tables.items()], "table_name string, count bigint")
+    counts = [(name, rows.count()) for name, rows in tables.items()]
+    return local_table(spark, counts, "table_name string, count bigint")
 
 
 def _follow(options: argparse.Namespace) -> DataFrame:
@@ -171,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--seed", type=int, help="seed of the folds and the trees")
         subparser.add_argument("--top-k", type=int, help="members to report at either end of the ranking")
     for subparser in (run, listing, convert):
-        subparser.add_argument("--literal-text", action="store_true", help="do not read NA, null and the like as missing")
+        subparser.add_argument("--literal-text", action="store_true", help="keep NA, null and the like as text")
         subparser.add_argument("--time-format", action="append", default=[], help="such as MM/dd/yyyy; may be repeated")
     for subparser in (run, listing, score):
         subparser.add_argument("--as-of", type=date.fromisoformat, default=OBSERVATION_END, help="end of observation")

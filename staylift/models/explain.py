@@ -149,7 +149,8 @@ def _as_the_models_see(learner: TLearner) -> dict[str, Column]:
         splits.setdefault(learner.features[int(index)], {np.inf}).add(float(point))
 
     def rounded_up(name: str) -> Column:
-        return F.array_min(F.filter(F.lit(sorted(splits[name])), lambda point: known_or(name, BELOW_ALL_VALUES) <= point))
+        value = known_or(name, BELOW_ALL_VALUES)
+        return F.array_min(F.filter(F.lit(sorted(splits[name])), lambda point: value <= point))
 
     return {name: rounded_up(name) for name in splits} or {learner.features[0]: F.lit(0.0)}
 

@@ -34,7 +34,7 @@ def member_item_counts(log: DataFrame, item: str, count: str = "x") -> DataFrame
 
 
 def churn_moments(counts: DataFrame, roster: DataFrame, item: str, every_item: bool = False) -> DataFrame:
-    """Per item that a member of the roster has, or for ``every_item``, the sums that relate the count ``x`` to churn."""
+    """Per item that a roster member has, or for ``every_item``, the sums that relate the count ``x`` to churn."""
     members = roster.select("member_id", "churn", F.lit(1).alias("on_roster"))
     x = F.col("x") * F.col("on_roster")
     return (

@@ -115,7 +115,8 @@ def blended_scorer_policy(
     The features are both scorers' probabilities and the member's tenure. Where one is absent it stays
     unknown, and is not taken for 0. Returns every member's out-of-fold scores, rank and decision.
     """
-    members = with_current_delivery(*(read_table(spark, data_dir, name) for name in ("past_campaign", "score_deliveries")))
+    deliveries = read_table(spark, data_dir, "score_deliveries")
+    members = with_current_delivery(read_table(spark, data_dir, "past_campaign"), deliveries)
     features = {f"first_{name}": F.col(name) for name in STAY_PROBABILITIES}
     features |= {f"second_{name}": F.col("current")[name] for name in STAY_PROBABILITIES}
     features["tenure_days"] = days_before(as_instant(members, "signup_date"))
@@ -149,7 +150,8 @@ def refresh_policy(
     if shelf.live_version() is None:
         shelf.put_live(train(roster))
     challenger = train(materialize(corrected_roster(roster, read_table(spark, data_dir, "roster_changes"))))
-    return shelf.contest(challenger, read_table(spark, data_dir, "test_churn_labels"), read_holdout_logs(spark, data_dir))
+    holdout = read_table(spark, data_dir, "test_churn_labels")
+    return shelf.contest(challenger, holdout, read_holdout_logs(spark, data_dir))
 
 
 def evaluate_holdout(

@@ -112,9 +112,10 @@ class StoredTable:
 
         A writer clears those that it made itself, one snapshot late so that reads in flight can finish.
         """
-        live, settled = self._live(), self._commits()[:-2]
-        parts = (self._part(commit, bucket) for commit in settled for bucket in self._buckets_in(commit) - live.get(commit, set()))
-        return [str(part) for part in parts if part.exists()]
+        # The last batch, which may have been compacted at once, stays for `written_by`.
+        parts = {(commit, bucket) for commit in self._commits()[:-2] for bucket in self._buckets_in(commit)}
+        folders = (self._part(*part) for part in sorted(parts - self._live_parts()))
+        return [str(folder) for folder in folders if folder.exists()]
 
     def _commits(self) -> list[_Commit]:
         """Markers are only ever added, so an unchanged number of them means an unchanged list."""
@@ -153,6 +154,9 @@ class StoredTable:
                 break
         return dict(reversed(live.items()))
 
+    def _live_parts(self) -> set[tuple[_Commit, int]]:
+        return {(commit, bucket) for commit, buckets in self._live().items() for bucket in buckets}
+
     def _part(self, commit: _Commit, bucket: int) -> SharedPath:
         return self._root / f"{commit.folder}/bucket={bucket}"
 
@@ -200,6 +204,5 @@ class StoredTable:
     def _clear_own_parts(self) -> None:
         for part in self._retired_parts:
             self._part(*part).delete()
-        live = self._live()
-        self._retired_parts = {(commit, bucket) for commit, bucket in self._own_parts if bucket not in live.get(commit, ())}
+        self._retired_parts = self._own_parts - self._live_parts()
         self._own_parts -= self._retired_parts

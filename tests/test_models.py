@@ -226,7 +226,9 @@ def test_elimination_keeps_the_feature_that_drives_the_effect(training):
 
 def test_elimination_drops_a_feature_that_crowds_out_the_useful_one(spark):
     """A single split goes to the strong predictor of churn, and so never sees whom outreach helps."""
-    table = spark.range(1600).selectExpr("id AS member_id", "id % 2 AS outreach", "id div 2 % 2 AS frail", "id div 4 % 2 AS need")
+    table = spark.range(1600).selectExpr(
+        "id AS member_id", "id % 2 AS outreach", "id div 2 % 2 AS frail", "id div 4 % 2 AS need"
+    )
     table = table.withColumn("churn", F.expr("int(member_id div 8 % 10 < 1 + 6 * frail + if(need = outreach, 0, 2))"))
     trials = eliminate_features(TrainingSet.of(table, Roles(["frail", "need"])), TreeSettings(max_depth=1, n_trees=1))
     [final] = trials.where("is_final").collect()

@@ -125,7 +125,8 @@ def test_the_command_line(spark, odd_dir, tmp_path, capsys):
 
 def test_the_command_line_passes_on_the_callers_settings(spark, odd_dir, folder):
     grid = '{"max_depth": [1], "learning_rate": [0.5], "n_trees": [2]}'
-    assert main(["job", "blended_scorer_policy", "--grid", grid, "--seed", "3", "--top-k", "4", odd_dir, str(folder)]) == 0
+    choices = ["--grid", grid, "--seed", "3", "--top-k", "4"]
+    assert main(["job", "blended_scorer_policy", *choices, odd_dir, str(folder)]) == 0
     model = load_learner(spark, str(folder / "models")).control.model
     assert (model.getNumTrees, model.getMaxDepth(), model.getSeed()) == (2, 1, 3)
     assert len(pd.read_parquet(folder / "sleeping_dogs.parquet")) == 4
@@ -140,7 +141,8 @@ def test_one_whole_version_is_live_wherever_a_refresh_stops(spark, sample_dir, t
     training.score_with_saved_policy(spark, sample_dir, str(tmp_path))
     good, shelf = Policy.load(spark, str(tmp_path / "policy")), PolicyShelf(spark, str(tmp_path / "policies"))
     shelf.put_live(shelf.add(replace(good, learner=TLearner(good.learner.treated, good.learner.control)), 1))
-    better, holdout = shelf.add(good, 1), (read_table(spark, sample_dir, "test_churn_labels"), read_logs(spark, sample_dir))
+    better = shelf.add(good, 1)
+    holdout = read_table(spark, sample_dir, "test_churn_labels"), read_logs(spark, sample_dir)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
         patch.setattr(PolicyShelf, "put_live", stop)

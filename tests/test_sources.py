@@ -117,13 +117,15 @@ def test_csv_text_loads_unchanged_and_without_a_shuffle(spark, odd_dir, scattere
 @either_line_end
 @pytest.mark.parametrize("repeats", [1, 3000], ids=["small", "many blocks"])
 def test_one_csv_grammar_holds_at_every_size(spark, scattered, tmp_path, line_end, repeats):
-    records = ['1,,Best 55" TVs,07/01/2025', "", '2,"a,""b","lone\rreturn",03/09/2025 02:30:00', '3,," two\r\nlines\\",']
+    records = ['1,,Best 55" TVs,07/01/2025', "", '2,"a,""b","lone\rreturn",03/09/2025 02:30:00']
+    records.append('3,," two\r\nlines\\",')
     lines = ["", "member_id,note,event_type,timestamp", *records * repeats]
     (tmp_path / "log.csv").write_bytes(line_end.join(lines).encode())
     month_first = CsvFormat(time_formats=("MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss"))
     expected = [(1, 'Best 55" TVs', utc("2025-07-01")), (2, "lone\rreturn", utc("2025-03-09 02:30"))]
     expected.append((3, " two\r\nlines\\", None))
-    assert rows_of(read_csv_table(spark, str(tmp_path / "log.csv"), "app_usage", month_first)) == sorted(expected * repeats)
+    loaded = read_csv_table(spark, str(tmp_path / "log.csv"), "app_usage", month_first)
+    assert rows_of(loaded) == sorted(expected * repeats)
 
 
 def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path):

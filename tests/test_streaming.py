@@ -175,8 +175,8 @@ def test_roster_changes_merge_in_any_order(spark, tmp_path, order):
     for batch in order:
         StoredRoster(spark, str(tmp_path)).merge(batch, table_of(spark, "roster_changes", changes[batch::3]))
     assert rows_of(roster.read()) == sorted(filter(None, expected.values()))
-    in_one_pass = corrected_roster(*(table_of(spark, name, tables[name]) for name in ("churn_labels", "roster_changes")))
-    assert_same_rows(in_one_pass, roster.read())
+    all_at_once = (table_of(spark, name, tables[name]) for name in ("churn_labels", "roster_changes"))
+    assert_same_rows(corrected_roster(*all_at_once), roster.read())
     assert roster.invalid_changes().where(F.isnotnull("reason")).count() == len(changes) - len(valid)
 
 

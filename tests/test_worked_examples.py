@@ -93,7 +93,8 @@ def test_all_27_validation_rules(spark):
     training = table_of(spark, "churn_labels", [(1, june, 0, 0), (2, None, 0, 0), (3, late, 0, 0)])
     holdout = table_of(spark, "churn_labels", [(3, june, 0, 0)])
     sessions = [(1, "session", end)] * 3 + [(1, "Session", utc("2025-07-15 00:00:01")), (None, None, None)]
-    texts = [(None, "t", None), ("", "t", None), (None, "t", ""), ("a,b", "t", "c"), ("a", "b,t", "c"), (None, "t", None)]
+    texts = [(None, "t", None), ("", "t", None), (None, "t", "")]
+    texts += [("a,b", "t", "c"), ("a", "b,t", "c"), (None, "t", None)]
     visits = [(1, *text, end) for text in texts] + [(9, "u", "", "d", None)]
     claims = [(3, "E11.9", june), (3, "e11.9", date(2025, 5, 31)), (2, "I10", late), (8, "I10 ", june)]
     logs = Logs(*(table_of(spark, *log) for log in zip(Logs._fields, (sessions, visits, claims))))

@@ -14,19 +14,20 @@ from functools import reduce
 from itertools import batched
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylift.llm.support.components import with_root
+from staylift.llm.support.components import still_apart, unite, with_root
 from staylift.llm.support.documents import WHITE_SPACE, document_key, keyed_rows, using_once
-from staylift.llm.support.linking import BITMAP_WORDS, link_similar, shared_buckets
-from staylift.llm.support.scratch import scratch_tables
+from staylift.llm.support.linking import follow_leaders, partner_tiles, shared_buckets, stray_tiles, verified
+from staylift.llm.support.scratch import Store, scratch_tables
 from staylift.llm.support.skew import salted_join
 from staylift.session import materialize
 
 # Lines are cut into shingles as UTF-32, where finding the n-th character takes no scan.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _SHINGLES_PER_ROW = 16
+_BITMAP_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,8 @@ class LineSimilarity:
         )
 
     def verify(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose ``left_text`` and ``right_text`` reach the threshold."""
+
         def is_similar(both: Column) -> Column:
             left, right = both[0], both[1]
             return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right)) >= self.threshold
@@ -77,14 +80,16 @@ class LineSimilarity:
         return pairs.where(using_once(F.array(*sets), is_similar))
 
     def bitmaps(self, items: DataFrame) -> DataFrame:
+        """Per ``id``, its number of distinct shingles (``elements``), and a ``bitmap`` in which each flips a bit."""
         hashes = items.select("id", F.explode_outer(F.array_distinct(self._shingles("text", F.xxhash64))).alias("hash"))
-        words = hashes.groupBy("id", F.pmod(F.shiftright("hash", 6), F.lit(BITMAP_WORDS)).alias("word")).agg(
+        words = hashes.groupBy("id", F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)).alias("word")).agg(
             F.expr("bit_xor(shiftleft(1L, int(hash & 63)))").alias("bits"), F.count("*").alias("elements")
         )
-        bitmap = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(BITMAP_WORDS)))
+        bitmap = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_BITMAP_WORDS)))
         return words.groupBy("id").agg(F.sum("elements").alias("elements"), bitmap.alias("bitmap"))
 
     def tolerance(self, left_elements: Column, right_elements: Column) -> Column:
+        """The most shingles that similar lines of these sizes can differ in."""
         return F.ceil((left_elements + right_elements) * (1 - self.threshold) / (1 + self.threshold))
 
     def _shingles(self, text: str, form: Callable[[Column], Column]) -> Column:
@@ -141,7 +146,7 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         occurrences = store(occurrences.select("id", "place", "text"))
         texts = occurrences.select("id", "text").distinct()
         items = store(doubtful.where(F.col("buckets").isNotNull()).select("id", "buckets").join(texts, "id"))
-        forest = link_similar(items, similarity, store)
+        forest = _components(items, similarity, store)
 
         first = F.min("place").alias("place")
         staying = with_root(occurrences.groupBy("id").agg(first), forest).groupBy("root").agg(first)
@@ -149,6 +154,44 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return materialize(removed.groupBy("key").agg(F.sort_array(F.collect_list("number")).alias("removed_lines")))
 
 
+def _components(items: DataFrame, similarity: LineSimilarity, store: Store) -> DataFrame:
+    """The forest of all links. Between two trees, the likeliest pair is verified first, the others only if it fails."""
+    forest, unsettled = follow_leaders(items, similarity.verify, store)
+    suspects = store(_suspects(unsettled, items, similarity, store))
+    roots, closest = ("left_root", "right_root"), F.min_by(F.struct("left", "right"), "gap")
+    likeliest = store(suspects.groupBy(*roots).agg(closest.alias("pair")).select(*roots, "pair.*"))
+    if likeliest.isEmpty():
+        return forest
+    forest = unite(forest, verified(likeliest, items, similarity.verify), store)
+    others = store(still_apart(suspects.join(likeliest, ["left", "right"], "left_anti"), forest))
+    return forest if others.isEmpty() else unite(forest, verified(others, items, similarity.verify), store)
+
+
+def _suspects(members: DataFrame, items: DataFrame, similarity: LineSimilarity, store: Store) -> DataFrame:
+    """The pairs from two components of a bucket whose bitmaps leave them a chance, each once.
+
+    Their ``gap``, the Hamming distance of the bitmaps, is at most the number of shingles they differ in
+    (Sandes et al., 2020). It is tested inside the join, so the other pairs never become rows.
+    """
+    bitmaps = similarity.bitmaps(items.select("id", "text").join(members, "id", "left_semi"))
+    words = (f"bitmap[{word}] AS w{word}" for word in range(_BITMAP_WORDS))
+    members = members.withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("id")))
+    members = members.join(store(bitmaps.selectExpr("id", "elements", *words)), "id")
+
+    strays, partners = (members.withColumn("tile", F.explode(tiles())) for tiles in (stray_tiles, partner_tiles))
+    gap = F.expr(" + ".join(f"bit_count(a.w{word} ^ b.w{word})" for word in range(_BITMAP_WORDS)))
+    tolerance = similarity.tolerance(F.col("a.elements"), F.col("b.elements"))
+    return (
+        strays.alias("a")
+        .join(partners.alias("b"), ["bucket", "tile"])
+        .where("a.root != b.root AND (b.root = b.main OR a.root < b.root)")
+        .where((F.expr("abs(a.elements - b.elements)") <= tolerance) & (gap <= tolerance))
+        .where("bucket = array_min(array_intersect(a.buckets, b.buckets))")
+        .select("a.id", "b.id", "a.root", "b.root", gap)
+        .toDF("left", "right", "left_root", "right_root", "gap")
+    )
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """The ``place``, trimmed ``text`` and 128-bit ``digest`` of every line that is not blank."""
     keyed = docs.select(document_key(), "text")

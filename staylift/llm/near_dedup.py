@@ -8,26 +8,30 @@ and follows edit similarity. Documents that share a sketch are verified by a ban
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylift.llm.alignment import within_distance
-from staylift.llm.support.arrays import as_lists, list_offsets, owners, places_in_runs
-from staylift.llm.support.components import with_root
+from staylift.llm.support.arrays import as_lists, list_offsets, offsets_of, owners, places_in_runs
+from staylift.llm.support.components import unite, with_root
 from staylift.llm.support.documents import KEY_TYPE, document_key, keyed_rows, whole_text
-from staylift.llm.support.linking import BITMAP_WORDS, link_similar, shared_buckets
+from staylift.llm.support.linking import follow_leaders, partner_tiles, shared_buckets, stray_tiles
 from staylift.llm.support.scratch import scratch_tables
 from staylift.llm.support.skew import salted_join
-from staylift.llm.support.tasks import map_slices
+from staylift.llm.support.tasks import map_partitions, map_slices
 from staylift.llm.support.words import plain_words
 from staylift.session import materialize
 
+_BITMAP_WORDS = 64
 _RANKS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
 
@@ -60,33 +64,41 @@ class EditSimilarity:
         lowest = [self._lowest(np.outer(some, labelled)) for some in np.array_split(permutations, parts)]
         return labelled[np.sort(np.concatenate(lowest), axis=1)] @ order_weights + permutations
 
+    def are_similar(self, a: np.ndarray, b: np.ndarray) -> bool:
+        return within_distance(a, b, int(self._edits_allowed(len(a), len(b))))
+
     def verify(self, pairs: DataFrame) -> DataFrame:
-        texts = ("left_text", "right_text")
-        carried = pairs.drop(*texts).schema
+        """The ``left`` and ``right`` ids of the rows whose ``left_text`` and ``right_text`` are similar."""
 
         def aligned(batch: pa.RecordBatch) -> dict:
-            left, right = (_each_text(*_word_hashes(batch[side])) for side in texts)
-            similar = [within_distance(a, b, self._edits_allowed(max(len(a), len(b)))) for a, b in zip(left, right)]
-            return {name: batch[name].filter(similar) for name in carried.names}
-
-        return map_slices(pairs, aligned, carried.toDDL())
-
-    def bitmaps(self, items: DataFrame) -> DataFrame:
-        def parities(batch: pa.RecordBatch) -> dict:
-            offsets, words = _word_hashes(batch["text"])
-            bitmaps = np.zeros((len(batch), BITMAP_WORDS), np.uint64)
-            np.bitwise_xor.at(bitmaps, (owners(offsets), (words >> 6) % BITMAP_WORDS), 1 << (words & 63))
-            return {"id": batch["id"], "elements": np.diff(offsets), "bitmap": _rows_as_lists(bitmaps)}
-
-        return map_slices(items, parities, "id bigint, elements bigint, bitmap array<bigint>")
-
-    def tolerance(self, left_elements: Column, right_elements: Column) -> Column:
-        """A substitution changes two words of the bags, but an edit that makes up the length only one."""
-        edits = F.floor(F.greatest(left_elements, right_elements) * (1 - self.threshold) + _ROUNDING)
-        return 2 * edits - F.abs(left_elements - right_elements)
-
-    def _edits_allowed(self, length: int) -> int:
-        return math.floor(length * (1 - self.threshold) + _ROUNDING)
+            similar = list(map(self.are_similar, _word_hashes(batch["left_text"]), _word_hashes(batch["right_text"])))
+            return {side: batch[side].filter(similar) for side in ("left", "right")}
+
+        return map_slices(pairs, aligned, "left bigint, right bigint")
+
+    def span_tile(self, members: list[dict]) -> Iterator[dict]:
+        """Just enough links to connect a tile's strays with all the partners that they are similar to.
+
+        A pair that is connected already is never aligned. Nor is one whose bags of words differ too much, which
+        bitmaps show where each word flips a bit: a substitution changes two words, and any other edit one.
+        """
+        roots, mains, is_stray, is_partner = (
+            np.array([member[name] for member in members]) for name in ("root", "main", "is_stray", "is_partner")
+        )
+        texts = [member["words"] for member in members]
+        lengths, bitmaps, component = np.array([len(words) for words in texts]), _bitmaps(texts), roots.copy()
+        for a in np.flatnonzero(is_stray):
+            rivals = np.flatnonzero(is_partner & (component != component[a]) & ((roots == mains) | (roots > roots[a])))
+            surplus = np.abs(lengths[rivals] - lengths[a])
+            gaps = np.maximum(surplus, np.bitwise_count(bitmaps[rivals] ^ bitmaps[a]).sum(axis=1, dtype=np.int64))
+            has_chance = gaps + surplus <= 2 * self._edits_allowed(lengths[rivals], lengths[a])
+            for b in rivals[has_chance][np.argsort(gaps[has_chance])]:
+                if component[b] != component[a] and self.are_similar(texts[a], texts[b]):
+                    component[component == component[b]] = component[a]
+                    yield {"left_root": roots[a], "right_root": roots[b]}
+
+    def _edits_allowed(self, length: int | np.ndarray, other_length: int) -> np.ndarray:
+        return np.floor(np.maximum(length, other_length) * (1 - self.threshold) + _ROUNDING)
 
     def _lowest(self, ranks: np.ndarray) -> np.ndarray:
         """The positions of the smallest values in each row."""
@@ -131,7 +143,7 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
     """Each row's ``key``, the key of its group's ``keeper`` and the ``class_size``."""
 
     def sketch_all(batch: pa.RecordBatch) -> dict:
-        texts = _each_text(*_word_hashes(batch["text"]))
+        texts = _word_hashes(batch["text"])
         return {
             "key": batch["key"],
             "wording": [xxhash.xxh3_128_digest(words) for words in texts],
@@ -144,9 +156,10 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
         # Texts with the very same words go through the search as one.
         wordings = sketched.groupBy("wording", "keys").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         wordings = store(wordings.withColumn("id", F.monotonically_increasing_id()))
-        candidates = shared_buckets(wordings, store).join(wordings.select("id", "key"), "id")
+        candidates = store(shared_buckets(wordings, store).join(wordings.select("id", "key"), "id"))
         items = store(candidates.join(texts, "key").dropDuplicates(["key"]).drop("key"))
-        forest = link_similar(items, similarity, store, similarity.agreement)
+        forest, unsettled = follow_leaders(items, similarity.verify, store, similarity.agreement)
+        forest = unite(forest, _links_in_tiles(unsettled.join(items.select("id", "text"), "id"), similarity), store)
 
         rooted = with_root(wordings.drop("keys"), forest)
         classes = store(rooted.groupBy("root").agg(F.min("key").alias("keeper"), F.sum("copies").alias("class_size")))
@@ -155,16 +168,38 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
         return materialize(members.select("key", "keeper", "class_size"))
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets of the texts, and a 64-bit hash of each of their words."""
+def _links_in_tiles(members: DataFrame, similarity: EditSimilarity) -> DataFrame:
+    """Bring the texts of each tile together in a task, which holds one tile at a time and returns only links."""
+    placed = members.withColumn("tile", F.explode(F.array_union(stray_tiles(), partner_tiles())))
+    roles = {"is_stray": stray_tiles(), "is_partner": partner_tiles()}
+    flags = (F.array_contains(tiles, F.col("tile")).alias(role) for role, tiles in roles.items())
+    tiles = placed.select("bucket", "tile", "root", "main", "text", *flags).repartition("bucket", "tile")
+
+    def with_words(batch: pa.RecordBatch) -> Iterator[dict]:
+        for member, words in zip(batch.drop_columns("text").to_pylist(), _word_hashes(batch["text"])):
+            yield member | {"words": words}
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groupby(chain.from_iterable(map(with_words, batches)), itemgetter("bucket", "tile")):
+            if links := list(similarity.span_tile(list(tile))):
+                yield pa.RecordBatch.from_pylist(links)
+
+    return map_partitions(tiles.sortWithinPartitions("bucket", "tile"), link, "left_root bigint, right_root bigint")
+
+
+def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of each of its words."""
     words = plain_words(texts)
     coded = words.flatten().cast(pa.binary()).dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return list_offsets(words), hashes[coded.indices.to_numpy()]
+    return np.split(hashes[coded.indices.to_numpy()], list_offsets(words)[1:-1])
 
 
-def _each_text(offsets: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-    return np.split(words, offsets[1:-1])
+def _bitmaps(texts: list[np.ndarray]) -> np.ndarray:
+    words, bitmaps = np.concatenate(texts), np.zeros((len(texts), _BITMAP_WORDS), np.uint64)
+    text = owners(offsets_of([len(each) for each in texts]))
+    np.bitwise_xor.at(bitmaps, (text, (words >> 6) % _BITMAP_WORDS), 1 << (words & 63))
+    return bitmaps
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -4,40 +4,28 @@ The result is exactly the components of the graph that links any two similar tex
 
 1. Each text is verified against one *leader*, the most central member of its buckets. That settles
    a group of near copies of any size in linear time.
-2. Where a bucket still holds several components, its *strays* meet the other members in tiles of
-   bounded size. Bitmaps prove most such pairs too different inside the join, so they never become rows.
-3. Between two components, the likeliest pair is verified first and the others only if that fails.
+2. Where a bucket still holds several components, its *strays*, the members outside the largest one,
+   meet the other members in tiles of bounded size. Each operator does that in its own way.
 
-All of it is DataFrame operations; only a ``Similarity`` may choose to run Python.
+Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from typing import Protocol
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylift.llm.support.components import compress, still_apart, unite, with_root
+from staylift.llm.support.components import compress, with_root
 from staylift.llm.support.scratch import Store
 from staylift.llm.support.skew import salted_join
 
-BITMAP_WORDS = 64
 CROWD = 64
 TILE_SIDE = 1024
 
-
-class Similarity(Protocol):
-    """What it means for two texts to be near copies. A text is seen as a collection of elements."""
-
-    def verify(self, pairs: DataFrame) -> DataFrame:
-        """The rows whose ``left_text`` and ``right_text`` are similar."""
-
-    def bitmaps(self, items: DataFrame) -> DataFrame:
-        """Per ``id``, the number of ``elements`` of its ``text``, and a ``bitmap`` in which each flips one bit."""
-
-    def tolerance(self, left_elements: Column, right_elements: Column) -> Column:
-        """The most elements that similar texts of these sizes can differ in."""
+# Keeps the rows whose `left_text` and `right_text` are similar.
+Verify = Callable[[DataFrame], DataFrame]
 
 
 def shared_buckets(signatures: DataFrame, store: Store) -> DataFrame:
@@ -48,25 +36,46 @@ def shared_buckets(signatures: DataFrame, store: Store) -> DataFrame:
     return sharing.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("buckets"))
 
 
-def link_similar(items: DataFrame, similarity: Similarity, store: Store, agreement: int = 1) -> DataFrame:
-    """The forest of the components among stored ``items``, which have an ``id``, a ``text`` and ``buckets``.
+def follow_leaders(items: DataFrame, verify: Verify, store: Store, agreement: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Link stored ``items`` (``id``, ``text``, ``buckets``) to their leaders. Returns the forest and what is left.
+
+    That is the members of the buckets with more than one component: ``id``, ``root`` and ``bucket``, with the
+    bucket's ``size``, its ``main`` root and its number of ``strays``.
 
     With an ``agreement`` above 1, two texts that share only buckets of more than ``CROWD`` members are
-    sure to be compared only if they share that many. This keeps common passages from pairing strangers.
+    sure to meet only if they share that many. This keeps common passages from pairing strangers.
     """
     tried = _leaders(items, store)
-    followers = _verified(tried.select("left", "right"), items, similarity)
+    followers = verified(tried.select("left", "right"), items, verify)
     forest = compress(store(followers.select(F.col("left").alias("id"), F.col("right").alias("root"))), store)
+    return forest, _unsettled(items, tried, forest, agreement, store)
+
+
+def verified(pairs: DataFrame, items: DataFrame, verify: Verify) -> DataFrame:
+    """Those of the stored ``pairs`` of ``left`` and ``right`` ids whose texts are similar."""
+
+    def texts(side: str) -> DataFrame:
+        return items.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
+
+    with_left = salted_join(pairs, texts("left"), "left", spread="right")
+    return verify(salted_join(with_left, texts("right"), "right", spread="left", keys_like=pairs))
+
+
+def stray_tiles() -> Column:
+    """The tiles in which a member looks for partners: one row of its bucket's grid if it is a stray, else none."""
+    rows, columns = _grid()
+    first = F.pmod(F.xxhash64("id"), rows) * columns
+    return F.when(F.col("root") != F.col("main"), F.sequence(first, first + columns - 1)).otherwise(F.array())
 
-    suspects = _suspects(_unsettled(items, tried, forest, agreement, store), items, similarity, store)
-    suspects = store(suspects.join(tried, ["left", "right"], "left_anti"))
-    roots, closest = ("left_root", "right_root"), F.min_by(F.struct("left", "right"), "gap")
-    likeliest = store(suspects.groupBy(*roots).agg(closest.alias("pair")).select(*roots, "pair.*"))
-    if likeliest.isEmpty():
-        return forest
-    forest = unite(forest, _verified(likeliest, items, similarity), store)
-    others = store(still_apart(suspects.join(likeliest, ["left", "right"], "left_anti"), forest))
-    return forest if others.isEmpty() else unite(forest, _verified(others, items, similarity), store)
+
+def partner_tiles() -> Column:
+    """The tiles in which a member can be found: one column of the grid, which meets every row exactly once."""
+    rows, columns = _grid()
+    return F.sequence(F.pmod(F.xxhash64("id"), columns), rows * columns - 1, columns)
+
+
+def _grid() -> tuple[Column, Column]:
+    return F.ceil(F.col("strays") / TILE_SIDE), F.ceil(F.col("size") / TILE_SIDE)
 
 
 def _leaders(items: DataFrame, store: Store) -> DataFrame:
@@ -87,16 +96,7 @@ def _leaders(items: DataFrame, store: Store) -> DataFrame:
     return store(chosen.select("left", "right", settled.alias("settled")))
 
 
-def _verified(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
-    def texts(side: str) -> DataFrame:
-        return items.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
-
-    with_left = salted_join(pairs, texts("left"), "left", spread="right")
-    return similarity.verify(salted_join(with_left, texts("right"), "right", spread="left", keys_like=pairs))
-
-
 def _unsettled(items: DataFrame, tried: DataFrame, forest: DataFrame, agreement: int, store: Store) -> DataFrame:
-    """The members of the buckets that hold more than one component, the largest of which is ``main``."""
     # Prefix filtering: the rarest of `agreement` shared buckets is never among a text's last `agreement - 1`.
     needed = F.filter("buckets", lambda bucket, i: (bucket["size"] <= CROWD) | (i <= F.size("buckets") - agreement))
     texts = with_root(items.select("id", needed["bucket"].alias("buckets")), forest)
@@ -115,29 +115,3 @@ def _unsettled(items: DataFrame, tried: DataFrame, forest: DataFrame, agreement:
         .where(F.col("strays") > 0)
     )
     return store(salted_join(members, store(mixed), "bucket", spread="id", sizes="size"))
-
-
-def _suspects(members: DataFrame, items: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Pairs from two components of a bucket whose bitmaps leave them a chance.
-
-    Their ``gap``, the Hamming distance of the bitmaps, is at most the number of elements they differ in.
-    """
-    bitmaps = similarity.bitmaps(items.select("id", "text").join(members, "id", "left_semi"))
-    words = (f"bitmap[{word}] AS w{word}" for word in range(BITMAP_WORDS))
-    members = members.join(store(bitmaps.selectExpr("id", "elements", *words)), "id")
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64("id"), F.ceil(F.col(own) / TILE_SIDE)))
-        return dealt.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / TILE_SIDE) - 1)))
-
-    strays = tiled(members.where(F.col("root") != F.col("main")), "strays", "size").alias("a")
-    meetings = strays.join(tiled(members, "size", "strays").alias("b"), ["bucket", "strays_tile", "size_tile"])
-    gap = F.expr(" + ".join(f"bit_count(a.w{word} ^ b.w{word})" for word in range(BITMAP_WORDS)))
-    tolerance = similarity.tolerance(F.col("a.elements"), F.col("b.elements"))
-    return (
-        meetings.where("a.root != b.root AND (b.root = b.main OR a.root < b.root)")
-        .where((F.expr("abs(a.elements - b.elements)") <= tolerance) & (gap <= tolerance))
-        .select("a.id", "b.id", "a.root", "b.root", gap)
-        .toDF("left", "right", "left_root", "right_root", "gap")
-        .distinct()
-    )

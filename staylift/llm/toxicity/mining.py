@@ -17,8 +17,7 @@ MAX_CANDIDATES = 20_000
 MAX_MINED_TERMS = 2000
 MIN_LIKELIHOOD_RATIO = 20
 MIN_SUPPORT = 2
-MIN_GAIN = 2.5
-CREDIT_ONCE_EXPLAINED = 0.85
+CHANCE_STRENGTH = 3
 
 
 class MinedTerms(NamedTuple):
@@ -53,7 +52,7 @@ def mine_terms(sample: DataFrame) -> MinedTerms:
         return {"terms": as_lists(offsets_of(np.bincount(document, minlength=len(batch))), term.astype(np.int16))}
 
     found = map_slices(sample.where("toxic"), list_terms, "terms array<smallint>").toArrow()["terms"].combine_chunks()
-    chosen = _cover(found, candidates["clean"].to_numpy())
+    chosen = _choose(found, candidates["clean"].to_numpy())
     return MinedTerms(terms.to_pylist(), [terms[number].as_py() for number in chosen])
 
 
@@ -68,21 +67,19 @@ def _count_terms(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _cover(terms_of_toxic_texts: pa.ListArray, clean_texts: np.ndarray) -> list[int]:
-    """Greedily pick the terms that explain the most toxic texts, weighted by their precision.
+def _choose(terms_of_toxic_texts: pa.ListArray, clean_texts: np.ndarray) -> list[int]:
+    """The terms that are stronger than chance makes them, by their toxic texts times their precision.
 
-    A text gives less credit each time it is explained, so most harmless words that merely stand beside an
-    insult in a much-copied text are passed over.
+    A term that explains only what a stronger one does, and no more precisely, is passed over: another stem
+    of the same word, say, or a harmless word that merely stands beside an insult in a much-copied text.
     """
     text, term = owners(list_offsets(terms_of_toxic_texts)), terms_of_toxic_texts.flatten().to_numpy()
     toxic_texts = np.bincount(term, minlength=len(clean_texts))
-    credit, precision, chosen = np.ones(len(terms_of_toxic_texts)), toxic_texts / (toxic_texts + clean_texts), []
-    while len(chosen) < MAX_MINED_TERMS:
-        gain = np.bincount(term, credit[text], minlength=len(precision)) * precision
-        best = int(gain.argmax())
-        if gain[best] < MIN_GAIN:
-            break
+    precision = toxic_texts / (toxic_texts + clean_texts)
+    strength, chosen = toxic_texts * precision, []
+    while len(chosen) < MAX_MINED_TERMS and strength[best := int(strength.argmax())] > CHANCE_STRENGTH:
         chosen.append(best)
-        credit[text[term == best]] *= CREDIT_ONCE_EXPLAINED
-        precision[best] = 0
+        is_explained = np.bincount(text[term == best], minlength=len(terms_of_toxic_texts)) > 0
+        adds_nothing = np.bincount(term[is_explained[text]], minlength=len(strength)) == toxic_texts
+        strength[adds_nothing & (precision <= precision[best])] = 0
     return chosen

@@ -47,7 +47,7 @@ def exact_duplicates(
     """
     merit = (F.lit(0) if prefer is None else prefer).alias("merit")
     texts = id_and_text(docs, merit).select("doc_id", "merit", normalise(F.col("text")).cast("binary").alias("content"))
-    # Splitters pass through the driver, so they hold a text's first bytes and its digest instead of all of it.
+    # Sampled keys meet in one place, so they hold a text's first bytes and its digest instead of all of it.
     splitter = [F.substring("content", 1, SPLITTER_BYTES), F.col("text_sha256")]
     best_first = [F.desc_nulls_last("merit"), F.asc_nulls_last("doc_id")]
     ordered = (

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylift.llm.alignment import within_distance
-from staylift.llm.support.arrays import as_lists, list_offsets, offsets_of, owners, places_in_runs
+from staylift.llm.support.arrays import as_lists, list_offsets, places_in_runs
 from staylift.llm.support.components import unite, with_root
 from staylift.llm.support.documents import KEY_TYPE, document_key, keyed_rows, whole_text
 from staylift.llm.support.linking import follow_leaders, partner_tiles, shared_buckets, stray_tiles
@@ -31,7 +31,7 @@ from staylift.llm.support.tasks import map_partitions, map_slices
 from staylift.llm.support.words import plain_words
 from staylift.session import materialize
 
-_BITMAP_WORDS = 64
+_BITMAP_BITS = 4096
 _RANKS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
 
@@ -86,7 +86,8 @@ class EditSimilarity:
             np.array([member[name] for member in members]) for name in ("root", "main", "is_stray", "is_partner")
         )
         texts = [member["words"] for member in members]
-        lengths, bitmaps, component = np.array([len(words) for words in texts]), _bitmaps(texts), roots.copy()
+        lengths, bitmaps = np.array(list(map(len, texts))), np.array(list(map(_bitmap, texts)))
+        component = roots.copy()
         for a in np.flatnonzero(is_stray):
             rivals = np.flatnonzero(is_partner & (component != component[a]) & ((roots == mains) | (roots > roots[a])))
             surplus = np.abs(lengths[rivals] - lengths[a])
@@ -195,11 +196,9 @@ def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     return np.split(hashes[coded.indices.to_numpy()], list_offsets(words)[1:-1])
 
 
-def _bitmaps(texts: list[np.ndarray]) -> np.ndarray:
-    words, bitmaps = np.concatenate(texts), np.zeros((len(texts), _BITMAP_WORDS), np.uint64)
-    text = owners(offsets_of([len(each) for each in texts]))
-    np.bitwise_xor.at(bitmaps, (text, (words >> 6) % _BITMAP_WORDS), 1 << (words & 63))
-    return bitmaps
+def _bitmap(words: np.ndarray) -> np.ndarray:
+    flips = np.bincount((words % _BITMAP_BITS).astype(np.int64), minlength=_BITMAP_BITS)
+    return np.packbits(flips & 1).view(np.uint64)
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:

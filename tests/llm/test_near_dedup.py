@@ -39,6 +39,19 @@ def test_sketches_notice_order_and_repetition():
     assert np.mean(sketch(words) == sketch(np.tile(words, 2))) == pytest.approx(0.25, abs=0.06)
 
 
+def test_a_tile_of_many_similar_pairs_gives_only_spanning_links():
+    dice = random.Random(4)
+    texts = [dice.sample(range(10**9), dice.randrange(12)) + [1, 2] * dice.randint(10, 25) for _ in range(60)]
+    members = [
+        {"root": number, "main": 0, "is_stray": number > 0, "is_partner": True, "words": np.array(text, np.uint64)}
+        for number, text in enumerate(texts)
+    ]
+    links = [{*link.values()} for link in EditSimilarity().span_tile(members)]
+    first = first_of_component(texts, lambda a, b: 5 * edit_distance(a, b) <= max(len(a), len(b)))
+    assert first_of_component(range(60), lambda a, b: {a, b} in links) == first
+    assert len(links) == 60 - len(set(first))
+
+
 def test_classes_are_the_components_of_all_similar_pairs(spark, crowded):
     dice, texts = random.Random(2), []
     popular, passage, drifting = made_up_words(dice, 70), made_up_words(dice, 40), made_up_words(dice, 50)
@@ -55,7 +68,8 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, crowded):
     dice.shuffle(texts)
 
     def is_similar(a: list[str], b: list[str]) -> bool:
-        return bool({*a} & {*b}) and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        longer = max(len(a), len(b))
+        return 5 * len({*a} - {*b}) <= longer and 5 * edit_distance(a, b) <= longer
 
     first = first_of_component(texts, is_similar)
     sizes = Counter(first)

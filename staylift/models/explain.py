@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping
 from math import comb
@@ -91,7 +90,8 @@ def uplift_contributions(learner: TLearner, members: DataFrame, typical: Mapping
     is_inside, weights = _subsets(len(seen))
 
     def of_subset(values: np.ndarray) -> Column:
-        return F.from_json(F.lit(json.dumps(values.astype(float).tolist())), "array<double>")[F.col("_subset")]
+        """One text that folds into a constant is far cheaper to hand over than a thousand literals."""
+        return F.split(F.lit(",".join(map(str, values.astype(float)))), ",").cast("array<double>")[F.col("_subset")]
 
     inputs = {name: F.lit(typical[name]) for name in learner.features}
     shares = {name: F.lit(0.0) for name in learner.features}

@@ -14,12 +14,19 @@ from functools import reduce
 from itertools import batched
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylift.llm.support.components import still_apart, unite, with_root
 from staylift.llm.support.documents import WHITE_SPACE, document_key, keyed_rows, using_once
-from staylift.llm.support.linking import follow_leaders, partner_tiles, shared_buckets, stray_tiles, verified
+from staylift.llm.support.linking import (
+    follow_leaders,
+    partner_tiles,
+    shared_buckets,
+    stray_tiles,
+    verified,
+    with_own_buckets,
+)
 from staylift.llm.support.scratch import Store, scratch_tables
 from staylift.llm.support.skew import salted_join
 from staylift.session import materialize
@@ -175,8 +182,7 @@ def _suspects(members: DataFrame, items: DataFrame, similarity: LineSimilarity,
     """
     bitmaps = similarity.bitmaps(items.select("id", "text").join(members, "id", "left_semi"))
     words = (f"bitmap[{word}] AS w{word}" for word in range(_BITMAP_WORDS))
-    members = members.withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("id")))
-    members = members.join(store(bitmaps.selectExpr("id", "elements", *words)), "id")
+    members = with_own_buckets(members).join(store(bitmaps.selectExpr("id", "elements", *words)), "id")
 
     strays, partners = (members.withColumn("tile", F.explode(tiles())) for tiles in (stray_tiles, partner_tiles))
     gap = F.expr(" + ".join(f"bit_count(a.w{word} ^ b.w{word})" for word in range(_BITMAP_WORDS)))

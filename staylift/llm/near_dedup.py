@@ -24,7 +24,7 @@ from staylift.llm.alignment import within_distance
 from staylift.llm.support.arrays import as_lists, list_offsets, places_in_runs
 from staylift.llm.support.components import unite, with_root
 from staylift.llm.support.documents import KEY_TYPE, document_key, keyed_rows, whole_text
-from staylift.llm.support.linking import follow_leaders, partner_tiles, shared_buckets, stray_tiles
+from staylift.llm.support.linking import follow_leaders, partner_tiles, shared_buckets, stray_tiles, with_own_buckets
 from staylift.llm.support.scratch import scratch_tables
 from staylift.llm.support.skew import salted_join
 from staylift.llm.support.tasks import map_partitions, map_slices
@@ -94,7 +94,8 @@ class EditSimilarity:
             gaps = np.maximum(surplus, np.bitwise_count(bitmaps[rivals] ^ bitmaps[a]).sum(axis=1, dtype=np.int64))
             has_chance = gaps + surplus <= 2 * self._edits_allowed(lengths[rivals], lengths[a])
             for b in rivals[has_chance][np.argsort(gaps[has_chance])]:
-                if component[b] != component[a] and self.are_similar(texts[a], texts[b]):
+                is_open = component[b] != component[a] and _are_judged_here(members[a], members[b])
+                if is_open and self.are_similar(texts[a], texts[b]):
                     component[component == component[b]] = component[a]
                     yield {"left_root": roots[a], "right_root": roots[b]}
 
@@ -160,7 +161,8 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
         candidates = store(shared_buckets(wordings, store).join(wordings.select("id", "key"), "id"))
         items = store(candidates.join(texts, "key").dropDuplicates(["key"]).drop("key"))
         forest, unsettled = follow_leaders(items, similarity.verify, store, similarity.agreement)
-        forest = unite(forest, _links_in_tiles(unsettled.join(items.select("id", "text"), "id"), similarity), store)
+        unsettled = with_own_buckets(unsettled).join(items.select("id", "text"), "id")
+        forest = unite(forest, _links_in_tiles(unsettled, similarity), store)
 
         rooted = with_root(wordings.drop("keys"), forest)
         classes = store(rooted.groupBy("root").agg(F.min("key").alias("keeper"), F.sum("copies").alias("class_size")))
@@ -174,7 +176,7 @@ def _links_in_tiles(members: DataFrame, similarity: EditSimilarity) -> DataFrame
     placed = members.withColumn("tile", F.explode(F.array_union(stray_tiles(), partner_tiles())))
     roles = {"is_stray": stray_tiles(), "is_partner": partner_tiles()}
     flags = (F.array_contains(tiles, F.col("tile")).alias(role) for role, tiles in roles.items())
-    tiles = placed.select("bucket", "tile", "root", "main", "text", *flags).repartition("bucket", "tile")
+    tiles = placed.select("bucket", "tile", "id", "root", "main", "buckets", "text", *flags).repartition("bucket", "tile")
 
     def with_words(batch: pa.RecordBatch) -> Iterator[dict]:
         for member, words in zip(batch.drop_columns("text").to_pylist(), _word_hashes(batch["text"])):
@@ -188,6 +190,12 @@ def _links_in_tiles(members: DataFrame, similarity: EditSimilarity) -> DataFrame
     return map_partitions(tiles.sortWithinPartitions("bucket", "tile"), link, "left_root bigint, right_root bigint")
 
 
+def _are_judged_here(a: dict, b: dict) -> bool:
+    """Of all the buckets in which two texts meet, their ids pick one, which also spreads the work."""
+    shared = sorted(set(a["buckets"]).intersection(b["buckets"]))
+    return shared[(a["id"] + b["id"]) % len(shared)] == a["bucket"]
+
+
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """For each text, a 64-bit hash of each of its words."""
     words = plain_words(texts)

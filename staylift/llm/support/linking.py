@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylift.llm.support.components import compress, with_root
@@ -61,6 +61,11 @@ def verified(pairs: DataFrame, items: DataFrame, verify: Verify) -> DataFrame:
     return verify(salted_join(with_left, texts("right"), "right", spread="left", keys_like=pairs))
 
 
+def with_own_buckets(members: DataFrame) -> DataFrame:
+    """Tell each member all of its text's ``buckets``, so that a pair that meets in several is judged in only one."""
+    return members.withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("id")))
+
+
 def stray_tiles() -> Column:
     """The tiles in which a member looks for partners: one row of its bucket's grid if it is a stray, else none."""
     rows, columns = _grid()

@@ -42,8 +42,9 @@ def test_sketches_notice_order_and_repetition():
 def test_a_tile_of_many_similar_pairs_gives_only_spanning_links():
     dice = random.Random(4)
     texts = [dice.sample(range(10**9), dice.randrange(12)) + [1, 2] * dice.randint(10, 25) for _ in range(60)]
+    in_common = {"bucket": 7, "buckets": [7], "main": 0, "is_partner": True}
     members = [
-        {"root": number, "main": 0, "is_stray": number > 0, "is_partner": True, "words": np.array(text, np.uint64)}
+        in_common | {"id": number, "root": number, "is_stray": number > 0, "words": np.array(text, np.uint64)}
         for number, text in enumerate(texts)
     ]
     links = [{*link.values()} for link in EditSimilarity().span_tile(members)]

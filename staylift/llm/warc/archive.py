@@ -122,12 +122,14 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame, inherited: str = "payload") -> DataFrame:
     """Give each revisit its response's ``inherited`` column, and that response's ``page_id`` as ``refers_to``."""
-    records = materialize(records)
-    responses = records.where(F.col("revisits").isNull())
-    targets = responses.select(F.col("record_id").alias("revisits"), F.col("page_id").alias("refers_to"), inherited)
-    revisits = records.where(F.col("revisits").isNotNull()).drop(inherited)
-    resolved = salted_join(revisits, targets.dropDuplicates(["revisits"]), "revisits", spread="record_id", how="left")
-    return responses.unionByName(resolved, allowMissingColumns=True)
+    with scratch_tables(records.sparkSession, "revisits") as store:
+        # Until they are stored, Spark takes the records for as small as their list of bundles, and broadcasts them.
+        records = store(records)
+        responses, revisits = records.where(F.isnull("revisits")), records.where(F.isnotnull("revisits"))
+        targets = responses.select(F.col("record_id").alias("revisits"), F.col("page_id").alias("refers_to"), inherited)
+        targets = targets.dropDuplicates(["revisits"])
+        resolved = salted_join(revisits.drop(inherited), targets, "revisits", spread="record_id", how="left")
+        return materialize(responses.unionByName(resolved, allowMissingColumns=True))
 
 
 def _index_path(folder: str) -> str:

@@ -42,15 +42,13 @@ class EditSimilarity:
 
     Words are lower-cased and lose ASCII punctuation. If texts share the fraction ``j`` of their k-mers, in
     the same order, each sketch agrees with probability ``j ** kmers_per_sketch``. One agreeing sketch makes
-    a candidate; of sketches that whole crowds share it takes ``agreement``. By default a pair with ``j`` of
-    0.8 reaches even that with probability 99.99%, and one with ``j`` of 0.3 shares a sketch with 99%.
+    a candidate, however many other texts share it. By default a pair with ``j`` of 0.3 has one with 99%.
     """
 
     threshold: float = 0.8
     words_per_kmer: int = 5
     kmers_per_sketch: int = 2
     sketches: int = 48
-    agreement: int = 18
 
     def sketch(self, words: np.ndarray) -> np.ndarray:
         """One 64-bit key per sketch, from a text's word hashes. A text shorter than a k-mer is one k-mer."""
@@ -160,7 +158,7 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
         wordings = store(wordings.withColumn("id", F.monotonically_increasing_id()))
         candidates = store(shared_buckets(wordings, store).join(wordings.select("id", "key"), "id"))
         items = store(candidates.join(texts, "key").dropDuplicates(["key"]).drop("key"))
-        forest, unsettled = follow_leaders(items, similarity.verify, store, similarity.agreement)
+        forest, unsettled = follow_leaders(items, similarity.verify, store)
         unsettled = with_own_buckets(unsettled).join(items.select("id", "text"), "id")
         forest = unite(forest, _links_in_tiles(unsettled, similarity), store)
 

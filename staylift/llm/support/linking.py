@@ -21,7 +21,6 @@ from staylift.llm.support.components import compress, with_root
 from staylift.llm.support.scratch import Store
 from staylift.llm.support.skew import salted_join
 
-CROWD = 64
 TILE_SIDE = 1024
 
 # Keeps the rows whose `left_text` and `right_text` are similar.
@@ -36,19 +35,16 @@ def shared_buckets(signatures: DataFrame, store: Store) -> DataFrame:
     return sharing.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("buckets"))
 
 
-def follow_leaders(items: DataFrame, verify: Verify, store: Store, agreement: int = 1) -> tuple[DataFrame, DataFrame]:
+def follow_leaders(items: DataFrame, verify: Verify, store: Store) -> tuple[DataFrame, DataFrame]:
     """Link stored ``items`` (``id``, ``text``, ``buckets``) to their leaders. Returns the forest and what is left.
 
     That is the members of the buckets with more than one component: ``id``, ``root`` and ``bucket``, with the
     bucket's ``size``, its ``main`` root and its number of ``strays``.
-
-    With an ``agreement`` above 1, two texts that share only buckets of more than ``CROWD`` members are
-    sure to meet only if they share that many. This keeps common passages from pairing strangers.
     """
     tried = _leaders(items, store)
     followers = verified(tried.select("left", "right"), items, verify)
     forest = compress(store(followers.select(F.col("left").alias("id"), F.col("right").alias("root"))), store)
-    return forest, _unsettled(items, tried, forest, agreement, store)
+    return forest, _unsettled(items, tried, forest, store)
 
 
 def verified(pairs: DataFrame, items: DataFrame, verify: Verify) -> DataFrame:
@@ -101,10 +97,8 @@ def _leaders(items: DataFrame, store: Store) -> DataFrame:
     return store(chosen.select("left", "right", settled.alias("settled")))
 
 
-def _unsettled(items: DataFrame, tried: DataFrame, forest: DataFrame, agreement: int, store: Store) -> DataFrame:
-    # Prefix filtering: the rarest of `agreement` shared buckets is never among a text's last `agreement - 1`.
-    needed = F.filter("buckets", lambda bucket, i: (bucket["size"] <= CROWD) | (i <= F.size("buckets") - agreement))
-    texts = with_root(items.select("id", needed["bucket"].alias("buckets")), forest)
+def _unsettled(items: DataFrame, tried: DataFrame, forest: DataFrame, store: Store) -> DataFrame:
+    texts = with_root(items.select("id", F.col("buckets.bucket").alias("buckets")), forest)
     texts = texts.join(tried.select(F.col("left").alias("id"), "settled"), "id", "left")
     undecided = F.coalesce(F.array_except("buckets", "settled"), "buckets")
     members = texts.select("id", "root", F.explode(undecided).alias("bucket"))

@@ -78,6 +78,19 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, crowded):
     assert rows_of(found) == [(doc, label, sizes[label], doc == label) for doc, label in enumerate(first)]
 
 
+def test_scattered_edits_are_found_behind_a_passage_that_thousands_share(spark):
+    dice, crowd, copies = random.Random(7), 2500, 20
+    passage = made_up_words(dice, 60)
+    endings = [made_up_words(dice, 40) for _ in range(crowd)]
+    for ending in map(list, endings[:copies]):
+        ending[::5] = made_up_words(dice, 8)
+        endings.append(ending)
+    docs = documents(spark, [(doc, " ".join(passage + ending)) for doc, ending in enumerate(endings)])
+    # No five words in a row survive in an ending, so a pair shares only the sketches that the crowd has too.
+    removed = near_duplicates(docs, EditSimilarity(words_per_kmer=5)).where("NOT kept")
+    assert rows_of(removed) == [(crowd + doc, doc, 2, False) for doc in range(copies)]
+
+
 def test_odd_rows(spark):
     dice = random.Random(3)
     long = made_up_words(dice, 60_000)

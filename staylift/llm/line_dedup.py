@@ -7,7 +7,6 @@ components. Of each component, only the first line in the corpus stays.
 
 from __future__ import annotations
 
-import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -64,9 +63,9 @@ class LineSimilarity:
         shingles = range(_SHINGLES_PER_ROW)
         starts = (f"least(first + {i * step}, last)" for i in shingles)
         hashes = (f"hash(xxhash64(substring(wide, {start}, {width}))) AS h{i}" for i, start in enumerate(starts))
-        # Flipping bits of a well-mixed hash reorders the shingles at the cost of one instruction.
-        masks = random.Random(0).sample(range(1 - 2**31, 2**31), self.bands * self.rows)
-        minima = (f"min(least({', '.join(f'h{i} ^ {mask}' for i in shingles)}))" for mask in masks)
+        # Each permutation mixes the hash anew. Bands are independent only if their orders of the shingles are.
+        seeds = range(self.bands * self.rows)
+        minima = (f"min(least({', '.join(f'hash({seed}, h{i})' for i in shingles)}))" for seed in seeds)
         keys = (f"xxhash64({band}, {', '.join(rows)})" for band, rows in enumerate(batched(minima, self.rows)))
         return (
             stretches.selectExpr("low", "high", "first", *hashes)

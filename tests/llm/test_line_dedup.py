@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import string
+from collections import Counter
 
 from staylift.llm.line_dedup import dedup_lines
 from tests.llm.support import documents, edited, first_of_component, made_up_words
@@ -36,6 +38,19 @@ def test_the_first_line_of_each_component_stays_and_no_python_runs(spark, crowde
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_short_lines_are_found_as_often_as_the_bands_promise(spark):
+    dice, pairs, expected = random.Random(8), [], Counter()
+    for length, common, other_length in [(15, 15, 17), (16, 15, 16), (25, 23, 25), (26, 25, 26), (50, 46, 50)] * 2000:
+        letters = "".join(dice.sample(string.ascii_letters + string.digits, length + other_length - common))
+        pairs.append((letters[:length], letters[:common] + letters[length:]))
+        a, b = map(shingles, pairs[-1])
+        assert 0.8 <= (jaccard := len(a & b) / len(a | b)) <= 0.9
+        expected[length] += (1 - jaccard**4) ** 10
+    cleaned = dedup_lines(documents(spark, list(enumerate(map("\n".join, pairs)))))
+    missed = Counter(len(pairs[doc][0]) for doc, _, removed in rows_of(cleaned) if removed != [1])
+    assert all(missed[length] <= mean + 4 * mean**0.5 + 1 for length, mean in expected.items()), missed
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(6), 20_000))
     rows = [(1, None), (2, ""), (3, "ok\r\n\n  ok\n\nOK\n"), (None, "ok\nno id"), (4, "twice\nok"), (4, "twice\nok")]

@@ -42,18 +42,24 @@ class EditSimilarity:
 
     Words are lower-cased and lose ASCII punctuation. If texts share the fraction ``j`` of their k-mers, in
     the same order, each sketch agrees with probability ``j ** kmers_per_sketch``. One agreeing sketch makes
-    a candidate, however many other texts share it. By default a pair with ``j`` of 0.3 has one with 99%.
+    a candidate, however many other texts share it.
+
+    The defaults are chosen for scattered edits. Changing every fifth word stays within the threshold, and
+    leaves no run of five words, but a ``j`` of at least 0.25 in runs of three. Such a pair shares a sketch
+    with probability 99.8%, and one with as many edits in random places (``j`` near 0.34) with over 99.9%.
     """
 
     threshold: float = 0.8
-    words_per_kmer: int = 5
+    words_per_kmer: int = 3
     kmers_per_sketch: int = 2
-    sketches: int = 48
+    sketches: int = 96
 
     def sketch(self, words: np.ndarray) -> np.ndarray:
-        """One 64-bit key per sketch, from a text's word hashes. A text shorter than a k-mer is one k-mer."""
+        """One 64-bit key per sketch, from a text's word hashes. Padding puts every word in equally many k-mers."""
         place_weights, order_weights, permutations = self._multipliers
-        padded = np.append(words, np.zeros(max(0, self.words_per_kmer - len(words)), np.uint64))
+        margin = self.words_per_kmer - 1
+        padded = np.zeros(max(1, len(words)) + 2 * margin, np.uint64)
+        padded[margin : margin + len(words)] = words
         kmers = np.correlate(padded, place_weights)
         by_value = np.argsort(kmers, kind="stable")
         kmers[by_value] += places_in_runs(kmers[by_value]).astype(np.uint64)

@@ -39,6 +39,19 @@ def test_sketches_notice_order_and_repetition():
     assert np.mean(sketch(words) == sketch(np.tile(words, 2))) == pytest.approx(0.25, abs=0.06)
 
 
+@pytest.mark.parametrize("length", [5, 20, 100])
+@pytest.mark.parametrize("evenly", [False, True], ids=["at random", "every fifth word"])
+def test_pairs_with_scattered_edits_at_the_threshold_share_a_sketch(length, evenly):
+    dice, sketch, found = random.Random(length), EditSimilarity().sketch, []
+    for _ in range(400):
+        words = [dice.getrandbits(64) for _ in range(length)]
+        changed = range(2, length, 5) if evenly else dice.sample(range(length), length // 5)
+        copy = [dice.getrandbits(64) if at in changed else word for at, word in enumerate(words)]
+        assert 5 * edit_distance(words, copy) == length
+        found.append(any(sketch(np.array(words, np.uint64)) == sketch(np.array(copy, np.uint64))))
+    assert np.mean(found) >= 0.99
+
+
 def test_a_tile_of_many_similar_pairs_gives_only_spanning_links():
     dice = random.Random(4)
     texts = [dice.sample(range(10**9), dice.randrange(12)) + [1, 2] * dice.randint(10, 25) for _ in range(60)]
@@ -81,9 +94,9 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, crowded):
 def test_scattered_edits_are_found_behind_a_passage_that_thousands_share(spark):
     dice, crowd, copies = random.Random(7), 2500, 20
     passage = made_up_words(dice, 60)
-    endings = [made_up_words(dice, 40) for _ in range(crowd)]
+    endings = [made_up_words(dice, 41) for _ in range(crowd)]
     for ending in map(list, endings[:copies]):
-        ending[::5] = made_up_words(dice, 8)
+        ending[::5] = made_up_words(dice, 9)
         endings.append(ending)
     docs = documents(spark, [(doc, " ".join(passage + ending)) for doc, ending in enumerate(endings)])
     # No five words in a row survive in an ending, so a pair shares only the sketches that the crowd has too.

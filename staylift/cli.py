@@ -117,7 +117,7 @@ def _model_choices(options: argparse.Namespace) -> dict[str, object]:
 
 
 def _csv_format(options: argparse.Namespace) -> CsvFormat:
-    return CsvFormat(() if options.literal_text else MISSING_WORDS, tuple(options.time_format))
+    return CsvFormat(() if options.literal_text else MISSING_WORDS, tuple(options.time_format), options.single_line)
 
 
 def _policy_folder(options: argparse.Namespace) -> str:
@@ -174,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (run, listing, convert):
         subparser.add_argument("--literal-text", action="store_true", help="keep NA, null and the like as text")
         subparser.add_argument("--time-format", action="append", default=[], help="such as MM/dd/yyyy; may be repeated")
+        subparser.add_argument("--single-line", action="store_true", help="no field spans lines; split large files")
     for subparser in (run, listing, score):
         subparser.add_argument("--as-of", type=date.fromisoformat, default=OBSERVATION_END, help="end of observation")
     for subparser in (run, listing, score, load, convert, follow, job):

@@ -25,7 +25,16 @@ from staylift.sources.stored import StoredTable
 from staylift.sources.tables import read_logs, read_table
 from staylift.sources.text import locate_lines, number_lines
 from tests.odd_tables import DELIVERED_FILES, odd_tables
-from tests.support import assert_same_rows, physical_plan, recorded_plans, rows_of, utc, write_csv, write_files
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    recorded_plans,
+    rows_of,
+    settings_changed,
+    utc,
+    write_csv,
+    write_files,
+)
 
 either_line_end = pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 
@@ -128,6 +137,27 @@ def test_one_csv_grammar_holds_at_every_size(spark, scattered, tmp_path, line_en
     assert rows_of(loaded) == sorted(expected * repeats)
 
 
+@either_line_end
+@pytest.mark.parametrize("single_line", [False, True], ids=["any fields", "single line"])
+def test_one_large_csv_file_is_shared_among_tasks(spark, scattered, tmp_path, line_end, single_line):
+    written = {'5" nail': '5" nail', 'a,"b': '"a,""b"', "lone\rreturn": '"lone\rreturn"', "": '""', None: ""}
+    rows = [(member, code, utc("2025-07-01")) for member, code in enumerate([*written] * 300)]
+    records = (f"{member},2025-07-01,{written[code]}" for member, code, _ in rows)
+    (tmp_path / "claims.csv").write_bytes(line_end.join(["member_id,diagnosis_date,icd_code", "", *records]).encode())
+    with settings_changed(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        loaded = read_csv_table(spark, str(tmp_path / "claims.csv"), "claims", CsvFormat((), single_line=single_line))
+        assert rows_of(loaded) == rows
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 4
+        assert ("Exchange" in physical_plan(loaded)) != single_line
+
+
+@pytest.mark.parametrize("record", ['1,,"two\n2,,lines"', '1,"2025-07-01\n",I10'])
+def test_a_field_that_spans_lines_against_the_declaration_is_refused(spark, tmp_path, record):
+    write_files(tmp_path, {"claims.csv": ["member_id,diagnosis_date,icd_code", record]})
+    with pytest.raises((InputError, PySparkException), match="unclosed quote|does not fit the header"):
+        read_csv_table(spark, str(tmp_path / "claims.csv"), "claims", CsvFormat(single_line=True)).collect()
+
+
 def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path):
     lines = ['\ufeff"note",diagnosis_date,icd_code,member_id', "x,2025-07-01T01:00:00+02:00,NA,-3.0", "", 'x,null,"",']
     write_files(tmp_path, {"claims.csv": lines})

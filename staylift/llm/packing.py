@@ -21,9 +21,10 @@ from tokenizers import Tokenizer
 
 from staylift.llm.support.arrays import as_binary, as_lists, list_offsets, offsets_of, owners, places_in_runs
 from staylift.llm.support.documents import id_and_text
-from staylift.llm.support.tasks import map_slices, ship_library
+from staylift.llm.support.tasks import map_slices
 from staylift.llm.support.words import WordCache, split_words
 from staylift.session import materialize
+from staylift.shipping import ship_library
 
 WINDOW = 2048
 PIECES_PER_GROUP = 8192

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylift.llm.support.arrays import list_offsets, owners, places_in_runs
-from staylift.llm.support.tasks import ship_library
 from staylift.session import materialize
+from staylift.shipping import ship_library
 
 COMPONENTS_PER_BLOCK = 1 << 21
 DIMENSION_BLOCKS = 8

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylift.functions.scores import own_arm_stay
-from staylift.functions.vectors import known_or
-from staylift.models.classifier import BELOW_ALL_VALUES
+from staylift.functions.vectors import BELOW_ALL_VALUES, known_or
 from staylift.models.t_learner import TLearner
 from staylift.models.training_set import DEFAULT_SEED, TrainingSet
 from staylift.operators.auc import exact_auc

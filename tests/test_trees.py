@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from staylift.errors import TrainingDataError
-from staylift.models.boosting import TreeSettings, fit_retention_model
+from staylift.models.boosting import TreeSettings, fit_retention_model, tree_grid
+from staylift.models.policy import train_policy
 from staylift.models.t_learner import out_of_fold_scores
 from staylift.models.training_set import Roles, TrainingSet, fold
 from staylift.models.trees import passes
@@ -80,3 +81,11 @@ def test_impossible_fits_are_refused(training):
         fit_retention_model(training, 0, SETTINGS, fold(3) == 3)
     with pytest.raises(ValueError, match="needs a tree"):
         fit_retention_model(training, 0, TreeSettings(n_trees=0))
+
+
+def test_a_policy_takes_three_jobs_per_level_of_its_longest_candidate(spark, training):
+    def train(n_trees: int) -> None:
+        grid = tree_grid(max_depth=[1], learning_rate=[0.01, 0.05, 0.1], n_trees=[n_trees])
+        train_policy(training.rows, Roles(training.features), grid)
+
+    assert jobs_of(spark, lambda: train(11)) - jobs_of(spark, lambda: train(1)) <= 3 * 10 + 10

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from functools import reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -89,3 +90,8 @@ def test_a_policy_takes_three_jobs_per_level_of_its_longest_candidate(spark, tra
         train_policy(training.rows, Roles(training.features), grid)
 
     assert jobs_of(spark, lambda: train(11)) - jobs_of(spark, lambda: train(1)) <= 3 * 10 + 10
+
+
+def test_a_pass_over_forty_million_members_is_one_wave_of_tasks():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert [passes._task_count(cluster, 5 * members) for members in (1000, 40_000_000, 400_000_000)] == [1, 12, 72]

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable
 from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from staylift.errors import TrainingDataError
+from staylift.functions.vectors import sparse_vector
 from staylift.models.boosting import TreeSettings, fit_retention_model, tree_grid
 from staylift.models.policy import train_policy
 from staylift.models.t_learner import out_of_fold_scores
 from staylift.models.training_set import Roles, TrainingSet, fold
 from staylift.models.trees import passes
-from staylift.models.trees.binning import MAX_DISTINCT_VALUES, Tally
+from staylift.models.trees.binning import MAX_DISTINCT_VALUES, Binning, Tally
 from tests.support import rows_of
 
 SETTINGS = TreeSettings(max_depth=3, n_trees=6)
@@ -95,3 +99,17 @@ def test_a_policy_takes_three_jobs_per_level_of_its_longest_candidate(spark, tra
 def test_a_pass_over_forty_million_members_is_one_wave_of_tasks():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
     assert [passes._task_count(cluster, 5 * members) for members in (1000, 40_000_000, 400_000_000)] == [1, 12, 72]
+
+
+def test_sparse_vectors_give_the_trees_of_mllib(training):
+    entries = "transform(array(need, visits, noise), (value, at) -> named_struct('index', 9 * at, 'value', value))"
+    vector = sparse_vector(30, F.expr(f"filter({entries}, entry -> abs(entry.value) > 0.4)"))
+    assert_same_as_mllib(TrainingSet.of(training.rows.withColumn("counts", vector), Roles(["counts"])), SETTINGS)
+
+
+def test_sparse_bins_follow_the_entries_and_not_the_vocabulary():
+    members, width = 5000, 20_000
+    block = pa.record_batch({"values": [[1.0]] * members, "indices": [[4 * member] for member in range(members)]})
+    bins = Binning([np.array([0.5])] * width).apply(block)
+    assert len(pickle.dumps(bins)) < members * width / 100
+    assert list(bins.histogram(slice(None), np.ones(members))[:4]) == [members - 1, 1, members, 0]

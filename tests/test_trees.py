@@ -22,6 +22,7 @@ from staylift.models.t_learner import out_of_fold_scores
 from staylift.models.training_set import Roles, TrainingSet, fold
 from staylift.models.trees import passes
 from staylift.models.trees.binning import MAX_DISTINCT_VALUES, Binning, Tally
+from staylift.models.tuning import tune_arms
 from tests.support import rows_of
 
 SETTINGS = TreeSettings(max_depth=3, n_trees=6)
@@ -113,3 +114,9 @@ def test_sparse_bins_follow_the_entries_and_not_the_vocabulary():
     bins = Binning([np.array([0.5])] * width).apply(block)
     assert len(pickle.dumps(bins)) < members * width / 100
     assert list(bins.histogram(slice(None), np.ones(members))[:4]) == [members - 1, 1, members, 0]
+
+
+def test_more_candidates_take_no_more_jobs(spark, training):
+    grid = tree_grid(max_depth=[1, 2], learning_rate=[0.05, 0.1], n_trees=[2, 4])
+    alone = jobs_of(spark, lambda: tune_arms(training, grid[-1:]))
+    assert jobs_of(spark, lambda: tune_arms(training, grid)) < 1.2 * alone

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -17,6 +18,10 @@ from staylift.sources.tables import Logs
 # The shape of an ICD-10 code, such as E11.9 or I10.
 ICD_CODE_PATTERN = r"\A[A-Z][0-9][A-Z0-9]([.][A-Z0-9]{1,4})?\z"
 
+# A task holds its distinct rows in memory, so the number of tasks follows the log and not the session's settings.
+ROWS_PER_TASK = 400_000
+SAMPLED_PER_TASK = 50
+
 
 def validate_inputs(training: DataFrame, holdout: DataFrame, logs: Logs, as_of: date = OBSERVATION_END) -> DataFrame:
     """One row per table and rule with its ``violations``, after checking column names and types."""
@@ -45,12 +50,7 @@ def _check_rosters(listed: DataFrame, members: DataFrame, as_of: date) -> DataFr
 
 
 def _check_logs(logs: Logs, members: DataFrame, as_of: date) -> DataFrame:
-    """Logs meet the rosters as one row per member and day, so a flooding account is no hot join key."""
-    days = (
-        union_all(_distinct_rows(name, log, as_of) for name, log in logs._asdict().items())
-        .groupBy("table_name", "member_id", "day", "after_end", "bad_text")
-        .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
-    )
+    days = union_all(_member_days(name, log, members, as_of) for name, log in logs._asdict().items())
 
     def rows_where(breach: Column) -> Column:
         return F.sum(F.when(breach, F.col("rows")))
@@ -64,10 +64,42 @@ def _check_logs(logs: Logs, members: DataFrame, as_of: date) -> DataFrame:
         "repeated_row": F.sum("rows") - F.sum("distinct_rows"),
         "bad_text": rows_where(F.col("bad_text")),
     }
-    return _report(days.join(members, "member_id", "left"), Logs._fields, F.sum("rows"), rules)
+    return _report(days, Logs._fields, F.sum("rows"), rules)
+
+
+def _member_days(name: str, log: DataFrame, members: DataFrame, as_of: date) -> DataFrame:
+    """A log as one row per member, day and kind of fault, beside what the rosters say of that member.
+
+    Dealt by member, the rows are counted and joined without moving again. Those of a flooding account are
+    counted by many tasks first, so that neither its rows nor copies of one row pile up.
+    """
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return (
+            distinct.withColumns({"day": utc_date(F.col("time")), "after_end": F.col("time") > midnight(as_of)})
+            .groupBy("member_id", "day", "after_end", "bad_text")
+            .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
+            .join(members, "member_id", "left")
+            .withColumn("table_name", F.lit(name))
+        )
+
+    rows, flooding = _compared_fields(name, log), _flooding_accounts(log)
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, math.ceil(log.count() / ROWS_PER_TASK))
+    if not flooding:
+        return by_day(rows.repartition(tasks, "member_id"))
+    is_flood = F.xxhash64("member_id").isin(flooding)
+    parts = rows.where(~is_flood).repartition(tasks, "member_id"), rows.where(is_flood).repartition(tasks)
+    return union_all(map(by_day, parts))
+
 
+def _flooding_accounts(log: DataFrame) -> list[int]:
+    """Hashes of the ids, null included, that would fill a task alone. The estimate shapes the plan, never a count."""
+    sample = log.select(F.xxhash64("member_id").alias("account")).sample(SAMPLED_PER_TASK / ROWS_PER_TASK, seed=0)
+    return [row.account for row in sample.groupBy("account").count().where(F.col("count") > SAMPLED_PER_TASK).collect()]
 
-def _distinct_rows(name: str, log: DataFrame, as_of: date) -> DataFrame:
+
+def _compared_fields(name: str, log: DataFrame) -> DataFrame:
     good_text = {
         "app_usage": F.col("event_type") == "session",
         "web_visits": F.col("title") != "",
@@ -76,18 +108,7 @@ def _distinct_rows(name: str, log: DataFrame, as_of: date) -> DataFrame:
     time = as_instant(log, time_column(name))
     texts = [column for column, kind in columns_of(name).items() if kind == "string"]
     content = texts[0] if len(texts) == 1 else _digest(texts)
-    return (
-        log.groupBy("member_id", time.alias("time"), (~good_text.eqNullSafe(True)).alias("bad_text"), content)
-        .agg(F.count("*").alias("copies"))
-        .select(
-            F.lit(name).alias("table_name"),
-            "member_id",
-            utc_date(F.col("time")).alias("day"),
-            (F.col("time") > midnight(as_of)).alias("after_end"),
-            "bad_text",
-            "copies",
-        )
-    )
+    return log.select("member_id", time.alias("time"), (~good_text.eqNullSafe(True)).alias("bad_text"), content)
 
 
 def _digest(texts: Sequence[str]) -> Column:

@@ -120,3 +120,23 @@ def test_more_candidates_take_no_more_jobs(spark, training):
     grid = tree_grid(max_depth=[1, 2], learning_rate=[0.05, 0.1], n_trees=[2, 4])
     alone = jobs_of(spark, lambda: tune_arms(training, grid[-1:]))
     assert jobs_of(spark, lambda: tune_arms(training, grid)) < 1.2 * alone
+
+
+def test_a_long_search_over_few_members_takes_no_job_per_level(spark, training):
+    def train(n_trees: int) -> None:
+        train_policy(training.rows, Roles(training.features), tree_grid([2, 4], [0.1], [n_trees]))
+
+    assert jobs_of(spark, lambda: train(50)) - jobs_of(spark, lambda: train(16)) <= 10
+
+
+def test_a_long_fit_gives_the_same_trees_when_its_members_outgrow_a_task(spark, training, monkeypatch):
+    plan = [(passes.Subset(arm, fold(3) != arm), tree_grid([2, 4], [0.1], [8])) for arm in (0, 1)]
+    trees = []
+
+    def fit() -> None:
+        trees.append([[model.roots for model in own] for own in passes.boost(training, plan)])
+
+    assert jobs_of(spark, fit) < 10
+    monkeypatch.setattr(passes, "MOST_VALUES_PER_TASK", 1000)
+    assert jobs_of(spark, fit) >= 32
+    assert trees[0] == trees[1]

@@ -21,17 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylift.llm.alignment import within_distance
+from staylift.llm.screening import with_a_chance, word_bitmap
 from staylift.llm.support.arrays import as_lists, list_offsets, places_in_runs
 from staylift.llm.support.components import unite, with_root
 from staylift.llm.support.documents import KEY_TYPE, document_key, keyed_rows, whole_text
-from staylift.llm.support.linking import follow_leaders, partner_tiles, shared_buckets, stray_tiles, with_own_buckets
+from staylift.llm.support.linking import follow_leaders, in_mixed_buckets, in_tiles, shared_buckets, with_own_buckets
 from staylift.llm.support.scratch import scratch_tables
 from staylift.llm.support.skew import salted_join
 from staylift.llm.support.tasks import map_partitions, map_slices
 from staylift.llm.support.words import plain_words
 from staylift.session import materialize
 
-_BITMAP_BITS = 4096
 _RANKS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
 
@@ -69,7 +69,7 @@ class EditSimilarity:
         return labelled[np.sort(np.concatenate(lowest), axis=1)] @ order_weights + permutations
 
     def are_similar(self, a: np.ndarray, b: np.ndarray) -> bool:
-        return within_distance(a, b, int(self._edits_allowed(len(a), len(b))))
+        return within_distance(a, b, int(self.edits_allowed(len(a), len(b))))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The ``left`` and ``right`` ids of the rows whose ``left_text`` and ``right_text`` are similar."""
@@ -90,20 +90,20 @@ class EditSimilarity:
             np.array([member[name] for member in members]) for name in ("root", "main", "is_stray", "is_partner")
         )
         texts = [member["words"] for member in members]
-        lengths, bitmaps = np.array(list(map(len, texts))), np.array(list(map(_bitmap, texts)))
+        lengths, bitmaps = np.array(list(map(len, texts))), np.array(list(map(word_bitmap, texts)))
         component = roots.copy()
         for a in np.flatnonzero(is_stray):
             rivals = np.flatnonzero(is_partner & (component != component[a]) & ((roots == mains) | (roots > roots[a])))
             surplus = np.abs(lengths[rivals] - lengths[a])
             gaps = np.maximum(surplus, np.bitwise_count(bitmaps[rivals] ^ bitmaps[a]).sum(axis=1, dtype=np.int64))
-            has_chance = gaps + surplus <= 2 * self._edits_allowed(lengths[rivals], lengths[a])
+            has_chance = gaps + surplus <= 2 * self.edits_allowed(lengths[rivals], lengths[a])
             for b in rivals[has_chance][np.argsort(gaps[has_chance])]:
                 is_open = component[b] != component[a] and _are_judged_here(members[a], members[b])
                 if is_open and self.are_similar(texts[a], texts[b]):
                     component[component == component[b]] = component[a]
                     yield {"left_root": roots[a], "right_root": roots[b]}
 
-    def _edits_allowed(self, length: int | np.ndarray, other_length: int) -> np.ndarray:
+    def edits_allowed(self, length: int | np.ndarray, other_length: int | np.ndarray) -> np.ndarray:
         return np.floor(np.maximum(length, other_length) * (1 - self.threshold) + _ROUNDING)
 
     def _lowest(self, ranks: np.ndarray) -> np.ndarray:
@@ -165,8 +165,9 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
         candidates = store(shared_buckets(wordings, store).join(wordings.select("id", "key"), "id"))
         items = store(candidates.join(texts, "key").dropDuplicates(["key"]).drop("key"))
         forest, unsettled = follow_leaders(items, similarity.verify, store)
-        unsettled = with_own_buckets(unsettled).join(items.select("id", "text"), "id")
-        forest = unite(forest, _links_in_tiles(unsettled, similarity), store)
+        suspects = _suspects(unsettled, items, similarity, store)
+        suspects = with_own_buckets(suspects).join(items.select("id", "text").join(suspects, "id", "left_semi"), "id")
+        forest = unite(forest, _links_in_tiles(suspects, similarity), store)
 
         rooted = with_root(wordings.drop("keys"), forest)
         classes = store(rooted.groupBy("root").agg(F.min("key").alias("keeper"), F.sum("copies").alias("class_size")))
@@ -175,12 +176,21 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
         return materialize(members.select("key", "keeper", "class_size"))
 
 
+def _suspects(members: DataFrame, items: DataFrame, similarity: EditSimilarity, store: Store) -> DataFrame:
+    """The buckets without the members whose bag of words rules out every link there. No text is shuffled."""
+
+    def summarize(batch: pa.RecordBatch) -> dict:
+        texts = _word_hashes(batch["text"])
+        bitmaps = [word_bitmap(words).tobytes() for words in texts]
+        return {"id": batch["id"], "length": list(map(len, texts)), "bitmap": bitmaps}
+
+    summaries = map_slices(items.select("id", "text"), summarize, "id bigint, length bigint, bitmap binary")
+    return in_mixed_buckets(store(with_a_chance(members.join(summaries, "id"), similarity.edits_allowed)), store)
+
+
 def _links_in_tiles(members: DataFrame, similarity: EditSimilarity) -> DataFrame:
     """Bring the texts of each tile together in a task, which holds one tile at a time and returns only links."""
-    placed = members.withColumn("tile", F.explode(F.array_union(stray_tiles(), partner_tiles())))
-    roles = {"is_stray": stray_tiles(), "is_partner": partner_tiles()}
-    flags = (F.array_contains(tiles, F.col("tile")).alias(role) for role, tiles in roles.items())
-    tiles = placed.select("bucket", "tile", "id", "root", "main", "buckets", "text", *flags).repartition("bucket", "tile")
+    tiles = in_tiles(members, ["buckets", "text"])
 
     def with_words(batch: pa.RecordBatch) -> Iterator[dict]:
         for member, words in zip(batch.drop_columns("text").to_pylist(), _word_hashes(batch["text"])):
@@ -208,11 +218,6 @@ def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     return np.split(hashes[coded.indices.to_numpy()], list_offsets(words)[1:-1])
 
 
-def _bitmap(words: np.ndarray) -> np.ndarray:
-    flips = np.bincount((words % _BITMAP_BITS).astype(np.int64), minlength=_BITMAP_BITS)
-    return np.packbits(flips & 1).view(np.uint64)
-
-
 def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.view(np.int64).ravel())
 

@@ -12,7 +12,7 @@ Everything here is DataFrame operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,10 +48,11 @@ def follow_leaders(items: DataFrame, verify: Verify, store: Store) -> tuple[Data
 
 
 def verified(pairs: DataFrame, items: DataFrame, verify: Verify) -> DataFrame:
-    """Those of the stored ``pairs`` of ``left`` and ``right`` ids whose texts are similar."""
+    """Those of the stored ``pairs`` of ``left`` and ``right`` ids whose texts are similar. Only their texts travel."""
 
     def texts(side: str) -> DataFrame:
-        return items.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
+        named = items.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
+        return named.join(pairs.select(side), side, "left_semi")
 
     with_left = salted_join(pairs, texts("left"), "left", spread="right")
     return verify(salted_join(with_left, texts("right"), "right", spread="left", keys_like=pairs))
@@ -62,21 +63,30 @@ def with_own_buckets(members: DataFrame) -> DataFrame:
     return members.withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("id")))
 
 
-def stray_tiles() -> Column:
+def in_tiles(members: DataFrame, columns: Sequence[str], scale: int = 1) -> DataFrame:
+    """Send the members' ``columns`` to the task of each ``tile`` in which they are a stray or a partner."""
+    roles = {"is_stray": stray_tiles(scale), "is_partner": partner_tiles(scale)}
+    placed = members.withColumn("tile", F.explode(F.array_union(*roles.values())))
+    flags = (F.array_contains(tiles, F.col("tile")).alias(role) for role, tiles in roles.items())
+    return placed.select("bucket", "tile", "id", "root", "main", *columns, *flags).repartition("bucket", "tile")
+
+
+def stray_tiles(scale: int = 1) -> Column:
     """The tiles in which a member looks for partners: one row of its bucket's grid if it is a stray, else none."""
-    rows, columns = _grid()
+    rows, columns = _grid(scale)
     first = F.pmod(F.xxhash64("id"), rows) * columns
     return F.when(F.col("root") != F.col("main"), F.sequence(first, first + columns - 1)).otherwise(F.array())
 
 
-def partner_tiles() -> Column:
+def partner_tiles(scale: int = 1) -> Column:
     """The tiles in which a member can be found: one column of the grid, which meets every row exactly once."""
-    rows, columns = _grid()
+    rows, columns = _grid(scale)
     return F.sequence(F.pmod(F.xxhash64("id"), columns), rows * columns - 1, columns)
 
 
-def _grid() -> tuple[Column, Column]:
-    return F.ceil(F.col("strays") / TILE_SIDE), F.ceil(F.col("size") / TILE_SIDE)
+def _grid(scale: int) -> tuple[Column, Column]:
+    """A tile holds ``scale`` times as many members where they bring a short summary instead of their text."""
+    return F.ceil(F.col("strays") / (scale * TILE_SIDE)), F.ceil(F.col("size") / (scale * TILE_SIDE))
 
 
 def _leaders(items: DataFrame, store: Store) -> DataFrame:
@@ -101,7 +111,11 @@ def _unsettled(items: DataFrame, tried: DataFrame, forest: DataFrame, store: Sto
     texts = with_root(items.select("id", F.col("buckets.bucket").alias("buckets")), forest)
     texts = texts.join(tried.select(F.col("left").alias("id"), "settled"), "id", "left")
     undecided = F.coalesce(F.array_except("buckets", "settled"), "buckets")
-    members = texts.select("id", "root", F.explode(undecided).alias("bucket"))
+    return in_mixed_buckets(texts.select("id", "root", F.explode(undecided).alias("bucket")), store)
+
+
+def in_mixed_buckets(members: DataFrame, store: Store) -> DataFrame:
+    """The ``members`` of buckets with several roots, with the bucket's ``size``, ``main`` root and ``strays``."""
     mixed = (
         members.groupBy("bucket", "root")
         .count()

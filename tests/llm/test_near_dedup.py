@@ -8,8 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from staylift.llm import near_dedup, screening
 from staylift.llm.alignment import banded_distance, within_distance
 from staylift.llm.near_dedup import EditSimilarity, near_duplicates
+from staylift.session import local_table
 from tests.llm.support import documents, edit_distance, edited, first_of_component, made_up_words
 from tests.support import rows_of
 
@@ -104,6 +106,38 @@ def test_scattered_edits_are_found_behind_a_passage_that_thousands_share(spark):
     assert rows_of(removed) == [(crowd + doc, doc, 2, False) for doc in range(copies)]
 
 
+def test_texts_that_merely_share_a_passage_are_sent_to_no_tile(spark, monkeypatch):
+    dice, sent, links_in_tiles = random.Random(9), [], near_dedup._links_in_tiles
+
+    def counted(members, similarity):
+        sent.append(members.count())
+        return links_in_tiles(members, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", counted)
+    passage = made_up_words(dice, 30)
+    docs = documents(spark, [(doc, " ".join(passage + made_up_words(dice, 25))) for doc in range(200)])
+    assert near_duplicates(docs).where("kept").count() == 200
+    assert sent == [0]
+
+
+def test_screening_keeps_exactly_the_members_that_the_bounds_let_pass(spark, crowded, monkeypatch):
+    monkeypatch.setattr(screening, "TILE_SCALE", 2)
+    dice, allowed = random.Random(10), EditSimilarity().edits_allowed
+    texts = [[*range(dice.randrange(70)), *dice.sample(range(10**9), dice.randrange(16))] for _ in range(89)] + [[]]
+    bitmaps = [screening.word_bitmap(np.array(text, np.uint64)) for text in texts]
+    roots = [number if number >= 20 else 0 for number in range(90)]
+
+    def may_link(a: int, b: int) -> bool:
+        surplus, gap = abs(len(texts[a]) - len(texts[b])), int(np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum())
+        return roots[a] != roots[b] and max(gap, surplus) + surplus <= 2 * allowed(len(texts[a]), len(texts[b]))
+
+    rows = [(7, at, roots[at], 0, 90, 70, len(texts[at]), bitmaps[at].tobytes()) for at in range(90)]
+    numbers = ", ".join(f"{name} bigint" for name in ("bucket", "id", "root", "main", "size", "strays", "length"))
+    expected = [(7, a, roots[a]) for a in range(90) if any(may_link(a, b) for b in range(90))]
+    assert 20 < len(expected) < 90
+    assert rows_of(screening.with_a_chance(local_table(spark, rows, f"{numbers}, bitmap binary"), allowed)) == expected
+
+
 def test_odd_rows(spark):
     dice = random.Random(3)
     long = made_up_words(dice, 60_000)

@@ -45,9 +45,11 @@ class Vocabulary:
         """Add the vector ``counts`` and its number of non-zero entries, ``active_features``.
 
         Terms outside the vocabulary are ignored, so no member has more entries than its size.
+        Logs may serve several rosters; the counts of other members are left out before any list is built.
         """
         entries = (
             lookup_join(counts, self.terms, ["term"], "inner")
+            .join(roster.select("member_id"), "member_id", "left_semi")
             .groupBy("member_id")
             .agg(F.collect_list(F.struct("index", "value")).alias("entries"))
         )

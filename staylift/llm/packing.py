@@ -9,20 +9,17 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from functools import partial
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from staylift.llm.support.arrays import as_binary, as_lists, list_offsets, offsets_of, owners, places_in_runs
+from staylift.llm.support.arrays import as_binary, list_offsets, offsets_of, owners, places_in_runs
 from staylift.llm.support.documents import id_and_text
 from staylift.llm.support.tasks import map_slices
-from staylift.llm.support.words import WordCache, split_words
+from staylift.llm.support.tokenizing import TextEncoder
 from staylift.session import materialize
 from staylift.shipping import ship_library
 
@@ -31,8 +28,6 @@ PIECES_PER_GROUP = 8192
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " One two,  three\n\nfour's\t5\x0b6\x0c7\r\né. "
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW) -> DataFrame:
@@ -43,7 +38,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int
     pieces as it takes. Null ids pass through, repeated rows are each cut, other columns are ignored,
     and an empty table gives no pieces.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(_TextEncoder(tokenizer_file))
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
 
     def cut(batch: pa.RecordBatch) -> dict:
         encoded = encoder.value.encode(batch["text"])
@@ -150,34 +145,3 @@ class _CapacityTree:
         self._most[node] = room if self._windows[room] else 0
         while node := node // 2:
             self._most[node] = max(self._most[2 * node], self._most[2 * node + 1])
-
-
-class _TextEncoder:
-    """A tokenizer that, if it drops white space anyway, is asked about each distinct word only once."""
-
-    def __init__(self, tokenizer_file: str):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = WordCache(partial(_encode_words, self._tokenizer))
-        probe = pa.array([_SPACING_PROBE])
-        self._ignores_spacing = self._by_words(probe) == self._whole(probe)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._by_words(texts) if self._ignores_spacing else self._whole(texts)
-
-    def _by_words(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(split_words(texts))
-
-    def _whole(self, texts: pa.Array) -> pa.ListArray:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, lengths = [], []
-    for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return as_lists(offsets_of(np.concatenate(lengths)), np.fromiter(chain.from_iterable(ids), np.int32))

@@ -13,6 +13,7 @@ from staylift.llm.support.arrays import as_binary, concatenate_runs, flat_bytes,
 
 CACHE_BYTES = 48 * 1024 * 1024
 
+_CHUNK_BYTES = 1024 * 1024
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -33,13 +34,15 @@ def plain_words(texts: pa.Array) -> pa.ListArray:
 class WordCache:
     """Turns lists of words into lists of token ids, and remembers up to ``CACHE_BYTES`` of words.
 
-    As part of a broadcast value it serves all the tasks that one Python worker runs.
+    As part of a broadcast value it serves all the tasks that one Python worker runs. It grows by small
+    chunks and is never copied as a whole, so it takes little more memory than it holds.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words = [pa.array([], pa.binary())]
+        self._ids = [pa.array([], pa.list_(pa.int32()))]
+        self._bytes = 0
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         coded = texts.flatten().dictionary_encode()
@@ -47,12 +50,22 @@ class WordCache:
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         # Probing the few new words with the many known ones saves hashing the whole cache into a table.
-        asked = pc.index_in(self._words, distinct.cast(pa.binary()))
+        asked = pc.index_in(pa.chunked_array(self._words), distinct.cast(pa.binary()))
+        known = asked.drop_null().to_numpy()
+        ids = [pa.chunked_array(self._ids).filter(asked.is_valid()).combine_chunks()]
         slots = np.full(len(distinct), -1)
-        slots[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        fresh = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(fresh))
-        ids = pa.concat_arrays([self._ids, self._encode_words(fresh)]) if len(fresh) else self._ids
-        if ids.nbytes + self._words.nbytes + fresh.nbytes <= CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, fresh.cast(pa.binary())]), ids
-        return ids.take(slots)
+        slots[known] = np.arange(len(known))
+        if len(fresh := distinct.filter(slots < 0)):
+            slots[slots < 0] = len(known) + np.arange(len(fresh))
+            ids.append(self._encode_words(fresh))
+            self._remember(fresh.cast(pa.binary()), ids[-1])
+        return pa.concat_arrays(ids).take(slots)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        if self._bytes + words.nbytes + ids.nbytes > CACHE_BYTES:
+            return
+        self._bytes += words.nbytes + ids.nbytes
+        if self._words[-1].nbytes + self._ids[-1].nbytes < _CHUNK_BYTES:
+            words, ids = pa.concat_arrays([self._words.pop(), words]), pa.concat_arrays([self._ids.pop(), ids])
+        self._words.append(words)
+        self._ids.append(ids)

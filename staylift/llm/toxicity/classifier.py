@@ -16,11 +16,10 @@ from staylift.functions.vectors import sparse_vector
 from staylift.llm.support.arrays import list_offsets, owners
 from staylift.llm.support.documents import id_and_text, whole_text
 from staylift.llm.support.scratch import Store, scratch_tables
-from staylift.llm.support.tasks import map_slices, slices
+from staylift.llm.support.tasks import map_slices, prepare_workers, slices
 from staylift.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
 from staylift.llm.toxicity.mining import mine_terms
 from staylift.llm.toxicity.voters import LEXICONS, PATTERNS, Voters
-from staylift.shipping import ship_library
 
 LABELS_PER_CLASS = 20_000
 MAX_VOTERS = 20
@@ -63,7 +62,7 @@ class ToxicityModel:
             parts = [self.probabilities(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
             return pa.array(np.concatenate([[], *parts]))
 
-        ship_library(spark)
+        prepare_workers(spark)
         return F.arrow_udf(probability, "double")(whole_text())
 
 

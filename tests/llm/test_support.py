@@ -8,11 +8,14 @@ from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from staylift.llm.support.components import unite
 from staylift.llm.support.scratch import SHUFFLE_CLEANUP_SETTING, scratch_tables
 from staylift.llm.support.skew import salted_join
+from staylift.llm.support.tasks import SLICE_BYTES, map_slices
+from staylift.llm.support.words import WordCache
 from staylift.session import local_table, materialize
 from tests.support import rows_of
 from tests.test_cluster_safety import lose_executor_storage
@@ -47,3 +50,24 @@ def test_stored_tables_outlive_executors_and_go_with_their_block(spark):
     lose_executor_storage(spark)
     assert rows_of(result) == before
     assert not file.exists() and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_a_worker_is_never_sent_thousands_of_long_texts_at_once(spark):
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat(concat(id, ' '), 1000) AS text")
+    held = map_slices(texts, lambda batch: {"held": [batch.get_total_buffer_size()]}, "held bigint")
+    assert held.agg(F.max("held")).first()[0] <= SLICE_BYTES
+
+
+def test_the_word_cache_grows_without_being_copied(monkeypatch):
+    cache = WordCache(lambda words: pa.array([[int(word)] for word in words.to_pylist()], pa.list_(pa.int32())))
+    copied, concatenate = [], pa.concat_arrays
+
+    def counted(arrays):
+        copied.append(sum(map(len, arrays)))
+        return concatenate(arrays)
+
+    cache.encode(pa.array([list(map(str, range(100_000)))]))
+    monkeypatch.setattr(pa, "concat_arrays", counted)
+    for _ in range(2):
+        assert cache.encode(pa.array([["-1", "7"], [], ["99999", "-1"]])).to_pylist() == [[-1, 7], [], [99999, -1]]
+    assert max(copied) == 3

@@ -8,7 +8,7 @@ and follows edit similarity. Documents that share a sketch are verified by a ban
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, groupby
@@ -25,7 +25,14 @@ from staylift.llm.screening import with_a_chance, word_bitmap
 from staylift.llm.support.arrays import as_lists, list_offsets, places_in_runs
 from staylift.llm.support.components import unite, with_root
 from staylift.llm.support.documents import KEY_TYPE, document_key, keyed_rows, whole_text
-from staylift.llm.support.linking import follow_leaders, in_mixed_buckets, in_tiles, shared_buckets, with_own_buckets
+from staylift.llm.support.linking import (
+    follow_leaders,
+    in_crowds,
+    in_mixed_buckets,
+    in_tiles,
+    shared_buckets,
+    with_own_buckets,
+)
 from staylift.llm.support.scratch import scratch_tables
 from staylift.llm.support.skew import salted_join
 from staylift.llm.support.tasks import map_partitions, map_slices
@@ -34,6 +41,8 @@ from staylift.session import materialize
 
 _RANKS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
+# A crowd is one bucket and alignments are slow, so only small tiles share them out among tasks.
+_TEXT_TILE_SCALE = 1 / 4
 
 
 @dataclass(frozen=True)
@@ -80,7 +89,9 @@ class EditSimilarity:
 
         return map_slices(pairs, aligned, "left bigint, right bigint")
 
-    def span_tile(self, members: list[dict]) -> Iterator[dict]:
+    def span_tile(
+        self, members: list[dict], are_candidates: Callable[[dict, dict], bool] = lambda a, b: True
+    ) -> Iterator[dict]:
         """Just enough links to connect a tile's strays with all the partners that they are similar to.
 
         A pair that is connected already is never aligned. Nor is one whose bags of words differ too much, which
@@ -99,7 +110,7 @@ class EditSimilarity:
             has_chance = gaps + surplus <= 2 * self.edits_allowed(lengths[rivals], lengths[a])
             for b in rivals[has_chance][np.argsort(gaps[has_chance])]:
                 is_open = component[b] != component[a] and _are_judged_here(members[a], members[b])
-                if is_open and self.are_similar(texts[a], texts[b]):
+                if is_open and are_candidates(members[a], members[b]) and self.are_similar(texts[a], texts[b]):
                     component[component == component[b]] = component[a]
                     yield {"left_root": roots[a], "right_root": roots[b]}
 
@@ -165,8 +176,9 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
         candidates = store(shared_buckets(wordings, store).join(wordings.select("id", "key"), "id"))
         items = store(candidates.join(texts, "key").dropDuplicates(["key"]).drop("key"))
         forest, unsettled = follow_leaders(items, similarity.verify, store)
-        suspects = _suspects(unsettled, items, similarity, store)
-        suspects = with_own_buckets(suspects).join(items.select("id", "text").join(suspects, "id", "left_semi"), "id")
+        suspects = _suspects(in_crowds(unsettled, store), items, similarity, store)
+        compared = items.select("id", "text", F.col("buckets.bucket").alias("keys")).join(suspects, "id", "left_semi")
+        suspects = with_own_buckets(suspects).join(compared, "id")
         forest = unite(forest, _links_in_tiles(suspects, similarity), store)
 
         rooted = with_root(wordings.drop("keys"), forest)
@@ -190,7 +202,7 @@ def _suspects(members: DataFrame, items: DataFrame, similarity: EditSimilarity,
 
 def _links_in_tiles(members: DataFrame, similarity: EditSimilarity) -> DataFrame:
     """Bring the texts of each tile together in a task, which holds one tile at a time and returns only links."""
-    tiles = in_tiles(members, ["buckets", "text"])
+    tiles = in_tiles(members, ["buckets", "keys", "text"], _TEXT_TILE_SCALE)
 
     def with_words(batch: pa.RecordBatch) -> Iterator[dict]:
         for member, words in zip(batch.drop_columns("text").to_pylist(), _word_hashes(batch["text"])):
@@ -198,12 +210,17 @@ def _links_in_tiles(members: DataFrame, similarity: EditSimilarity) -> DataFrame
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tile in groupby(chain.from_iterable(map(with_words, batches)), itemgetter("bucket", "tile")):
-            if links := list(similarity.span_tile(list(tile))):
+            if links := list(similarity.span_tile(list(tile), _share_a_sketch)):
                 yield pa.RecordBatch.from_pylist(links)
 
     return map_partitions(tiles.sortWithinPartitions("bucket", "tile"), link, "left_root bigint, right_root bigint")
 
 
+def _share_a_sketch(a: dict, b: dict) -> bool:
+    """Other texts may meet in a merged bucket too. Leaving them apart keeps the result independent of the merging."""
+    return not set(a["keys"]).isdisjoint(b["keys"])
+
+
 def _are_judged_here(a: dict, b: dict) -> bool:
     """Of all the buckets in which two texts meet, their ids pick one, which also spreads the work."""
     shared = sorted(set(a["buckets"]).intersection(b["buckets"]))

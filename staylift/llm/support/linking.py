@@ -58,12 +58,41 @@ def verified(pairs: DataFrame, items: DataFrame, verify: Verify) -> DataFrame:
     return verify(salted_join(with_left, texts("right"), "right", spread="left", keys_like=pairs))
 
 
+def in_crowds(members: DataFrame, store: Store) -> DataFrame:
+    """Merge the buckets that hold mostly the same texts. Any two texts that shared a bucket still do.
+
+    A group of near copies, or of texts with a common passage, fills one bucket per sketch. Buckets with the
+    same most central member become one wherever that is less work, so the group is searched only once.
+    """
+    # A group's most central text lacks a few of its buckets. A second pass joins those to the rest.
+    return _merged_by_leader(_merged_by_leader(members, store), store)
+
+
+def _merged_by_leader(members: DataFrame, store: Store) -> DataFrame:
+    def work_per_member(size: Column) -> Column:
+        """Comparisons, of which about a tile's side cost as much as sending the member there."""
+        return size + TILE_SIDE
+
+    central = members.withColumn("centrality", F.sum("size").over(Window.partitionBy("id")))
+    leaders = store(central.groupBy("bucket", "size").agg(_most_central().alias("leader")))
+    led = salted_join(members.select("id", "root", "bucket"), leaders, "bucket", spread="id", sizes="size")
+    own = F.collect_list("bucket").alias("buckets"), F.sum(work_per_member(F.col("size"))).alias("work")
+    texts = store(led.groupBy("leader", "id", "root").agg(*own))
+
+    pays = work_per_member(F.count("*")) < F.avg("work")
+    crowd = F.when(pays, F.array(F.min(F.array_min("buckets"))))
+    crowds = store(texts.groupBy("leader").agg(F.count("*").alias("size"), crowd.alias("crowd")))
+    merged = salted_join(texts, crowds, "leader", spread="id", sizes="size")
+    placed = merged.select("id", "root", F.explode(F.coalesce("crowd", "buckets")).alias("bucket"))
+    return in_mixed_buckets(placed, store)
+
+
 def with_own_buckets(members: DataFrame) -> DataFrame:
     """Tell each member all of its text's ``buckets``, so that a pair that meets in several is judged in only one."""
     return members.withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("id")))
 
 
-def in_tiles(members: DataFrame, columns: Sequence[str], scale: int = 1) -> DataFrame:
+def in_tiles(members: DataFrame, columns: Sequence[str], scale: float = 1) -> DataFrame:
     """Send the members' ``columns`` to the task of each ``tile`` in which they are a stray or a partner."""
     roles = {"is_stray": stray_tiles(scale), "is_partner": partner_tiles(scale)}
     placed = members.withColumn("tile", F.explode(F.array_union(*roles.values())))
@@ -71,24 +100,28 @@ def in_tiles(members: DataFrame, columns: Sequence[str], scale: int = 1) -> Data
     return placed.select("bucket", "tile", "id", "root", "main", *columns, *flags).repartition("bucket", "tile")
 
 
-def stray_tiles(scale: int = 1) -> Column:
+def stray_tiles(scale: float = 1) -> Column:
     """The tiles in which a member looks for partners: one row of its bucket's grid if it is a stray, else none."""
     rows, columns = _grid(scale)
     first = F.pmod(F.xxhash64("id"), rows) * columns
     return F.when(F.col("root") != F.col("main"), F.sequence(first, first + columns - 1)).otherwise(F.array())
 
 
-def partner_tiles(scale: int = 1) -> Column:
+def partner_tiles(scale: float = 1) -> Column:
     """The tiles in which a member can be found: one column of the grid, which meets every row exactly once."""
     rows, columns = _grid(scale)
     return F.sequence(F.pmod(F.xxhash64("id"), columns), rows * columns - 1, columns)
 
 
-def _grid(scale: int) -> tuple[Column, Column]:
+def _grid(scale: float) -> tuple[Column, Column]:
     """A tile holds ``scale`` times as many members where they bring a short summary instead of their text."""
     return F.ceil(F.col("strays") / (scale * TILE_SIDE)), F.ceil(F.col("size") / (scale * TILE_SIDE))
 
 
+def _most_central() -> Column:
+    return F.max(F.struct("centrality", "id"))["id"]
+
+
 def _leaders(items: DataFrame, store: Store) -> DataFrame:
     """Pair each text (``left``) with the more central text (``right``) that leads the most of its buckets.
 
@@ -96,8 +129,7 @@ def _leaders(items: DataFrame, store: Store) -> DataFrame:
     """
     centrality = F.aggregate("buckets.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
     members = items.withColumn("centrality", centrality).select("id", "centrality", F.inline("buckets"))
-    leader = F.max(F.struct("centrality", "id"))["id"]
-    leaders = store(members.groupBy("bucket").agg(leader.alias("right"), F.count("*").alias("size")))
+    leaders = store(members.groupBy("bucket").agg(_most_central().alias("right"), F.count("*").alias("size")))
     led = salted_join(members.select(F.col("id").alias("left"), "bucket"), leaders, "bucket", "left", sizes="size")
     chosen = led.where(F.col("left") != F.col("right")).groupBy("left").agg(
         F.mode("right", deterministic=True).alias("right"),

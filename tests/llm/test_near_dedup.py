@@ -120,6 +120,20 @@ def test_texts_that_merely_share_a_passage_are_sent_to_no_tile(spark, monkeypatc
     assert sent == [0]
 
 
+def test_a_group_of_near_copies_is_screened_once_and_not_once_per_sketch(spark, monkeypatch):
+    dice, screened = random.Random(11), []
+
+    def counted(members, edits_allowed):
+        screened.append(members.count())
+        return screening.with_a_chance(members, edits_allowed)
+
+    monkeypatch.setattr(near_dedup, "with_a_chance", counted)
+    popular = made_up_words(dice, 80)
+    texts = [edited(dice, popular, 2) for _ in range(200)] + [popular + made_up_words(dice, 40) for _ in range(10)]
+    assert near_duplicates(documents(spark, list(enumerate(map(" ".join, texts))))).where("kept").count() == 11
+    assert len(texts) / 2 < screened[0] < 2 * len(texts)
+
+
 def test_screening_keeps_exactly_the_members_that_the_bounds_let_pass(spark, crowded, monkeypatch):
     monkeypatch.setattr(screening, "TILE_SCALE", 2)
     dice, allowed = random.Random(10), EditSimilarity().edits_allowed

@@ -7,9 +7,9 @@ components. Of each component, only the first line in the corpus stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
 from itertools import batched
 from operator import or_
 
@@ -32,16 +32,16 @@ from staylift.session import materialize
 
 # Lines are cut into shingles as UTF-32, where finding the n-th character takes no scan.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
-_SHINGLES_PER_ROW = 16
-_BITMAP_WORDS = 64
+_SHINGLES_PER_ROW = 4
+_BITMAP_WORDS, _WORDS_PER_FOLD = 64, 8
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Jaccard similarity of character shingles, and the banding that finds it.
 
-    A pair of similarity ``s`` shares a band with probability ``1 - (1 - s ** rows) ** bands``. By default
-    that is 99.5% at the threshold, and 99.998% at 0.9.
+    Two long lines of similarity ``s`` share a band with probability ``1 - (1 - s ** rows) ** bands``. By default
+    that is 99.5% at the threshold, and 99.998% at 0.9. Short lines at the threshold are found a little more often.
     """
 
     threshold: float = 0.8
@@ -52,58 +52,69 @@ class LineSimilarity:
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Per distinct ``digest``, its number of ``copies`` and the ``keys`` of its bands.
 
-        A row holds several shingles, so that most minima are taken in registers and not in the aggregate.
+        Each shingle is hashed once and competes for only one of the minima, its bin (Li et al., 2012).
+        A row holds a few shingles, and the aggregate skips the bins that none of them ``touched``.
         """
-        width, step = self.shingle_length * _CHARACTER_BYTES, _CHARACTER_BYTES
-        stretches = (
-            lines.select("digest.*", F.encode("text", _ENCODING).alias("wide"))
-            .withColumn("last", F.greatest(F.length("wide") - width + 1, F.lit(1)))
-            .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * step))))
+        width, step, bins = self.shingle_length * _CHARACTER_BYTES, _CHARACTER_BYTES, self.bands * self.rows
+        encoded = _computed_once(lines, line=F.col("digest"), wide=F.encode("text", _ENCODING))
+        stretches = encoded.withColumn("last", self._last_start(F.col("wide"))).withColumn(
+            "first", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * step)))
         )
         shingles = range(_SHINGLES_PER_ROW)
-        starts = (f"least(first + {i * step}, last)" for i in shingles)
-        hashes = (f"hash(xxhash64(substring(wide, {start}, {width}))) AS h{i}" for i, start in enumerate(starts))
-        # Each permutation mixes the hash anew. Bands are independent only if their orders of the shingles are.
-        seeds = range(self.bands * self.rows)
-        minima = (f"min(least({', '.join(f'hash({seed}, h{i})' for i in shingles)}))" for seed in seeds)
-        keys = (f"xxhash64({band}, {', '.join(rows)})" for band, rows in enumerate(batched(minima, self.rows)))
+        hashes = (f"xxhash64(substring(wide, least(first + {i * step}, last), {width})) AS h{i}" for i in shingles)
+        own_bins = (f"int(((h{i} & {2**32 - 1}) * {bins}) >> 32) AS b{i}" for i in shingles)
+        touched = " | ".join(f"shiftleft(1L, b{i})" for i in shingles)
+
+        def minimum(number: int) -> Column:
+            values = ", ".join(f"if(b{i} = {number}, v{i}, {2**31 - 1})" for i in shingles)
+            lowest = F.expr(f"min(least({values})) FILTER (WHERE (touched & shiftleft(1L, {number})) != 0)")
+            # Bins that are 64 apart share a bit of `touched`, so one of them can be touched and yet be empty.
+            return (F.nullif(lowest, F.lit(2**31 - 1)) if bins > 64 else lowest).alias(f"m{number}")
+
         return (
-            stretches.selectExpr("low", "high", "first", *hashes)
+            stretches.selectExpr("line.*", "first", *hashes)
+            .selectExpr("low", "high", "first", *own_bins, *(f"int(h{i} >> 32) AS v{i}" for i in shingles))
+            .withColumn("touched", F.expr(touched))
             .groupBy("low", "high")
-            .agg(F.count_if(F.col("first") == 1).alias("copies"), F.array(*map(F.expr, keys)).alias("keys"))
-            .select(F.struct("low", "high").alias("digest"), "copies", "keys")
+            .agg(F.expr("count(*) FILTER (WHERE first = 1)").alias("copies"), *map(minimum, range(bins)))
+            .select(F.struct("low", "high").alias("digest"), "copies", self._band_keys().alias("keys"))
         )
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The rows whose ``left_text`` and ``right_text`` reach the threshold."""
-
-        def is_similar(both: Column) -> Column:
-            left, right = both[0], both[1]
-            return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right)) >= self.threshold
-
-        # The shingles themselves are compared, typed as strings because set operations on binary are quadratic.
-        sets = (self._shingles(side, lambda shingle: shingle.cast("string")) for side in ("left_text", "right_text"))
-        return pairs.where(using_once(F.array(*sets), is_similar))
+        """The rows whose ``left_text`` and ``right_text`` reach the threshold, by all of their shingles."""
+        sets = {f"{side}_shingles": self._shingles(f"{side}_text") for side in ("left", "right")}
+        jaccard = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
+        return _computed_once(pairs, **sets).where(jaccard >= self.threshold).drop(*sets)
 
     def bitmaps(self, items: DataFrame) -> DataFrame:
         """Per ``id``, its number of distinct shingles (``elements``), and a ``bitmap`` in which each flips a bit."""
-        hashes = items.select("id", F.explode_outer(F.array_distinct(self._shingles("text", F.xxhash64))).alias("hash"))
-        words = hashes.groupBy("id", F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)).alias("word")).agg(
-            F.expr("bit_xor(shiftleft(1L, int(hash & 63)))").alias("bits"), F.count("*").alias("elements")
-        )
-        bitmap = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_BITMAP_WORDS)))
-        return words.groupBy("id").agg(F.sum("elements").alias("elements"), bitmap.alias("bitmap"))
+        hashes = items.select("id", F.explode_outer(F.array_distinct(self._shingles("text"))).alias("hash"))
+        bits = hashes.selectExpr("id", f"(hash >> 6) & {_BITMAP_WORDS - 1} AS word", "1L << int(hash & 63) AS flip")
+        words = (F.expr(f"coalesce(bit_xor(flip) FILTER (WHERE word = {word}), 0)") for word in range(_BITMAP_WORDS))
+        return bits.groupBy("id").agg(F.count("*").alias("elements"), F.array(*words).alias("bitmap"))
 
     def tolerance(self, left_elements: Column, right_elements: Column) -> Column:
         """The most shingles that similar lines of these sizes can differ in."""
         return F.ceil((left_elements + right_elements) * (1 - self.threshold) / (1 + self.threshold))
 
-    def _shingles(self, text: str, form: Callable[[Column], Column]) -> Column:
+    def _band_keys(self) -> Column:
+        """An empty bin borrows from the first full one in a fixed order, so it agrees as often (Shrivastava, 2017)."""
+        bins = self.bands * self.rows
+        offsets = [0, *sorted(range(1, bins), key=lambda offset: sha256(str(offset).encode()).digest())]
+        filled = (f"coalesce({', '.join(f'm{(own + offset) % bins}' for offset in offsets)})" for own in range(bins))
+        keys = (f"xxhash64({band}, {', '.join(rows)})" for band, rows in enumerate(batched(filled, self.rows)))
+        return F.array(*map(F.expr, keys))
+
+    def _last_start(self, wide: Column) -> Column:
+        return F.greatest(F.length(wide) - self.shingle_length * _CHARACTER_BYTES + 1, F.lit(1))
+
+    def _shingles(self, text: str) -> Column:
+        """A 64-bit hash of every shingle."""
         width = self.shingle_length * _CHARACTER_BYTES
 
         def cut(wide: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - width + 1, F.lit(1)), F.lit(_CHARACTER_BYTES))
-            return F.transform(starts, lambda start: form(F.substring(wide, start, width)))
+            starts = F.sequence(F.lit(1), self._last_start(wide), F.lit(_CHARACTER_BYTES))
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
 
         return using_once(F.encode(text, _ENCODING), cut)
 
@@ -137,7 +148,7 @@ def _cleaned(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     text, removed = F.col("document.text"), F.col("removed_lines")
     rest = F.when(removed.isNull(), text).otherwise(using_once(F.split(text, "\n"), rejoined))
-    marked = keyed_rows(docs).join(_removed_lines(docs, similarity), "key", "left")
+    marked = keyed_rows(docs).join(_removed_lines(docs, similarity).hint("shuffle_hash"), "key", "left")
     return marked.withColumns({"text": rest, "removed_lines": F.coalesce(removed, F.array())})
 
 
@@ -146,9 +157,9 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     lines = _lines(docs)
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
         distinct = store(similarity.signatures(lines).withColumn("id", F.monotonically_increasing_id()))
-        doubtful = distinct.drop("keys").join(shared_buckets(distinct, store), "id", "left")
+        doubtful = distinct.drop("keys").join(shared_buckets(distinct, store).hint("shuffle_hash"), "id", "left")
         doubtful = store(doubtful.where((F.col("copies") > 1) | F.col("buckets").isNotNull()))
-        occurrences = salted_join(lines, doubtful.drop("buckets"), "digest", spread="place", sizes="copies")
+        occurrences = salted_join(lines, doubtful.drop("buckets"), "digest", spread="place", sizes="copies", narrow=True)
         occurrences = store(occurrences.select("id", "place", "text"))
         texts = occurrences.select("id", "text").distinct()
         items = store(doubtful.where(F.col("buckets").isNotNull()).select("id", "buckets").join(texts, "id"))
@@ -177,20 +188,24 @@ def _suspects(members: DataFrame, items: DataFrame, similarity: LineSimilarity,
     """The pairs from two components of a bucket whose bitmaps leave them a chance, each once.
 
     Their ``gap``, the Hamming distance of the bitmaps, is at most the number of shingles they differ in
-    (Sandes et al., 2020). It is tested inside the join, so the other pairs never become rows.
+    (Sandes et al., 2020). It is tested inside the join, so the other pairs never become rows. Bitmaps that are
+    folded to a few words bound it from below, and rule out most pairs of short lines sooner.
     """
-    bitmaps = similarity.bitmaps(items.select("id", "text").join(members, "id", "left_semi"))
-    words = (f"bitmap[{word}] AS w{word}" for word in range(_BITMAP_WORDS))
-    members = with_own_buckets(members).join(store(bitmaps.selectExpr("id", "elements", *words)), "id")
+    bitmaps = store(similarity.bitmaps(items.select("id", "text").join(members, "id", "left_semi")))
+    words = {f"w{word}": f"bitmap[{word}]" for word in range(_BITMAP_WORDS)}
+    folds = {f"f{fold}": " ^ ".join(some) for fold, some in enumerate(batched(words.values(), _WORDS_PER_FOLD))}
+    columns = (f"{value} AS {name}" for name, value in (words | folds).items())
+    members = with_own_buckets(members).join(bitmaps.selectExpr("id", "elements", *columns), "id")
 
     strays, partners = (members.withColumn("tile", F.explode(tiles())) for tiles in (stray_tiles, partner_tiles))
-    gap = F.expr(" + ".join(f"bit_count(a.w{word} ^ b.w{word})" for word in range(_BITMAP_WORDS)))
+    gap, folded_gap = (F.expr(" + ".join(f"bit_count(a.{at} ^ b.{at})" for at in names)) for names in (words, folds))
     tolerance = similarity.tolerance(F.col("a.elements"), F.col("b.elements"))
     return (
         strays.alias("a")
         .join(partners.alias("b"), ["bucket", "tile"])
         .where("a.root != b.root AND (b.root = b.main OR a.root < b.root)")
-        .where((F.expr("abs(a.elements - b.elements)") <= tolerance) & (gap <= tolerance))
+        .where(F.expr("abs(a.elements - b.elements)") <= tolerance)
+        .where((folded_gap <= tolerance) & (gap <= tolerance))
         .where("bucket = array_min(array_intersect(a.buckets, b.buckets))")
         .select("a.id", "b.id", "a.root", "b.root", gap)
         .toDF("left", "right", "left_root", "right_root", "gap")
@@ -206,6 +221,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("text") != "").withColumn("digest", digest)
 
 
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns behind a generator, so that no later filter or loop repeats their work."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def _trimmed(text: Column) -> Column:
     """Spark's trimming walks the whole text, so it is left out where neither end is white space."""
     is_padded = reduce(or_, (text.startswith(blank) | text.endswith(blank) for blank in WHITE_SPACE))

@@ -31,7 +31,7 @@ def shared_buckets(signatures: DataFrame, store: Store) -> DataFrame:
     """Per ``id``, those of its ``keys`` that others have too: ``buckets`` of ``(size, bucket)``, smallest first."""
     members = signatures.select("id", F.explode("keys").alias("bucket"))
     sizes = store(members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    sharing = salted_join(members, sizes, "bucket", spread="id", sizes="size")
+    sharing = salted_join(members, sizes, "bucket", spread="id", sizes="size", narrow=True)
     return sharing.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("buckets"))
 
 

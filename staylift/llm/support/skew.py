@@ -22,6 +22,7 @@ def salted_join(
     how: str = "inner",
     sizes: str | None = None,
     keys_like: DataFrame | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which a value of ``on`` may be hot, to a ``table`` with one row per value.
 
@@ -29,8 +30,13 @@ def salted_join(
     row of ``table`` is repeated. Hot keys are read from the column ``sizes`` of ``table``, or else
     estimated from a sample of ``rows``, or of ``keys_like`` where that is cheaper to read. This shapes
     the plan and never the result. Only the ``MAX_HOT_KEYS`` hottest are broadcast: any other key holds
-    less than one in that many rows.
+    less than one in that many rows. A ``narrow`` table, one of a few numbers a row, is hashed share by
+    share, so that ``rows`` need no sorting.
     """
+
+    def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        return left.join(right.hint("shuffle_hash") if narrow else right, list(keys), how)
+
     spark, key = rows.sparkSession, F.xxhash64(on).alias("_key")
     if sizes:
         counts = table.select(key, F.col(sizes).alias("size"))
@@ -39,7 +45,7 @@ def salted_join(
         counts = sample.groupBy("_key").agg((F.count("*") / SAMPLE_RATE).alias("size"))
     hot = counts.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
     if not hot:
-        return rows.join(table, on, how)
+        return joined(rows, table, on)
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = {hashed: min(partitions, math.ceil(size / ROWS_PER_SALT)) for hashed, size in hot}
@@ -49,4 +55,4 @@ def salted_join(
         side.withColumn("_key", key).join(shares, "_key", "left").withColumn("_salt", salt).drop("_key", "_salts")
         for side, salt in ((rows, F.pmod(F.hash(spread), salts)), (table, F.explode(F.sequence(F.lit(0), salts - 1))))
     )
-    return dealt.join(repeated, [on, "_salt"], how).drop("_salt")
+    return joined(dealt, repeated, on, "_salt").drop("_salt")

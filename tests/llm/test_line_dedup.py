@@ -6,8 +6,12 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import pairwise
+from operator import ne
 
-from staylift.llm.line_dedup import dedup_lines
+import pytest
+
+from staylift.llm.line_dedup import LineSimilarity, _lines, dedup_lines
 from tests.llm.support import documents, edited, first_of_component, made_up_words
 from tests.support import recorded_plans, rows_of
 
@@ -51,6 +55,28 @@ def test_short_lines_are_found_as_often_as_the_bands_promise(spark):
     assert all(missed[length] <= mean + 4 * mean**0.5 + 1 for length, mean in expected.items()), missed
 
 
+def band_keys(spark, lines: list[str], similarity: LineSimilarity) -> list[list[int]]:
+    table = _lines(documents(spark, list(enumerate(lines))))
+    keys = dict(similarity.signatures(table).join(table, "digest").select("text", "keys").collect())
+    return [keys[line] for line in lines]
+
+
+@pytest.mark.parametrize("minima", [40, 70])
+def test_a_shingle_competes_for_only_one_minimum(spark, minima):
+    line = "".join(random.Random(3).choices(string.ascii_letters, k=2400))
+    keys = band_keys(spark, [line[:end] for end in range(900, len(line))], LineSimilarity(bands=minima, rows=1))
+    assert {sum(map(ne, shorter, longer)) for shorter, longer in pairwise(keys)} == {0, 1}
+
+
+@pytest.mark.parametrize("tenth", [10, 50])
+def test_longer_lines_at_the_threshold_share_a_band_and_unrelated_ones_none(spark, tenth):
+    dice = random.Random(tenth)
+    texts = ["".join(dice.choices(string.ascii_letters + "äß😀", k=10 * tenth + 7)) for _ in range(2000)]
+    keys = band_keys(spark, [line for text in texts for line in (text[tenth:], text[:-tenth])], LineSimilarity())
+    agree = [not set(a).isdisjoint(b) for a, b in pairwise(keys)]
+    assert sum(agree[::2]) >= 0.99 * len(texts) and not any(agree[1::2])
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(6), 20_000))
     rows = [(1, None), (2, ""), (3, "ok\r\n\n  ok\n\nOK\n"), (None, "ok\nno id"), (4, "twice\nok"), (4, "twice\nok")]

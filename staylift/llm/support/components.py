@@ -27,17 +27,17 @@ def compress(parents: DataFrame, store: Store) -> DataFrame:
     tasks = max(1, math.ceil(parents.count() / LINKS_PER_TASK))
     while True:
         above = parents.select(F.col("id").alias("root"), F.col("root").alias("higher"))
-        jumped = store(salted_join(parents, above, "root", spread="id", how="left").coalesce(tasks))
+        jumped = store(_left_join(parents, above, "root", "id", tasks).coalesce(tasks))
         parents = jumped.select("id", F.coalesce("higher", "root").alias("root"))
         if jumped.where(F.col("higher").isNotNull()).isEmpty():
             return parents
 
 
-def still_apart(pairs: DataFrame, forest: DataFrame) -> DataFrame:
+def still_apart(pairs: DataFrame, forest: DataFrame, tasks: int | None = None) -> DataFrame:
     """Bring ``left_root`` and ``right_root`` up to date, and keep the pairs in which they differ."""
     pairs = pairs.withColumn("pair", F.xxhash64(*pairs.columns))
     for side in ("left_root", "right_root"):
-        moved = salted_join(pairs, forest.withColumnRenamed("id", side), side, spread="pair", how="left")
+        moved = _left_join(pairs, forest.withColumnRenamed("id", side), side, "pair", tasks)
         pairs = moved.withColumn(side, F.coalesce("root", side)).drop("root")
     return pairs.drop("pair").where(F.col("left_root") != F.col("right_root"))
 
@@ -53,5 +53,13 @@ def unite(forest: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     while remaining := links.count():
         hooks = links.groupBy(F.greatest(*ends).alias("id")).agg(F.min(F.least(*ends)).alias("root"))
         forest = compress(forest.unionByName(hooks), store)
-        links = store(still_apart(links, forest).distinct().coalesce(math.ceil(remaining / LINKS_PER_TASK)))
+        tasks = math.ceil(remaining / LINKS_PER_TASK)
+        links = store(still_apart(links, forest, tasks).distinct().coalesce(tasks))
     return forest
+
+
+def _left_join(rows: DataFrame, table: DataFrame, on: str, spread: str, tasks: int | None) -> DataFrame:
+    """Rows that make up one task need no search for hot keys, and no broadcast, which the driver would have to keep."""
+    if tasks == 1:
+        return rows.join(table.hint("shuffle_hash"), on, "left")
+    return salted_join(rows, table, on, spread, how="left", narrow=True)

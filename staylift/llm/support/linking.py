@@ -28,11 +28,17 @@ Verify = Callable[[DataFrame], DataFrame]
 
 
 def shared_buckets(signatures: DataFrame, store: Store) -> DataFrame:
-    """Per ``id``, those of its ``keys`` that others have too: ``buckets`` of ``(size, bucket)``, smallest first."""
+    """Per ``id``, those of its ``keys`` that others have too: ``buckets`` of ``(size, bucket, repeats)``.
+
+    Similar texts agree in many keys. Of the buckets with the very same members, which a 64-bit fingerprint
+    shows, one stands for all its ``repeats``. Any two texts that share a key still share a bucket.
+    """
     members = signatures.select("id", F.explode("keys").alias("bucket"))
-    sizes = store(members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    sharing = salted_join(members, sizes, "bucket", spread="id", sizes="size", narrow=True)
-    return sharing.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("buckets"))
+    fingerprint = F.bit_xor(F.xxhash64("id")).alias("fingerprint")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), fingerprint).where(F.col("size") > 1)
+    alike = shared.groupBy("size", "fingerprint").agg(F.min("bucket").alias("bucket"), F.count("*").alias("repeats"))
+    sharing = salted_join(members, store(alike.drop("fingerprint")), "bucket", spread="id", sizes="size", narrow=True)
+    return sharing.groupBy("id").agg(F.collect_list(F.struct("size", "bucket", "repeats")).alias("buckets"))
 
 
 def follow_leaders(items: DataFrame, verify: Verify, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -127,16 +133,15 @@ def _leaders(items: DataFrame, store: Store) -> DataFrame:
 
     ``settled`` lists the buckets that hold no other member than those two.
     """
-    centrality = F.aggregate("buckets.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
+    centrality = F.expr("aggregate(buckets, 0L, (total, own) -> total + own.size * own.repeats)")
     members = items.withColumn("centrality", centrality).select("id", "centrality", F.inline("buckets"))
     leaders = store(members.groupBy("bucket").agg(_most_central().alias("right"), F.count("*").alias("size")))
-    led = salted_join(members.select(F.col("id").alias("left"), "bucket"), leaders, "bucket", "left", sizes="size")
-    chosen = led.where(F.col("left") != F.col("right")).groupBy("left").agg(
-        F.mode("right", deterministic=True).alias("right"),
-        F.collect_list(F.when(F.col("size") == 2, F.struct("bucket", "right"))).alias("twos"),
-    )
-    settled = F.filter("twos", lambda two: two["right"] == F.col("right"))["bucket"]
-    return store(chosen.select("left", "right", settled.alias("settled")))
+    voters = members.select(F.col("id").alias("left"), "bucket", "repeats")
+    led = salted_join(voters, leaders, "bucket", "left", sizes="size", narrow=True).where("left != right")
+    settled = F.collect_list(F.when(F.col("size") == 2, F.col("bucket"))).alias("settled")
+    votes = led.repartition("left").groupBy("left", "right").agg(F.sum("repeats").alias("votes"), settled)
+    place = F.row_number().over(Window.partitionBy("left").orderBy(F.desc("votes"), "right"))
+    return store(votes.withColumn("place", place).where("place = 1").select("left", "right", "settled"))
 
 
 def _unsettled(items: DataFrame, tried: DataFrame, forest: DataFrame, store: Store) -> DataFrame:
@@ -159,4 +164,4 @@ def in_mixed_buckets(members: DataFrame, store: Store) -> DataFrame:
         )
         .where(F.col("strays") > 0)
     )
-    return store(salted_join(members, store(mixed), "bucket", spread="id", sizes="size"))
+    return store(salted_join(members, store(mixed), "bucket", spread="id", sizes="size", narrow=True))

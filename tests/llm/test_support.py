@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from staylift.llm.support.components import unite
+from staylift.llm.support.linking import shared_buckets
 from staylift.llm.support.scratch import SHUFFLE_CLEANUP_SETTING, scratch_tables
 from staylift.llm.support.skew import salted_join
 from staylift.llm.support.tasks import SLICE_BYTES, map_slices
 from staylift.llm.support.words import WordCache
 from staylift.session import local_table, materialize
-from tests.support import rows_of
+from tests.support import recorded_plans, rows_of
 from tests.test_cluster_safety import lose_executor_storage
 
 
@@ -33,6 +34,22 @@ def test_union_find_joins_long_paths_and_stars(spark):
     assert trees == {0: {*path}, 100: {199, *range(100, 140)}}
 
 
+def test_union_find_leaves_no_table_with_the_driver(spark):
+    links = spark.range(6).selectExpr("id AS left_root", "id + 1 AS right_root")
+    with scratch_tables(spark, "test") as store, recorded_plans() as plans:
+        forest = unite(local_table(spark, [], "id bigint, root bigint"), links, store)
+        assert rows_of(forest) == [(node, 0) for node in range(1, 7)]
+    assert not any("Broadcast" in plan or "Sample" in plan for plan in plans)
+
+
+def test_buckets_with_the_same_members_are_listed_once(spark):
+    keys = [(1, [*range(50), 100]), (2, [*range(50), 100, 101]), (3, [100, 101]), (4, [200])]
+    with scratch_tables(spark, "test") as store:
+        found = shared_buckets(local_table(spark, keys, "id bigint, keys array<bigint>"), store)
+        listed = rows_of(found.select("id", F.explode("buckets.bucket")))
+    assert listed == [(1, 0), (1, 100), (2, 0), (2, 100), (2, 101), (3, 100), (3, 101)]
+
+
 def test_a_hot_key_is_shared_among_tasks_and_no_row_changes(spark, crowded):
     rows = spark.range(90).selectExpr("id", "if(id < 60, 0, nullif(id, 89)) AS word")
     table = spark.range(80).selectExpr("id AS word", "-id AS value")

@@ -140,3 +140,16 @@ def test_a_long_fit_gives_the_same_trees_when_its_members_outgrow_a_task(spark,
     monkeypatch.setattr(passes, "MOST_VALUES_PER_TASK", 1000)
     assert jobs_of(spark, fit) >= 32
     assert trees[0] == trees[1]
+
+
+def test_a_fit_packs_each_member_once(spark, training, monkeypatch):
+    packed, pack = spark.sparkContext.accumulator(0), passes._pack
+
+    def counted(batches):
+        batches = list(batches)
+        packed.add(sum(map(len, batches)))
+        return pack(batches)
+
+    monkeypatch.setattr(passes, "_pack", counted)
+    passes.boost(training, [(passes.Subset(arm), [TreeSettings(n_trees=1)]) for arm in (0, 1)])
+    assert packed.value == training.sizes.members()

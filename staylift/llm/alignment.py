near_copies: do less Python work per text and per pair

Symptom: Finding near copies spent half of its CPU in the Python workers.
Evidence: At 0.51 GB the three slowest stages were sketching (120 task s), text tiles (44) and verifying leaders (40). Profiles show small NumPy calls repeated for every text and pair, and repetitive texts that slip past the word bitmaps to be rejected one pair at a time.
Fix: Label k-mers for 64 texts at once, rule out a tile's rivals together by length and word counts, split a leader's repeated text once per batch, and align only the stretch between equal ends. Sketches, links and classes stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1033 -> 912 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9937 -> 6527 s, shuffle 44.48 -> 44.47 GB, spill 8.60 -> 8.60 GB, read 36.34 -> 36.34 GB, longest task 92 -> 36 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 3213 -> 1614 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 218 -> 71 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -15,8 +15,9 @@ def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """
     longer, shorter = (a, b) if len(a) >= len(b) else (b, a)
     surplus = len(longer) - len(shorter)
-    if len(longer) - _common_items(a, b) > limit:
+    if surplus > limit or len(longer) - _common_items(longer, shorter) > limit:
         return False
+    longer, shorter = _without_equal_ends(longer, shorter)
     band = surplus + _FIRST_BAND
     while band < limit:
         if banded_distance(longer, shorter, band) <= limit:
@@ -44,10 +45,10 @@ def banded_distance(longer: np.ndarray, shorter: np.ndarray, band: int) -> int:
 
         rows = _ones(bottom - top)
         for packed in np.packbits(columns[:, None] == longer[top:bottom], axis=1, bitorder="little"):
-            equal = int.from_bytes(packed, "little")
+            equal = int.from_bytes(packed.tobytes(), "little")
             free = (((equal & rises) + rises) ^ rises) | equal | falls
-            grows = (falls | ~(free | rises)) << 1 | 1
-            rises, falls = ((rises & free) << 1 | ~(free | grows)) & rows, grows & free & rows
+            grows = (falls | (rows ^ (free | rises))) << 1 | 1
+            rises, falls = ((rises & free) << 1 | (rows ^ (free | grows))) & rows, grows & free & rows
     return distance + rises.bit_count() - falls.bit_count() + len(longer) - bottom
 
 
@@ -55,8 +56,20 @@ def _ones(count: int) -> int:
     return (1 << count) - 1
 
 
+def _without_equal_ends(longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut off the start and the end that the sequences share, which leaves their distance as it is."""
+    for _ in ("start", "end"):
+        differing = np.flatnonzero(longer[: len(shorter)] != shorter)
+        shared = differing[0] if len(differing) else len(shorter)
+        longer, shorter = longer[shared:][::-1], shorter[shared:][::-1]
+    return longer, shorter
+
+
 def _common_items(a: np.ndarray, b: np.ndarray) -> int:
     """How many items the sequences share in any order; no alignment matches more."""
-    (items_a, counts_a), (items_b, counts_b) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-    _, in_a, in_b = np.intersect1d(items_a, items_b, assume_unique=True, return_indices=True)
-    return int(np.minimum(counts_a[in_a], counts_b[in_b]).sum())
+    a, b = np.sort(a), np.sort(b)
+    # The nth copy of an item in one sequence can only be matched by the nth copy in the other.
+    nth = np.arange(len(b)) - b.searchsorted(b)
+    matches = a.searchsorted(b) + nth
+    inside = matches < len(a)
+    return int(np.count_nonzero(a[matches[inside]] == b[inside]))

@@ -8,21 +8,22 @@ and follows edit similarity. Documents that share a sketch are verified by a ban
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylift.llm.alignment import within_distance
 from staylift.llm.screening import with_a_chance, word_bitmap
-from staylift.llm.support.arrays import as_lists, list_offsets, places_in_runs
+from staylift.llm.support.arrays import as_lists, list_offsets, offsets_of, owners, places_in_runs
 from staylift.llm.support.components import unite, with_root
 from staylift.llm.support.documents import KEY_TYPE, document_key, keyed_rows, whole_text
 from staylift.llm.support.linking import (
@@ -40,6 +41,9 @@ from staylift.llm.support.words import plain_words
 from staylift.session import materialize
 
 _RANKS_AT_ONCE = 1 << 17
+# Enough to share the fixed cost of each NumPy call, and few enough to keep the working arrays small.
+_TEXTS_AT_ONCE = 64
+_COUNT_BINS = 256
 _ROUNDING = 1e-9
 # A crowd is one bucket and alignments are slow, so only small tiles share them out among tasks.
 _TEXT_TILE_SCALE = 1 / 4
@@ -63,19 +67,12 @@ class EditSimilarity:
     kmers_per_sketch: int = 2
     sketches: int = 96
 
-    def sketch(self, words: np.ndarray) -> np.ndarray:
-        """One 64-bit key per sketch, from a text's word hashes. Padding puts every word in equally many k-mers."""
-        place_weights, order_weights, permutations = self._multipliers
-        margin = self.words_per_kmer - 1
-        padded = np.zeros(max(1, len(words)) + 2 * margin, np.uint64)
-        padded[margin : margin + len(words)] = words
-        kmers = np.correlate(padded, place_weights)
-        by_value = np.argsort(kmers, kind="stable")
-        kmers[by_value] += places_in_runs(kmers[by_value]).astype(np.uint64)
-        labelled = _scramble(kmers)
-        parts = min(self.sketches, math.ceil(self.sketches * len(labelled) / _RANKS_AT_ONCE))
-        lowest = [self._lowest(np.outer(some, labelled)) for some in np.array_split(permutations, parts)]
-        return labelled[np.sort(np.concatenate(lowest), axis=1)] @ order_weights + permutations
+    def sketch(self, *texts: np.ndarray) -> np.ndarray:
+        """One 64-bit key per sketch for one text after the other, from their word hashes."""
+        _, order_weights, permutations = self._multipliers
+        offsets, labelled = self._labelled_kmers(texts)
+        lowest = np.stack([start + self._lowest(labelled[start:end]) for start, end in pairwise(offsets.tolist())])
+        return (labelled[np.sort(lowest)] @ order_weights + permutations).ravel()
 
     def are_similar(self, a: np.ndarray, b: np.ndarray) -> bool:
         return within_distance(a, b, int(self.edits_allowed(len(a), len(b))))
@@ -96,19 +93,32 @@ class EditSimilarity:
 
         A pair that is connected already is never aligned. Nor is one whose bags of words differ too much, which
         bitmaps show where each word flips a bit: a substitution changes two words, and any other edit one.
+        Repeated words cancel out there, so the pairs that pass are also held against their word counts.
         """
         roots, mains, is_stray, is_partner = (
             np.array([member[name] for member in members]) for name in ("root", "main", "is_stray", "is_partner")
         )
         texts = [member["words"] for member in members]
         lengths, bitmaps = np.array(list(map(len, texts))), np.array(list(map(word_bitmap, texts)))
+        counts, limits = np.array(list(map(_binned_counts, texts))), self.edits_allowed(lengths, lengths)
+
+        def closest_first(a: int, rivals: np.ndarray) -> np.ndarray:
+            surplus, allowed = np.abs(lengths[rivals] - lengths[a]), np.maximum(limits[rivals], limits[a])
+            gaps = np.maximum(surplus, np.bitwise_count(bitmaps[rivals] ^ bitmaps[a]).sum(axis=1, dtype=np.int64))
+            has_chance = gaps + surplus <= 2 * allowed
+            return rivals[has_chance][np.argsort(gaps[has_chance])]
+
+        def sharing_enough(a: int, rivals: np.ndarray, most_in_common: np.ndarray) -> np.ndarray:
+            unmatched = np.maximum(lengths[rivals], lengths[a]) - most_in_common
+            return rivals[unmatched <= np.maximum(limits[rivals], limits[a])]
+
         component = roots.copy()
         for a in np.flatnonzero(is_stray):
             rivals = np.flatnonzero(is_partner & (component != component[a]) & ((roots == mains) | (roots > roots[a])))
-            surplus = np.abs(lengths[rivals] - lengths[a])
-            gaps = np.maximum(surplus, np.bitwise_count(bitmaps[rivals] ^ bitmaps[a]).sum(axis=1, dtype=np.int64))
-            has_chance = gaps + surplus <= 2 * self.edits_allowed(lengths[rivals], lengths[a])
-            for b in rivals[has_chance][np.argsort(gaps[has_chance])]:
+            rivals = closest_first(a, sharing_enough(a, rivals, np.minimum(lengths[rivals], lengths[a])))
+            if not len(rivals):
+                continue
+            for b in sharing_enough(a, rivals, np.minimum(counts[rivals], counts[a]).sum(axis=1)):
                 is_open = component[b] != component[a] and _are_judged_here(members[a], members[b])
                 if is_open and are_candidates(members[a], members[b]) and self.are_similar(texts[a], texts[b]):
                     component[component == component[b]] = component[a]
@@ -117,12 +127,24 @@ class EditSimilarity:
     def edits_allowed(self, length: int | np.ndarray, other_length: int | np.ndarray) -> np.ndarray:
         return np.floor(np.maximum(length, other_length) * (1 - self.threshold) + _ROUNDING)
 
-    def _lowest(self, ranks: np.ndarray) -> np.ndarray:
-        """The positions of the smallest values in each row."""
-        positions = np.empty((len(ranks), self.kmers_per_sketch), np.int64)
-        for picked in positions.T:
-            picked[:] = ranks.argmin(axis=1)
-            ranks[np.arange(len(ranks)), picked] = 2**64 - 1
+    def _labelled_kmers(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets and the k-mers of texts laid end to end. Padding puts every word in equally many k-mers."""
+        margin, no_word = np.zeros(self.words_per_kmer - 1, np.uint64), np.zeros(1, np.uint64)
+        texts = [words.astype(np.uint64, copy=False) if len(words) else no_word for words in texts]
+        padded = np.concatenate([margin, *(part for words in texts for part in (words, margin))])
+        offsets = offsets_of([len(words) + len(margin) for words in texts])
+        kmers = sum(padded[place:][: offsets[-1]] * weight for place, weight in enumerate(self._multipliers[0]))
+        return offsets, _scramble(kmers + _times_seen(kmers + owners(offsets).astype(np.uint64)))
+
+    def _lowest(self, labelled: np.ndarray) -> np.ndarray:
+        """For each permutation, the positions of the k-mers that it ranks first."""
+        permutations, step = self._multipliers[2], math.ceil(_RANKS_AT_ONCE / len(labelled))
+        positions = np.empty((self.sketches, self.kmers_per_sketch), np.int64)
+        for first in range(0, self.sketches, step):
+            ranks = permutations[first : first + step, None] * labelled
+            for picked in positions[first : first + step].T:
+                picked[:] = ranks.argmin(axis=1)
+                ranks[np.arange(len(ranks)), picked] = 2**64 - 1
         return positions
 
     @cached_property
@@ -161,10 +183,11 @@ def _classes(docs: DataFrame, similarity: EditSimilarity) -> DataFrame:
 
     def sketch_all(batch: pa.RecordBatch) -> dict:
         texts = _word_hashes(batch["text"])
+        keys = np.concatenate([similarity.sketch(*some) for some in batched(texts, _TEXTS_AT_ONCE)])
         return {
             "key": batch["key"],
             "wording": [xxhash.xxh3_128_digest(words) for words in texts],
-            "keys": _rows_as_lists(np.stack([similarity.sketch(words) for words in texts])),
+            "keys": _rows_as_lists(keys.reshape(len(texts), -1)),
         }
 
     texts = docs.select(document_key(), whole_text().alias("text"))
@@ -228,11 +251,28 @@ def _are_judged_here(a: dict, b: dict) -> bool:
 
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, a 64-bit hash of each of its words."""
-    words = plain_words(texts)
+    """For each text, a 64-bit hash of each of its words. A text that repeats, as a leader's does, is split once."""
+    distinct = texts.dictionary_encode(null_encoding="encode")
+    words = plain_words(distinct.dictionary)
     coded = words.flatten().cast(pa.binary()).dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return np.split(hashes[coded.indices.to_numpy()], list_offsets(words)[1:-1])
+    flat, offsets = hashes.take(coded.indices.to_numpy()), list_offsets(words).tolist()
+    return [flat[offsets[text] : offsets[text + 1]] for text in distinct.indices.to_pylist()]
+
+
+def _binned_counts(words: np.ndarray) -> np.ndarray:
+    """Word counts in a few bins. Words that fall into one bin can only make two texts look more alike."""
+    return np.bincount((words % _COUNT_BINS).astype(np.int64), minlength=_COUNT_BINS).astype(np.int32)
+
+
+def _times_seen(values: np.ndarray) -> np.ndarray:
+    """How often each value came before. Only those that repeat need the slow, stable sort."""
+    ordered = np.sort(values)
+    repeated = pc.indices_nonzero(pc.is_in(values, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))).to_numpy()
+    by_value = repeated[np.argsort(values[repeated], kind="stable")]
+    times = np.zeros_like(values)
+    times[by_value] = places_in_runs(values[by_value])
+    return times
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -34,7 +34,7 @@ Tile = dict[str, np.ndarray]
 
 def word_bitmap(words: np.ndarray) -> np.ndarray:
     flips = np.bincount((words % BITMAP_BITS).astype(np.int64), minlength=BITMAP_BITS)
-    return np.packbits(flips & 1).view(np.uint64)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.uint64)
 
 
 def with_a_chance(members: DataFrame, edits_allowed: EditsAllowed) -> DataFrame:

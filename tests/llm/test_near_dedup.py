@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from staylift.llm import near_dedup, screening
+from staylift.llm import alignment, near_dedup, screening
 from staylift.llm.alignment import banded_distance, within_distance
 from staylift.llm.near_dedup import EditSimilarity, near_duplicates
 from staylift.session import local_table
-from tests.llm.support import documents, edit_distance, edited, first_of_component, made_up_words
+from tests.llm.support import documents, edit_distance, edited, first_of_component, in_order, made_up_words
 from tests.support import rows_of
 
 
@@ -33,6 +35,37 @@ def test_the_band_widens_for_a_long_moved_passage():
     assert within_distance(words, np.roll(words, 700), 1400) and not within_distance(words, np.roll(words, 700), 1399)
 
 
+def test_only_the_stretch_between_equal_ends_is_aligned(monkeypatch):
+    monkeypatch.setattr(alignment, "banded_distance", align := Mock(wraps=banded_distance))
+    words = np.arange(5000)
+    assert within_distance(words, np.delete(words, [2000, 2010]), 2)
+    assert [len(sequence) for sequence in align.call_args.args[:2]] == [11, 9]
+
+
+def test_empty_and_repetitive_sequences_keep_their_distance():
+    dice = random.Random(12)
+    for _ in range(500):
+        a, b = (np.array(dice.choices(range(2), k=dice.randrange(7)), np.uint64) for _ in range(2))
+        distance = edit_distance(a, b)
+        assert within_distance(a, b, distance) and not within_distance(a, b, distance - 1)
+
+
+@pytest.mark.parametrize("words_per_kmer", [1, 3, 5])
+def test_a_sketch_does_not_depend_on_the_texts_beside_it(words_per_kmer):
+    sketch = EditSimilarity(words_per_kmer=words_per_kmer).sketch
+    texts = [np.array(words, np.uint64) for words in ([], [], [7], [1, 2] * 9, [1, 2] * 9, range(3000), [7], [])]
+    assert np.array_equal(sketch(*texts), np.concatenate(list(map(sketch, texts))))
+
+
+def test_a_text_that_repeats_in_a_batch_is_split_once(monkeypatch):
+    monkeypatch.setattr(near_dedup, "plain_words", split := Mock(wraps=near_dedup.plain_words))
+    texts = ["one two", None, "two", "", "one two", "one two"]
+    hashed = near_dedup._word_hashes(pa.array(texts))
+    assert len(split.call_args.args[0]) == 4
+    one, two = hashed[0]
+    assert list(map(list, hashed)) == [[one, two], [], [two], [], [one, two], [one, two]]
+
+
 def test_sketches_notice_order_and_repetition():
     sketch = EditSimilarity(sketches=1000).sketch
     words = np.random.default_rng(1).integers(2**64, size=600, dtype=np.uint64)
@@ -68,6 +101,20 @@ def test_a_tile_of_many_similar_pairs_gives_only_spanning_links():
     assert len(links) == 60 - len(set(first))
 
 
+def test_texts_whose_repeated_words_cancel_out_are_not_compared_pair_by_pair(monkeypatch):
+    monkeypatch.setattr(near_dedup, "within_distance", compare := Mock(wraps=within_distance))
+    dice = random.Random(13)
+    texts = [dice.sample(range(10**9), 20) * 2 for _ in range(50)]
+    texts.append(texts[0][:-8])
+    in_common = {"bucket": 7, "buckets": [7], "main": 0, "is_partner": True}
+    members = [
+        in_common | {"id": number, "root": number, "is_stray": number > 0, "words": np.array(text, np.uint64)}
+        for number, text in enumerate(texts)
+    ]
+    assert list(EditSimilarity().span_tile(members)) == [{"left_root": 50, "right_root": 0}]
+    assert compare.call_count == 1
+
+
 def test_classes_are_the_components_of_all_similar_pairs(spark, crowded):
     dice, texts = random.Random(2), []
     popular, passage, drifting = made_up_words(dice, 70), made_up_words(dice, 40), made_up_words(dice, 50)
@@ -165,5 +212,14 @@ def test_odd_rows(spark):
     ]
 
 
+def test_null_texts_and_repeated_ids_keep_their_classes_among_many_texts(spark):
+    dice = random.Random(14)
+    texts = {doc: " ".join(made_up_words(dice, 20)) if doc % 3 else dice.choice([None, ""]) for doc in range(300)}
+    rows = [*texts.items(), (1, texts[1]), (1, f"{texts[299]} again"), (None, None)]
+    expected = [(doc, doc, 1, True) if doc % 3 else (doc, 0, 101, doc == 0) for doc in range(299) if doc != 1]
+    expected += [(1, 1, 2, True)] * 3 + [(299, 1, 2, False), (None, 0, 101, False)]
+    assert rows_of(near_duplicates(documents(spark, rows).coalesce(1))) == in_order(expected)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()

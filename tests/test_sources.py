@@ -16,6 +16,7 @@ from staylift.errors import InputError
 from staylift.plans.ingest import quarantine_bad_lines
 from staylift.plans.targeting import outreach_list
 from staylift.session import local_table, materialize
+from staylift.sources import csv_tables
 from staylift.sources.csv_tables import CsvFormat, read_csv_table
 from staylift.sources.deliveries import TYPED_TABLES, accepted_lines, load_deliveries, parse_lines, scan_files
 from staylift.sources.folders import SharedPath
@@ -151,6 +152,33 @@ def test_one_large_csv_file_is_shared_among_tasks(spark, scattered, tmp_path, li
         assert ("Exchange" in physical_plan(loaded)) != single_line
 
 
+def claims_in_parts(folder: Path, repeats: list[int]) -> list[tuple]:
+    """Write parts with repeated, empty and odd records, and return the rows that they hold."""
+    records = ["1,I10,2025-07-01", "1,I10,2025-07-01", "", '2,"two\nlines",', ",NA,"]
+    header = "member_id,icd_code,diagnosis_date"
+    write_files(folder, {f"part-{part}": [header, *records * count] for part, count in enumerate(repeats)})
+    rows = [(1, "I10", utc("2025-07-01"))] * 2 + [(2, "two\nlines", None), (None, None, None)]
+    return [row for row in rows for _ in range(sum(repeats))]
+
+
+@pytest.mark.parametrize("glob", ["", "/part-*"], ids=["folder", "glob"])
+def test_ordinary_csv_parts_load_in_one_pass(spark, tmp_path, glob):
+    rows = claims_in_parts(tmp_path, [100, 100, 100, 0])
+    write_files(tmp_path, {"_notes": ["not data"] * 9000})
+    with settings_changed(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}), recorded_plans() as plans:
+        assert rows_of(read_csv_table(spark, f"{tmp_path}{glob}", "claims")) == rows
+    assert not any("Exchange" in plan or "binaryFile" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("repeats", [[100, 10, 10], [200, 200, 200]], ids=["most of the table", "oversized"])
+def test_a_csv_part_that_would_hold_up_its_table_is_shared_among_tasks(spark, tmp_path, monkeypatch, repeats):
+    monkeypatch.setattr(csv_tables, "LARGEST_PART_BYTES", 8000)
+    rows = claims_in_parts(tmp_path, repeats)
+    with settings_changed(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        loaded = read_csv_table(spark, str(tmp_path), "claims")
+        assert rows_of(loaded) == rows and "Exchange" in physical_plan(loaded)
+
+
 @pytest.mark.parametrize("record", ['1,,"two\n2,,lines"', '1,"2025-07-01\n",I10'])
 def test_a_field_that_spans_lines_against_the_declaration_is_refused(spark, tmp_path, record):
     write_files(tmp_path, {"claims.csv": ["member_id,diagnosis_date,icd_code", record]})

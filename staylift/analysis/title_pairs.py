@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from staylift.operators.correlation import member_item_counts, pearson, scaled_covariance, wide_integer
 from staylift.operators.gram import TILE_WIDTH, column_products
-from staylift.operators.lookup import lookup_join
+from staylift.operators.lookup import lookup_join, with_codes
 from staylift.operators.ordering import with_rank
-from staylift.session import materialize
+from staylift.session import materialize, unmerged_partitions
 
 
 def title_pair_correlation(roster: DataFrame, web_visits: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
@@ -18,16 +18,18 @@ def title_pair_correlation(roster: DataFrame, web_visits: DataFrame, tile_width:
     All members of the roster count, zeros included. ``title_a`` comes first in code point order.
     """
     members, value = roster.count(), F.col("value")
-    counts = materialize(member_item_counts(web_visits, "title", "value").join(roster.select("member_id"), "member_id"))
-    sums = counts.groupBy("title").agg(
-        F.sum(value).alias("visits"), F.sum(wide_integer(value) * value).alias("squares")
-    )
+    coded, codes = with_codes(web_visits.select("member_id", "title"), "title")
+    # Coded rows compress so well that tasks merged by their shuffled bytes would each hold far more of them.
+    with unmerged_partitions(roster.sparkSession):
+        counts = materialize(member_item_counts(coded, "code", "value").join(roster.select("member_id"), "member_id"))
+    sums = counts.groupBy("code").agg(F.sum(value).alias("visits"), F.sum(wide_integer(value) * value).alias("squares"))
     variance = scaled_covariance(members, F.col("visits"), F.col("visits"), F.col("squares"))
-    titles = with_rank(sums, ["title"]).select(
-        (F.col("rank") - 1).alias("index"), "title", "visits", variance.alias("variance")
+    # Only the titles that the roster reads get an index, so that no others widen the matrix.
+    titles = with_rank(sums.join(codes, "code"), ["title"]).select(
+        (F.col("rank") - 1).alias("index"), "code", "title", "visits", variance.alias("variance")
     )
 
-    entries = lookup_join(counts, titles.select("title", "index"), ["title"], "inner")
+    entries = lookup_join(counts, titles.select("code", "index"), ["code"], "inner")
     pairs = column_products(entries, "member_id", titles.count(), tile_width)
     for side in "ab":
         pairs = pairs.join(titles.toDF(*(f"{name}_{side}" for name in titles.columns)), f"index_{side}")
